@@ -16,14 +16,16 @@ def exact_sum(value: str) -> str:
     """Aggregate doubles to the sum of the decimals they print as; null without values.
 
     Converting every row to a wide decimal is about eight times slower than adding doubles. So each value is
-    split into whole units, millionths and a rest in units of 10^-18, which are added up as machine numbers.
-    The rest is zero, and its decimal arithmetic is skipped, for any value with at most six decimals.
+    split into whole units, millionths and a rest in units of 10^-18, which are added up as machine numbers. Only
+    a value with more than six decimals has a rest, and needs decimal arithmetic to be split. The rests are exact
+    while they add up to less than 0.009, and beyond that keep 16 digits.
     """
-    whole = f"CAST({value} AS BIGINT)"
-    millionths = f"CAST(rint(({value} - {whole}) * 1e6) AS INT)"
-    fraction = f"CAST({as_decimal(value)} - CAST({whole} AS DECIMAL(19, 0)) AS DECIMAL(22, 18))"
     is_short = f"abs({value}) < 1e9 AND rint({value} * 1e6) / 1e6 = {value}"
-    rest = f"IF({is_short}, 0D, rint(CAST({fraction} * 1000000 - {millionths} AS DOUBLE) * 1e12))"
+    decimal = as_decimal(value)
+    fraction = f"CAST({decimal} % 1 AS DECIMAL(18, 18)) * 1000000"
+    whole = f"IF({is_short}, CAST({value} AS BIGINT), {decimal} DIV 1)"
+    millionths = f"CAST(IF({is_short}, rint(({value} - CAST({value} AS BIGINT)) * 1e6), round({fraction})) AS INT)"
+    rest = f"IF({is_short}, 0D, rint(CAST({fraction} - round({fraction}) AS DOUBLE) * 1e12))"
     return (
         f"(CAST(sum({whole}) + sum({millionths}) * 0.000001 AS DECIMAL(25, 6))"
         f" + CAST(sum({rest}) / 1e18 AS DECIMAL(36, 18)))"

@@ -11,6 +11,7 @@ from gridlens.functions.labels import capitalized
 from gridlens.functions.python import json_members
 from gridlens.operators.responses import FETCH_ORDER, explode_points, usable_responses
 from gridlens.operators.sequences import with_neighbours
+from gridlens.operators.sizing import distinct_for_heavy_work
 from gridlens.schema import FACT_TABLES, PAYLOADS
 from gridlens.sources.folders import read_table
 
@@ -21,8 +22,7 @@ def payload_field_drift(payloads: DataFrame) -> DataFrame:
     Any answered response whose body is one JSON object counts, whatever its dataset or shape.
     """
     return (
-        payloads.where("status = 200 AND body IS NOT NULL")
-        .dropDuplicates(["payload_id"])
+        distinct_for_heavy_work(payloads.where("status = 200 AND body IS NOT NULL"), "payload_id")
         .select("dataset", "fetched_at", F.inline(json_members("body")))
         .groupBy("dataset", "path", "json_type")
         .agg(

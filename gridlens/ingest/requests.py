@@ -25,7 +25,7 @@ def resume_day(last_day: str, history_start: date = HISTORY_START) -> str:
 def days_by_window(facts: Facts) -> DataFrame:
     """The ``day`` of every fact row, with the dataset, area and start of the calendar window it belongs to."""
     return union_all(
-        rows.select("area_id", "day", *named(dataset=f"'{table.name}'", window_start=window_start("day", table.grain)))
+        rows.select("area_id", "day", *named(dataset=f"'{table.name}'", window_start=window_start("day", table.window)))
         for table, rows in facts.items()
     )
 
@@ -65,8 +65,8 @@ def _windows(table: FactTable, first_year: int, today: date) -> str:
     """An array of the table's calendar windows from ``first_year`` through the one that holds ``today``."""
     months = (today.year - first_year) * 12 + today.month - 1
     start = f"add_months(make_date({first_year}, 1, 1), n)"
-    bounds = f"{start} AS window_start, {window_end(start, table.grain)} AS window_end"
-    step = 12 if table.grain == "year" else 1
+    bounds = f"{start} AS window_start, {window_end(start, table.window)} AS window_end"
+    step = 12 if table.window == "year" else 1
     return f"transform(sequence(0, {months}, {step}), n -> struct('{table.name}' AS dataset, {bounds}))"
 
 

@@ -91,15 +91,15 @@ def fit_demand_model(demand: DataFrame, before: date) -> Parameters:
 def forecast_demand(demand: DataFrame, model: Parameters, since: date) -> DataFrame:
     """The actual and the forecast demand of every area and day from ``since`` on.
 
-    An area without any earlier day gets the mean level of the training data.
+    An area without any earlier day gets the mean level of the training data. The model never moves the level
+    further than any change it has learned from.
     """
     level = f"coalesce(level, {model['default_level']!r}D)"
+    change = clipped(linear_score(model, _FEATURES), _MAX_REAL_CHANGE)
     return (
         _with_history(daily_demand(demand), model)
         .where(f"day >= {literal(since)}")
-        .selectExpr(
-            "area_id", "day", "actual_mwh", f"exp({level} + weekly + {linear_score(model, _FEATURES)}) AS forecast_mwh"
-        )
+        .selectExpr("area_id", "day", "actual_mwh", f"exp({level} + weekly + {change}) AS forecast_mwh")
     )
 
 

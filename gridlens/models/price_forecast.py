@@ -41,6 +41,9 @@ _FEATURES = {
 }
 _LABEL = "(actual_price - usual) / scale"
 
+# A departure from the usual price by more than the whole price level is a spike, neither learned nor forecast.
+_MAX_REAL_CHANGE = 1
+
 
 def _trimmed_mean(value: str, window: str) -> str:
     """The mean without the two extremes, which one spike cannot move; the plain mean of fewer than three values."""
@@ -76,10 +79,11 @@ def hours_with_history(prices: DataFrame) -> DataFrame:
 
 
 def fit_price_model(hours: DataFrame, before: date) -> Parameters:
-    """Learn from the ``hours_with_history`` before ``before`` only, leaving out spikes that nothing foretells."""
+    """Learn from the ``hours_with_history`` before ``before`` only."""
     past = hours.where(f"day < {literal(before)}")
     (mean_price,) = past.selectExpr("coalesce(avg(actual_price), 0)").collect()[0]
-    return {"default_price": mean_price, **fit_linear(past.where(f"abs({_LABEL}) < 1"), _FEATURES, _LABEL)}
+    examples = past.where(f"abs({_LABEL}) < {_MAX_REAL_CHANGE}")
+    return {"default_price": mean_price, **fit_linear(examples, _FEATURES, _LABEL)}
 
 
 def forecast_prices(hours: DataFrame, model: Parameters, since: date) -> DataFrame:
@@ -87,7 +91,8 @@ def forecast_prices(hours: DataFrame, model: Parameters, since: date) -> DataFra
 
     After a gap of two weeks the last known price stands in, and without any the mean of the training data.
     """
-    forecast = f"coalesce(usual + scale * {linear_score(model, _FEATURES)}, last_price, {model['default_price']!r}D)"
+    change = clipped(linear_score(model, _FEATURES), _MAX_REAL_CHANGE)
+    forecast = f"coalesce(usual + scale * {change}, last_price, {model['default_price']!r}D)"
     return hours.where(f"day >= {literal(since)}").selectExpr(
         "area_id", "day", "hour", "actual_price", f"{forecast} AS forecast_price"
     )

@@ -45,7 +45,7 @@ def calendar_requests(
 ) -> DataFrame:
     """The responses for exactly one calendar window of their table that starts within the given days."""
     is_whole = " OR ".join(
-        f"(dataset = '{table.name}' AND {is_calendar_window('window_start', 'window_end', table.grain)})"
+        f"(dataset = '{table.name}' AND {is_calendar_window('window_start', 'window_end', table.window)})"
         for table in tables
     )
     return payloads.where(f"window_start BETWEEN {literal(first_day)} AND {literal(last_day)} AND ({is_whole})")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from gridlens.functions.dates import read_day, read_time
 from gridlens.functions.expressions import literal, literals, named
 from gridlens.functions.labels import capitalized
+from gridlens.operators.sizing import distinct_for_heavy_work
 from gridlens.schema import EXCHANGES, FACT_TABLES, GENERATION, PAYLOADS, PRICES, FactTable
 
 REJECTIONS = ("unknown_dataset", "bad_status", "blank_body", "bad_json", "bad_point")
@@ -111,7 +112,7 @@ def parse_responses(payloads: DataFrame, tables: Sequence[FactTable] = FACT_TABL
         "last_day": "array_max(points.day)",
     }
     return (
-        payloads.dropDuplicates(["payload_id"])
+        distinct_for_heavy_work(payloads, "payload_id")
         # A generator keeps later filters from being pushed below the parse, where each would parse again.
         .selectExpr(*PAYLOADS.columns, f"explode(array(CASE WHEN {HAS_BAD_STATUS} THEN NULL {readers} END)) AS points")
         .selectExpr("*", f"explode(array({verdict})) AS verdict")

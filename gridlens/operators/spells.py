@@ -24,30 +24,31 @@ def unbroken_spells(
     ``stamp`` must be unique within the ``keys``. A point that is no member ends a spell. The result has the keys,
     ``first_at``, ``last_at`` and the ``totals``, each of which names a column and the aggregate that merges it.
 
-    Spells are first found within each day. Only the pieces that touch the first or last point of a day, two at
-    most, then meet in one task to be joined across midnight.
+    Spells are first found within blocks of one day, or as many days as a gap can span. Only the pieces that touch
+    the first or last point of a block, two at most, then meet in one task to be joined.
     """
     gap = f"INTERVAL '{max_gap.total_seconds():f}' SECOND"
-    in_day = over([*keys, "_day"], [stamp])
+    block = f"floor(unix_date(CAST({stamp} AS DATE)) / {max_gap.days + 1})"
+    in_block = over([*keys, "_block"], [stamp])
     pieces = (
-        points.selectExpr("*", f"CAST({stamp} AS DATE) AS _day", f"{member} AS _member")
+        points.selectExpr("*", f"{block} AS _block", f"{member} AS _member")
         .select(
             "*",
             *named(
-                _continues=f"lag(_member) {in_day} AND {stamp} <= lag({stamp}) {in_day} + {gap}",
-                _opens=f"lag({stamp}) {in_day} IS NULL",
-                _closes=f"lead({stamp}) {in_day} IS NULL",
+                _continues=f"lag(_member) {in_block} AND {stamp} <= lag({stamp}) {in_block} + {gap}",
+                _opens=f"lag({stamp}) {in_block} IS NULL",
+                _closes=f"lead({stamp}) {in_block} IS NULL",
             ),
         )
         .where("_member")
-        .selectExpr("*", f"max(IF(_continues, NULL, {stamp})) {in_day} AS _first")
-        .groupBy(*keys, "_day", "_first")
+        .selectExpr("*", f"max(IF(_continues, NULL, {stamp})) {in_block} AS _first")
+        .groupBy(*keys, "_block", "_first")
         .agg(*named(_last=f"max({stamp})", _opens="bool_or(_opens)", _closes="bool_or(_closes)", **totals))
     )
 
     at_edges = over([*keys, "_inside"], ["_first"])
     return (
-        pieces.selectExpr("*", "IF(_opens OR _closes, NULL, _day) AS _inside")
+        pieces.selectExpr("*", "IF(_opens OR _closes, NULL, _block) AS _inside")
         .selectExpr("*", f"_opens AND lag(_closes) {at_edges} AND _first <= lag(_last) {at_edges} + {gap} AS _joins")
         .selectExpr("*", f"max(IF(_joins, NULL, _first)) {at_edges} AS first_at")
         .groupBy(*keys, "_inside", "first_at")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,14 +31,13 @@ def _load_windows(run: Run, requests: DataFrame, scratch: Scratch) -> None:
     outcomes = responses.join(steps.selectExpr("payload_id", "true AS is_last"), "payload_id", "left").selectExpr(
         "*", f"{outcome} AS outcome"
     )
-
-    def stage_facts():
-        load = RangeLoad(run.before, responses, steps, run.run_time, scratch)
-        return concurrently(scratch.spark, (partial(load.stage, table) for table in FACT_TABLES))
-
     facts, *records = concurrently(
         scratch.spark,
-        [stage_facts, lambda: stage_load_log(run, outcomes), lambda: stage_quarantine(run.before, responses)],
+        [
+            lambda: RangeLoad(run.before, responses, steps, run.run_time, scratch).stage_all(),
+            lambda: stage_load_log(run, outcomes),
+            lambda: stage_quarantine(run.before, responses),
+        ],
     )
     run.commit("load", [*facts, *records])
 

@@ -82,17 +82,12 @@ def load_pending_days(payloads: DataFrame, store: Store, run_time: datetime, *,
     with Scratch(store.spark) as scratch:
         due = scratch.table(_due(payloads, run.before.read(GENERATION), ["area_id"], run_time.date(), lookback_days))
         responses = parse_once(payloads.join(due, "payload_id", "left_semi"), scratch)
-        outcomes = _until_first_rejection(responses)
-
-        def stage_facts():
-            steps = observed_steps(outcomes.where("outcome = 'applied'"))
-            load = RangeLoad(run.before, responses, steps, run_time, scratch)
-            return concurrently(store.spark, (partial(load.stage, table) for table in FACT_TABLES))
-
+        outcomes = scratch.table(_until_first_rejection(responses.drop("points", "body")).hint("rebalance"))
+        steps = observed_steps(outcomes.where("outcome = 'applied'"))
         facts, *records = concurrently(
             store.spark,
             [
-                stage_facts,
+                lambda: RangeLoad(run.before, responses, steps, run_time, scratch).stage_all(),
                 lambda: stage_load_log(run, outcomes.join(due, "payload_id")),
                 lambda: stage_quarantine(run.before, responses),
             ],

@@ -8,7 +8,7 @@ from gridlens.functions.expressions import named
 from gridlens.functions.labels import IS_BALANCE, IS_REAL_DEMAND, IS_RENEWABLE, IS_SOURCE
 from gridlens.functions.numbers import percent
 from gridlens.operators.stacking import stack_facts, union_all
-from gridlens.plans.publish import new_output, publish
+from gridlens.plans.publish import new_output, publish_table
 from gridlens.schema import DEMAND, EMISSIONS, EXCHANGES, GENERATION, PRICES, Facts, Table
 from gridlens.sources.folders import read_facts
 from gridlens.sources.store import Store
@@ -52,9 +52,8 @@ def daily_system_facts(facts: Facts) -> DataFrame:
 
 def refresh_daily_system_facts(facts: Facts, output: Store) -> DataFrame:
     """Write the daily table in place of its previous version, and return it as read back."""
-    rows = daily_system_facts(facts)
-    table = Table.like("daily_system_facts", rows, dated_by="day", grain="year", sorted_by=("area_id", "day"))
-    return publish(output, {table: rows}).read(table)
+    layout = {"dated_by": "day", "grain": "year", "sorted_by": ("area_id", "day")}
+    return publish_table(output, "daily_system_facts", daily_system_facts(facts), **layout)
 
 
 def extend_coverage_sketches(new_rows: Facts, output: Store) -> DataFrame:

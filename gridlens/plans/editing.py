@@ -23,7 +23,7 @@ from gridlens.plans.setup import STORE_TABLES, working_copy
 from gridlens.schema import AUDIT_LOG, DATA_COLUMNS, FACT_TABLES, ROW_UPDATES, FactTable, Table
 from gridlens.sources.folders import read_table
 from gridlens.sources.scratch import Scratch
-from gridlens.sources.store import Change, Snapshot, Store, periods_of
+from gridlens.sources.store import Change, Snapshot, Store
 
 # Every edit taken in, and whether it found its row.
 EDIT_LEDGER = Table(
@@ -41,7 +41,6 @@ AUDIT_ORIGINS = Table(
     name="audit_origins",
     columns={"audit_id": "BIGINT", "update_id": "BIGINT", "logged_at": "TIMESTAMP_NTZ"},
     dated_by="logged_at",
-    grain="year",
 )
 
 
@@ -72,9 +71,9 @@ class EditBatch:
 
     def _stage_rows(self, table: FactTable, edited: DataFrame) -> Change:
         """Only the periods that edited rows come from are rewritten. A row that moves to another is added to it."""
-        periods = periods_of(table, edited.select("before.day"))
+        periods = self._base.periods_of(table, edited.select("before.day"))
         if not periods:
-            return Change(table, folders={})
+            return Change(table)
         new_versions = edited.selectExpr(
             "row_id AS id", "area_id", *(f"image.{column}" for column in table.data_columns), "loaded_at", "payload_id"
         )
@@ -120,10 +119,10 @@ def _stage_audit(base: Snapshot, batch: EditBatch, run_time: datetime, scratch:
 
 def _logged_changes(snapshot: Snapshot, run_time: datetime) -> DataFrame:
     of_run = f"logged_at = {literal(run_time)}"
-    origins = snapshot.read(AUDIT_ORIGINS, [run_time.year]).where(of_run)
+    origins = snapshot.read(AUDIT_ORIGINS, [snapshot.period_of(AUDIT_ORIGINS, run_time)]).where(of_run)
     is_number = f"column_name IN ({literals(column for column, kind in DATA_COLUMNS.items() if kind == 'DOUBLE')})"
     return (
-        snapshot.read(AUDIT_LOG, [run_time.year])
+        snapshot.read(AUDIT_LOG, [snapshot.period_of(AUDIT_LOG, run_time)])
         .where(of_run)
         .join(origins, "audit_id")
         .select(

@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.expressions import named
 from gridlens.operators.responses import ENVELOPE, parse_responses
 from gridlens.plans.loading import stage_quarantine
-from gridlens.plans.publish import new_output, publish
+from gridlens.plans.publish import new_output
 from gridlens.schema import PAYLOADS, Table
 from gridlens.sources.folders import read_table
 from gridlens.sources.landing import read_landing, readable_responses, unreadable_lines, write_landing
 from gridlens.sources.scratch import materialize, new_folder
-from gridlens.sources.store import Store
+from gridlens.sources.store import Change, Snapshot, Store
+
+logger = logging.getLogger(__name__)
 
 UNREADABLE_LINES = Table(name="unreadable_lines", columns={"unreadable_line": "STRING"})
 
 
-def scan_landing(folder: str, output: Store) -> DataFrame:
+def stage_unreadable(base: Snapshot, lines: DataFrame) -> Change:
+    """Write the landed lines that are no response, unless they have been set aside already."""
+    return base.stage(UNREADABLE_LINES, unreadable_lines(lines).subtract(base.read(UNREADABLE_LINES)))
+
+
+def _readable(lines: DataFrame, store: Store) -> DataFrame:
+    lines = materialize(lines)
+    if not unreadable_lines(lines).isEmpty():
+        logger.warning("some landed lines are unreadable; see %s in %s", UNREADABLE_LINES.name, store.root)
+        base = store.snapshot()
+        base.commit([stage_unreadable(base, lines)])
+    return readable_responses(lines)
+
+
+def landed_responses(folder: str, store: Store) -> DataFrame:
+    """The responses in a landing folder. Lines that are none are set aside in the store's ``unreadable_lines``."""
+    return _readable(read_landing(store.spark, folder), store)
+
+
+def scan_landing(folder: str, store: Store) -> DataFrame:
     """One row per response in a landing folder: how often it was delivered, and the size and hash of its body.
 
-    Lines that are no response are set aside in the output's ``unreadable_lines``. Bodies are never shuffled.
+    Unreadable lines are set aside as in ``landed_responses``. Bodies are neither shuffled nor written again.
     """
-    lines = materialize(
-        read_landing(output.spark, folder).select(
-            *ENVELOPE, "unreadable_line", *named(body_bytes="CAST(octet_length(body) AS BIGINT)", body_sha256="sha2(body, 256)")
-        )
-    )
-    publish(output, {UNREADABLE_LINES: unreadable_lines(lines)})
+    digest = {"body_bytes": "CAST(octet_length(body) AS BIGINT)", "body_sha256": "sha2(body, 256)"}
+    lines = read_landing(store.spark, folder).select(*ENVELOPE, "unreadable_line", *named(**digest))
     return (
-        readable_responses(lines)
-        .groupBy(*ENVELOPE, "body_bytes", "body_sha256")
+        _readable(lines, store)
+        .groupBy(*ENVELOPE, *digest)
         .agg(*named(deliveries="count(*)"))
-        .select(*ENVELOPE, "deliveries", "body_bytes", "body_sha256")
+        .select(*ENVELOPE, "deliveries", *digest)
     )
 
 

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter, defaultdict
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gridlens.functions.dates import month_number
 from gridlens.functions.expressions import literal, named
 from gridlens.operators.replacement import cleared_rows, day_claims, surviving_points, surviving_rows
 from gridlens.operators.responses import FETCH_ORDER, IS_REJECTED, parse_responses, point_rows
 from gridlens.operators.sequences import with_offsets
 from gridlens.operators.stacking import union_all
 from gridlens.plans.runs import Run, concurrently
-from gridlens.schema import PAYLOADS, FactTable, Table
+from gridlens.schema import FACT_TABLES, PAYLOADS, FactTable, Table
 from gridlens.sources.scratch import Scratch
-from gridlens.sources.store import Change, Snapshot, periods_of
+from gridlens.sources.store import Change, Snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -66,11 +67,33 @@ def new_rows(table: FactTable, responses: DataFrame, numbered: DataFrame, last_i
     )
 
 
+class _Clearing(NamedTuple):
+    """One table's claims, and the periods in which they hit stored rows."""
+
+    claims: DataFrame
+    periods: set[int]
+
+
+def _clearings(base: Snapshot, claims: DataFrame) -> dict[FactTable, _Clearing]:
+    """What is to be cleared in each table that has claims. Only area and day of the claimed periods are read."""
+    months = claims.groupBy("dataset", *named(month="trunc(day, 'month')")).agg(*named(days="count(*)")).collect()
+
+    def clearing(table: FactTable) -> _Clearing:
+        own_months = [row for row in months if row.dataset == table.name]
+        own = claims.where(f"dataset = '{table.name}'").select("area_id", "day", "last_turn")
+        own = own.hint("broadcast" if sum(row.days for row in own_months) <= MAX_BROADCAST_CLAIMS else "shuffle_hash")
+        at_risk = base.read(table, {base.period_of(table, row.month) for row in own_months})
+        return _Clearing(own, base.periods_of(table, cleared_rows(at_risk, own)))
+
+    tables = [table for table in FACT_TABLES if any(row.dataset == table.name for row in months)]
+    return dict(zip(tables, concurrently(base.spark, (partial(clearing, table) for table in tables))))
+
+
 class RangeLoad:
     """Applies steps of "clear a range of days, then insert a response's points" to the fact tables of a store.
 
     Only periods that lose rows are rewritten, so a load of new days just adds files. ``claims`` replaces the
-    steps' own claims on days where an earlier load may have settled some of them.
+    steps' own claims, for a caller that knows some of their days to be settled already.
     """
 
     def __init__(
@@ -85,36 +108,29 @@ class RangeLoad:
         self._base = base
         self._responses = responses
         self._run_time = run_time
-
-        def settle_claims() -> tuple[DataFrame, dict[str, Counter]]:
-            settled = scratch.table(day_claims(steps)) if claims is None else claims
-            by_month = defaultdict(Counter)
-            for dataset, month, days in settled.groupBy("dataset", *named(month=month_number("day"))).count().collect():
-                by_month[dataset][month] = days
-            return settled, by_month
-
-        (self._steps, self._point_counts), (self._claims, self._claims_by_month) = concurrently(
-            base.spark, [lambda: number_steps(steps, scratch), settle_claims]
+        (self._steps, self._point_counts), self._clearings = concurrently(
+            base.spark,
+            [
+                lambda: number_steps(steps, scratch),
+                lambda: _clearings(base, scratch.table(day_claims(steps)) if claims is None else claims),
+            ],
         )
 
     def stage(self, table: FactTable) -> Change:
         """Write what the load changes in one table."""
-        claimed = self._claims_by_month[table.name]
-        if not claimed:
-            return Change(table, folders={})
-        claims = self._claims.where(f"dataset = '{table.name}'").select("area_id", "day", "last_turn")
-        claims = claims.hint("broadcast" if claimed.total() <= MAX_BROADCAST_CLAIMS else "shuffle_hash")
-
-        claimed_periods = {month if table.grain == "month" else month // 100 for month in claimed}
-        rewritten = periods_of(table, cleared_rows(self._base.read(table, claimed_periods), claims))
-        kept = surviving_rows(self._base.read(table, rewritten), claims)
-
+        if table not in self._clearings:
+            return Change(table)
+        claims, rewritten = self._clearings[table]
         last_id = self._base.last_id(table)
+        kept = surviving_rows(self._base.read(table, rewritten), claims)
         inserted = surviving_points(new_rows(table, self._responses, self._steps, last_id, self._run_time), claims)
         return self._base.stage(
             table, union_all([kept, inserted]), replaces=rewritten, last_id=last_id + self._point_counts[table.name]
         )
 
+    def stage_all(self, tables: Sequence[FactTable] = FACT_TABLES) -> list[Change]:
+        return concurrently(self._base.spark, (partial(self.stage, table) for table in tables))
+
 
 def stage_quarantine(base: Snapshot, responses: DataFrame) -> Change:
     """Write the rejected ones among parsed responses, unless they are in quarantine already."""
@@ -134,5 +150,5 @@ def stage_load_log(run: Run, outcomes: DataFrame) -> Change:
 
 def logged_outcomes(run: Run) -> DataFrame:
     """The load log of one run."""
-    period = run.run_time.year * 100 + run.run_time.month
+    period = run.current.period_of(LOAD_LOG, run.run_time)
     return run.current.read(LOAD_LOG, [period]).where(f"job = '{run.job}' AND run_time = {literal(run.run_time)}")

@@ -21,6 +21,7 @@ from gridlens.reports import headlines
 from gridlens.reports.annual import annual_breakdown
 from gridlens.reports.coverage import coverage
 from gridlens.reports.exchanges import exchange_balance
+from gridlens.reports.markdown import markdown_page
 from gridlens.reports.prices import band_matrix_of_totals, monthly_matrix_of_totals, price_totals
 from gridlens.schema import DEMAND, EXCHANGES, FACT_NAMES, GENERATION, PRICES, Facts, Table
 from gridlens.sources.folders import read_facts, read_tables
@@ -50,6 +51,11 @@ def publish(output: Store, tables: Mapping[Table, DataFrame]) -> Snapshot:
     return base.commit(concurrently(output.spark, (partial(base.stage_replacement, *item) for item in tables.items())))
 
 
+def publish_table(output: Store, name: str, rows: DataFrame, **layout) -> DataFrame:
+    """Replace one table of an output folder with ``rows``, and return them as read back."""
+    return publish(output, {Table.like(name, rows, **layout): rows}).read(name)
+
+
 def _stage_result(base: Snapshot, name: str, rows: DataFrame, run_time: datetime) -> Change:
     stamped = rows.selectExpr("*", f"{literal(run_time)} AS run_time")
     return base.stage_replacement(Table.like(name, stamped), stamped)
@@ -123,6 +129,17 @@ def published_cells(publication: Snapshot, names: Iterable[str] = RESULTS) -> Da
     return union_all(map(cells, names))
 
 
+def published_page(publication: Snapshot) -> DataFrame:
+    """Whatever has been published as the numbered lines of a Markdown page, each report under its headline figures."""
+    in_order = [*(name for report, figures in REPORTS.items() for name in (figures, report)), COVERAGE]
+    results = {name: publication.read(name) for name in in_order if name in publication.tables}
+    if not results:
+        raise FileNotFoundError(f"no results have been published to {publication.store.root}")
+    (run_time,) = next(iter(results.values())).select("run_time").first()
+    title = f"Electricity system results as of {run_time:%Y-%m-%d %H:%M}"
+    return markdown_page(title, {name: rows.drop("run_time") for name, rows in results.items()})
+
+
 def refresh_results(facts: Facts, output: Store, run_time: datetime) -> DataFrame:
     """Publish the four reports and all headline figures with their run time, and return their cells as read back.
 
@@ -132,6 +149,15 @@ def refresh_results(facts: Facts, output: Store, run_time: datetime) -> DataFram
     return published_cells(base.commit(stage_results(base, facts, run_time)))
 
 
+def refresh_all(facts: Facts, output: Store, run_time: datetime) -> Snapshot:
+    """Publish coverage, reports and headline figures in one commit."""
+    base = output.snapshot()
+    summary, results = concurrently(
+        output.spark, [partial(stage, base, facts, run_time) for stage in (stage_coverage, stage_results)]
+    )
+    return base.commit([summary, *results])
+
+
 def query_coverage_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the size, span of days and rows loaded today of each fact table."""
     return refresh_coverage(read_facts(spark, data_dir), new_output(spark), as_of)
@@ -141,3 +167,8 @@ def query_results_refresh(spark: SparkSession, data_dir: str, as_of: datetime =
     """Publish the four reports and all headline figures."""
     tables = (GENERATION, DEMAND, PRICES, EXCHANGES)
     return refresh_results(dict(zip(tables, read_tables(spark, data_dir, *tables))), new_output(spark), as_of)
+
+
+def query_results_page(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Publish coverage, reports and headline figures, and render them as the lines of a Markdown page."""
+    return published_page(refresh_all(read_facts(spark, data_dir), new_output(spark), as_of))

@@ -20,7 +20,7 @@ from gridlens.plans.setup import working_copy
 from gridlens.schema import EMISSIONS, EXCHANGES, GENERATION, PAYLOADS, PRICES, FactTable
 from gridlens.sources.folders import read_table, read_tables
 from gridlens.sources.scratch import Scratch, materialize
-from gridlens.sources.store import Store, periods_of
+from gridlens.sources.store import Store
 
 
 def _replace(
@@ -87,7 +87,7 @@ def upsert_on_natural_key(payloads: DataFrame, store: Store, table: FactTable, r
         last_point = f"max_by(struct(payload_id, {', '.join(values)}), struct({', '.join(FETCH_ORDER)}, position))"
         points = point_rows(usable_responses(payloads, table), table, "area_id", *FETCH_ORDER)
         batch = scratch.table(points.groupBy(*key).agg(*named(point=last_point)))
-        periods = periods_of(table, batch)
+        periods = base.periods_of(table, batch)
         stored = base.read(table, periods)
 
         merged = stored.join(batch, key, "left").select(
@@ -125,7 +125,7 @@ def reload_changes(prices: DataFrame, payloads: DataFrame) -> DataFrame:
     """
     responses = materialize(usable_responses(calendar_requests(payloads, date.min, date.max, [PRICES]), PRICES))
     months = materialize(calendar_steps(responses).selectExpr("payload_id", "area_id", "clear_from AS month"))
-    month = window_start("day", PRICES.grain)
+    month = window_start("day", PRICES.window)
     fetched = point_rows(responses.join(months, "payload_id", "left_semi"), PRICES, "area_id", "window_start")
     stored = prices.selectExpr("*", f"{month} AS month").join(months, ["area_id", "month"], "left_semi")
     key = ["area_id", *PRICES.key]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.defaults import AS_OF
 from gridlens.plans.daily import load_pending_days
-from gridlens.plans.publish import COVERAGE, RESULTS, new_output, published_cells, stage_coverage, stage_results
-from gridlens.plans.runs import concurrently, stored_facts
+from gridlens.plans.publish import COVERAGE, RESULTS, new_output, published_cells, refresh_all
+from gridlens.plans.runs import stored_facts
 from gridlens.plans.setup import working_copy
 from gridlens.schema import FACT_TABLES, PAYLOADS
 from gridlens.sources.folders import read_table
@@ -25,11 +25,7 @@ def daily_run(
     skips a load that has ended, so it publishes the same figures.
     """
     facts = stored_facts(load_pending_days(payloads, store, run_time, lookback_days=lookback_days).current)
-    base = output.snapshot()
-    summary, results = concurrently(
-        store.spark, [lambda: stage_coverage(base, facts, run_time), lambda: stage_results(base, facts, run_time)]
-    )
-    return published_cells(base.commit([summary, *results]), (COVERAGE, *RESULTS))
+    return published_cells(refresh_all(facts, output, run_time), (COVERAGE, *RESULTS))
 
 
 def query_daily_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

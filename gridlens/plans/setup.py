@@ -3,26 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.dates import month_number
 from gridlens.functions.expressions import named
+from gridlens.operators.sizing import estimated_bytes
 from gridlens.operators.stacking import stack_facts, union_all
 from gridlens.plans.runs import concurrently, stored_facts
-from gridlens.schema import AUDIT_LOG, FACT_TABLES, Table
+from gridlens.schema import AUDIT_LOG, FACT_TABLES, Grain, Table
 from gridlens.sources.folders import read_tables
 from gridlens.sources.scratch import new_folder
 from gridlens.sources.store import Change, Snapshot, Store
 
 STORE_TABLES = (*FACT_TABLES, AUDIT_LOG)
 
+# Split by month, a smaller table would be mostly file overhead.
+MIN_BYTES_FOR_MONTHS = 4 << 30
 
-def create_tables(store: Store, tables: Sequence[Table] = STORE_TABLES) -> Snapshot:
-    """Create the tables that the store lacks, empty. Existing tables keep their rows."""
+
+def fitting_grain(rows: DataFrame) -> Grain:
+    """Months for a large table, so that loads rewrite little of it, and years for a small one."""
+    return "month" if estimated_bytes(rows) >= MIN_BYTES_FOR_MONTHS else "year"
+
+
+def create_tables(
+    store: Store, tables: Sequence[Table] = STORE_TABLES, grains: Mapping[Table, Grain] | None = None
+) -> Snapshot:
+    """Create the tables that the store lacks, empty. Existing tables keep their rows and their grain."""
     snapshot = store.snapshot()
-    missing = [Change(table, folders={}) for table in tables if table.name not in snapshot.tables]
+    missing = [Change(table, grain=(grains or {}).get(table)) for table in tables if table.name not in snapshot.tables]
     return snapshot.commit(missing) if missing else snapshot
 
 
@@ -46,21 +58,24 @@ def _highest_id(base: Snapshot, table: Table, rows: DataFrame) -> int | None:
 
 def import_rows(base: Snapshot, rows: Mapping[Table, DataFrame]) -> Snapshot:
     """Append rows that bring their own ids, by column name. A null or repeated id refuses the whole import."""
+    for table, frame in rows.items():
+        if unknown := set(frame.columns) - set(table.columns):
+            raise ValueError(f"{table.name} has no columns {sorted(unknown)}")
 
     def stage(table: Table) -> Change:
-        if unknown := set(rows[table].columns) - set(table.columns):
-            raise ValueError(f"{table.name} has no columns {sorted(unknown)}")
-        return base.stage(table, rows[table], last_id=_highest_id(base, table, rows[table]))
+        steps = [partial(base.stage, table, rows[table]), partial(_highest_id, base, table, rows[table])]
+        change, last_id = concurrently(base.spark, steps)
+        return replace(change, last_id=last_id)
 
     return base.commit(concurrently(base.spark, (partial(stage, table) for table in rows)))
 
 
 def setup_store(store: Store, data_dir: str | None = None, tables: Sequence[Table] = STORE_TABLES) -> Snapshot:
-    """Create the tables and, given a data folder, import its rows."""
-    snapshot = create_tables(store, tables)
+    """Create the tables and, given a data folder, import its rows in a grain that suits their size."""
     if data_dir is None:
-        return snapshot
-    return import_rows(snapshot, dict(zip(tables, read_tables(store.spark, data_dir, *tables))))
+        return create_tables(store, tables)
+    rows = dict(zip(tables, read_tables(store.spark, data_dir, *tables)))
+    return import_rows(create_tables(store, tables, {table: fitting_grain(rows[table]) for table in tables}), rows)
 
 
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

@@ -18,7 +18,8 @@ Grain = Literal["month", "year"]
 class Table:
     """A table's columns, and how it is laid out in a store.
 
-    A table with ``dated_by`` is split into periods: the calendar months or years of that column.
+    A table with ``dated_by`` is split into periods: the calendar months or years of that column. ``grain`` says
+    which, unless the store has already settled that for the table.
     """
 
     name: str
@@ -37,19 +38,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
 
-    @property
-    def period(self) -> str:
-        """Expression for a row's period: yyyyMM or yyyy, and 0 for a row without a date."""
-        if self.dated_by is None:
-            return "0"
-        if self.grain == "year":
-            return f"coalesce(year({self.dated_by}), 0)"
-        return f"coalesce(year({self.dated_by}) * 100 + month({self.dated_by}), 0)"
-
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class FactTable(Table):
-    """A time series in long format. Its grain is also the window in which its history is requested.
+    """A time series in long format, whose history is requested from the feed one calendar ``window`` at a time.
 
     ``key`` is the natural key within an area, which the loaders don't enforce. ``label`` is the column that
     holds the title of the feed's series.
@@ -59,6 +51,7 @@ class FactTable(Table):
     key: tuple[str, ...]
     label: str
     measure: str
+    window: Grain
 
 
 # Every data column of any fact table. A hand edit carries all of them.
@@ -77,7 +70,7 @@ DATA_COLUMNS = {
 }
 
 
-def _fact_table(name: str, key: tuple[str, ...], measures: tuple[str, ...], grain: Grain) -> FactTable:
+def _fact_table(name: str, key: tuple[str, ...], measures: tuple[str, ...], window: Grain) -> FactTable:
     """``payload_id`` names the response that a row was loaded from; it is null for imported rows."""
     data = {column: DATA_COLUMNS[column] for column in key + measures}
     return FactTable(
@@ -85,12 +78,12 @@ def _fact_table(name: str, key: tuple[str, ...], measures: tuple[str, ...], grai
         columns={"id": "BIGINT", "area_id": "BIGINT", **data, "loaded_at": "TIMESTAMP_NTZ", "payload_id": "BIGINT"},
         id_column="id",
         dated_by="day",
-        grain=grain,
         sorted_by=("area_id", "day"),
         data_columns=tuple(data),
         key=key,
         label=key[-1],
         measure=measures[0],
+        window=window,
     )
 
 
@@ -145,6 +138,5 @@ AUDIT_LOG = Table(
     },
     id_column="audit_id",
     dated_by="logged_at",
-    grain="year",
     sorted_by=("table_name", "row_id"),
 )

@@ -12,6 +12,8 @@ SETTINGS = {
     # Hot areas and days are split at run time, even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loading ICU's case tables stalls every executor for seconds, and the JVM's own give the same letters.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a call site for every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,12 +15,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.schema import Table
+from gridlens.functions.dates import month_number
+from gridlens.schema import Grain, Table
 from gridlens.sources import files
 
 
@@ -30,12 +32,16 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """Rows written for one table but not yet visible: a folder per period, and the periods they replace."""
+    """Rows written for one table but not yet visible: a folder per period, and the periods they replace.
+
+    A change can also raise the table's highest id and, if it leaves no earlier rows, set its grain.
+    """
 
     table: Table
-    folders: Mapping[int, str]
+    folders: Mapping[int, str] = field(default_factory=dict)
     replaces: Collection[int] = ()
     last_id: int | None = None
+    grain: Grain | None = None
 
 
 class Store:
@@ -74,12 +80,22 @@ class Snapshot:
     def _entry(self, table: Table | str) -> Mapping[str, Any]:
         if isinstance(table, str):
             return self.tables[table]
-        return self.tables.get(table.name, {"schema": table.ddl, "periods": {}, "last_id": None})
+        return self.tables.get(table.name, {"schema": table.ddl, "grain": table.grain, "periods": {}, "last_id": None})
 
     def periods(self, table: Table | str) -> set[int]:
         """The periods that hold rows."""
         return {int(period) for period in self._entry(table)["periods"]}
 
+    def grain(self, table: Table) -> Grain:
+        return self._entry(table)["grain"]
+
+    def period_of(self, table: Table, day: date) -> int:
+        return day.year if self.grain(table) == "year" else day.year * 100 + day.month
+
+    def periods_of(self, table: Table, rows: DataFrame) -> set[int]:
+        """The periods of ``table`` that ``rows`` fall into; the calendar bounds their number."""
+        return {period for (period,) in rows.selectExpr(_period(table, self.grain(table))).distinct().collect()}
+
     def last_id(self, table: Table) -> int:
         """The highest id the table ever gave out or received, or 0."""
         return self._entry(table)["last_id"] or 0
@@ -98,7 +114,13 @@ class Snapshot:
         return self.spark.read.schema(self._entry(table)["schema"]).parquet(*self.folders(table, periods))
 
     def stage(
-        self, table: Table, rows: DataFrame, *, replaces: Collection[int] = (), last_id: int | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        replaces: Collection[int] = (),
+        last_id: int | None = None,
+        grain: Grain | None = None,
     ) -> Change:
         """Write ``rows`` by column name to a new folder; columns they lack are null.
 
@@ -115,14 +137,14 @@ class Snapshot:
 
         # Rebalancing merges small periods into one task and splits a large one over many.
         (
-            rows.selectExpr("*", f"{table.period} AS period")
+            rows.selectExpr("*", f"{_period(table, grain or self.grain(table))} AS period")
             .hint("rebalance", "period")
             .sortWithinPartitions("period", *table.sorted_by)
             .write.parquet(f"{self.store.root}/{folder}", partitionBy="period")
         )
         names = files.list_names(self.spark, f"{self.store.root}/{folder}")
         written = {int(name.partition("=")[2]): f"{folder}/{name}" for name in names if name.startswith("period=")}
-        return Change(table, written, replaces, last_id)
+        return Change(table, written, replaces, last_id, grain)
 
     def stage_replacement(self, table: Table, rows: DataFrame) -> Change:
         """Write ``rows`` to take the place of everything the table holds."""
@@ -147,14 +169,19 @@ class Snapshot:
         return Snapshot(self.store, self.version + 1, **state)
 
 
-def periods_of(table: Table, rows: DataFrame) -> set[int]:
-    """The periods of ``table`` that ``rows`` fall into; the calendar bounds their number."""
-    return {period for (period,) in rows.selectExpr(table.period).distinct().collect()}
+def _period(table: Table, grain: Grain) -> str:
+    """Expression for a row's period: yyyyMM or yyyy, and 0 for a row without a date."""
+    if table.dated_by is None:
+        return "0"
+    return f"coalesce({f'year({table.dated_by})' if grain == 'year' else month_number(table.dated_by)}, 0)"
 
 
 def _changed(entry: Mapping[str, Any], change: Change) -> dict[str, Any]:
     periods = {period: folders for period, folders in entry["periods"].items() if int(period) not in change.replaces}
+    grain = change.grain or entry["grain"]
+    if periods and grain != entry["grain"]:
+        raise ValueError(f"{change.table.name} must be rewritten whole to change its grain")
     for period, folder in change.folders.items():
         periods[str(period)] = [*periods.get(str(period), []), folder]
     last_id = max((n for n in (entry["last_id"], change.last_id) if n is not None), default=None)
-    return {"schema": change.table.ddl, "periods": periods, "last_id": last_id}
+    return {"schema": change.table.ddl, "grain": grain, "periods": periods, "last_id": last_id}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gridlens.schema import Table
 from gridlens.sources.scratch import Scratch
-from gridlens.sources.store import Change, Snapshot, Store, periods_of
+from gridlens.sources.store import Change, Snapshot, Store
 
 StageBatch = Callable[[Snapshot, DataFrame, Scratch], Iterable[Change]]
 Transform = Callable[[DataFrame], DataFrame]
@@ -63,7 +63,7 @@ def keep_merged(
         if not base.periods(table):
             return [base.stage(table, summarise(batch))]
         added = scratch.table(summarise(batch))
-        periods = periods_of(table, added)
+        periods = base.periods_of(table, added)
         return [base.stage(table, merge(base.read(table, periods).unionByName(added)), replaces=periods)]
 
     return run_stream(table.name, stream, store, stage_batch, every=every).read(table)

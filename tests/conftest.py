@@ -5,6 +5,7 @@ import pytest
 
 from gridlens.session import build_session
 from gridlens.sources.store import Store
+from tests.messy_data import messy_tables, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +37,21 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def output(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture(scope="session")
+def messy() -> dict[str, list[dict]]:
+    return messy_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def messy_dir(messy, tmp_path_factory) -> Path:
+    return write_folder(tmp_path_factory.mktemp("messy"), messy)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keeps all shuffle partitions apart, as large data would, instead of merging them into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
