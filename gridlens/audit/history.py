@@ -104,11 +104,10 @@ def audit_trail_check(log: DataFrame, facts: Facts) -> DataFrame:
         f"WHEN '{column}' THEN image.{column} <=> {comparable('last.new_value', kind)}"
         for column, kind in DATA_COLUMNS.items()
     )
-    logged_rows = stored_images(facts).join(entries.select(*ROW_KEY).distinct(), list(ROW_KEY))
     outdated = (
         entries.groupBy(*CELL_KEY)
         .agg(*named(last="max(struct(audit_id, new_value))"))
-        .join(logged_rows, list(ROW_KEY), "left")
+        .join(stored_images(facts, named_in=log), list(ROW_KEY), "left")
         .where(f"image IS NULL OR NOT CASE column_name {is_current} END")
         .selectExpr("last.audit_id", "IF(image IS NULL, 'row_gone', 'stale') AS finding", *CELL_KEY)
     )

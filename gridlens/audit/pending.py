@@ -24,7 +24,7 @@ def version_changes(before: Facts, after: Facts) -> DataFrame:
 
 def column_changes(facts: Facts, updates: DataFrame) -> DataFrame:
     """The cells in which a stored row differs from its last edit; ``hidden`` marks what the audit would miss."""
-    return changed_cells(_paired(stored_images(facts), final_images(updates)), *ROW_KEY)
+    return changed_cells(_paired(stored_images(facts, named_in=updates), final_images(updates)), *ROW_KEY)
 
 
 def report_restatement(generation: DataFrame, updates: DataFrame) -> DataFrame:

@@ -50,11 +50,15 @@ def read_day(text: str) -> str:
     return rf"IF({text} RLIKE r'\A(?!0000)\d{{4}}-\d\d-\d\d\z', try_cast({text} AS DATE), NULL)"
 
 
-def read_time(text: str) -> str:
-    """Text of the exact form HH:mm:ss as seconds since midnight, and null for any other text."""
-    hours, minutes, seconds = (f"CAST(substr({text}, {start}, 2) AS INT)" for start in (1, 4, 7))
-    is_time = rf"{text} RLIKE r'\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z'"
-    return f"IF({is_time}, {hours} * 3600 + {minutes} * 60 + {seconds}, NULL)"
+def is_time(text: str) -> str:
+    """True for a real time of day in the exact form HH:mm:ss."""
+    return rf"({text} RLIKE r'\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z')"
+
+
+def time_in_seconds(text: str, start: int = 1) -> str:
+    """The valid HH:mm:ss at a position in some text, as seconds since midnight."""
+    hours, minutes, seconds = (f"CAST(substr({text}, {start + offset}, 2) AS INT)" for offset in (0, 3, 6))
+    return f"({hours} * 3600 + {minutes} * 60 + {seconds})"
 
 
 def epoch_second(day: str, second_of_day: str, utc_offset: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from gridlens.functions.expressions import literals
+
 # Series titles as the feed spells them.
 RENEWABLE_SOURCES = (
     "Eólica",
@@ -25,11 +27,11 @@ TARIFF_PRICE = "PVPC"
 def matches(column: str, *labels: str) -> str:
     """True where a label equals one of ``labels``, ignoring case but not spaces or accents; null for null.
 
-    An anchored pattern gives up at the first differing character, whereas ``lower`` would send every accented
-    label through the full Unicode case tables.
+    The usual spelling is tried first. For the rest, an anchored pattern gives up at the first differing character,
+    whereas ``lower`` would send every accented label through the full Unicode case tables.
     """
     options = ("".join(c if c.isalnum() or c == " " else rf"\x{{{ord(c):x}}}" for c in label) for label in labels)
-    return rf"({column} RLIKE r'(?iu)\A(?:{'|'.join(options)})\z')"
+    return rf"({column} IN ({literals(labels)}) OR {column} RLIKE r'(?iu)\A(?:{'|'.join(options)})\z')"
 
 
 def capitalized(text: str) -> str:

@@ -32,6 +32,11 @@ def exact_sum(value: str) -> str:
     )
 
 
+def array_sum(values: str) -> str:
+    """The sum of an array of doubles."""
+    return f"aggregate({values}, 0D, (total, term) -> total + term)"
+
+
 def rounded(decimal: str, digits: int = 2) -> str:
     """A decimal rounded with halves away from zero, as a double."""
     return f"CAST(round({decimal}, {digits}) AS DOUBLE)"

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.dates import minute_number
 from gridlens.functions.expressions import named
-from gridlens.functions.labels import capitalized
 from gridlens.functions.python import json_members
-from gridlens.operators.responses import FETCH_ORDER, explode_points, usable_responses
+from gridlens.operators.responses import FETCH_ORDER, POINT_KEY, explode_points, usable_responses
 from gridlens.operators.sequences import with_neighbours
 from gridlens.operators.sizing import distinct_for_heavy_work
-from gridlens.schema import FACT_TABLES, PAYLOADS
+from gridlens.schema import FACT_TABLES, PAYLOADS, PRICES
 from gridlens.sources.folders import read_table
 
 
@@ -37,13 +36,8 @@ def payload_revisions(payloads: DataFrame) -> DataFrame:
     ``max_delay_days`` tells how far back a load must look to catch every revision. Within one response only the
     last point for a natural key counts.
     """
-    key = {
-        "day": "point.day",
-        "second_of_day": "point.second_of_day",
-        "utc_offset": "point.utc_offset",
-        "country": capitalized("point.country"),
-        "title": "point.title",
-    }
+    time = {c: f"IF(dataset = '{PRICES.name}', {POINT_KEY[c]}, NULL)" for c in ("second_of_day", "utc_offset")}
+    key = {**POINT_KEY, **time, "title": "point.title"}
     # Responses are already partitioned by their id, so picking a key's last point needs no shuffle.
     versions = (
         explode_points(usable_responses(payloads, *FACT_TABLES), "dataset", "area_id", *FETCH_ORDER)

@@ -18,6 +18,7 @@ from gridlens.models.linear import Parameters, clipped, fit_linear, linear_score
 from gridlens.plans.publish import new_output
 from gridlens.schema import DEMAND
 from gridlens.sources.folders import read_table
+from gridlens.sources.scratch import Scratch
 from gridlens.sources.store import Store
 
 MODEL_NAME = "demand_model"
@@ -84,8 +85,9 @@ def fit_demand_model(demand: DataFrame, before: date) -> Parameters:
     """Learn from the days before ``before`` only."""
     days = daily_demand(demand.where(f"day < {literal(before)}"))
     week = _fit_week(days)
-    examples = _with_history(days, week).where(f"abs(adjusted - level) < {_MAX_REAL_CHANGE}")
-    return {**week, **fit_linear(examples, _FEATURES, "adjusted - level")}
+    with Scratch(demand.sparkSession) as scratch:
+        examples = scratch.table(_with_history(days, week).where(f"abs(adjusted - level) < {_MAX_REAL_CHANGE}"))
+        return {**week, **fit_linear(examples, _FEATURES, "adjusted - level")}
 
 
 def forecast_demand(demand: DataFrame, model: Parameters, since: date) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from gridlens.functions.expressions import literal, named
 from gridlens.plans.publish import publish
 from gridlens.schema import Table
-from gridlens.sources.scratch import Scratch
 from gridlens.sources.store import Store
 
 Parameters = Mapping[str, float]
@@ -37,21 +36,22 @@ def clipped(value: str, limit: float) -> str:
 def fit_linear(rows: DataFrame, features: Features, label: str, family: str = "gaussian") -> Parameters:
     """The ``intercept`` and a weight per feature of a least-squares (gaussian) or logistic (binomial) model.
 
-    A feature that never varies gets no weight. If the label never varies, only the intercept is learned.
+    A feature that never varies gets no weight. If the label never varies, only the intercept is learned. The rows
+    are read several times, so they should be cheap to compute.
     """
-    with Scratch(rows.sparkSession) as scratch:
-        columns = {name: f"CAST({value} AS DOUBLE)" for name, value in {**features, "label": label}.items()}
-        examples = scratch.table(rows.select(*named(**columns)))
-        seen = examples.agg(
-            *named(n="count(*)", mean="coalesce(avg(label), 0)", **{c: f"min({c}) < max({c})" for c in columns})
-        ).collect()[0]
-        varying = [name for name in features if seen[name]]
-        if not (varying and seen.label):
-            positives = seen.mean * seen.n
-            is_logistic = family == "binomial"
-            return {"intercept": math.log((positives + 1) / (seen.n - positives + 1)) if is_logistic else seen.mean}
-        vectors = examples.select("label", array_to_vector(F.array(*varying)).alias("features"))
-        model = GeneralizedLinearRegression(family=family, regParam=_PENALTY[family]).fit(vectors)
+    columns = {name: f"CAST({value} AS DOUBLE)" for name, value in {**features, "label": label}.items()}
+    examples = rows.select(*named(**columns))
+    seen = examples.agg(
+        *named(n="count(*)", mean="coalesce(avg(label), 0)", **{c: f"min({c}) < max({c})" for c in columns})
+    ).collect()[0]
+    varying = [name for name in features if seen[name]]
+    if not (varying and seen.label):
+        if family == "gaussian":
+            return {"intercept": seen.mean}
+        positives = seen.mean * seen.n
+        return {"intercept": math.log((positives + 1) / (seen.n - positives + 1))}
+    vectors = examples.select("label", array_to_vector(F.array(*varying)).alias("features"))
+    model = GeneralizedLinearRegression(family=family, regParam=_PENALTY[family]).fit(vectors)
     return {"intercept": model.intercept, **dict(zip(varying, map(float, model.coefficients)))}
 
 

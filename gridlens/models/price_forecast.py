@@ -12,10 +12,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.defaults import AS_OF
-from gridlens.functions.dates import HAS_TIME, LOCAL_HOUR
 from gridlens.functions.expressions import literal, named, over
+from gridlens.functions.numbers import array_sum
 from gridlens.models.linear import Parameters, clipped, fit_linear, linear_score, load_model, save_model
-from gridlens.operators.series import spot_prices
+from gridlens.operators.series import hourly_curves, spot_prices
 from gridlens.plans.publish import new_output
 from gridlens.schema import PRICES
 from gridlens.sources.folders import read_table
@@ -45,64 +45,74 @@ _LABEL = "(actual_price - usual) / scale"
 _MAX_REAL_CHANGE = 1
 
 
-def _trimmed_mean(value: str, window: str) -> str:
-    """The mean without the two extremes, which one spike cannot move; the plain mean of fewer than three values."""
-    total, n = f"sum({value}) {window}", f"count({value}) {window}"
-    return f"IF({n} > 2, ({total} - max({value}) {window} - min({value}) {window}) / ({n} - 2), try_divide({total}, {n}))"
+def _mean_of(values: str) -> str:
+    return f"({array_sum(f'array_compact({values})')} / size(array_compact({values})))"
 
 
-def hours_with_history(prices: DataFrame) -> DataFrame:
-    """``actual_price`` per area, day and local hour, with what earlier days tell about it."""
-    timeline = over(["area_id", "hour"], ["day"])
-    two_weeks = over(["area_id", "hour"], ["day"], "RANGE BETWEEN 14 PRECEDING AND 1 PRECEDING")
+def days_with_history(prices: DataFrame) -> DataFrame:
+    """Each area's daily spot ``curve``, with what earlier days tell about it.
+
+    A day is one row of 24 hours here, so the windows see few rows. Before a day enters the history of later ones,
+    its prices are capped at three times its mean size, which takes the edge off a spike.
+    """
+    timeline = over(["area_id"], ["day"])
+    two_weeks = over(["area_id"], ["day"], "RANGE BETWEEN 14 PRECEDING AND 1 PRECEDING")
     return (
-        spot_prices(prices)
-        .where(HAS_TIME)
-        .groupBy("area_id", "day", *named(hour=LOCAL_HOUR))
-        .agg(*named(actual_price="avg(price_eur_mwh)"))
-        .selectExpr("*", f"{_trimmed_mean('actual_price', over(['area_id', 'day']))} AS day_price")
+        hourly_curves(spot_prices(prices), "area_id", "day")
+        # The generator makes Spark compute the cap once, and not again for every hour.
+        .selectExpr("*", f"explode(array(3 * {_mean_of('transform(curve, price -> abs(price))')})) AS cap")
+        .selectExpr("*", "transform(curve, price -> IF(abs(price) > cap, sign(price) * cap, price)) AS capped")
+        .selectExpr("*", f"{_mean_of('capped')} AS day_price")
         .select(
             "area_id",
             "day",
-            "hour",
-            "actual_price",
+            "curve",
+            "day_price",
             *named(
                 age=f"datediff(day, lag(day) {timeline})",
-                last_price=f"lag(actual_price) {timeline}",
+                last_curve=f"lag(capped) {timeline}",
                 last_day_price=f"lag(day_price) {timeline}",
-                usual=_trimmed_mean("actual_price", two_weeks),
-                usual_day=_trimmed_mean("day_price", two_weeks),
+                usual_curve=f"array({', '.join(f'avg(capped[{hour}]) {two_weeks}' for hour in range(24))})",
+                usual_day=f"avg(day_price) {two_weeks}",
                 scale=f"greatest(avg(abs(day_price)) {two_weeks}, 1)",
             ),
         )
     )
 
 
-def fit_price_model(hours: DataFrame, before: date) -> Parameters:
-    """Learn from the ``hours_with_history`` before ``before`` only."""
-    past = hours.where(f"day < {literal(before)}")
-    (mean_price,) = past.selectExpr("coalesce(avg(actual_price), 0)").collect()[0]
-    examples = past.where(f"abs({_LABEL}) < {_MAX_REAL_CHANGE}")
+def _hours(days: DataFrame) -> DataFrame:
+    return (
+        days.selectExpr("*", "posexplode(curve) AS (hour, actual_price)")
+        .where("actual_price IS NOT NULL")
+        .selectExpr("*", "usual_curve[hour] AS usual", "last_curve[hour] AS last_price")
+    )
+
+
+def fit_price_model(days: DataFrame, before: date) -> Parameters:
+    """Learn from the ``days_with_history`` before ``before`` only."""
+    past = days.where(f"day < {literal(before)}")
+    (mean_price,) = past.selectExpr("coalesce(avg(day_price), 0)").collect()[0]
+    examples = _hours(past).where(f"abs({_LABEL}) < {_MAX_REAL_CHANGE}")
     return {"default_price": mean_price, **fit_linear(examples, _FEATURES, _LABEL)}
 
 
-def forecast_prices(hours: DataFrame, model: Parameters, since: date) -> DataFrame:
-    """The actual and the forecast price of the ``hours_with_history`` from ``since`` on.
+def forecast_prices(days: DataFrame, model: Parameters, since: date) -> DataFrame:
+    """The actual and the forecast price of each local hour of the ``days_with_history`` from ``since`` on.
 
     After a gap of two weeks the last known price stands in, and without any the mean of the training data.
     """
     change = clipped(linear_score(model, _FEATURES), _MAX_REAL_CHANGE)
-    forecast = f"coalesce(usual + scale * {change}, last_price, {model['default_price']!r}D)"
-    return hours.where(f"day >= {literal(since)}").selectExpr(
+    forecast = f"coalesce(usual + scale * {change}, last_price, last_day_price, {model['default_price']!r}D)"
+    return _hours(days.where(f"day >= {literal(since)}")).selectExpr(
         "area_id", "day", "hour", "actual_price", f"{forecast} AS forecast_price"
     )
 
 
 def backtest_prices(prices: DataFrame, output: Store, split: date) -> DataFrame:
     """Fit on the days before ``split``, save the model, and forecast all later days with the saved model."""
-    hours = materialize(hours_with_history(prices))
-    save_model(fit_price_model(hours, split), output, MODEL_NAME)
-    return forecast_prices(hours, load_model(output, MODEL_NAME), split)
+    days = materialize(days_with_history(prices))
+    save_model(fit_price_model(days, split), output, MODEL_NAME)
+    return forecast_prices(days, load_model(output, MODEL_NAME), split)
 
 
 def query_price_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.dates import HAS_TIME, LOCAL_HOUR
 from gridlens.functions.expressions import named
+from gridlens.functions.numbers import array_sum
 from gridlens.operators.series import spot_prices
 from gridlens.schema import PRICES
 from gridlens.sources.folders import read_table
@@ -92,7 +93,7 @@ def price_seasonal_effects(prices: DataFrame, *, sweeps: int = 10) -> DataFrame:
             effects[own] = (unexplained[own] - shared[np.ix_(own, ~own)] @ effects[~own]) / points[own]
 
     calendar = f"array({', '.join(f'{effect!r}D' for effect in seen_by_areas.tolist())})"
-    explained = f"aggregate(zip_with(counts, {calendar}, (n, effect) -> n * effect), 0D, (total, term) -> total + term)"
+    explained = array_sum(f"zip_with(counts, {calendar}, (n, effect) -> n * effect)")
     by_area = areas.selectExpr(
         "'area' AS factor", "area_id AS level", "points", f"(total - {explained}) / points AS adjusted_price"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.expressions import named
+from gridlens.functions.numbers import array_sum
 from gridlens.operators.series import hourly_curves, spot_prices
 from gridlens.plans.publish import new_output, publish
 from gridlens.schema import PRICES, Table
@@ -18,18 +19,14 @@ from gridlens.sources.store import Store
 MEAN_SHAPES = Table(name="price_shapes", columns={"cluster": "INT", "days": "BIGINT", "mean_shape": "ARRAY<DOUBLE>"})
 
 
-def _sum_of(values: str) -> str:
-    return f"aggregate({values}, 0D, (total, term) -> total + term)"
-
-
 def daily_shapes(prices: DataFrame, *, min_span: float = 0.001) -> DataFrame:
     """The standardised 24-hour ``shape`` of every area and day that has all hours and is not flat."""
     return (
         hourly_curves(spot_prices(prices), "area_id", "day")
         .where(f"forall(curve, price -> price IS NOT NULL) AND array_max(curve) - array_min(curve) >= {min_span}D")
         # Generators make Spark compute each figure once, and not again for every hour.
-        .selectExpr("*", f"explode(array({_sum_of('curve')} / 24)) AS mean")
-        .selectExpr("*", f"explode(array(sqrt({_sum_of('transform(curve, p -> pow(p - mean, 2))')} / 24))) AS spread")
+        .selectExpr("*", f"explode(array({array_sum('curve')} / 24)) AS mean")
+        .selectExpr("*", f"explode(array(sqrt({array_sum('transform(curve, p -> pow(p - mean, 2))')} / 24))) AS spread")
         .selectExpr("area_id", "day", "transform(curve, price -> (price - mean) / spread) AS shape")
     )
 
@@ -50,7 +47,7 @@ def price_shape_clusters(prices: DataFrame, output: Store, *, clusters: int = 6,
     mean_shape = f"array({', '.join(f'avg(shape[{hour}])' for hour in range(24))})"
     means = assigned.groupBy("cluster").agg(*named(days="count(*)", mean_shape=mean_shape))
     written = publish(output, {MEAN_SHAPES: means}).read(MEAN_SHAPES)
-    distance = _sum_of("zip_with(shape, mean_shape, (own, mean) -> pow(own - mean, 2))")
+    distance = array_sum("zip_with(shape, mean_shape, (own, mean) -> pow(own - mean, 2))")
     return assigned.join(F.broadcast(written), "cluster").selectExpr(
         "area_id", "day", "cluster", f"{distance} AS distance"
     )

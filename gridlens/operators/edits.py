@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from gridlens.functions.expressions import literals, named
 from gridlens.operators.stacking import union_all
-from gridlens.schema import DATA_COLUMNS, FACT_TABLES, Facts
+from gridlens.schema import DATA_COLUMNS, FACT_TABLES, Facts, FactTable
 
 # The order in which hand edits take effect.
 EDIT_ORDER = ("issued_at", "update_id")
+EDIT_TURN = f"struct({', '.join(EDIT_ORDER)})"
 
 ROW_KEY = ("table_name", "row_id")
 
@@ -26,18 +27,25 @@ def has_column(column: str) -> str:
     return f"table_name IN ({literals(table.name for table in FACT_TABLES if column in table.data_columns)})"
 
 
-def stored_images(facts: Facts) -> DataFrame:
-    """Fact rows as ``table_name``, ``row_id`` and ``image``, with the columns that an edit leaves alone."""
+def stored_images(facts: Facts, named_in: DataFrame | None = None) -> DataFrame:
+    """Fact rows as ``table_name``, ``row_id`` and ``image``, with the columns that an edit leaves alone.
 
-    def image(own_columns: tuple[str, ...]) -> str:
-        cells = (f"{c if c in own_columns else f'CAST(NULL AS {kind})'} AS {c}" for c, kind in DATA_COLUMNS.items())
-        return f"struct({', '.join(cells)})"
+    ``named_in`` keeps only the rows whose table and id occur in it, before any image is built.
+    """
+
+    def images(table: FactTable, rows: DataFrame) -> DataFrame:
+        if named_in is not None:
+            ids = named_in.where(f"table_name = '{table.name}'").selectExpr("row_id AS id").distinct()
+            rows = rows.join(ids, "id", "left_semi")
+        cells = (c if c in table.data_columns else f"CAST(NULL AS {kind}) AS {c}" for c, kind in DATA_COLUMNS.items())
+        return rows.selectExpr(
+            f"'{table.name}' AS table_name",
+            "id AS row_id",
+            f"struct({', '.join(cells)}) AS image",
+            f"* EXCEPT (id, {', '.join(table.data_columns)})",
+        )
 
-    return union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", "id AS row_id", f"{image(table.data_columns)} AS image", "*")
-        .drop("id", *table.data_columns)
-        for table, rows in facts.items()
-    )
+    return union_all(images(table, rows) for table, rows in facts.items())
 
 
 def edit_images(updates: DataFrame) -> DataFrame:
@@ -47,13 +55,8 @@ def edit_images(updates: DataFrame) -> DataFrame:
 
 
 def final_images(updates: DataFrame) -> DataFrame:
-    """The ``update_id`` and ``image`` of the last edit of each row."""
-    return (
-        edit_images(updates)
-        .groupBy(*ROW_KEY)
-        .agg(*named(last=f"max_by(struct(update_id, image), struct({', '.join(EDIT_ORDER)}))"))
-        .select(*ROW_KEY, "last.*")
-    )
+    """The ``image`` that the last edit of each row gives it, and that edit's ``turn``."""
+    return edit_images(updates).groupBy(*ROW_KEY).agg(*named(turn=f"max({EDIT_TURN})", image=f"max_by(image, {EDIT_TURN})"))
 
 
 def _is_hidden(column: str, old: str, new: str) -> str:

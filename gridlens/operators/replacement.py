@@ -2,8 +2,8 @@
 
 Applied one after another, each response would delete its area's rows from ``clear_from`` through ``clear_to`` and
 then insert its points. The outcome depends only on which response cleared each day last. So every response claims
-its days, an aggregate finds the last claim on each day, and two equi-joins decide what remains. Responses take
-effect in the order of their ``turn``.
+its days and an aggregate finds the last claim on each. A stored row remains if nothing claims its day, and a point
+if no later response does. Responses take effect in the order of their ``turn``.
 """
 
 from __future__ import annotations
@@ -60,16 +60,6 @@ def day_claims(steps: DataFrame) -> DataFrame:
     )
 
 
-def cleared_rows(stored: DataFrame, claims: DataFrame) -> DataFrame:
-    """The stored rows of one table that lie on a claimed day."""
-    return stored.join(claims, ["area_id", "day"], "left_semi")
-
-
-def surviving_rows(stored: DataFrame, claims: DataFrame) -> DataFrame:
-    """The stored rows of one table that no step clears, which includes all rows without a day."""
-    return stored.join(claims, ["area_id", "day"], "left_anti")
-
-
 def surviving_points(points: DataFrame, claims: DataFrame) -> DataFrame:
     """The points of one table, with the columns of their step, that no later step clears.
 

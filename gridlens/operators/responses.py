@@ -13,8 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridlens.functions.dates import read_day, read_time
-from gridlens.functions.expressions import literal, literals, named
+from gridlens.functions.dates import is_time, read_day, time_in_seconds
+from gridlens.functions.expressions import literal, literals
 from gridlens.functions.labels import capitalized
 from gridlens.operators.sizing import distinct_for_heavy_work
 from gridlens.schema import EXCHANGES, FACT_TABLES, GENERATION, PAYLOADS, PRICES, FactTable
@@ -31,6 +31,14 @@ FETCH_ORDER = ("fetched_at", "payload_id")
 
 ENVELOPE = tuple(column for column in PAYLOADS.columns if column != "body")
 
+# Key columns of an exploded ``point``. Day, time and offset are cut from its text, and never shifted by the offset.
+POINT_KEY = {
+    "day": "CAST(substr(point.datetime, 1, 10) AS DATE)",
+    "second_of_day": time_in_seconds("point.datetime", start=12),
+    "utc_offset": "substr(point.datetime, 24, 6)",
+    "country": capitalized("point.country"),
+}
+
 _STRICT_JSON = (
     "map('columnNameOfCorruptRecord', 'unreadable', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 )
@@ -53,13 +61,11 @@ def _flat_map(entries: str, entry: str, each: str) -> str:
 
 
 def _points(table: FactTable, document: str) -> str:
-    """All points of a parsed body in body order. Day, time and offset are cut from the text and never shifted."""
+    """All points of a parsed body in body order, in one shape for all datasets."""
     fields = {
         "country": "border.attributes.title" if table is EXCHANGES else "''",
         "title": "series.attributes.title",
-        "day": read_day("substr(point.datetime, 1, 10)"),
-        "second_of_day": read_time("substr(point.datetime, 12, 8)") if table is PRICES else "0",
-        "utc_offset": "substr(point.datetime, 24, 6)" if table is PRICES else "''",
+        "datetime": "point.datetime",
         "value": "point.value",
         "share": "point.percentage" if table is GENERATION else "CAST(NULL AS DOUBLE)",
     }
@@ -84,6 +90,11 @@ def _read_body(table: FactTable) -> str:
     return f"transform(array(from_json({wrapped}, {literal(schema)}, {_STRICT_JSON})), parsed -> {points})[0]"
 
 
+def _distinct_slices(start: int, length: int) -> str:
+    """The different days or times in the ``points``, which are far fewer to check than the points themselves."""
+    return f"array_distinct(transform(points.datetime, stamp -> substr(stamp, {start}, {length})))"
+
+
 def parse_responses(payloads: DataFrame, tables: Sequence[FactTable] = FACT_TABLES) -> DataFrame:
     """One row per response, however often it was delivered, with its ``verdict`` and its ``points``.
 
@@ -95,26 +106,29 @@ def parse_responses(payloads: DataFrame, tables: Sequence[FactTable] = FACT_TABL
     for table in tables:
         datasets_by_reader[_read_body(table)].append(table.name)
     readers = " ".join(f"WHEN dataset IN ({literals(names)}) THEN {read}" for read, names in datasets_by_reader.items())
-    is_incomplete = "p.country IS NULL OR p.title IS NULL OR p.day IS NULL OR p.second_of_day IS NULL"
+    has_bad_point = f"""exists(points, point -> point.country IS NULL OR point.title IS NULL)
+        OR exists(days, day -> day IS NULL)
+        OR (dataset = '{PRICES.name}' AND NOT forall({_distinct_slices(12, 8)}, text -> {is_time("text")}))"""
     verdict = f"""CASE
         WHEN dataset NOT IN ({literals(table.name for table in tables)}) THEN 'unknown_dataset'
         WHEN {HAS_BAD_STATUS} THEN 'bad_status'
         WHEN {HAS_BLANK_BODY} THEN 'blank_body'
         WHEN points IS NULL THEN 'bad_json'
-        WHEN exists(points, p -> {is_incomplete}) THEN 'bad_point'
+        WHEN {has_bad_point} THEN 'bad_point'
         WHEN size(points) = 0 THEN 'empty'
         ELSE 'ok' END"""
     if_ok = {
         "feeds": "dataset",
         "points": "points",
         "point_count": "CAST(size(points) AS BIGINT)",
-        "first_day": "array_min(points.day)",
-        "last_day": "array_max(points.day)",
+        "first_day": "array_min(days)",
+        "last_day": "array_max(days)",
     }
     return (
         distinct_for_heavy_work(payloads, "payload_id")
-        # A generator keeps later filters from being pushed below the parse, where each would parse again.
+        # Generators keep later filters from being pushed below each step, where they would repeat its work.
         .selectExpr(*PAYLOADS.columns, f"explode(array(CASE WHEN {HAS_BAD_STATUS} THEN NULL {readers} END)) AS points")
+        .selectExpr("*", f"explode(array(transform({_distinct_slices(1, 10)}, text -> {read_day('text')}))) AS days")
         .selectExpr("*", f"explode(array({verdict})) AS verdict")
         .selectExpr(
             *ENVELOPE,
@@ -138,6 +152,6 @@ def explode_points(responses: DataFrame, *keep: str) -> DataFrame:
 
 def point_rows(responses: DataFrame, table: FactTable, *keep: str) -> DataFrame:
     """One row per point of parsed responses: the ``keep`` columns, its ``position`` and the table's data columns."""
-    fields = {table.label: "point.title", table.measure: "point.value", "country": capitalized("point.country")}
-    data = (f"{fields.get(column, f'point.{column}')} AS {column}" for column in table.data_columns)
+    fields = {**POINT_KEY, table.label: "point.title", table.measure: "point.value", "share": "point.share"}
+    data = (f"{fields[column]} AS {column}" for column in table.data_columns)
     return explode_points(responses, *keep).selectExpr(*keep, "position", *data)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 # Up to this size, even an input that ends up in one task is soon done.
 SMALL_INPUT_BYTES = 64 << 20
 
+# A hash table of this many narrow rows takes under 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate of a frame's size, which for a scan is the size of its files. No data is read."""
@@ -23,3 +26,15 @@ def distinct_for_heavy_work(rows: DataFrame, key: str) -> DataFrame:
     if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
     return rows.dropDuplicates([key])
+
+
+def fits_broadcast(row_count: int) -> bool:
+    return row_count <= MAX_BROADCAST_ROWS
+
+
+def as_lookup(keys: DataFrame, row_count: int) -> DataFrame:
+    """Mark a counted table of narrow, unique keys as the side of a join that is hashed: broadcast if it is small.
+
+    Spark's own choice goes by file size, and runs of days or ids compress far too well for that to be safe.
+    """
+    return keys.hint("broadcast" if fits_broadcast(row_count) else "shuffle_hash")

@@ -6,7 +6,6 @@ is delivered again, in the same run or a later one, has no second effect.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -18,6 +17,7 @@ from gridlens.functions.expressions import literal, literals, named
 from gridlens.operators.edits import EDIT_ORDER, ROW_KEY, changed_cells, edit_images, final_images, stored_images
 from gridlens.operators.sequences import with_neighbours, with_offsets
 from gridlens.operators.stacking import union_all
+from gridlens.plans.rewriting import Deletion, stage_rewrite
 from gridlens.plans.runs import concurrently, latest, stored_facts
 from gridlens.plans.setup import STORE_TABLES, working_copy
 from gridlens.schema import AUDIT_LOG, DATA_COLUMNS, FACT_TABLES, ROW_UPDATES, FactTable, Table
@@ -45,40 +45,44 @@ AUDIT_ORIGINS = Table(
 
 
 class EditBatch:
-    """The edits that a store has not seen yet: those that ``matched`` a row, and the ``targets`` they name."""
+    """The ``fresh`` edits that a store has not seen yet, those that ``matched`` a row, and their ``targets``."""
 
     def __init__(self, base: Snapshot, updates: DataFrame, scratch: Scratch):
         self._base = base
         self._scratch = scratch
         known = base.read(EDIT_LEDGER).select("update_id")
-        fresh = scratch.table(updates.dropDuplicates(["update_id"]).join(known, "update_id", "left_anti"))
-        named_rows = fresh.select(*ROW_KEY).distinct()
-        self.targets = scratch.table(stored_images(stored_facts(base)).join(named_rows, list(ROW_KEY)))
+        self.fresh = scratch.table(updates.dropDuplicates(["update_id"]).join(known, "update_id", "left_anti"))
+        self.targets = scratch.table(stored_images(stored_facts(base), named_in=self.fresh).hint("rebalance"))
         found = self.targets.selectExpr(*ROW_KEY, "true AS matched")
-        self._edits = fresh.join(found, list(ROW_KEY), "left").fillna(False, ["matched"])
-        self.matched = self._edits.where("matched")
+        self._judged = self.fresh.join(found, list(ROW_KEY), "left").fillna(False, ["matched"])
+        self.matched = self._judged.where("matched")
 
-    def writes(self, winners: DataFrame) -> list[Callable[[], Change]]:
-        """Steps that stage the ledger, the unmatched edits, and each row with the last of its ``winners``."""
-        edited = self._scratch.table(
-            self.targets.withColumnRenamed("image", "before").join(final_images(winners), list(ROW_KEY))
+    def stage(self, images: DataFrame) -> list[Change]:
+        """Write the ledger, the unmatched edits, and the tables with the ``final_images`` that are to apply."""
+        rows, *records = concurrently(
+            self._base.spark,
+            [
+                partial(self._stage_rows, images),
+                partial(self._base.stage, EDIT_LEDGER, self._judged),
+                partial(self._base.stage, UNMATCHED_EDITS, self._judged.where("NOT matched")),
+            ],
         )
-        return [
-            *(partial(self._stage_rows, table, edited.where(f"table_name = '{table.name}'")) for table in FACT_TABLES),
-            partial(self._base.stage, EDIT_LEDGER, self._edits),
-            partial(self._base.stage, UNMATCHED_EDITS, self._edits.where("NOT matched")),
-        ]
+        return [*rows, *records]
 
-    def _stage_rows(self, table: FactTable, edited: DataFrame) -> Change:
+    def _stage_rows(self, images: DataFrame) -> list[Change]:
         """Only the periods that edited rows come from are rewritten. A row that moves to another is added to it."""
-        periods = self._base.periods_of(table, edited.select("before.day"))
-        if not periods:
-            return Change(table)
-        new_versions = edited.selectExpr(
-            "row_id AS id", "area_id", *(f"image.{column}" for column in table.data_columns), "loaded_at", "payload_id"
-        )
-        others = self._base.read(table, periods).join(new_versions, "id", "left_anti")
-        return self._base.stage(table, others.unionByName(new_versions), replaces=periods)
+        edited = self._scratch.table(self.targets.withColumnRenamed("image", "before").join(images, list(ROW_KEY)))
+        months = edited.groupBy("table_name", *named(month="trunc(before.day, 'month')")).count().collect()
+
+        def stage(table: FactTable) -> Change:
+            counts = {month: count for name, month, count in months if name == table.name}
+            if not counts:
+                return Change(table)
+            rows = edited.where(f"table_name = '{table.name}'").selectExpr("row_id AS id", "image.*", "*")
+            periods = {self._base.period_of(table, month) for month in counts}
+            return stage_rewrite(self._base, table, Deletion(rows.select("id"), sum(counts.values()), periods), rows)
+
+        return concurrently(self._base.spark, (partial(stage, table) for table in FACT_TABLES))
 
 
 def _audited_cells(batch: EditBatch) -> DataFrame:
@@ -150,10 +154,7 @@ def audited_update(updates: DataFrame, store: Store, run_time: datetime) -> Data
         batch = EditBatch(base, updates, scratch)
         rows, entries = concurrently(
             store.spark,
-            [
-                lambda: concurrently(store.spark, batch.writes(batch.matched)),
-                lambda: _stage_audit(base, batch, run_time, scratch),
-            ],
+            [partial(batch.stage, final_images(batch.fresh)), partial(_stage_audit, base, batch, run_time, scratch)],
         )
     return _logged_changes(base.commit([*rows, *entries]), run_time)
 

@@ -6,15 +6,15 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from gridlens.functions.expressions import literal, named
-from gridlens.operators.replacement import cleared_rows, day_claims, surviving_points, surviving_rows
+from gridlens.operators.replacement import day_claims, surviving_points
 from gridlens.operators.responses import FETCH_ORDER, IS_REJECTED, parse_responses, point_rows
 from gridlens.operators.sequences import with_offsets
-from gridlens.operators.stacking import union_all
+from gridlens.operators.sizing import as_lookup
+from gridlens.plans.rewriting import Deletion, stage_rewrite
 from gridlens.plans.runs import Run, concurrently
 from gridlens.schema import FACT_TABLES, PAYLOADS, FactTable, Table
 from gridlens.sources.scratch import Scratch
@@ -43,9 +43,6 @@ LOAD_LOG = Table(
     dated_by="run_time",
 )
 
-# Up to this many claimed area-days of a table are broadcast. More are joined through a shuffle.
-MAX_BROADCAST_CLAIMS = 1_000_000
-
 
 def parse_once(payloads: DataFrame, scratch: Scratch) -> DataFrame:
     """Parsed responses, written down so that later steps read only the verdicts or only one table's points."""
@@ -67,23 +64,17 @@ def new_rows(table: FactTable, responses: DataFrame, numbered: DataFrame, last_i
     )
 
 
-class _Clearing(NamedTuple):
-    """One table's claims, and the periods in which they hit stored rows."""
-
-    claims: DataFrame
-    periods: set[int]
-
-
-def _clearings(base: Snapshot, claims: DataFrame) -> dict[FactTable, _Clearing]:
-    """What is to be cleared in each table that has claims. Only area and day of the claimed periods are read."""
+def _clearings(base: Snapshot, claims: DataFrame) -> dict[FactTable, Deletion]:
+    """What the claims delete from each table that has any. Only area and day of the claimed periods are read."""
     months = claims.groupBy("dataset", *named(month="trunc(day, 'month')")).agg(*named(days="count(*)")).collect()
 
-    def clearing(table: FactTable) -> _Clearing:
+    def clearing(table: FactTable) -> Deletion:
         own_months = [row for row in months if row.dataset == table.name]
-        own = claims.where(f"dataset = '{table.name}'").select("area_id", "day", "last_turn")
-        own = own.hint("broadcast" if sum(row.days for row in own_months) <= MAX_BROADCAST_CLAIMS else "shuffle_hash")
+        days = claims.where(f"dataset = '{table.name}'").select("area_id", "day")
+        day_count = sum(row.days for row in own_months)
         at_risk = base.read(table, {base.period_of(table, row.month) for row in own_months})
-        return _Clearing(own, base.periods_of(table, cleared_rows(at_risk, own)))
+        hit = at_risk.join(as_lookup(days, day_count), days.columns, "left_semi")
+        return Deletion(days, day_count, base.periods_of(table, hit))
 
     tables = [table for table in FACT_TABLES if any(row.dataset == table.name for row in months)]
     return dict(zip(tables, concurrently(base.spark, (partial(clearing, table) for table in tables))))
@@ -108,25 +99,25 @@ class RangeLoad:
         self._base = base
         self._responses = responses
         self._run_time = run_time
-        (self._steps, self._point_counts), self._clearings = concurrently(
-            base.spark,
-            [
-                lambda: number_steps(steps, scratch),
-                lambda: _clearings(base, scratch.table(day_claims(steps)) if claims is None else claims),
-            ],
+
+        def claim_days() -> tuple[DataFrame, dict[FactTable, Deletion]]:
+            settled = scratch.table(day_claims(steps)) if claims is None else claims
+            return settled, _clearings(base, settled)
+
+        (self._steps, self._point_counts), (self._claims, self._clearings) = concurrently(
+            base.spark, [partial(number_steps, steps, scratch), claim_days]
         )
 
     def stage(self, table: FactTable) -> Change:
         """Write what the load changes in one table."""
         if table not in self._clearings:
             return Change(table)
-        claims, rewritten = self._clearings[table]
+        clearing = self._clearings[table]
+        claims = self._claims.where(f"dataset = '{table.name}'").drop("dataset")
         last_id = self._base.last_id(table)
-        kept = surviving_rows(self._base.read(table, rewritten), claims)
-        inserted = surviving_points(new_rows(table, self._responses, self._steps, last_id, self._run_time), claims)
-        return self._base.stage(
-            table, union_all([kept, inserted]), replaces=rewritten, last_id=last_id + self._point_counts[table.name]
-        )
+        points = new_rows(table, self._responses, self._steps, last_id, self._run_time)
+        inserted = surviving_points(points, as_lookup(claims, clearing.key_count))
+        return stage_rewrite(self._base, table, clearing, inserted, last_id + self._point_counts[table.name])
 
     def stage_all(self, tables: Sequence[FactTable] = FACT_TABLES) -> list[Change]:
         return concurrently(self._base.spark, (partial(self.stage, table) for table in tables))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.functions.expressions import leader, named, present, varies
+from gridlens.functions.expressions import named, over, present, varies
 from gridlens.functions.labels import IS_SOURCE
 from gridlens.functions.numbers import exact_sum
 from gridlens.functions.python import folded
@@ -78,19 +78,18 @@ def label_variants(facts: Facts) -> DataFrame:
         if column in table.data_columns
     )
     family = ["table_name", "column_name", "folded"]
-    spellings = (
+    return (
         labels.where("label IS NOT NULL")
         .groupBy("table_name", "column_name", "label")
         .agg(*named(row_count="count(*)"))
-        .withColumn("folded", folded("label"))
-    )
-    usual = (
-        spellings.groupBy(*family)
-        .agg(*named(spellings="count(*)", usual_label=f"({leader('label', 'row_count')}).label"))
+        .select("table_name", "column_name", "label", folded("label").alias("folded"), "row_count")
+        .selectExpr(
+            "*",
+            f"first(label) {over(family, ['row_count DESC', 'label'])} AS usual_label",
+            f"count(*) {over(family)} AS spellings",
+        )
         .where("spellings > 1")
-    )
-    return spellings.join(usual, family).select(
-        "table_name", "column_name", "label", "folded", "row_count", "usual_label"
+        .drop("spellings")
     )
 
 

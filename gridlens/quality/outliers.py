@@ -31,8 +31,13 @@ def _median_of_sorted(values: str) -> str:
     return _midpoint(f"{values}[(size({values}) - 1) DIV 2]", f"{values}[size({values}) DIV 2]")
 
 
-def _levels_in_memory(rows: DataFrame) -> DataFrame:
-    """Rows with their group's ``points``, ``median_price`` and ``spread``, at one shuffle; for small groups only."""
+def _levels_in_memory(rows: DataFrame, spreads: int) -> DataFrame:
+    """Rows with their group's ``points``, ``median_price`` and ``spread``, at one shuffle; for small groups only.
+
+    Rows that plain doubles show to lie strictly within ``spreads`` are left out early.
+    """
+    low, high = (f"CAST(median_price {sign} {spreads} * spread AS DOUBLE)" for sign in "-+")
+    suspects = "filter(members, member -> member.price_eur_mwh <= low OR member.price_eur_mwh >= high)"
     return (
         rows.groupBy(*_GROUP)
         .agg(*named(members="collect_list(struct(id, day, price_eur_mwh))"))
@@ -41,12 +46,13 @@ def _levels_in_memory(rows: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(array({_median_of_sorted('ascending')})) AS median_price")
         .selectExpr("*", f"sort_array(transform(ascending, price -> abs({_deviation('price')}))) AS deviations")
         .selectExpr("*", f"explode(array({_median_of_sorted('deviations')})) AS spread")
-        .selectExpr(*_GROUP, "points", "median_price", "spread", "inline(members)")
+        .selectExpr("*", f"inline(array(struct({low} AS low, {high} AS high)))")
+        .selectExpr(*_GROUP, "points", "median_price", "spread", f"inline({suspects})")
     )
 
 
 def _levels_by_selection(rows: DataFrame) -> DataFrame:
-    """The same for groups of any size, at the cost of several passes."""
+    """All rows with the same figures, for groups of any size, at the cost of several passes."""
 
     def median(source: DataFrame, value: str, name: str) -> DataFrame:
         located = exact_quantiles(source, keys=_GROUP, value=value, quantiles={"half": Fraction(1, 2)})
@@ -70,9 +76,9 @@ def price_outliers(
     )
     large = materialize(rows.groupBy(*_GROUP).count().where(f"count > {max_rows_in_memory}"))
     if large.isEmpty():
-        levels = _levels_in_memory(rows)
+        levels = _levels_in_memory(rows, spreads)
     else:
-        levels = _levels_in_memory(rows.join(large, _GROUP, "left_anti")).unionByName(
+        levels = _levels_in_memory(rows.join(large, _GROUP, "left_anti"), spreads).unionByName(
             _levels_by_selection(rows.join(large, _GROUP, "left_semi"))
         )
     deviation = _deviation("price_eur_mwh")

@@ -89,7 +89,9 @@ class Snapshot:
     def grain(self, table: Table) -> Grain:
         return self._entry(table)["grain"]
 
-    def period_of(self, table: Table, day: date) -> int:
+    def period_of(self, table: Table, day: date | None) -> int:
+        if day is None:
+            return 0
         return day.year if self.grain(table) == "year" else day.year * 100 + day.month
 
     def periods_of(self, table: Table, rows: DataFrame) -> set[int]:
@@ -118,6 +120,7 @@ class Snapshot:
         table: Table,
         rows: DataFrame,
         *,
+        carried: DataFrame | None = None,
         replaces: Collection[int] = (),
         last_id: int | None = None,
         grain: Grain | None = None,
@@ -125,23 +128,23 @@ class Snapshot:
         """Write ``rows`` by column name to a new folder; columns they lack are null.
 
         Once committed, the rows are added to the table and the earlier rows of the periods in ``replaces`` go.
+        ``carried`` rows are written with them. They come straight from the table's own files, so they lie together
+        by period already and are not shuffled.
         """
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        given = set(rows.columns)
-        rows = rows.selectExpr(
-            *(f"CAST({f'`{c}`' if c in given else 'NULL'} AS {kind}) AS `{c}`" for c, kind in table.columns.items())
-        )
+        given = {column: f"`{column}`" for column in rows.columns}
+        typed = rows.selectExpr(*(f"CAST({given.get(c, 'NULL')} AS {kind}) AS `{c}`" for c, kind in table.columns.items()))
         if table.dated_by is None:
-            rows.write.parquet(f"{self.store.root}/{folder}")
+            (typed if carried is None else carried.unionByName(typed)).write.parquet(f"{self.store.root}/{folder}")
             return Change(table, {0: folder}, replaces, last_id)
 
         # Rebalancing merges small periods into one task and splits a large one over many.
-        (
-            rows.selectExpr("*", f"{_period(table, grain or self.grain(table))} AS period")
-            .hint("rebalance", "period")
-            .sortWithinPartitions("period", *table.sorted_by)
-            .write.parquet(f"{self.store.root}/{folder}", partitionBy="period")
-        )
+        period = f"{_period(table, grain or self.grain(table))} AS period"
+        by_period = typed.selectExpr("*", period).hint("rebalance", "period")
+        if carried is not None:
+            by_period = carried.selectExpr("*", period).unionByName(by_period)
+        in_order = by_period.sortWithinPartitions("period", *table.sorted_by)
+        in_order.write.parquet(f"{self.store.root}/{folder}", partitionBy="period")
         names = files.list_names(self.spark, f"{self.store.root}/{folder}")
         written = {int(name.partition("=")[2]): f"{folder}/{name}" for name in names if name.startswith("period=")}
         return Change(table, written, replaces, last_id, grain)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.expressions import named
-from gridlens.operators.edits import EDIT_ORDER, ROW_KEY
+from gridlens.operators.edits import EDIT_TURN, ROW_KEY, final_images
 from gridlens.operators.stacking import stack_facts
 from gridlens.plans.editing import EDIT_LEDGER, EditBatch
-from gridlens.plans.runs import concurrently, latest, stored_facts
+from gridlens.plans.runs import latest, stored_facts
 from gridlens.plans.setup import working_copy
 from gridlens.schema import FACT_TABLES, ROW_UPDATES
 from gridlens.sources.folders import stream_table
@@ -16,18 +16,16 @@ from gridlens.sources.scratch import Scratch
 from gridlens.sources.store import Change, Snapshot, Store
 from gridlens.streaming.sink import run_stream
 
-_TURN = f"struct({', '.join(EDIT_ORDER)})"
-
 
 def _edits_per_row(ledger: DataFrame) -> DataFrame:
-    return ledger.where("matched").groupBy(*ROW_KEY).agg(*named(updates="count(*)", newest=f"max({_TURN})"))
+    return ledger.where("matched").groupBy(*ROW_KEY).agg(*named(updates="count(*)", newest=f"max({EDIT_TURN})"))
 
 
 def _stage_batch(base: Snapshot, updates: DataFrame, scratch: Scratch) -> list[Change]:
     batch = EditBatch(base, updates, scratch)
     so_far = _edits_per_row(base.read(EDIT_LEDGER).join(batch.targets, list(ROW_KEY), "left_semi"))
-    newer = batch.matched.join(so_far, list(ROW_KEY), "left").where(f"newest IS NULL OR {_TURN} > newest")
-    return concurrently(base.spark, batch.writes(newer))
+    images = final_images(batch.fresh).join(so_far, list(ROW_KEY), "left")
+    return batch.stage(images.where("newest IS NULL OR turn > newest"))
 
 
 def stream_row_updates(updates: DataFrame, store: Store, *, every: str | None = None) -> DataFrame:

@@ -117,23 +117,23 @@ def stream_band_prices(prices: DataFrame, output: Store, *, every: str | None =
 
 
 def _last_two(points: DataFrame) -> DataFrame:
-    """The two newest instants of each area and series. Each task keeps only its own two before the last shuffle."""
-    columns = {"utc": "instant", "id": "id", "price": "price"}
-    ranks = {"latest": 1, "previous": 2}
+    """The two newest instants of each area and series.
+
+    Spark applies the first ranking in each task before the shuffle, so nearly all rows never leave their task. It
+    is salted, because it lets every copy of an instant through.
+    """
+    series, newest_first = ["area_id", "series"], ["instant DESC"]
+    ranked = points.selectExpr("*", f"dense_rank() {over([*series, 'pmod(hash(id), 32)'], newest_first)} AS rank")
+    side_by_side = {
+        f"{which}_{name}": f"max({column}) FILTER (WHERE rank = {rank})"
+        for rank, which in enumerate(("latest", "previous"), start=1)
+        for name, column in {"utc": "instant", "id": "id", "price": "price"}.items()
+    }
     return (
-        newest_per_instant(points)
-        .selectExpr("*", f"row_number() {over(['area_id', 'series'], ['instant DESC'])} AS rank")
-        .where("rank <= 2")
-        .groupBy("area_id", "series")
-        .agg(
-            *named(
-                **{
-                    f"{which}_{name}": f"max({column}) FILTER (WHERE rank = {rank})"
-                    for which, rank in ranks.items()
-                    for name, column in columns.items()
-                }
-            )
-        )
+        newest_per_instant(ranked.where("rank <= 2"))
+        .selectExpr("*", f"row_number() {over(series, newest_first)} AS rank")
+        .groupBy(*series)
+        .agg(*named(**side_by_side))
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridlens.functions.dates import epoch_second, hours_in_day, read_day, read_time, time_band, utc_stamp
+from gridlens.functions.dates import epoch_second, hours_in_day, is_time, read_day, time_band, time_in_seconds, utc_stamp
 from gridlens.functions.expressions import leader, literal, named, varies
 from gridlens.functions.labels import capitalized, matches
 from gridlens.functions.numbers import exact_sum, read_number, rounded_quotient
@@ -62,7 +62,8 @@ def test_only_real_days_in_full_form_are_read(spark):
 
 def test_only_real_times_are_read(spark):
     unreadable = dict.fromkeys(["24:00:00", "12:60:00", "12:00:60", "1:00:00", "12:00", ""])
-    assert_maps(spark, read_time("x"), {"00:00:00": 0, "23:59:59": 86399, **unreadable})
+    seconds = f"IF({is_time('x')}, {time_in_seconds('x')}, NULL)"
+    assert_maps(spark, seconds, {"00:00:00": 0, "23:59:59": 86399, **unreadable})
 
 
 def test_bands_end_on_the_full_minute(spark):

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 import pytest
 
 from gridlens.ingest.requests import backfill_request_plan, pending_ranges
-from gridlens.plans import loading
+from gridlens.operators import sizing
 from gridlens.plans.backfill import backfill
 from gridlens.plans.daily import daily_load, resume_load
 from gridlens.plans.loading import LOAD_LOG, QUARANTINE
@@ -48,7 +48,7 @@ def test_a_response_clears_its_whole_span_and_an_emptied_month_is_gone(spark, st
 
 @pytest.mark.parametrize("by_calendar", [False, True], ids=["observed", "calendar"])
 def test_all_at_once_equals_one_after_another(spark, store, monkeypatch, uncoalesced, by_calendar):
-    monkeypatch.setattr(loading, "MAX_BROADCAST_CLAIMS", 0)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
     draw = random.Random(6)
 
     def near(year):

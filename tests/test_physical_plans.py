@@ -63,3 +63,8 @@ def test_planning_requests_never_reads_a_body(plan_of, name):
 
 def test_the_sample_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 100, Partial", plan_of("price_sample"))
+
+
+def test_only_counted_labels_are_folded(plan_of):
+    tree = plan_of("label_variants").split("\n\n")[0]
+    assert tree.count("ArrowEvalPython") == 1 and tree.index("ArrowEvalPython") < tree.index("HashAggregate")
