@@ -1,3 +1 @@
 """Loads, audits and analyses electricity-system time series with PySpark."""
-
-__version__ = "0.1.0"

@@ -57,7 +57,8 @@ def coupled_areas(prices: DataFrame, *, min_points: int = MIN_CURVE_POINTS) -> D
         .selectExpr("year", "node AS area_id", "coalesce(component, node) AS component", "shared_days")
     )
     groups = members.groupBy("year", "component").agg(*named(group_id="min(area_id)", group_size="count(*)"))
-    return members.join(groups, ["year", "component"]).select("year", "area_id", "group_id", "group_size", "shared_days")
+    grouped = members.join(groups, ["year", "component"])
+    return grouped.select("year", "area_id", "group_id", "group_size", "shared_days")
 
 
 def query_coupled_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,14 @@ def hourly_prices_utc(prices: DataFrame) -> DataFrame:
     return (
         newest_per_instant(timed_prices(prices))
         .groupBy("area_id", "series", *named(hour_utc=utc_stamp("(instant - pmod(instant, 3600))")))
-        .agg(*named(points="CAST(count(*) AS INT)", avg_price="avg(price)", min_price="min(price)", max_price="max(price)"))
+        .agg(
+            *named(
+                points="CAST(count(*) AS INT)",
+                avg_price="avg(price)",
+                min_price="min(price)",
+                max_price="max(price)",
+            )
+        )
     )
 
 

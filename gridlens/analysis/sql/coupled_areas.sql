@@ -1,5 +1,6 @@
 WITH RECURSIVE curves AS (
-    SELECT area_id, day, year(day)::INT AS year, list_sort(list(DISTINCT (second_of_day, utc_offset, price_eur_mwh))) AS curve
+    SELECT area_id, day, year(day)::INT AS year,
+           list_sort(list(DISTINCT (second_of_day, utc_offset, price_eur_mwh))) AS curve
     FROM prices
     WHERE lower(series) = 'spot' AND day IS NOT NULL AND second_of_day IS NOT NULL AND utc_offset IS NOT NULL
       AND price_eur_mwh IS NOT NULL

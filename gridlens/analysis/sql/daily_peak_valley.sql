@@ -10,7 +10,9 @@ WITH hourly AS (
     QUALIFY count(*) OVER four_hours = 4
 )
 SELECT area_id, series, day,
-       first(hour ORDER BY round(level, 6) DESC, hour) AS peak_hour, first(level ORDER BY round(level, 6) DESC, hour) AS peak_price,
-       first(hour ORDER BY round(level, 6), hour) AS valley_hour, first(level ORDER BY round(level, 6), hour) AS valley_price
+       first(hour ORDER BY round(level, 6) DESC, hour) AS peak_hour,
+       first(level ORDER BY round(level, 6) DESC, hour) AS peak_price,
+       first(hour ORDER BY round(level, 6), hour) AS valley_hour,
+       first(level ORDER BY round(level, 6), hour) AS valley_price
 FROM windows
 GROUP BY ALL

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.functions.expressions import named, over, present
 from gridlens.functions.labels import IS_EXPORT, IS_IMPORT
 from gridlens.functions.numbers import percent
-from gridlens.operators.series import daily_spot_prices, source_output
-from gridlens.reports.exchanges import FLOW_COLUMNS, flow_totals
+from gridlens.operators.series import FLOW_COLUMNS, daily_spot_prices, flow_totals, source_output
 from gridlens.schema import EXCHANGES, GENERATION, PRICES
 from gridlens.sources.folders import read_table, read_tables
 
@@ -55,7 +54,7 @@ def capture_prices(generation: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _carried_forward(daily_prices: DataFrame, max_age_days: int) -> DataFrame:
-    """Each daily price, also on the following days without one, with its ``age``; an as-of join becomes an equi-join."""
+    """Each daily price, also on the next days without one, with its ``age``. An as-of join becomes an equi-join."""
     days_to_next = f"datediff(lead(day) {over(['area_id'], ['day'])}, day)"
     return (
         daily_prices.selectExpr("*", f"least({days_to_next} - 1, {max_age_days}) AS last_age")

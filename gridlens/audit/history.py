@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.dates import month_number, read_day
-from gridlens.functions.expressions import literal, literals, named
+from gridlens.functions.expressions import literal, named
 from gridlens.functions.numbers import read_number
-from gridlens.operators.edits import ROW_KEY, has_column, stored_images
+from gridlens.operators.edits import ROW_KEY, has_column, is_column_of, stored_images
 from gridlens.operators.sequences import with_neighbours
 from gridlens.schema import AUDIT_LOG, DATA_COLUMNS, GENERATION, Facts, FactTable
 from gridlens.sources.folders import read_facts, read_table, read_tables
@@ -17,10 +17,6 @@ from gridlens.sources.folders import read_facts, read_table, read_tables
 CELL_KEY = (*ROW_KEY, "column_name")
 
 
-def _is_column_of(*kinds: str) -> str:
-    return f"column_name IN ({literals(column for column, kind in DATA_COLUMNS.items() if kind in kinds)})"
-
-
 def _read_logged(text: str, kind: str) -> str:
     """Logged text as a value of a column's type; unreadable text gives null."""
     if kind == "STRING":
@@ -91,7 +87,7 @@ def audit_trail_check(log: DataFrame, facts: Facts) -> DataFrame:
         return _read_logged(text, "DOUBLE" if kind == "INT" else kind)
 
     continues = " ".join(
-        f"WHEN {_is_column_of(kind)} THEN {comparable('old_value', kind)} <=> {comparable('previous.new_value', kind)}"
+        f"WHEN {is_column_of(kind)} THEN {comparable('old_value', kind)} <=> {comparable('previous.new_value', kind)}"
         for kind in dict.fromkeys(DATA_COLUMNS.values())
     )
     broken = (
@@ -116,7 +112,7 @@ def audit_trail_check(log: DataFrame, facts: Facts) -> DataFrame:
 
 def audit_activity(log: DataFrame) -> DataFrame:
     """Per column and month of logging: how many edits, on how many rows, and for measures by how much."""
-    change = f"IF({_is_column_of('DOUBLE')}, abs({read_number('new_value')} - {read_number('old_value')}), NULL)"
+    change = f"IF({is_column_of('DOUBLE')}, abs({read_number('new_value')} - {read_number('old_value')}), NULL)"
     return (
         log.selectExpr("*", f"{change} AS change")
         .groupBy("table_name", "column_name", *named(month=month_number("logged_at")), "row_id")

@@ -11,7 +11,8 @@ WITH versions AS (
             FOR v IN [old_value, new_value, coalesce(text, number::VARCHAR)]] AS typed
     FROM audit_log JOIN (${data_cells}) USING (table_name, row_id, column_name)
 ), checked AS (
-    SELECT *, [IF(row_number() OVER cell > 1 AND typed[1] IS DISTINCT FROM lag(typed[2]) OVER cell, 'broken_chain', NULL),
+    SELECT *, [IF(row_number() OVER cell > 1 AND typed[1] IS DISTINCT FROM lag(typed[2]) OVER cell,
+                  'broken_chain', NULL),
                CASE WHEN lead(audit_id) OVER cell IS NOT NULL THEN NULL WHEN is_gone THEN 'row_gone'
                     WHEN typed[2] IS DISTINCT FROM typed[3] THEN 'stale' END] AS findings
     FROM entries

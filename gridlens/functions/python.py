@@ -1,4 +1,4 @@
-"""The two per-value helpers that Spark has no built-in function for, as Arrow-batched UDFs."""
+"""The two per-value helpers that Spark has no built-in function for, as pandas UDFs."""
 
 from __future__ import annotations
 
@@ -52,9 +52,10 @@ def json_members(body: str) -> Column:
 
     Text that is not one JSON object has no members. The column must not be null.
     """
-    return F.udf(_count_members, "ARRAY<STRUCT<path: STRING, json_type: STRING, n: BIGINT>>", useArrow=True)(body)
+    members = "ARRAY<STRUCT<path: STRING, json_type: STRING, n: BIGINT>>"
+    return F.pandas_udf(lambda bodies: bodies.map(_count_members), members)(body)
 
 
 def folded(label: str) -> Column:
     """A label without accents, in lower case, with single spaces between words. The column must not be null."""
-    return F.udf(_fold, "STRING", useArrow=True)(label)
+    return F.pandas_udf(lambda labels: labels.map(_fold), "STRING")(label)

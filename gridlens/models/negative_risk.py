@@ -25,7 +25,8 @@ MODEL_NAME = "negative_price_model"
 _FEATURES = {
     "renewable_share": clipped("renewable_share", 1),
     "solar_share": clipped("solar_share", 1),
-    "renewable_surplus": clipped("renewable_share - recent_share", 1),
+    "renewable_surplus": clipped("renewable_share - recent_share", 0.3),
+    "renewable_rise": f"IF(recent_floor IS NULL, 0, {clipped('renewable_share - last_share', 0.3)})",
     "no_generation": "renewable_share IS NULL",
     "weekend": "weekday(day) >= 5",
     "season_sin": "sin(2 * pi() * dayofyear(day) / 365.25)",
@@ -53,6 +54,7 @@ def days_with_conditions(generation: DataFrame, prices: DataFrame) -> DataFrame:
         )
     )
     floor = clipped("try_divide(min(price_eur_mwh), avg(abs(price_eur_mwh)))", 1)
+    timeline = over(["area_id"], ["day"])
     two_weeks = over(["area_id"], ["day"], "RANGE BETWEEN 14 PRECEDING AND 1 PRECEDING")
     return (
         spot_prices(prices)
@@ -65,7 +67,8 @@ def days_with_conditions(generation: DataFrame, prices: DataFrame) -> DataFrame:
                 recent_share=f"avg(renewable_share) {two_weeks}",
                 recent_frequency=f"avg(CAST(happened AS INT)) {two_weeks}",
                 recent_floor=f"avg(floor) {two_weeks}",
-                last_floor=f"lag(floor) {over(['area_id'], ['day'])}",
+                last_share=f"lag(renewable_share) {timeline}",
+                last_floor=f"lag(floor) {timeline}",
             ),
         )
         .drop("floor")

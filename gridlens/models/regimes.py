@@ -29,7 +29,8 @@ def _cut_once(days: DataFrame, min_days: int, min_gain: float) -> DataFrame:
         .selectExpr("*", f"IF(least(k, n - k) >= {min_days}, s * s * n / (k * (n - k)), NULL) AS gain")
         .selectExpr("*", f"gain > {min_gain}D AND gain >= max(gain) {in_area} * (1 - {_TIE}) AS is_best")
         .selectExpr("*", f"min(IF(is_best, struct(day, segment), NULL)) {in_area} AS cut")
-        .selectExpr("area_id", "day", "price", "IF(day >= cut.day AND segment <=> cut.segment, cut.day, segment) AS segment")
+        .selectExpr("*", "day >= cut.day AND segment <=> cut.segment AS is_cut_off")
+        .selectExpr("area_id", "day", "price", "IF(is_cut_off, cut.day, segment) AS segment")
     )
 
 
@@ -46,7 +47,8 @@ def price_regimes(prices: DataFrame, *, max_cuts: int = 4, min_days: int = 14, m
     return (
         days.groupBy("area_id", "segment")
         .agg(*named(first_day="min(day)", last_day="max(day)", days="CAST(count(*) AS INT)", avg_price="avg(price)"))
-        .selectExpr("area_id", f"row_number() {over(['area_id'], ['first_day'])} AS regime", "* EXCEPT (area_id, segment)")
+        .selectExpr("*", f"row_number() {over(['area_id'], ['first_day'])} AS regime")
+        .select("area_id", "regime", "first_day", "last_day", "days", "avg_price")
     )
 
 

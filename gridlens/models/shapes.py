@@ -18,6 +18,8 @@ from gridlens.sources.store import Store
 
 MEAN_SHAPES = Table(name="price_shapes", columns={"cluster": "INT", "days": "BIGINT", "mean_shape": "ARRAY<DOUBLE>"})
 
+_MAX_STARTS = 3
+
 
 def daily_shapes(prices: DataFrame, *, min_span: float = 0.001) -> DataFrame:
     """The standardised 24-hour ``shape`` of every area and day that has all hours and is not flat."""
@@ -31,18 +33,23 @@ def daily_shapes(prices: DataFrame, *, min_span: float = 0.001) -> DataFrame:
     )
 
 
+def _clustered(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add each shape's ``cluster``. An unlucky start can leave a cluster empty, and then another one is tried."""
+    vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
+    for attempt in range(_MAX_STARTS):
+        model = KMeans(k=clusters, seed=seed + attempt, maxIter=100, tol=0.01, predictionCol="cluster").fit(vectors)
+        if all(model.summary.clusterSizes):
+            break
+    return model.transform(vectors)
+
+
 def price_shape_clusters(prices: DataFrame, output: Store, *, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Cluster the daily shapes with k-means, and write each cluster's mean shape to the output's ``price_shapes``.
 
     Returns every day's ``cluster`` and its squared ``distance`` from that cluster's mean shape.
     """
     shapes = materialize(daily_shapes(prices))
-    if shapes.isEmpty():
-        assigned = shapes.selectExpr("*", "0 AS cluster")
-    else:
-        vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(vectors)
-        assigned = model.transform(vectors)
+    assigned = shapes.selectExpr("*", "0 AS cluster") if shapes.isEmpty() else _clustered(shapes, clusters, seed)
 
     mean_shape = f"array({', '.join(f'avg(shape[{hour}])' for hour in range(24))})"
     means = assigned.groupBy("cluster").agg(*named(days="count(*)", mean_shape=mean_shape))

@@ -6,7 +6,8 @@ WITH shares AS (
 ), fits AS (
     SELECT area_id, year(day)::INT AS year, count(*)::INT AS days,
            IF(count(*) >= 5 AND max(pct) - min(pct) >= 1e-6 AND max(price) - min(price) >= 1e-6,
-              {slope: regr_slope(price, pct), intercept: regr_intercept(price, pct), r_squared: regr_r2(price, pct)}, NULL) AS fit
+              {slope: regr_slope(price, pct), intercept: regr_intercept(price, pct), r_squared: regr_r2(price, pct)},
+              NULL) AS fit
     FROM shares JOIN (${daily_spot_prices}) USING (area_id, day)
     GROUP BY 1, 2
 )

@@ -27,6 +27,11 @@ def has_column(column: str) -> str:
     return f"table_name IN ({literals(table.name for table in FACT_TABLES if column in table.data_columns)})"
 
 
+def is_column_of(*kinds: str) -> str:
+    """True where ``column_name`` is a data column of one of these types."""
+    return f"column_name IN ({literals(column for column, kind in DATA_COLUMNS.items() if kind in kinds)})"
+
+
 def stored_images(facts: Facts, named_in: DataFrame | None = None) -> DataFrame:
     """Fact rows as ``table_name``, ``row_id`` and ``image``, with the columns that an edit leaves alone.
 
@@ -56,7 +61,8 @@ def edit_images(updates: DataFrame) -> DataFrame:
 
 def final_images(updates: DataFrame) -> DataFrame:
     """The ``image`` that the last edit of each row gives it, and that edit's ``turn``."""
-    return edit_images(updates).groupBy(*ROW_KEY).agg(*named(turn=f"max({EDIT_TURN})", image=f"max_by(image, {EDIT_TURN})"))
+    last = named(turn=f"max({EDIT_TURN})", image=f"max_by(image, {EDIT_TURN})")
+    return edit_images(updates).groupBy(*ROW_KEY).agg(*last)
 
 
 def _is_hidden(column: str, old: str, new: str) -> str:

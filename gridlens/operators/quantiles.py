@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from gridlens.functions.expressions import named, over
 from gridlens.operators.sequences import EARLIER_ROWS
+from gridlens.operators.sizing import as_lookup
 from gridlens.sources.scratch import materialize
 
 # Bins are about 0.4% wide on a logarithmic scale, so all finite doubles fall into fewer than 400,000 of them.
@@ -69,7 +70,7 @@ def exact_quantiles(
         for name, q in quantiles.items()
     }
     return (
-        binned.join(wanted_bins, [*keys, "_bin"], "left_semi")
+        binned.join(as_lookup(wanted_bins, wanted_bins.count()), [*keys, "_bin"], "left_semi")
         .groupBy(*keys, "_bin", value)
         .agg(*named(_copies="count(*)"))
         .join(wanted_bins, [*keys, "_bin"])

@@ -10,7 +10,24 @@ from pyspark.sql import DataFrame
 
 from gridlens.functions.dates import HAS_OFFSET, HAS_TIME, LOCAL_HOUR, epoch_second
 from gridlens.functions.expressions import named, present
-from gridlens.functions.labels import IS_RENEWABLE, IS_SOURCE, IS_SPOT
+from gridlens.functions.labels import IS_BALANCE, IS_EXPORT, IS_IMPORT, IS_REAL_DEMAND, IS_RENEWABLE, IS_SOURCE, IS_SPOT
+from gridlens.functions.numbers import exact_sum, percent
+from gridlens.operators.stacking import union_all
+from gridlens.schema import DEMAND, EMISSIONS, EXCHANGES, GENERATION, PRICES, Facts
+
+FLOW_COLUMNS = {"export_mwh": IS_EXPORT, "import_mwh": IS_IMPORT, "balance_mwh": IS_BALANCE}
+
+# What a row of each table adds to its area's day.
+_CONTRIBUTIONS = {
+    GENERATION: {
+        "generation_mwh": f"IF({IS_SOURCE}, value_mwh, NULL)",
+        "renewable_mwh": f"IF({IS_SOURCE}, value_mwh * CAST({IS_RENEWABLE} AS INT), NULL)",
+    },
+    DEMAND: {"demand_mwh": f"IF({IS_REAL_DEMAND}, value_mwh, NULL)"},
+    EMISSIONS: {"emissions": "value"},
+    EXCHANGES: {"net_import_mwh": f"IF({IS_BALANCE}, value_mwh, NULL)"},
+    PRICES: {"price": "price_eur_mwh"},
+}
 
 
 def source_output(generation: DataFrame) -> DataFrame:
@@ -27,6 +44,20 @@ def daily_output(generation: DataFrame) -> DataFrame:
     )
 
 
+def flow_totals(exchanges: DataFrame, *keys: str) -> DataFrame:
+    """Exact ``export_mwh``, ``import_mwh`` and ``balance_mwh`` per group; null for a flow without values.
+
+    The balance is the sum of the feed's own balance rows and is never derived from the other two flows. Rows are
+    first added up per spelling of the flow, so that labels are matched once per group and not once per row.
+    """
+    return (
+        exchanges.groupBy(*keys, "flow")
+        .agg(*named(mwh=exact_sum("value_mwh")))
+        .groupBy(*keys)
+        .agg(*named(**{column: f"sum(mwh) FILTER (WHERE {flow})" for column, flow in FLOW_COLUMNS.items()}))
+    )
+
+
 def spot_prices(prices: DataFrame) -> DataFrame:
     """The spot market rows that have a day and a price."""
     return prices.where(f"{present('day', 'price_eur_mwh')} AND {IS_SPOT}")
@@ -63,3 +94,19 @@ def timed_prices(prices: DataFrame) -> DataFrame:
 def newest_per_instant(timed: DataFrame) -> DataFrame:
     """Of ``timed_prices`` with the same area, series and instant, keep the one with the highest id."""
     return timed.groupBy("area_id", "series", "instant").agg(*named(id="max(id)", price="max_by(price, id)"))
+
+
+def daily_system_facts(facts: Facts) -> DataFrame:
+    """Generation, demand, emissions, trade and prices side by side, for each area and day found in any table.
+
+    The tables are stacked and aggregated once, which takes one shuffle instead of four full outer joins.
+    """
+    sums = {name: f"sum({name})" for columns in _CONTRIBUTIONS.values() for name in columns if name != "price"}
+    supply = "generation_mwh + coalesce(net_import_mwh, 0)"
+    return (
+        union_all(facts[table].select("area_id", "day", *named(**adds)) for table, adds in _CONTRIBUTIONS.items())
+        .where("day IS NOT NULL")
+        .groupBy("area_id", "day")
+        .agg(*named(**sums, avg_price="avg(price)", min_price="min(price)", max_price="max(price)"))
+        .select("*", *named(pct_demand_of_supply=percent("demand_mwh", supply)))
+    )

@@ -35,7 +35,8 @@ def _due(payloads: DataFrame, stored: DataFrame, keys: Sequence[str], today: dat
     """
     last_days = stored.groupBy(*keys).agg(*named(last_day=f"date_sub(max(day), {lookback_days})"))
     return (
-        payloads.where(f"dataset IN ({literals(FACT_NAMES)}) AND greatest(window_start, window_end) <= {literal(today)}")
+        payloads.where(f"dataset IN ({literals(FACT_NAMES)})")
+        .where(f"greatest(window_start, window_end) <= {literal(today)}")
         .selectExpr("payload_id", "dataset", "area_id", "least(window_start, window_end) AS first_day")
         .distinct()
         .join(last_days, list(keys), "left")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.expressions import named
-from gridlens.functions.labels import IS_BALANCE, IS_REAL_DEMAND, IS_RENEWABLE, IS_SOURCE
-from gridlens.functions.numbers import percent
-from gridlens.operators.stacking import stack_facts, union_all
+from gridlens.operators.series import daily_system_facts
+from gridlens.operators.stacking import stack_facts
 from gridlens.plans.publish import new_output, publish_table
-from gridlens.schema import DEMAND, EMISSIONS, EXCHANGES, GENERATION, PRICES, Facts, Table
+from gridlens.schema import Facts, Table
 from gridlens.sources.folders import read_facts
 from gridlens.sources.store import Store
 
@@ -21,34 +20,6 @@ COVERAGE_SKETCHES = Table(
 # 2^14 buckets give a standard error of 0.8% in about 8 kB.
 _SKETCH_BITS = 14
 
-# What a row of each table adds to its area's day.
-_CONTRIBUTIONS = {
-    GENERATION: {
-        "generation_mwh": f"IF({IS_SOURCE}, value_mwh, NULL)",
-        "renewable_mwh": f"CASE WHEN {IS_RENEWABLE} THEN value_mwh WHEN {IS_SOURCE} THEN 0 * abs(value_mwh) END",
-    },
-    DEMAND: {"demand_mwh": f"IF({IS_REAL_DEMAND}, value_mwh, NULL)"},
-    EMISSIONS: {"emissions": "value"},
-    EXCHANGES: {"net_import_mwh": f"IF({IS_BALANCE}, value_mwh, NULL)"},
-    PRICES: {"price": "price_eur_mwh"},
-}
-
-
-def daily_system_facts(facts: Facts) -> DataFrame:
-    """Generation, demand, emissions, trade and prices side by side, for each area and day found in any table.
-
-    The tables are stacked and aggregated once, which takes one shuffle instead of four full outer joins.
-    """
-    sums = {name: f"sum({name})" for columns in _CONTRIBUTIONS.values() for name in columns if name != "price"}
-    supply = "generation_mwh + coalesce(net_import_mwh, 0)"
-    return (
-        union_all(facts[table].select("area_id", "day", *named(**adds)) for table, adds in _CONTRIBUTIONS.items())
-        .where("day IS NOT NULL")
-        .groupBy("area_id", "day")
-        .agg(*named(**sums, avg_price="avg(price)", min_price="min(price)", max_price="max(price)"))
-        .select("*", *named(pct_demand_of_supply=percent("demand_mwh", supply)))
-    )
-
 
 def refresh_daily_system_facts(facts: Facts, output: Store) -> DataFrame:
     """Write the daily table in place of its previous version, and return it as read back."""

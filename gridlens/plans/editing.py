@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.defaults import AS_OF
 from gridlens.functions.dates import minute_number
 from gridlens.functions.expressions import literal, literals, named
-from gridlens.operators.edits import EDIT_ORDER, ROW_KEY, changed_cells, edit_images, final_images, stored_images
+from gridlens.operators.edits import (
+    EDIT_ORDER,
+    ROW_KEY,
+    changed_cells,
+    edit_images,
+    final_images,
+    is_column_of,
+    stored_images,
+)
 from gridlens.operators.sequences import with_neighbours, with_offsets
 from gridlens.operators.stacking import union_all
 from gridlens.plans.rewriting import Deletion, stage_rewrite
@@ -85,7 +93,7 @@ class EditBatch:
         return concurrently(self._base.spark, (partial(stage, table) for table in FACT_TABLES))
 
 
-def _audited_cells(batch: EditBatch) -> DataFrame:
+def _audited_cells(batch: EditBatch, strict: bool) -> DataFrame:
     """The cells that each edit changes, against the state in which the edit before it, or the store, left the row."""
     # A stored row has no stamp, so it sorts before its edits and lies in a block of its own.
     versions = union_all([edit_images(batch.matched), batch.targets.select(*ROW_KEY, "image")])
@@ -94,7 +102,7 @@ def _audited_cells(batch: EditBatch) -> DataFrame:
     pairs = steps.where("update_id IS NOT NULL").selectExpr("*", "previous.image AS before", "image AS after")
     return (
         changed_cells(pairs, *ROW_KEY, *EDIT_ORDER)
-        .where("NOT hidden")
+        .where("true" if strict else "NOT hidden")
         .select(
             *ROW_KEY,
             *EDIT_ORDER,
@@ -108,10 +116,11 @@ def _audited_cells(batch: EditBatch) -> DataFrame:
     )
 
 
-def _stage_audit(base: Snapshot, batch: EditBatch, run_time: datetime, scratch: Scratch) -> list[Change]:
+def _stage_audit(base: Snapshot, cells: DataFrame, run_time: datetime, scratch: Scratch) -> list[Change]:
     last_id = base.last_id(AUDIT_LOG)
-    numbered = with_offsets(_audited_cells(batch), scratch, order=[*EDIT_ORDER, "column_order"])
-    entries = scratch.table(numbered.select("*", *named(audit_id=f"{last_id} + offset + 1", logged_at=literal(run_time))))
+    numbered = with_offsets(cells, scratch, order=[*EDIT_ORDER, "column_order"])
+    stamp = named(audit_id=f"{last_id} + offset + 1", logged_at=literal(run_time))
+    entries = scratch.table(numbered.select("*", *stamp))
     return concurrently(
         base.spark,
         [
@@ -124,7 +133,7 @@ def _stage_audit(base: Snapshot, batch: EditBatch, run_time: datetime, scratch:
 def _logged_changes(snapshot: Snapshot, run_time: datetime) -> DataFrame:
     of_run = f"logged_at = {literal(run_time)}"
     origins = snapshot.read(AUDIT_ORIGINS, [snapshot.period_of(AUDIT_ORIGINS, run_time)]).where(of_run)
-    is_number = f"column_name IN ({literals(column for column, kind in DATA_COLUMNS.items() if kind == 'DOUBLE')})"
+    is_number = is_column_of("DOUBLE", "INT")
     return (
         snapshot.read(AUDIT_LOG, [snapshot.period_of(AUDIT_LOG, run_time)])
         .where(of_run)
@@ -143,18 +152,22 @@ def _logged_changes(snapshot: Snapshot, run_time: datetime) -> DataFrame:
     )
 
 
-def audited_update(updates: DataFrame, store: Store, run_time: datetime) -> DataFrame:
+def audited_update(updates: DataFrame, store: Store, run_time: datetime, *, strict: bool = False) -> DataFrame:
     """Apply edits in the order of issue, append their changed cells to the audit log, and return those entries.
 
-    Rows keep their id, area and load stamp. Changes that the audit rules don't see are applied but not logged.
-    Tables and log change in one commit, so a restart neither loses nor doubles an entry.
+    Rows keep their id, area and load stamp. Changes that the audit rules don't see are applied but, unless
+    ``strict`` is set, not logged. Tables and log change in one commit, so a restart neither loses nor doubles an
+    entry.
     """
     base = latest(store)
     with Scratch(store.spark) as scratch:
         batch = EditBatch(base, updates, scratch)
         rows, entries = concurrently(
             store.spark,
-            [partial(batch.stage, final_images(batch.fresh)), partial(_stage_audit, base, batch, run_time, scratch)],
+            [
+                lambda: batch.stage(final_images(batch.fresh)),
+                lambda: _stage_audit(base, _audited_cells(batch, strict), run_time, scratch),
+            ],
         )
     return _logged_changes(base.commit([*rows, *entries]), run_time)
 

@@ -38,7 +38,7 @@ def retired_folders(store: Store, *, keep_versions: int = 30) -> list[str]:
         raise ValueError("the latest version must be kept")
     current = latest(store)
     # A restarted run reads the version that it started from, however old.
-    restart_points = {mark["started_from"] for mark in current.marks.values() if isinstance(mark, dict)}
+    restart_points = {mark["started_from"] for mark in current.marks.values() if "started_from" in mark}
     versions = {*range(max(current.version - keep_versions, 0) + 1, current.version + 1), *restart_points}
     in_use = {folder for kept in map(store.snapshot, versions) for name in kept.tables for folder in kept.folders(name)}
     partly_in_use = {folder.rpartition("/")[0] for folder in in_use}

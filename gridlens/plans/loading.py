@@ -55,7 +55,9 @@ def number_steps(steps: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[st
     return numbered, dict(numbered.groupBy("dataset").sum("point_count").collect())
 
 
-def new_rows(table: FactTable, responses: DataFrame, numbered: DataFrame, last_id: int, run_time: datetime) -> DataFrame:
+def new_rows(
+    table: FactTable, responses: DataFrame, numbered: DataFrame, last_id: int, run_time: datetime
+) -> DataFrame:
     """The points of numbered steps as rows of a table, with consecutive ids after ``last_id`` and a load stamp."""
     steps = numbered.where(f"dataset = '{table.name}'").drop("dataset", "fetched_at", "point_count")
     points = responses.where(f"feeds = '{table.name}'").select("payload_id", "points").join(steps, "payload_id")
@@ -133,7 +135,8 @@ def stage_load_log(run: Run, outcomes: DataFrame) -> Change:
     """Write each response's ``outcome`` to the load log, and report those that loaded nothing."""
     entries = outcomes.select("*", *named(job=literal(run.job), run_time=literal(run.run_time)))
     change = run.current.stage(LOAD_LOG, entries)
-    for outcome, verdict, count in sorted(run.current.staged_rows(change).groupBy("outcome", "verdict").count().collect()):
+    counts = run.current.staged_rows(change).groupBy("outcome", "verdict").count()
+    for outcome, verdict, count in sorted(counts.collect()):
         level = logging.INFO if outcome in ("applied", "superseded") else logging.WARNING
         logger.log(level, "%s: %d responses with verdict %s had the outcome %s", run.job, count, verdict, outcome)
     return change

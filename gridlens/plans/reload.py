@@ -91,7 +91,10 @@ def upsert_on_natural_key(payloads: DataFrame, store: Store, table: FactTable, r
         stored = base.read(table, periods)
 
         merged = stored.join(batch, key, "left").select(
-            "id", *key, "loaded_at", *named(**{c: f"IF(point IS NULL, {c}, point.{c})" for c in ["payload_id", *values]})
+            "id",
+            *key,
+            "loaded_at",
+            *named(**{column: f"IF(point IS NULL, {column}, point.{column})" for column in ["payload_id", *values]}),
         )
         unknown = scratch.table(batch.join(stored.select(*key).distinct(), key, "left_anti"))
         inserted = with_offsets(unknown, scratch, order=key).select(
@@ -111,7 +114,7 @@ def upsert_on_natural_key(payloads: DataFrame, store: Store, table: FactTable, r
             *table.data_columns,
             *named(
                 old_value=f"IF({is_updated}, old.value, NULL)",
-                action=f"CASE WHEN id > {last_id} THEN 'inserted' WHEN {is_updated} THEN 'updated' ELSE 'unchanged' END",
+                action=f"IF(id > {last_id}, 'inserted', IF({is_updated}, 'updated', 'unchanged'))",
             ),
         )
     )

@@ -40,7 +40,7 @@ class Run:
     """One run of a job on a store, identified by its run time.
 
     Each step is committed together with a note that it is done. A restart with the same run time skips those
-    steps, and finds in ``before`` the store as the first attempt found it.
+    steps, and finds in ``before`` the store as the first attempt found it. Run times never go back.
     """
 
     def __init__(self, store: Store, job: str, run_time: datetime):
@@ -48,6 +48,8 @@ class Run:
         self.run_time = run_time
         self.current = latest(store)
         mark = self.current.marks.get(job, {})
+        if mark and datetime.fromisoformat(mark["run_time"]) > run_time:
+            raise ValueError(f"{job} has already run at {mark['run_time']}, which is later than {run_time}")
         is_restart = mark.get("run_time") == run_time.isoformat()
         self.before = store.snapshot(mark["started_from"]) if is_restart else self.current
         self.done: list[str] = mark["done"] if is_restart else []

@@ -38,36 +38,38 @@ def create_tables(
     return snapshot.commit(missing) if missing else snapshot
 
 
-def _highest_id(base: Snapshot, table: Table, rows: DataFrame) -> int | None:
-    """The highest id of the stored and the new rows, after checking that none is null or repeated.
+def _highest_ids(base: Snapshot, rows: Mapping[Table, DataFrame]) -> dict[str, int]:
+    """The highest id of each table's stored and new rows, after checking that none is null or repeated.
 
     Ids are gathered in bit sets of 64, so that dense ids are shuffled at one row per 64.
     """
-    key = table.id_column
-    row_count, distinct_ids, highest = (
-        union_all([base.read(table).select(key), rows.selectExpr(f"CAST({key} AS BIGINT) AS {key}")])
-        .groupBy(*named(block=f"shiftright({key}, 6)"))
-        .agg(*named(n="count(*)", seen=f"bit_or(shiftleft(1L, CAST({key} & 63 AS INT)))", highest=f"max({key})"))
-        .selectExpr("coalesce(sum(n), 0)", "coalesce(sum(bit_count(seen)), 0)", "max(highest)")
-        .collect()[0]
+    ids = union_all(
+        frame.selectExpr(f"'{table.name}' AS table_name", f"CAST({table.id_column} AS BIGINT) AS id")
+        for table in rows
+        for frame in ([rows[table], base.read(table)] if base.periods(table) else [rows[table]])
     )
-    if row_count != distinct_ids:
-        raise ValueError(f"{table.name}: {row_count - distinct_ids} rows have a null or repeated {key}")
-    return highest
+    checked = (
+        ids.groupBy("table_name", *named(block="shiftright(id, 6)"))
+        .agg(*named(n="count(*)", seen="bit_or(shiftleft(1L, CAST(id & 63 AS INT)))", highest="max(id)"))
+        .groupBy("table_name")
+        .agg(*named(faulty="sum(n - coalesce(bit_count(seen), 0))", highest="max(highest)"))
+        .collect()
+    )
+    if faulty := {row.table_name: row.faulty for row in checked if row.faulty}:
+        raise ValueError(f"rows with a null or repeated id: {faulty}")
+    return {row.table_name: row.highest for row in checked}
 
 
 def import_rows(base: Snapshot, rows: Mapping[Table, DataFrame]) -> Snapshot:
     """Append rows that bring their own ids, by column name. A null or repeated id refuses the whole import."""
+    if not rows:
+        return base
     for table, frame in rows.items():
         if unknown := set(frame.columns) - set(table.columns):
             raise ValueError(f"{table.name} has no columns {sorted(unknown)}")
-
-    def stage(table: Table) -> Change:
-        steps = [partial(base.stage, table, rows[table]), partial(_highest_id, base, table, rows[table])]
-        change, last_id = concurrently(base.spark, steps)
-        return replace(change, last_id=last_id)
-
-    return base.commit(concurrently(base.spark, (partial(stage, table) for table in rows)))
+    writes = (partial(base.stage, table, frame) for table, frame in rows.items())
+    *changes, last_ids = concurrently(base.spark, [*writes, partial(_highest_ids, base, rows)])
+    return base.commit(replace(change, last_id=last_ids.get(change.table.name)) for change in changes)
 
 
 def setup_store(store: Store, data_dir: str | None = None, tables: Sequence[Table] = STORE_TABLES) -> Snapshot:

@@ -11,4 +11,5 @@ FROM (${data_cells})
 WHERE column_name NOT IN ('second_of_day', 'utc_offset')
 WINDOW history AS (PARTITION BY table_name, row_id, column_name ORDER BY issued_at NULLS FIRST, update_id)
 QUALIFY update_id IS NOT NULL
-    AND (lower(coalesce(old_text, '')) <> lower(coalesce(new_text, '')) OR coalesce(old_number, -1) <> coalesce(new_number, -1))
+    AND (lower(coalesce(old_text, '')) <> lower(coalesce(new_text, ''))
+         OR coalesce(old_number, -1) <> coalesce(new_number, -1))

@@ -1,6 +1,7 @@
 WITH loaded AS MATERIALIZED (
     SELECT table_name, area_id, day, second_of_day, country,
-           label AS source, label AS series, label AS flow, measure AS value_mwh, measure AS value, measure AS price_eur_mwh,
+           label AS source, label AS series, label AS flow,
+           measure AS value_mwh, measure AS value, measure AS price_eur_mwh,
            IF(payload_id IS NULL, loaded_at, TIMESTAMP '2026-11-03 06:30:00') AS loaded_at
     FROM (${daily_loaded_rows})
 )

@@ -12,7 +12,9 @@ WITH due AS (
 )
 SELECT * EXCLUDE (window_end),
        (SELECT count(*) FROM (${fact_rows}) AS f
-        WHERE table_name = w.dataset AND f.area_id = w.area_id AND day BETWEEN w.window_start AND w.window_end) AS rows_before,
+        WHERE table_name = w.dataset AND f.area_id = w.area_id
+          AND day BETWEEN w.window_start AND w.window_end) AS rows_before,
        (SELECT count(*) FROM (${replaced_rows}) AS f
-        WHERE table_name = w.dataset AND f.area_id = w.area_id AND day BETWEEN w.window_start AND w.window_end) AS rows_after
+        WHERE table_name = w.dataset AND f.area_id = w.area_id
+          AND day BETWEEN w.window_start AND w.window_end) AS rows_after
 FROM windows AS w

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT payload_id, area_id, window_start, window_end FROM (${calendar_responses}) WHERE is_last AND dataset = 'prices'
+    SELECT payload_id, area_id, window_start, window_end
+    FROM (${calendar_responses}) WHERE is_last AND dataset = 'prices'
 ), fetched AS (
     SELECT {area_id: area_id, day: day, second_of_day: second_of_day, utc_offset: utc_offset, series: label} AS key,
            last(measure ORDER BY position) AS new_price

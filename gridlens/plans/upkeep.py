@@ -53,7 +53,8 @@ def deduplicate(table: FactTable, rows: DataFrame, output: Store) -> DataFrame:
 
 
 def _monthly(prices: DataFrame) -> DataFrame:
-    return prices.where("day IS NOT NULL").selectExpr("id", "area_id", f"{month_number('day')} AS month", "price_eur_mwh")
+    dated = prices.where("day IS NOT NULL")
+    return dated.selectExpr("id", "area_id", f"{month_number('day')} AS month", "price_eur_mwh")
 
 
 def _summarised(monthly: DataFrame, touched: bool) -> DataFrame:
@@ -86,9 +87,7 @@ def update_price_summary(prices: DataFrame, updates: DataFrame, output: Store) -
     base = output.snapshot()
     last_edits = final_images(updates.where(f"table_name = '{PRICES.name}'")).selectExpr("row_id AS id", "image")
     with Scratch(output.spark) as scratch:
-        edited = scratch.table(
-            prices.join(last_edits, "id").selectExpr("id", "area_id", "day AS old_day", "image.day", "image.price_eur_mwh")
-        )
+        edited = scratch.table(prices.join(last_edits, "id").selectExpr("id", "area_id", "day AS old_day", "image.*"))
         months = f"explode(array({month_number('old_day')}, {month_number('day')})) AS month"
         touched = scratch.table(edited.selectExpr("area_id", months).distinct())
 

@@ -8,8 +8,8 @@ from gridlens.functions.expressions import named, over, present, varies
 from gridlens.functions.labels import IS_SOURCE
 from gridlens.functions.numbers import exact_sum
 from gridlens.functions.python import folded
+from gridlens.operators.series import FLOW_COLUMNS, flow_totals
 from gridlens.operators.stacking import union_all
-from gridlens.reports.exchanges import FLOW_COLUMNS, flow_totals
 from gridlens.schema import EXCHANGES, GENERATION, Facts, FactTable
 from gridlens.sources.folders import read_facts, read_table
 
@@ -60,7 +60,7 @@ def exchange_balance_check(exchanges: DataFrame, *, tolerance_mwh: float = 0.5)
     return (
         flow_totals(exchanges.where(present("day", "country", "value_mwh")), *keys)
         .where(f"coalesce({', '.join(FLOW_COLUMNS)}) IS NOT NULL")
-        .select(*keys, *named(export_mwh="coalesce(export_mwh, 0)", import_mwh="coalesce(import_mwh, 0)"), "balance_mwh")
+        .fillna(0, ["export_mwh", "import_mwh"])
         .selectExpr(*keys, f"{finding} AS finding", *_as_doubles(*FLOW_COLUMNS))
         .where("finding IS NOT NULL")
     )

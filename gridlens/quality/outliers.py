@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.functions.dates import month_number
 from gridlens.functions.expressions import named, present
 from gridlens.operators.quantiles import exact_quantiles
+from gridlens.operators.sizing import as_lookup
 from gridlens.schema import PRICES
 from gridlens.sources.folders import read_table
 from gridlens.sources.scratch import materialize
 
 _GROUP = ["area_id", "series", "month"]
 
-# Leaves room for two halvings and for the comparison within Spark's 38 digits, so that nothing is ever rounded.
+# Holds a price of 15 decimals halved twice, and leaves the comparison room within Spark's 38 digits.
 _DECIMAL = "DECIMAL(33, 17)"
 
 
@@ -51,12 +52,13 @@ def _levels_in_memory(rows: DataFrame, spreads: int) -> DataFrame:
     )
 
 
-def _levels_by_selection(rows: DataFrame) -> DataFrame:
+def _levels_by_selection(rows: DataFrame, group_count: int) -> DataFrame:
     """All rows with the same figures, for groups of any size, at the cost of several passes."""
 
     def median(source: DataFrame, value: str, name: str) -> DataFrame:
         located = exact_quantiles(source, keys=_GROUP, value=value, quantiles={"half": Fraction(1, 2)})
-        return materialize(located.select(*_GROUP, "points", *named(**{name: _midpoint("half.below", "half.above")})))
+        medians = located.selectExpr(*_GROUP, "points", f"{_midpoint('half.below', 'half.above')} AS {name}")
+        return as_lookup(materialize(medians), group_count)
 
     centred = rows.join(median(rows, "price_eur_mwh", "median_price").drop("points"), _GROUP)
     deviations = centred.select(*_GROUP, *named(deviation=f"abs({_deviation('price_eur_mwh')})"))
@@ -75,12 +77,13 @@ def price_outliers(
         "area_id", "series", f"{month_number('day')} AS month", "id", "day", "price_eur_mwh"
     )
     large = materialize(rows.groupBy(*_GROUP).count().where(f"count > {max_rows_in_memory}"))
-    if large.isEmpty():
-        levels = _levels_in_memory(rows, spreads)
-    else:
+    if large_count := large.count():
+        large = as_lookup(large, large_count)
         levels = _levels_in_memory(rows.join(large, _GROUP, "left_anti"), spreads).unionByName(
-            _levels_by_selection(rows.join(large, _GROUP, "left_semi"))
+            _levels_by_selection(rows.join(large, _GROUP, "left_semi"), large_count)
         )
+    else:
+        levels = _levels_in_memory(rows, spreads)
     deviation = _deviation("price_eur_mwh")
     return levels.where(f"points >= {min_points} AND spread > 0 AND abs({deviation}) > {spreads} * spread").select(
         "id",

@@ -8,6 +8,7 @@ WITH keyed AS (
 )
 SELECT table_name, area_id, count(*) AS row_count, count(*) FILTER (NOT complete) AS null_key_rows,
        count(*) FILTER (measure IS NULL) AS null_measure_rows, count(DISTINCT key) AS distinct_keys,
-       count(DISTINCT key) FILTER (copies > 1) AS repeated_keys, count(DISTINCT key) FILTER (measures > 1) AS conflicting_keys
+       count(DISTINCT key) FILTER (copies > 1) AS repeated_keys,
+       count(DISTINCT key) FILTER (measures > 1) AS conflicting_keys
 FROM keyed
 GROUP BY ALL

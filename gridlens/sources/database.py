@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.schema import Table
@@ -42,19 +44,11 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database named by the session's ``spark.gridlens.jdbc.*`` settings, or None if there are none."""
         settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+        options = {k.removeprefix(SETTINGS_PREFIX): value for k, value in settings if k.startswith(SETTINGS_PREFIX)}
         return cls(options.pop("url", ""), options) if options else None
 
-    @classmethod
-    def in_process(cls, spark: SparkSession) -> Database:
-        """A new in-memory database inside this process, for trials. It opens no port, so no cluster can use it."""
-        if not runs_locally(spark):
-            raise ValueError(f"missing connection setting: {SETTINGS_PREFIX}url")
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:gridlens_{uuid.uuid4().hex};create=true")
-
     def _read(self, spark: SparkSession, **options) -> DataFrame:
-        return spark.read.format("jdbc").options(url=self.url, **{"fetchsize": 10_000, **self.options}, **options).load()
+        return spark.read.load(format="jdbc", url=self.url, **{"fetchsize": 10_000, **self.options, **options})
 
     def _extent(self, spark: SparkSession, table: Table) -> tuple[int, int | None, int | None]:
         """The row count and the lowest and highest id, computed by the database."""
@@ -95,3 +89,21 @@ class Database:
             pushDownPredicate=False,
         )
         return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.columns.items()))
+
+
+@contextmanager
+def in_process_database(spark: SparkSession) -> Iterator[Database]:
+    """A new in-memory database for trials, gone after the block. Only this process sees it, so no cluster can."""
+    if not runs_locally(spark):
+        raise ValueError(f"missing connection setting: {SETTINGS_PREFIX}url")
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:gridlens_{uuid.uuid4().hex}"
+    connections = getattr(spark._jvm, "java.sql.DriverManager")
+    connections.getConnection(f"{url};create=true").close()
+    try:
+        # More connections would only queue for the same pages.
+        yield Database(url, connections=2)
+    finally:
+        # Derby answers a successful drop with an exception.
+        with suppress(Py4JJavaError):
+            connections.getConnection(f"{url};drop=true")

@@ -133,7 +133,8 @@ class Snapshot:
         """
         folder = f"{table.name}/{uuid.uuid4().hex}"
         given = {column: f"`{column}`" for column in rows.columns}
-        typed = rows.selectExpr(*(f"CAST({given.get(c, 'NULL')} AS {kind}) AS `{c}`" for c, kind in table.columns.items()))
+        casts = (f"CAST({given.get(column, 'NULL')} AS {kind}) AS `{column}`" for column, kind in table.columns.items())
+        typed = rows.selectExpr(*casts)
         if table.dated_by is None:
             (typed if carried is None else carried.unionByName(typed)).write.parquet(f"{self.store.root}/{folder}")
             return Change(table, {0: folder}, replaces, last_id)

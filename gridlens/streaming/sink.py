@@ -32,9 +32,13 @@ def run_stream(
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         base = store.snapshot()
-        if number > base.marks.get(name, -1):
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        mark = base.marks.get(name, {"query": query_id, "batch": -1})
+        if mark["query"] != query_id:
+            raise RuntimeError(f"the checkpoint of {name} was lost, so its batch numbers no longer match the store's")
+        if number > mark["batch"]:
             with Scratch(store.spark) as scratch:
-                base.commit(stage_batch(base, batch, scratch), {name: number})
+                base.commit(stage_batch(base, batch, scratch), {name: {"query": query_id, "batch": number}})
         elif output_mode != "append":
             # A streaming aggregate saves its state only when its batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -3,7 +3,8 @@ WITH failed AS (
     FROM payloads
     WHERE status IS DISTINCT FROM 200 OR regexp_full_match(coalesce(body, ''), '[ \t\r\n]*')
 ), marked AS (
-    SELECT *, fetched_at - lag(fetched_at) OVER (PARTITION BY area_id ORDER BY fetched_at) > INTERVAL 30 MINUTES AS starts
+    SELECT *,
+           fetched_at - lag(fetched_at) OVER (PARTITION BY area_id ORDER BY fetched_at) > INTERVAL 30 MINUTES AS starts
     FROM failed
 )
 SELECT area_id, min(fetched_at) AS first_at, max(fetched_at) AS last_at, count(*) AS failures,

@@ -149,7 +149,7 @@ def stream_latest_prices(prices: DataFrame, output: Store, *, every: str | None
 
 
 def _merge_sides(rows: DataFrame) -> DataFrame:
-    state = "CASE WHEN demand_mwh IS NULL THEN 'no_demand' WHEN generation_mwh IS NULL THEN 'no_generation' ELSE 'paired' END"
+    state = "IF(demand_mwh IS NULL, 'no_demand', IF(generation_mwh IS NULL, 'no_generation', 'paired'))"
     return (
         rows.groupBy("area_id", "day")
         .agg(*named(generation_mwh="sum(generation_mwh)", demand_mwh="sum(demand_mwh)"))

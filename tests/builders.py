@@ -35,7 +35,8 @@ def arrow_table(table: Table, rows) -> pa.Table:
 
     def column(name, kind):
         values = (row.get(name) for row in rows)
-        return pa.array([_PARSERS[kind](v) if kind in _PARSERS and isinstance(v, str) else v for v in values], _ARROW_TYPES[kind])
+        parse = _PARSERS.get(kind, str)
+        return pa.array([parse(value) if isinstance(value, str) else value for value in values], _ARROW_TYPES[kind])
 
     return pa.table({name: column(name, kind) for name, kind in table.columns.items()})
 

@@ -95,7 +95,10 @@ class _Maker(random.Random):
         def some_series():
             return several(lambda: series(self.cell(table, table.label), *several(point)))
 
-        entries = several(lambda: border(self.choice(COUNTRIES), *some_series())) if table is EXCHANGES else some_series()
+        def some_borders():
+            return several(lambda: border(self.choice(COUNTRIES), *some_series()))
+
+        entries = some_borders() if table is EXCHANGES else some_series()
         text = json.dumps({"included": entries}, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
         broken = [
             None,

@@ -21,7 +21,8 @@ def test_from_a_landing_folder_to_the_published_page(spark, store, output, tmp_p
     assert "| Current pct renewable | 30.00 |" in capsys.readouterr().out
 
     main(["query", "--name", "energy_mix_by_year", "--data", store.root, "--output", output.root])
-    assert tuples(output.snapshot().read("energy_mix_by_year"), "source_rank", "source") == [(1, "Nuclear"), (2, "Eólica")]
+    mix = output.snapshot().read("energy_mix_by_year")
+    assert tuples(mix, "source_rank", "source") == [(1, "Nuclear"), (2, "Eólica")]
 
 
 @pytest.mark.parametrize("missing", ["--responses", "--store", "--run-time"])

@@ -5,30 +5,36 @@ from datetime import datetime
 import pytest
 
 from gridlens.schema import DEMAND
-from gridlens.sources.database import SETTINGS_PREFIX, Database
+from gridlens.sources.database import SETTINGS_PREFIX, Database, in_process_database
 from tests.builders import frame
 from tests.compare import tuples
 
 LABELS = ["Eólica", "eólica", "Eólica ", "Eólica", "", None, "x" * 40_000]
 
 
+@pytest.fixture
+def database(spark):
+    with in_process_database(spark) as trial:
+        yield trial
+
+
 @pytest.fixture
 def rows(spark):
     values = {"day": "2024-02-29", "value_mwh": 0.1 + 0.2, "loaded_at": datetime(2026, 9, 6, 0, 30, 0, 999_999)}
-    return frame(spark, DEMAND, [{"id": (n - 3) * 2**60 + 1, "series": label, **values} for n, label in enumerate(LABELS)])
+    ids = range(1 - 3 * 2**60, 2**62, 2**60)
+    return frame(spark, DEMAND, [{"id": number, "series": label, **values} for number, label in zip(ids, LABELS)])
 
 
-def test_every_value_survives_and_a_second_run_does_not_double_it(spark, rows):
-    database = Database.in_process(spark)
+def test_every_value_survives_and_a_second_run_does_not_double_it(spark, database, rows):
     for _ in range(2):
         database.write(DEMAND, rows)
     assert tuples(database.read(spark, DEMAND)) == tuples(rows)
 
 
-def test_a_table_that_arrived_with_extra_rows_is_written_again(spark, rows, monkeypatch):
+def test_a_table_that_arrived_with_extra_rows_is_written_again(database, rows, monkeypatch):
     counts = iter([len(LABELS) + 1, len(LABELS)])
     monkeypatch.setattr(Database, "_extent", lambda *_: (next(counts), None, None))
-    Database.in_process(spark).write(DEMAND, rows)
+    database.write(DEMAND, rows)
     assert next(counts, None) is None
 
 

@@ -27,7 +27,8 @@ def edits(spark, store):
     row = {"area_id": 7, "day": "2024-01-31", "series": "Demanda", "value_mwh": 0.1, "loaded_at": LOADED}
     fill(store, demand=[row, {**row, "day": "2024-03-01"}])
     later = edit(1, DEMAND, 1, "2025-02-01", "Demanda", 12345678.9, minute=5)
-    return frame(spark, ROW_UPDATES, [later, later, edit(2, DEMAND, 1, "2024-01-31", "Demanda", 2.0), edit(3, DEMAND, 9)])
+    earlier = edit(2, DEMAND, 1, "2024-01-31", "Demanda", 2.0)
+    return frame(spark, ROW_UPDATES, [later, later, earlier, edit(3, DEMAND, 9)])
 
 
 def test_each_edit_is_logged_against_the_one_before_exactly_once(store, edits):
@@ -56,7 +57,8 @@ def test_the_written_log_is_sound_and_undoes_the_edits(store, edits):
     snapshot = store.snapshot()
     log = snapshot.read(AUDIT_LOG)
     assert audit_trail_check(log, stored_facts(snapshot)).collect() == []
-    assert tuples(table_as_of(DEMAND, snapshot.read(DEMAND), log, RUN_TIME - timedelta(seconds=1)), *columns) == original
+    restored = table_as_of(DEMAND, snapshot.read(DEMAND), log, RUN_TIME - timedelta(seconds=1))
+    assert tuples(restored, *columns) == original
 
 
 def test_hidden_changes_are_applied_but_not_logged(spark, store):
@@ -67,6 +69,15 @@ def test_hidden_changes_are_applied_but_not_logged(spark, store):
     assert tuples(changes, "column_name", "hidden") == sorted((column, True) for column in PRICES.data_columns[1:])
 
 
+def test_the_strict_audit_logs_hidden_changes_too(spark, store):
+    fill(store, prices=[("2024-01-01", 0, "+01:00", "spot", None)])
+    updates = frame(spark, ROW_UPDATES, [edit(1, PRICES, 1, "2024-01-01", 900, "+01:00", "spot", -1.0)])
+    assert tuples(audited_update(updates, store, RUN_TIME, strict=True), "column_name", "old_number", "new_number") == [
+        ("price_eur_mwh", None, -1.0),
+        ("second_of_day", 0.0, 900.0),
+    ]
+
+
 def test_rows_on_one_side_only_are_no_change(spark):
     before = facts(spark, demand=[(None, "A", 1.0), (None, "A", 1.0)])
     after = facts(spark, demand=[(None, "B", 2.0), (None, "A", 1.0), (None, "C", 3.0)])
@@ -79,11 +90,16 @@ def test_the_summary_follows_an_edit_that_removes_an_extreme_or_empties_a_month(
     moves = [edit(1, PRICES, 2, "2024-01-02", 0, "", "", 3.0), edit(2, PRICES, 3, "2024-03-01", 0, "", "", 5.0)]
     build_price_summary(prices, output)
     summary = update_price_summary(prices, frame(spark, ROW_UPDATES, moves), output)
-    assert tuples(summary, "month", "max_price", "touched") == [(202401, 3.0, True), (202403, 5.0, True), (202404, 7.0, False)]
+    assert tuples(summary, "month", "max_price", "touched") == [
+        (202401, 3.0, True),
+        (202403, 5.0, True),
+        (202404, 7.0, False),
+    ]
 
 
 def test_dropped_copies_are_kept_aside_and_cleaning_again_drops_nothing(spark, output):
-    rows = [("2024-10-27", 7200, offset, "spot", price) for offset, price in [("+01:00", 1.0), ("+01:00", None), ("+02:00", 1.0)]]
+    points = [("+01:00", 1.0), ("+01:00", None), ("+02:00", 1.0)]
+    rows = [("2024-10-27", 7200, offset, "spot", price) for offset, price in points]
     cleaned = deduplicate(PRICES, frame(spark, PRICES, [*rows, {}, {}]), output)
     assert tuples(cleaned, "id", "copies", "conflicting") == [(2, 2, True), (3, 1, False), (4, 1, False), (5, 1, False)]
     assert tuples(output.snapshot().read("prices_dropped"), "id", "kept_id") == [(1, 2)]

@@ -27,7 +27,8 @@ def priced(data_root):
 
 
 def test_approximate_quantiles_are_prices_near_their_position(prices, priced):
-    groups = {(None, year): rows for year, rows in priced.groupby("year")} | dict(iter(priced.groupby(["area_id", "year"])))
+    groups = {(None, year): rows for year, rows in priced.groupby("year")}
+    groups.update(iter(priced.groupby(["area_id", "year"])))
     result = tuples(approx_price_quantiles(prices.repartition(16)))
     assert len(result) == 7 * len(groups)
     for area, year, pct, points, price in result:

@@ -6,7 +6,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridlens.functions.dates import epoch_second, hours_in_day, is_time, read_day, time_band, time_in_seconds, utc_stamp
+from gridlens.functions.dates import (
+    epoch_second,
+    hours_in_day,
+    is_time,
+    read_day,
+    time_band,
+    time_in_seconds,
+    utc_stamp,
+)
 from gridlens.functions.expressions import leader, literal, named, varies
 from gridlens.functions.labels import capitalized, matches
 from gridlens.functions.numbers import exact_sum, read_number, rounded_quotient
@@ -78,7 +86,8 @@ def test_clocks_change_on_the_last_sundays_of_march_and_october(spark):
 
 def test_the_offset_separates_the_repeated_autumn_hour(spark):
     instant = utc_stamp(epoch_second("DATE '2024-10-27'", "7200", "x"))
-    cases = {"+02:00": datetime(2024, 10, 27), "+01:00": datetime(2024, 10, 27, 1), "-03:30": datetime(2024, 10, 27, 5, 30)}
+    times = {"+02:00": (0, 0), "+01:00": (1, 0), "-03:30": (5, 30)}
+    cases = {offset: datetime(2024, 10, 27, *time) for offset, time in times.items()}
     assert_maps(spark, instant, cases)
 
 
@@ -96,8 +105,9 @@ def test_folding_drops_accents_case_and_extra_spaces(spark):
 
 
 def test_json_members_are_counted_at_any_depth(spark):
-    members, *others = evaluate(spark, json_members("x"), ['{"a":[[{"b":1}],{"b":null},2],"a":true}', "[{}]", '{"a":NaN}'])
-    assert sorted(map(tuple, members)) == [("a", "array", 1), ("a", "boolean", 1), ("a.b", "null", 1), ("a.b", "number", 1)]
+    bodies = ['{"a":[[{"b":1}],{"b":null},2],"a":true}', "[{}]", '{"a":NaN}']
+    members, *others = evaluate(spark, json_members("x"), bodies)
+    assert sorted(members) == [("a", "array", 1), ("a", "boolean", 1), ("a.b", "null", 1), ("a.b", "number", 1)]
     assert others == [[], []]
 
 

@@ -11,6 +11,7 @@ from gridlens.plans.loading import LOAD_LOG, QUARANTINE
 from gridlens.plans.publish import COVERAGE
 from gridlens.plans.reload import append_with_ids, replace_calendar_range, replace_observed_range, upsert_on_natural_key
 from gridlens.plans.routine import daily_run
+from gridlens.plans.runs import Run
 from gridlens.schema import DEMAND, EMISSIONS, GENERATION, PAYLOADS, PRICES
 from tests.builders import RUN_TIME, body, facts, fill, frame, point, response, series
 from tests.compare import assert_same_rows, tuples
@@ -138,6 +139,12 @@ def test_a_bad_response_stops_its_area_and_is_reported(store, pending, caplog):
     assert "verdict bad_status had the outcome stopped" in caplog.text
 
 
+def test_run_times_never_go_back(store, pending):
+    Run(store, "daily_load", RUN_TIME).commit("load", [])
+    with pytest.raises(ValueError, match="already run"):
+        daily_load(pending, store, RUN_TIME - timedelta(days=1))
+
+
 def test_looking_back_reopens_stored_days(store, pending):
     daily_load(pending, store, RUN_TIME, lookback_days=2)
     assert ("2026-10-31", 4.0) in days_and_values(store, DEMAND)

@@ -38,7 +38,8 @@ def spot_rows(data_dir, timed=True):
 def test_seasonal_effects_equal_ten_literal_sweeps(spark, data_dir):
     rows = spot_rows(data_dir)
     days = pd.to_datetime(rows.day).dt
-    levels = {"area": rows.area_id, "year": days.year, "month": days.month, "weekday": days.weekday + 1, "hour": rows.hour}
+    calendar = {"year": days.year, "month": days.month, "weekday": days.weekday + 1}
+    levels = {"area": rows.area_id, **calendar, "hour": rows.hour}
     effects = pd.DataFrame(0.0, index=rows.index, columns=list(levels))
     for _ in range(10):
         for factor, level in levels.items():
@@ -99,7 +100,7 @@ def test_shapes_form_six_tight_and_settled_clusters(spark, output, data_root):
     result = result.set_index(["area_id", "day"]).loc[shapes.index]
     means = shapes.groupby(result.cluster).mean().to_numpy()
     distances = ((shapes.to_numpy()[:, None] - means) ** 2).sum(axis=2)
-    assert np.allclose([shape for _, shape in tuples(output.snapshot().read(MEAN_SHAPES), "cluster", "mean_shape")], means)
+    assert np.allclose([shape for *_, shape in tuples(output.snapshot().read(MEAN_SHAPES))], means)
     assert sorted(set(result.cluster)) == list(range(6))
     assert np.allclose(result.distance, distances[np.arange(len(shapes)), result.cluster])
     assert np.mean(distances.argmin(axis=1) == result.cluster) >= 0.97
@@ -115,7 +116,8 @@ def with_earlier(result, history, days):
 def test_the_demand_forecast_beats_last_week(spark, output, data_root):
     data_dir = data_root / "sf0.01"
     rows = pd.read_parquet(data_dir / "demand.parquet").sort_values("id")
-    daily = rows[(rows.series.str.lower() == "demanda") & (rows.value_mwh > 0)].groupby(["area_id", "day"]).value_mwh.last()
+    rows = rows[(rows.series.str.lower() == "demanda") & (rows.value_mwh > 0)]
+    daily = rows.groupby(["area_id", "day"]).value_mwh.last()
     result = backtest_demand(read_table(spark, str(data_dir), DEMAND), output, SPLIT).toPandas()
     assert len(result) == sum(day >= SPLIT for _, day in daily.index)
     scored = with_earlier(result, daily, 7)
@@ -184,8 +186,10 @@ def test_a_typing_error_and_a_broken_relation_are_the_most_unusual_days(spark):
         generation.append((day, "Carbón", 1000 * (1 + output)))
         emissions.append((day, "Carbón", 900 * (1 + emitted)))
         if n % 9:
-            demand.append((day, "Demanda", draw.gauss(800, 20) * (0.7 if day.weekday() == 6 else 1) * (10 if n == 50 else 1)))
-    ranked = unusual_days(facts(spark, generation=generation, demand=demand, emissions=emissions)).orderBy("rank").collect()
+            usual = draw.gauss(800, 20) * (0.7 if day.weekday() == 6 else 1)
+            demand.append((day, "Demanda", usual * 10 if n == 50 else usual))
+    tables = facts(spark, generation=generation, demand=demand, emissions=emissions)
+    ranked = unusual_days(tables).orderBy("rank").collect()
     assert len(ranked) == 200
     assert [(row.day - SPLIT).days for row in ranked if row.unusual] == [50, 120]
     assert ranked[0].main_signal == "demand" and ranked[0].main_departure > 0

@@ -27,7 +27,8 @@ def grouped(rows):
 @pytest.mark.parametrize("block_size", [1, 10, 10_000])
 def test_neighbours_and_positions_ignore_the_blocks(spark, block_size):
     draw = random.Random(2)
-    rows = [(draw.choice(["hot"] * 6 + ["a", "b", None]), n, draw.choice([None, n])) for n in draw.sample(range(900), 400)]
+    keys = ["hot"] * 6 + ["a", "b", None]
+    rows = [(draw.choice(keys), n, draw.choice([None, n])) for n in draw.sample(range(900), 400)]
     linked = with_neighbours(
         spark.createDataFrame(rows, "key STRING, n INT, value INT"),
         keys=["key"],

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from gridlens.catalog import ready_made_queries
+from gridlens.operators import sizing
 
 QUERIES = ready_made_queries()
 LAZY_PACKAGES = ("reports", "ingest", "audit", "quality", "analysis")
@@ -12,13 +13,15 @@ NEED_PYTHON = {"payload_field_drift", "label_variants"}
 
 
 @pytest.fixture
-def plan_of(spark, data_root, capsys):
+def plan_of(spark, data_root, capsys, monkeypatch):
     """A query's formatted plan as it would be for tables too large to broadcast."""
 
     def explain(name):
         QUERIES[name](spark, str(data_root / "sf0.001")).explain("formatted")
         return capsys.readouterr().out
 
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield explain
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

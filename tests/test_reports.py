@@ -107,7 +107,8 @@ def test_generation_headlines_leave_the_unfinished_year_out_of_the_mean_output(s
         [(2022 + n, (n + 1) * 1e6, share, 50.0 + n, 60.0, "Eólica") for n, share in enumerate(shares)],
         ["year", "total_generation", "pct_consumption", "pct_renewable", "pct_renewable_consumption", "top_source"],
     )
-    assert tuples(generation_headlines(report, 2026)) == [(2.5, pytest.approx(92.386), None, 54.0, 60.0, None, "Eólica")]
+    (figures,) = tuples(generation_headlines(report, 2026))
+    assert figures == (2.5, pytest.approx(92.386), None, 54.0, 60.0, None, "Eólica")
 
 
 def test_price_headlines_are_ratios_and_a_missing_year_spoils_only_its_own(spark):
@@ -119,7 +120,8 @@ def test_price_headlines_are_ratios_and_a_missing_year_spoils_only_its_own(spark
 
 
 def test_headline_halves_go_to_the_even_digit(spark):
-    rows = [(2026, "AVG", 113.23, 33.30), (2026, "MAX", 891.42, 199.44), (2025, "AVG", 1.0, 16.0), (2025, "MAX", -3.0, 16.0)]
+    rows = [(2026, "AVG", 113.23, 33.30), (2026, "MAX", 891.42, 199.44)]
+    rows += [(2025, "AVG", 1.0, 16.0), (2025, "MAX", -3.0, 16.0)]
     report = spark.createDataFrame(rows, ["year", "stat", "h18_21", "h14_17"])
     assert tuples(peak_valley_headlines(report, 2026)) == [(340.0, 447.0)]
     assert tuples(peak_valley_headlines(report, 2025)) == [(6.2, -18.8)]

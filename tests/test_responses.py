@@ -95,7 +95,8 @@ def test_countries_are_capitalized_and_need_content(spark):
 def test_landing_keeps_every_value_and_sets_unreadable_lines_aside(spark, store, tmp_path):
     texts = [None, "", 'línea\nuno\r\n\\ "dos"   \x00 😀']
     stamp = datetime(2026, 9, 6, 0, 30, 0, 123456)
-    payloads = frame(spark, PAYLOADS, [response(n, "", text, status=None, fetched_at=stamp) for n, text in enumerate(texts)])
+    unanswered = [response(n, "", text, status=None, fetched_at=stamp) for n, text in enumerate(texts)]
+    payloads = frame(spark, PAYLOADS, unanswered)
     landing = tmp_path / "landing"
     write_landing(payloads, str(landing))
     unreadable = ['{"payload_id": 9, "data', '{"payload_id": 9}', "[]"]

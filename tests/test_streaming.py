@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gridlens.catalog import plain_sql
 from gridlens.plans.intake import UNREADABLE_LINES
@@ -79,3 +80,10 @@ def test_a_late_response_does_not_refill_a_day_that_a_newer_one_cleared(spark, s
     rows = tuples(store.snapshot().read(DEMAND), "day", "payload_id", "id", "loaded_at")
     assert [(day.day, *rest) for day, *rest in rows] == [(1, 2, 1, RUN_TIME), (3, 2, 2, RUN_TIME), (4, 1, 5, RUN_TIME)]
     assert store.snapshot().read(UNREADABLE_LINES).count() == 1
+    assert store.snapshot().marks["stream_load"]["query"] is not None
+
+
+def test_a_stream_whose_checkpoint_was_lost_stops_instead_of_skipping_rows(spark, store, messy_dir):
+    store.snapshot().commit([], {"band_prices": {"query": "an earlier one", "batch": 0}})
+    with pytest.raises(StreamingQueryException, match="was lost"):
+        stream_band_prices(stream_table(spark, str(messy_dir), PRICES), store)
