@@ -7,10 +7,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.defaults import AS_OF, HISTORY_START
-from gridlens.functions.dates import request_bounds, window_end, window_start
+from gridlens.functions.dates import request_bounds, window_end
 from gridlens.functions.expressions import literal, named
 from gridlens.operators.replacement import calendar_requests
-from gridlens.operators.stacking import stack_facts, union_all
+from gridlens.operators.stacking import summarise_facts, union_all
 from gridlens.schema import FACT_NAMES, FACT_TABLES, GENERATION, PAYLOADS, Facts, FactTable
 from gridlens.sources.folders import read_facts, read_table
 
@@ -22,12 +22,10 @@ def resume_day(last_day: str, history_start: date = HISTORY_START) -> str:
     return f"coalesce(date_add({last_day}, 1), {literal(history_start)})"
 
 
-def days_by_window(facts: Facts) -> DataFrame:
-    """The ``day`` of every fact row, with the dataset, area and start of the calendar window it belongs to."""
-    return union_all(
-        rows.select("area_id", "day", *named(dataset=f"'{table.name}'", window_start=window_start("day", table.window)))
-        for table, rows in facts.items()
-    )
+def summarise_windows(facts: Facts, where: str = "true", **aggregates: str) -> DataFrame:
+    """Aggregate fact rows by the dataset, area and calendar window in which they are requested."""
+    by_table = summarise_facts(facts, "area_id", "window_start", where=where, **aggregates)
+    return by_table.withColumnRenamed("table_name", "dataset")
 
 
 def pending_ranges(payloads: DataFrame, facts: Facts, today: date, history_start: date = HISTORY_START) -> DataFrame:
@@ -37,7 +35,7 @@ def pending_ranges(payloads: DataFrame, facts: Facts, today: date, history_start
     generation alone never requests them.
     """
     last_days = (
-        union_all([stack_facts(facts), payloads.select("area_id")])
+        union_all([summarise_facts(facts, "area_id", day="max(day)"), payloads.select("area_id")])
         .groupBy("area_id")
         .agg(*named(**{name: f"max(day) FILTER (WHERE table_name = '{name}')" for name in FACT_NAMES}))
     )
@@ -79,13 +77,8 @@ def backfill_request_plan(
     """
     if first_year > today.year:
         raise ValueError(f"the first year {first_year} lies after {today}")
-    days = days_by_window(facts)
-    areas = union_all([days.select("area_id"), payloads.select("area_id")]).distinct()
-    stored = (
-        days.where(f"day <= {literal(today)}")
-        .groupBy(*WINDOW_KEY)
-        .agg(*named(stored_days="CAST(count(DISTINCT day) AS INT)"))
-    )
+    areas = union_all(rows.select("area_id") for rows in [payloads, *facts.values()]).distinct()
+    stored = summarise_windows(facts, where=f"day <= {literal(today)}", stored_days="CAST(count(DISTINCT day) AS INT)")
     attempts = (
         calendar_requests(payloads, date(first_year, 1, 1), today)
         .groupBy(*WINDOW_KEY)

@@ -6,8 +6,11 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridlens.schema import Facts
+from gridlens.functions.dates import window_start
+from gridlens.functions.expressions import named
+from gridlens.schema import Facts, FactTable
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,18 +18,38 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def stack_facts(facts: Facts) -> DataFrame:
-    """Fact rows in the columns that all tables share, with ``table_name``, ``label`` and ``measure``."""
-    return union_all(
-        rows.selectExpr(
-            f"'{table.name}' AS table_name",
-            "id",
-            "area_id",
-            "day",
-            f"{table.label} AS label",
-            f"{table.measure} AS measure",
-            "loaded_at",
-            "payload_id" if "payload_id" in rows.columns else "CAST(NULL AS BIGINT) AS payload_id",
-        )
-        for table, rows in facts.items()
+def _shared_columns(table: FactTable, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        "id",
+        "area_id",
+        "day",
+        f"{window_start('day', table.window)} AS window_start",
+        f"{table.label} AS label",
+        f"{table.measure} AS measure",
+        "loaded_at",
+        "payload_id" if "payload_id" in rows.columns else "CAST(NULL AS BIGINT) AS payload_id",
     )
+
+
+def stack_facts(facts: Facts) -> DataFrame:
+    """Fact rows in the columns that all tables share.
+
+    Added are ``table_name``, ``label``, ``measure`` and the ``window_start`` of the request that covers the row.
+    """
+    return union_all(_shared_columns(table, rows) for table, rows in facts.items())
+
+
+def summarise_facts(facts: Facts, *keys: str, where: str = "true", **aggregates: str) -> DataFrame:
+    """Group the columns of ``stack_facts`` by ``table_name`` and ``keys``; without aggregates, list the groups.
+
+    Each table is aggregated before the results are stacked. A union in between would separate the aggregate from
+    the scan's generated code, which costs about half as much time again.
+    """
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        if not aggregates:
+            return rows.selectExpr("table_name", *keys).distinct()
+        return rows.groupBy("table_name", *map(F.expr, keys)).agg(*named(**aggregates))
+
+    return union_all(summarise(_shared_columns(table, rows).where(where)) for table, rows in facts.items())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.defaults import AS_OF, HISTORY_START
 from gridlens.functions.expressions import named
-from gridlens.ingest.requests import WINDOW_KEY, days_by_window
+from gridlens.ingest.requests import WINDOW_KEY, summarise_windows
 from gridlens.operators.replacement import calendar_requests, calendar_steps
 from gridlens.plans.loading import RangeLoad, logged_outcomes, parse_once, stage_load_log, stage_quarantine
 from gridlens.plans.publish import stage_coverage
@@ -17,7 +17,7 @@ from gridlens.plans.setup import working_copy
 from gridlens.schema import FACT_TABLES, PAYLOADS
 from gridlens.sources.folders import read_table
 from gridlens.sources.scratch import Scratch
-from gridlens.sources.store import Snapshot, Store
+from gridlens.sources.store import Store
 
 
 def _load_windows(run: Run, requests: DataFrame, scratch: Scratch) -> None:
@@ -42,10 +42,6 @@ def _load_windows(run: Run, requests: DataFrame, scratch: Scratch) -> None:
     run.commit("load", [*facts, *records])
 
 
-def _rows_by_window(snapshot: Snapshot, name: str) -> DataFrame:
-    return days_by_window(stored_facts(snapshot)).groupBy(*WINDOW_KEY).agg(*named(**{name: "count(*)"}))
-
-
 def backfill(
     payloads: DataFrame, store: Store, run_time: datetime, *, first_year: int = HISTORY_START.year
 ) -> DataFrame:
@@ -75,8 +71,8 @@ def backfill(
                 rows_loaded=f"coalesce(max(point_count) {applied}, 0)",
             )
         )
-        .join(_rows_by_window(run.before, "rows_before"), list(WINDOW_KEY), "left")
-        .join(_rows_by_window(run.current, "rows_after"), list(WINDOW_KEY), "left")
+        .join(summarise_windows(stored_facts(run.before), rows_before="count(*)"), list(WINDOW_KEY), "left")
+        .join(summarise_windows(stored_facts(run.current), rows_after="count(*)"), list(WINDOW_KEY), "left")
         .fillna(0, ["rows_before", "rows_after"])
     )
 

@@ -18,7 +18,7 @@ from gridlens.functions.expressions import literal, literals, named
 from gridlens.ingest.requests import resume_day
 from gridlens.operators.replacement import observed_steps
 from gridlens.operators.responses import FETCH_ORDER, IS_REJECTED
-from gridlens.operators.stacking import stack_facts
+from gridlens.operators.stacking import summarise_facts
 from gridlens.plans.loading import RangeLoad, logged_outcomes, parse_once, stage_load_log, stage_quarantine
 from gridlens.plans.runs import Run, concurrently, stored_facts
 from gridlens.plans.setup import working_copy
@@ -28,38 +28,41 @@ from gridlens.sources.scratch import Scratch
 from gridlens.sources.store import Store
 
 
-def _due(payloads: DataFrame, stored: DataFrame, keys: Sequence[str], today: date, lookback_days: int) -> DataFrame:
-    """The ``payload_id`` and ``resume_day`` of the responses that lie between the last stored day and today.
+def _due(payloads: DataFrame, last_days: DataFrame, today: date, lookback_days: int) -> DataFrame:
+    """The responses that lie between the ``last_day`` of their area, or table and area, and today.
 
     Only envelopes are joined here, so no body is shuffled by area.
     """
-    last_days = stored.groupBy(*keys).agg(*named(last_day=f"date_sub(max(day), {lookback_days})"))
+    start = resume_day(f"date_sub(last_day, {lookback_days})")
     return (
         payloads.where(f"dataset IN ({literals(FACT_NAMES)})")
         .where(f"greatest(window_start, window_end) <= {literal(today)}")
-        .selectExpr("payload_id", "dataset", "area_id", "least(window_start, window_end) AS first_day")
+        .selectExpr(*FETCH_ORDER, "dataset AS table_name", "area_id", "least(window_start, window_end) AS first_day")
         .distinct()
-        .join(last_days, list(keys), "left")
-        .where(f"first_day >= {resume_day('last_day')}")
-        .select("payload_id", *named(resume_day=resume_day("last_day")))
+        .join(last_days, last_days.drop("last_day").columns, "left")
+        .where(f"first_day >= {start}")
+        .selectExpr(*FETCH_ORDER, f"{start} AS resume_day")
     )
 
 
+def _parse_due(payloads: DataFrame, due: DataFrame, scratch: Scratch) -> DataFrame:
+    """Parse the due responses. A bound on the time of fetching lets the scan skip the bodies of earlier days."""
+    (earliest,) = due.selectExpr("min(fetched_at)").collect()[0]
+    recent = payloads.where(f"fetched_at >= {literal(earliest)}" if earliest else "false")
+    return parse_once(recent.join(due, "payload_id", "left_semi"), scratch)
+
+
 def _holdings(run: Run) -> DataFrame:
     """What each table now holds per area. A run's rows are those with ids above the ones it started from."""
     old_ids = " ".join(f"WHEN '{table.name}' THEN {run.before.last_id(table)}" for table in FACT_TABLES)
-    return (
-        stack_facts(stored_facts(run.current))
-        .groupBy("table_name", "area_id")
-        .agg(
-            *named(
-                row_count="count(*)",
-                first_day="min(day)",
-                last_day="max(day)",
-                new_rows=f"count_if(id > CASE table_name {old_ids} END)",
-                value_sum="sum(measure)",
-            )
-        )
+    return summarise_facts(
+        stored_facts(run.current),
+        "area_id",
+        row_count="count(*)",
+        first_day="min(day)",
+        last_day="max(day)",
+        new_rows=f"count_if(id > CASE table_name {old_ids} END)",
+        value_sum="sum(measure)",
     )
 
 
@@ -81,15 +84,16 @@ def load_pending_days(payloads: DataFrame, store: Store, run_time: datetime, *,
     if "load" in run.done:
         return run
     with Scratch(store.spark) as scratch:
-        due = scratch.table(_due(payloads, run.before.read(GENERATION), ["area_id"], run_time.date(), lookback_days))
-        responses = parse_once(payloads.join(due, "payload_id", "left_semi"), scratch)
+        last_days = run.before.read(GENERATION).groupBy("area_id").agg(*named(last_day="max(day)"))
+        due = scratch.table(_due(payloads, last_days, run_time.date(), lookback_days))
+        responses = _parse_due(payloads, due, scratch)
         outcomes = scratch.table(_until_first_rejection(responses.drop("points", "body")).hint("rebalance"))
         steps = observed_steps(outcomes.where("outcome = 'applied'"))
         facts, *records = concurrently(
             store.spark,
             [
                 lambda: RangeLoad(run.before, responses, steps, run_time, scratch).stage_all(),
-                lambda: stage_load_log(run, outcomes.join(due, "payload_id")),
+                lambda: stage_load_log(run, outcomes.join(due, list(FETCH_ORDER))),
                 lambda: stage_quarantine(run.before, responses),
             ],
         )
@@ -112,15 +116,14 @@ def daily_load(payloads: DataFrame, store: Store, run_time: datetime, *, lookbac
 
 
 def _resume(run: Run, payloads: DataFrame, tables: Sequence[FactTable], lookback_days: int, scratch: Scratch) -> None:
-    stored = stack_facts(stored_facts(run.before)).withColumnRenamed("table_name", "dataset")
-    due = scratch.table(_due(payloads, stored, ["dataset", "area_id"], run.run_time.date(), lookback_days))
-    wanted = payloads.where(f"dataset IN ({literals(table.name for table in tables)})")
-    responses = parse_once(wanted.join(due, "payload_id", "left_semi"), scratch)
+    last_days = summarise_facts(stored_facts(run.before), "area_id", last_day="max(day)")
+    due = scratch.table(_due(payloads, last_days, run.run_time.date(), lookback_days))
+    responses = _parse_due(payloads.where(f"dataset IN ({literals(table.name for table in tables)})"), due, scratch)
 
     def keep_records() -> None:
         if "records" not in run.done:
             outcome = "CASE verdict WHEN 'ok' THEN 'applied' WHEN 'empty' THEN 'empty' ELSE 'skipped' END"
-            outcomes = responses.join(due, "payload_id").selectExpr("*", f"{outcome} AS outcome")
+            outcomes = responses.join(due, list(FETCH_ORDER)).selectExpr("*", f"{outcome} AS outcome")
             run.commit("records", [stage_load_log(run, outcomes), stage_quarantine(run.current, responses)])
 
     # The records are committed before any table, while the responses of all five are still at hand.

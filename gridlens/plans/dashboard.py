@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.expressions import named
 from gridlens.operators.series import daily_system_facts
-from gridlens.operators.stacking import stack_facts
+from gridlens.operators.stacking import summarise_facts
 from gridlens.plans.publish import new_output, publish_table
 from gridlens.schema import Facts, Table
 from gridlens.sources.folders import read_facts
@@ -29,11 +29,12 @@ def refresh_daily_system_facts(facts: Facts, output: Store) -> DataFrame:
 
 def extend_coverage_sketches(new_rows: Facts, output: Store) -> DataFrame:
     """Merge newly loaded rows into the stored sketches of area-days per table and year, and return the sketches."""
-    added = (
-        stack_facts(new_rows)
-        .where("day IS NOT NULL")
-        .groupBy("table_name", *named(year="year(day)"))
-        .agg(*named(row_count="count(*)", sketch=f"hll_sketch_agg(xxhash64(area_id, day), {_SKETCH_BITS})"))
+    added = summarise_facts(
+        new_rows,
+        "year(day) AS year",
+        where="day IS NOT NULL",
+        row_count="count(*)",
+        sketch=f"hll_sketch_agg(xxhash64(area_id, day), {_SKETCH_BITS})",
     )
     base = output.snapshot()
     merged = (
@@ -46,10 +47,15 @@ def extend_coverage_sketches(new_rows: Facts, output: Store) -> DataFrame:
 
 
 def covered_days(sketches: DataFrame) -> DataFrame:
-    """Estimated area-days per table (or ``all``) and year (or null), from the sketches alone."""
+    """Estimated area-days per table (or ``all``) and year (or null), from the sketches alone.
+
+    A sketch that was never merged estimates from the order in which its rows came. Each is therefore merged with
+    itself, after which only the set of area-days counts.
+    """
     return (
         sketches.cube("table_name", "year")
-        .agg(*named(row_count="sum(row_count)", area_days="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(*named(row_count="sum(row_count)", sketch="hll_union_agg(sketch)"))
+        .selectExpr("* EXCEPT (sketch)", "hll_sketch_estimate(hll_union(sketch, sketch)) AS area_days")
         .fillna("all", ["table_name"])
     )
 

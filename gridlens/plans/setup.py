@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.functions.dates import month_number
 from gridlens.functions.expressions import named
 from gridlens.operators.sizing import estimated_bytes
-from gridlens.operators.stacking import stack_facts, union_all
+from gridlens.operators.stacking import summarise_facts, union_all
 from gridlens.plans.runs import concurrently, stored_facts
 from gridlens.schema import AUDIT_LOG, FACT_TABLES, Grain, Table
 from gridlens.sources.folders import read_tables
@@ -87,14 +87,20 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
 
 def store_contents(snapshot: Snapshot) -> DataFrame:
     """Rows, id range and sum of the measure per table and month, for comparing a store with its source."""
-    log = snapshot.read(AUDIT_LOG).selectExpr(
-        f"'{AUDIT_LOG.name}' AS table_name", "audit_id AS id", "CAST(logged_at AS DATE) AS day"
+    facts = summarise_facts(
+        stored_facts(snapshot),
+        f"{month_number('day')} AS month",
+        row_count="count(*)",
+        min_id="min(id)",
+        max_id="max(id)",
+        value_sum="sum(measure)",
     )
-    return (
-        union_all([stack_facts(stored_facts(snapshot)), log])
-        .groupBy("table_name", *named(month=month_number("day")))
-        .agg(*named(row_count="count(*)", min_id="min(id)", max_id="max(id)", value_sum="sum(measure)"))
+    log = (
+        snapshot.read(AUDIT_LOG)
+        .groupBy(*named(table_name=f"'{AUDIT_LOG.name}'", month=month_number("logged_at")))
+        .agg(*named(row_count="count(*)", min_id="min(audit_id)", max_id="max(audit_id)"))
     )
+    return union_all([facts, log])
 
 
 def query_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:

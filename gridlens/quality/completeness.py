@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.dates import HAS_OFFSET, HAS_TIME, hours_in_day
 from gridlens.functions.expressions import named, over, present
-from gridlens.operators.stacking import stack_facts, union_all
+from gridlens.operators.stacking import summarise_facts, union_all
 from gridlens.schema import PAYLOADS, PRICES, Facts
 from gridlens.sources.folders import read_facts, read_table
 
@@ -22,7 +22,7 @@ def missing_day_ranges(facts: Facts, payloads: DataFrame) -> DataFrame:
     Gaps are not paired with requests. Both lie on one timeline per table and area, bounded by the calendar, where
     a gap's requests are those that began before its end minus those that ended before its start.
     """
-    stored = stack_facts(facts).where("day IS NOT NULL").select("table_name", "area_id", "day").distinct()
+    stored = summarise_facts(facts, "area_id", "day", where="day IS NOT NULL")
     requests = (
         payloads.where("status = 200")
         .groupBy(*named(table_name="dataset"), "area_id", "window_start", "window_end")
@@ -108,11 +108,9 @@ def load_lag(facts: Facts, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
 
     A provisional day was stored before it had ended and never refreshed.
     """
+    lag = "datediff(CAST(max(loaded_at) AS DATE), day)"
     return (
-        stack_facts(facts)
-        .where(present("day", "loaded_at"))
-        .groupBy("table_name", "area_id", "day")
-        .agg(*named(lag="datediff(CAST(max(loaded_at) AS DATE), day)"))
+        summarise_facts(facts, "area_id", "day", where=present("day", "loaded_at"), lag=lag)
         .groupBy("table_name", "area_id", *named(year="year(day)"))
         .agg(
             *named(

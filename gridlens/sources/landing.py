@@ -21,7 +21,8 @@ def write_landing(payloads: DataFrame, folder: str) -> None:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Read text lines, batch or stream, as responses. ``unreadable_line`` holds a line that is none, else null."""
-    options = {**_FORMATS, "columnNameOfCorruptRecord": "malformed"}
+    # By default the parser refuses text of more than 20 million characters, which a whole history's body can be.
+    options = {**_FORMATS, "columnNameOfCorruptRecord": "malformed", "maxStringLen": str(2**31 - 1)}
     is_response = f"malformed IS NULL AND {present(*_REQUIRED)}"
     return (
         lines.where("trim(value) <> ''")

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.defaults import AS_OF
 from gridlens.functions.dates import month_number
-from gridlens.functions.expressions import named
 from gridlens.operators.replacement import day_claims, observed_steps
-from gridlens.operators.stacking import stack_facts
+from gridlens.operators.stacking import summarise_facts
 from gridlens.plans.intake import stage_unreadable
 from gridlens.plans.loading import RangeLoad, parse_once, stage_quarantine
 from gridlens.plans.runs import concurrently, latest, stored_facts
@@ -78,10 +77,13 @@ def stream_load(
     """
     latest(store)
     snapshot = run_stream("stream_load", responses, store, partial(_stage_batch, clock), every=every)
-    return (
-        stack_facts(stored_facts(snapshot))
-        .groupBy("table_name", "area_id", *named(month=month_number("day")))
-        .agg(*named(row_count="count(*)", new_rows="count(payload_id)", value_sum="sum(measure)"))
+    return summarise_facts(
+        stored_facts(snapshot),
+        "area_id",
+        f"{month_number('day')} AS month",
+        row_count="count(*)",
+        new_rows="count(payload_id)",
+        value_sum="sum(measure)",
     )
 
 

@@ -65,6 +65,13 @@ def test_sketches_extended_load_by_load_count_each_area_day_once(spark, output,
     assert {row[:3]: row[3] for row in tuples(covered_days(sketches))} == expected
 
 
+def test_neither_repeats_nor_partitioning_change_the_estimate_of_covered_days(spark, store, output, data_root):
+    prices = read_table(spark, str(data_root / "sf0.1"), PRICES)
+    once = covered_days(extend_coverage_sketches({PRICES: prices.coalesce(1)}, store))
+    twice = covered_days(extend_coverage_sketches({PRICES: prices.union(prices).repartition(5)}, output))
+    assert tuples(once.drop("row_count")) == tuples(twice.drop("row_count"))
+
+
 def test_outliers_of_large_groups_equal_those_found_in_memory(prices, data_root):
     _, expected = run_sql(plain_sql("price_outliers"), data_root / "sf0.01")
     assert expected

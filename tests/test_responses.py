@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridlens.ingest.flatten import flatten
 from gridlens.operators import sizing
@@ -105,3 +106,9 @@ def test_landing_keeps_every_value_and_sets_unreadable_lines_aside(spark, store,
     assert tuples(landed_responses(str(landing), store)) == tuples(payloads)
     assert tuples(scan_landing(str(landing), store), "payload_id", "body_bytes") == [(0, None), (1, 0), (2, 30)]
     assert tuples(store.snapshot().read(UNREADABLE_LINES)) == sorted((line,) for line in unreadable)
+
+
+def test_a_body_of_thirty_megabytes_survives_landing(spark, store, tmp_path):
+    payloads = frame(spark, PAYLOADS, [response(1, "demand", GOOD)]).withColumn("body", F.rpad("body", 30_000_000, " "))
+    write_landing(payloads, str(tmp_path / "landing"))
+    assert tuples(parse_responses(landed_responses(str(tmp_path / "landing"), store)), "verdict") == [("ok",)]
