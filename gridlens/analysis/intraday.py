@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.dates import HAS_TIME, LOCAL_HOUR, TARIFF_BANDS, Band, time_band, utc_stamp
-from gridlens.functions.expressions import named, present
+from gridlens.functions.expressions import computed_once, named, present
 from gridlens.functions.labels import IS_SPOT, IS_TARIFF
 from gridlens.operators.quantiles import exact_quantiles, interpolated
 from gridlens.operators.series import hourly_curves, newest_per_instant, timed_prices
@@ -95,7 +95,7 @@ def daily_peak_valley(prices: DataFrame, *, window_hours: int = 4) -> DataFrame:
     return (
         hourly_curves(prices.where(present("day", "series")), "area_id", "series", "day")
         .selectExpr("*", f"transform(sequence(0, {24 - window_hours}), start -> {price}) AS windows")
-        .selectExpr("*", "explode(array(transform(windows, price -> round(price, 6)))) AS levels")
+        .select("*", computed_once(levels="transform(windows, price -> round(price, 6))"))
         .where("array_max(levels) IS NOT NULL")
         .selectExpr(
             "area_id",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.functions.dates import month_number, read_day
 from gridlens.functions.expressions import literal, named
 from gridlens.functions.numbers import read_number
-from gridlens.operators.edits import ROW_KEY, has_column, is_column_of, stored_images
+from gridlens.operators.edits import ROW_KEY, has_column, is_column_of, named_rows, stored_images
 from gridlens.operators.sequences import with_neighbours
 from gridlens.schema import AUDIT_LOG, DATA_COLUMNS, GENERATION, Facts, FactTable
 from gridlens.sources.folders import read_facts, read_table, read_tables
@@ -103,7 +103,7 @@ def audit_trail_check(log: DataFrame, facts: Facts) -> DataFrame:
     outdated = (
         entries.groupBy(*CELL_KEY)
         .agg(*named(last="max(struct(audit_id, new_value))"))
-        .join(stored_images(facts, named_in=log), list(ROW_KEY), "left")
+        .join(stored_images(named_rows(facts, log)), list(ROW_KEY), "left")
         .where(f"image IS NULL OR NOT CASE column_name {is_current} END")
         .selectExpr("last.audit_id", "IF(image IS NULL, 'row_gone', 'stale') AS finding", *CELL_KEY)
     )

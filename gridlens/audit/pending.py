@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.functions.expressions import named
 from gridlens.functions.labels import IS_RENEWABLE
 from gridlens.functions.numbers import exact_sum, percent
-from gridlens.operators.edits import ROW_KEY, changed_cells, final_images, stored_images
+from gridlens.operators.edits import ROW_KEY, changed_cells, final_images, named_rows, stored_images
 from gridlens.operators.series import source_output
 from gridlens.schema import GENERATION, ROW_UPDATES, Facts
 from gridlens.sources.folders import read_facts, read_table, read_tables
@@ -24,7 +24,7 @@ def version_changes(before: Facts, after: Facts) -> DataFrame:
 
 def column_changes(facts: Facts, updates: DataFrame) -> DataFrame:
     """The cells in which a stored row differs from its last edit; ``hidden`` marks what the audit would miss."""
-    return changed_cells(_paired(stored_images(facts, named_in=updates), final_images(updates)), *ROW_KEY)
+    return changed_cells(_paired(stored_images(named_rows(facts, updates)), final_images(updates)), *ROW_KEY)
 
 
 def report_restatement(generation: DataFrame, updates: DataFrame) -> DataFrame:

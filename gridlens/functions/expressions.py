@@ -14,6 +14,16 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def computed_once(**expressions: str) -> Column:
+    """Columns for ``select`` that are evaluated exactly once per row.
+
+    The optimiser copies an ordinary column's expression into each later filter and lambda that uses it, where a
+    costly one would run again, even once per array entry. It doesn't look through a generator.
+    """
+    fields = ", ".join(f"'{name}', {expression}" for name, expression in expressions.items())
+    return F.expr(f"inline(array(named_struct({fields})))")
+
+
 def literal(value: str | date | datetime) -> str:
     """A literal for text, a day or a wall-clock stamp."""
     if isinstance(value, datetime):

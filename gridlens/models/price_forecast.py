@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.defaults import AS_OF
-from gridlens.functions.expressions import literal, named, over
+from gridlens.functions.expressions import computed_once, literal, named, over
 from gridlens.functions.numbers import array_sum
 from gridlens.models.linear import Parameters, clipped, fit_linear, linear_score, load_model, save_model
 from gridlens.operators.series import hourly_curves, spot_prices
@@ -59,8 +59,7 @@ def days_with_history(prices: DataFrame) -> DataFrame:
     two_weeks = over(["area_id"], ["day"], "RANGE BETWEEN 14 PRECEDING AND 1 PRECEDING")
     return (
         hourly_curves(spot_prices(prices), "area_id", "day")
-        # The generator makes Spark compute the cap once, and not again for every hour.
-        .selectExpr("*", f"explode(array(3 * {_mean_of('transform(curve, price -> abs(price))')})) AS cap")
+        .select("*", computed_once(cap=f"3 * {_mean_of('transform(curve, price -> abs(price))')}"))
         .selectExpr("*", "transform(curve, price -> IF(abs(price) > cap, sign(price) * cap, price)) AS capped")
         .selectExpr("*", f"{_mean_of('capped')} AS day_price")
         .select(

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions.expressions import named
+from gridlens.functions.expressions import computed_once, named
 from gridlens.functions.numbers import array_sum
 from gridlens.operators.series import hourly_curves, spot_prices
 from gridlens.plans.publish import new_output, publish
@@ -26,9 +26,8 @@ def daily_shapes(prices: DataFrame, *, min_span: float = 0.001) -> DataFrame:
     return (
         hourly_curves(spot_prices(prices), "area_id", "day")
         .where(f"forall(curve, price -> price IS NOT NULL) AND array_max(curve) - array_min(curve) >= {min_span}D")
-        # Generators make Spark compute each figure once, and not again for every hour.
-        .selectExpr("*", f"explode(array({array_sum('curve')} / 24)) AS mean")
-        .selectExpr("*", f"explode(array(sqrt({array_sum('transform(curve, p -> pow(p - mean, 2))')} / 24))) AS spread")
+        .select("*", computed_once(mean=f"{array_sum('curve')} / 24"))
+        .select("*", computed_once(spread=f"sqrt({array_sum('transform(curve, price -> pow(price - mean, 2))')} / 24)"))
         .selectExpr("area_id", "day", "transform(curve, price -> (price - mean) / spread) AS shape")
     )
 

@@ -32,16 +32,19 @@ def is_column_of(*kinds: str) -> str:
     return f"column_name IN ({literals(column for column, kind in DATA_COLUMNS.items() if kind in kinds)})"
 
 
-def stored_images(facts: Facts, named_in: DataFrame | None = None) -> DataFrame:
-    """Fact rows as ``table_name``, ``row_id`` and ``image``, with the columns that an edit leaves alone.
+def named_rows(facts: Facts, names: DataFrame) -> Facts:
+    """The fact rows whose ``table_name`` and ``row_id`` occur in ``names``, picked beside each table's own scan."""
 
-    ``named_in`` keeps only the rows whose table and id occur in it, before any image is built.
-    """
+    def ids(table: FactTable) -> DataFrame:
+        return names.where(f"table_name = '{table.name}'").selectExpr("row_id AS id").distinct()
+
+    return {table: rows.join(ids(table), "id", "left_semi") for table, rows in facts.items()}
+
+
+def stored_images(facts: Facts) -> DataFrame:
+    """Fact rows as ``table_name``, ``row_id`` and ``image``, with the columns that an edit leaves alone."""
 
     def images(table: FactTable, rows: DataFrame) -> DataFrame:
-        if named_in is not None:
-            ids = named_in.where(f"table_name = '{table.name}'").selectExpr("row_id AS id").distinct()
-            rows = rows.join(ids, "id", "left_semi")
         cells = (c if c in table.data_columns else f"CAST(NULL AS {kind}) AS {c}" for c, kind in DATA_COLUMNS.items())
         return rows.selectExpr(
             f"'{table.name}' AS table_name",

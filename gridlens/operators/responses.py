@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gridlens.functions.dates import is_time, read_day, time_in_seconds
-from gridlens.functions.expressions import literal, literals
+from gridlens.functions.expressions import computed_once, literal, literals
 from gridlens.functions.labels import capitalized
 from gridlens.operators.sizing import distinct_for_heavy_work
 from gridlens.schema import EXCHANGES, FACT_TABLES, GENERATION, PAYLOADS, PRICES, FactTable
@@ -126,10 +126,9 @@ def parse_responses(payloads: DataFrame, tables: Sequence[FactTable] = FACT_TABL
     }
     return (
         distinct_for_heavy_work(payloads, "payload_id")
-        # Generators keep later filters from being pushed below each step, where they would repeat its work.
-        .selectExpr(*PAYLOADS.columns, f"explode(array(CASE WHEN {HAS_BAD_STATUS} THEN NULL {readers} END)) AS points")
-        .selectExpr("*", f"explode(array(transform({_distinct_slices(1, 10)}, text -> {read_day('text')}))) AS days")
-        .selectExpr("*", f"explode(array({verdict})) AS verdict")
+        .select(*PAYLOADS.columns, computed_once(points=f"CASE WHEN {HAS_BAD_STATUS} THEN NULL {readers} END"))
+        .select("*", computed_once(days=f"transform({_distinct_slices(1, 10)}, text -> {read_day('text')})"))
+        .select("*", computed_once(verdict=verdict))
         .selectExpr(
             *ENVELOPE,
             f"IF({IS_REJECTED}, body, NULL) AS body",

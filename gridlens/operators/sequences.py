@@ -7,6 +7,7 @@ parallel, and bring only a row or two per piece together.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,21 +46,15 @@ def with_neighbours(
     return linked.select(*rows.columns, "previous", "next", *named(position=f"_nth + {earlier_blocks}"))
 
 
-def with_offsets(
-    rows: DataFrame, scratch: Scratch, *, order: Sequence[str], size: str = "1", keys: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``offset``: the total ``size`` of the earlier rows of the same group, in a unique ``order``.
+def with_offsets(rows: DataFrame, scratch: Scratch, *, order: Sequence[str], size: str = "1") -> DataFrame:
+    """Add ``offset``: the total ``size`` of all earlier rows in a unique ``order``.
 
-    The rows are range-partitioned into slices. Spark samples the bounds anew each time it computes them, so the
-    slices are written down before their totals are taken.
+    The rows are range-partitioned into slices, and only one total per slice is collected. Spark samples the bounds
+    anew each time it computes them, so the slices are written down first.
     """
-    sliced = scratch.table(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    starts = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*named(_size=f"sum({size})"))
-        .select(*keys, "_slice", *named(_start=f"sum(_size) {over(keys, ['_slice'], EARLIER_ROWS)}"))
-    )
-    in_slice = f"sum({size}) {over([*keys, '_slice'], order, EARLIER_ROWS)}"
-    return sliced.join(starts, [*keys, "_slice"]).select(
-        *rows.columns, *named(offset=f"coalesce(_start, 0) + coalesce({in_slice}, 0)")
-    )
+    sliced = scratch.table(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    totals = dict(sliced.groupBy("_slice").agg(*named(total=f"sum({size})")).collect())
+    starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    earlier_slices = f"array({', '.join(f'{start}L' for start in starts)})[_slice]"
+    earlier_in_slice = f"coalesce(sum({size}) {over(['_slice'], order, EARLIER_ROWS)}, 0)"
+    return sliced.select(*rows.columns, *named(offset=f"{earlier_slices} + {earlier_in_slice}"))

@@ -21,6 +21,7 @@ from gridlens.operators.edits import (
     edit_images,
     final_images,
     is_column_of,
+    named_rows,
     stored_images,
 )
 from gridlens.operators.sequences import with_neighbours, with_offsets
@@ -60,7 +61,7 @@ class EditBatch:
         self._scratch = scratch
         known = base.read(EDIT_LEDGER).select("update_id")
         self.fresh = scratch.table(updates.dropDuplicates(["update_id"]).join(known, "update_id", "left_anti"))
-        self.targets = scratch.table(stored_images(stored_facts(base), named_in=self.fresh).hint("rebalance"))
+        self.targets = scratch.table(stored_images(named_rows(stored_facts(base), self.fresh)).hint("rebalance"))
         found = self.targets.selectExpr(*ROW_KEY, "true AS matched")
         self._judged = self.fresh.join(found, list(ROW_KEY), "left").fillna(False, ["matched"])
         self.matched = self._judged.where("matched")

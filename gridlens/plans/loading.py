@@ -49,21 +49,28 @@ def parse_once(payloads: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.table(parse_responses(payloads), split_by="feeds")
 
 
-def number_steps(steps: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
-    """Add to each step the ``offset`` of its first point among its dataset's, and count each dataset's points."""
-    numbered = scratch.table(with_offsets(steps, scratch, keys=["dataset"], order=FETCH_ORDER, size="point_count"))
-    return numbered, dict(numbered.groupBy("dataset").sum("point_count").collect())
+class NumberedPoints:
+    """The points of some steps' responses, numbered per table in the order of fetching and then of the body.
 
+    Only the steps are sorted. A point's number is its response's offset plus its position.
+    """
 
-def new_rows(
-    table: FactTable, responses: DataFrame, numbered: DataFrame, last_id: int, run_time: datetime
-) -> DataFrame:
-    """The points of numbered steps as rows of a table, with consecutive ids after ``last_id`` and a load stamp."""
-    steps = numbered.where(f"dataset = '{table.name}'").drop("dataset", "fetched_at", "point_count")
-    points = responses.where(f"feeds = '{table.name}'").select("payload_id", "points").join(steps, "payload_id")
-    return point_rows(points, table, *steps.columns).selectExpr(
-        "*", f"{last_id} + offset + position + 1 AS id", f"{literal(run_time)} AS loaded_at"
-    )
+    def __init__(self, responses: DataFrame, steps: DataFrame, scratch: Scratch):
+        self._responses = responses
+        self._steps = scratch.table(with_offsets(steps, scratch, order=["dataset", *FETCH_ORDER], size="point_count"))
+        self._counts = dict(self._steps.groupBy("dataset").sum("point_count").collect())
+
+    def count(self, table: FactTable) -> int:
+        return self._counts.get(table.name, 0)
+
+    def rows(self, table: FactTable, last_id: int, run_time: datetime) -> DataFrame:
+        """One table's points with the columns of their step, consecutive ids after ``last_id`` and a load stamp."""
+        steps = self._steps.where(f"dataset = '{table.name}'").drop("dataset", "fetched_at", "point_count")
+        points = self._responses.where(f"feeds = '{table.name}'").select("payload_id", "points")
+        first_offset = sum(count for dataset, count in self._counts.items() if dataset < table.name)
+        return point_rows(points.join(steps, "payload_id"), table, *steps.columns).select(
+            "*", *named(id=f"{last_id + 1 - first_offset} + offset + position", loaded_at=literal(run_time))
+        )
 
 
 def _clearings(base: Snapshot, claims: DataFrame) -> dict[FactTable, Deletion]:
@@ -99,15 +106,14 @@ class RangeLoad:
         claims: DataFrame | None = None,
     ):
         self._base = base
-        self._responses = responses
         self._run_time = run_time
 
         def claim_days() -> tuple[DataFrame, dict[FactTable, Deletion]]:
             settled = scratch.table(day_claims(steps)) if claims is None else claims
             return settled, _clearings(base, settled)
 
-        (self._steps, self._point_counts), (self._claims, self._clearings) = concurrently(
-            base.spark, [partial(number_steps, steps, scratch), claim_days]
+        self._points, (self._claims, self._clearings) = concurrently(
+            base.spark, [partial(NumberedPoints, responses, steps, scratch), claim_days]
         )
 
     def stage(self, table: FactTable) -> Change:
@@ -117,9 +123,9 @@ class RangeLoad:
         clearing = self._clearings[table]
         claims = self._claims.where(f"dataset = '{table.name}'").drop("dataset")
         last_id = self._base.last_id(table)
-        points = new_rows(table, self._responses, self._steps, last_id, self._run_time)
+        points = self._points.rows(table, last_id, self._run_time)
         inserted = surviving_points(points, as_lookup(claims, clearing.key_count))
-        return stage_rewrite(self._base, table, clearing, inserted, last_id + self._point_counts[table.name])
+        return stage_rewrite(self._base, table, clearing, inserted, last_id + self._points.count(table))
 
     def stage_all(self, tables: Sequence[FactTable] = FACT_TABLES) -> list[Change]:
         return concurrently(self._base.spark, (partial(self.stage, table) for table in tables))

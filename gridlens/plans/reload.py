@@ -14,7 +14,7 @@ from gridlens.operators.replacement import calendar_requests, calendar_steps, ob
 from gridlens.operators.responses import FETCH_ORDER, point_rows, usable_responses
 from gridlens.operators.sequences import with_offsets
 from gridlens.operators.stacking import union_all
-from gridlens.plans.loading import RangeLoad, new_rows, number_steps
+from gridlens.plans.loading import NumberedPoints, RangeLoad
 from gridlens.plans.runs import latest
 from gridlens.plans.setup import working_copy
 from gridlens.schema import EMISSIONS, EXCHANGES, GENERATION, PAYLOADS, PRICES, FactTable
@@ -67,9 +67,8 @@ def append_with_ids(payloads: DataFrame, store: Store, table: FactTable, run_tim
     last_id = base.last_id(table)
     with Scratch(store.spark) as scratch:
         responses = scratch.table(usable_responses(payloads, table))
-        steps, point_counts = number_steps(observed_steps(responses), scratch)
-        rows = new_rows(table, responses, steps, last_id, run_time)
-        change = base.stage(table, rows, last_id=last_id + point_counts.get(table.name, 0))
+        points = NumberedPoints(responses, observed_steps(responses), scratch)
+        change = base.stage(table, points.rows(table, last_id, run_time), last_id=last_id + points.count(table))
     return base.commit([change]).staged_rows(change).drop("payload_id")
 
 

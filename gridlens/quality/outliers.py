@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.dates import month_number
-from gridlens.functions.expressions import named, present
+from gridlens.functions.expressions import computed_once, named, present
 from gridlens.operators.quantiles import exact_quantiles
 from gridlens.operators.sizing import as_lookup
 from gridlens.schema import PRICES
@@ -42,12 +42,11 @@ def _levels_in_memory(rows: DataFrame, spreads: int) -> DataFrame:
     return (
         rows.groupBy(*_GROUP)
         .agg(*named(members="collect_list(struct(id, day, price_eur_mwh))"))
-        .selectExpr("*", "size(members) AS points", "sort_array(members.price_eur_mwh) AS ascending")
-        # Generators make Spark compute each figure once, and not again for every member that it is compared with.
-        .selectExpr("*", f"explode(array({_median_of_sorted('ascending')})) AS median_price")
+        .select("*", computed_once(points="size(members)", ascending="sort_array(members.price_eur_mwh)"))
+        .select("*", computed_once(median_price=_median_of_sorted("ascending")))
         .selectExpr("*", f"sort_array(transform(ascending, price -> abs({_deviation('price')}))) AS deviations")
-        .selectExpr("*", f"explode(array({_median_of_sorted('deviations')})) AS spread")
-        .selectExpr("*", f"inline(array(struct({low} AS low, {high} AS high)))")
+        .select("*", computed_once(spread=_median_of_sorted("deviations")))
+        .select("*", computed_once(low=low, high=high))
         .selectExpr(*_GROUP, "points", "median_price", "spread", f"inline({suspects})")
     )
 

@@ -113,7 +113,7 @@ class Snapshot:
 
     def read(self, table: Table | str, periods: Collection[int] | None = None) -> DataFrame:
         """The rows of a table, or of some periods of it. A declared table that was never written is empty."""
-        return self.spark.read.schema(self._entry(table)["schema"]).parquet(*self.folders(table, periods))
+        return _read(self.spark, self._entry(table)["schema"], self.folders(table, periods))
 
     def stage(
         self,
@@ -156,8 +156,8 @@ class Snapshot:
 
     def staged_rows(self, change: Change) -> DataFrame:
         """The rows of a change as they were written, before or after its commit."""
-        folders = (f"{self.store.root}/{folder}" for folder in change.folders.values())
-        return self.spark.read.schema(change.table.ddl).parquet(*folders)
+        folders = [f"{self.store.root}/{folder}" for folder in change.folders.values()]
+        return _read(self.spark, change.table.ddl, folders)
 
     def commit(self, changes: Iterable[Change], marks: Mapping[str, Any] | None = None) -> Snapshot:
         """Make staged changes and marks visible together, as the version after this one."""
@@ -173,6 +173,13 @@ class Snapshot:
         return Snapshot(self.store, self.version + 1, **state)
 
 
+def _read(spark: SparkSession, ddl: str, folders: list[str]) -> DataFrame:
+    if folders:
+        return spark.read.schema(ddl).parquet(*folders)
+    # The optimiser sees that this is empty, and drops the joins and unions that it takes part in.
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{ddl}>) AS nothing) WHERE false")
+
+
 def _period(table: Table, grain: Grain) -> str:
     """Expression for a row's period: yyyyMM or yyyy, and 0 for a row without a date."""
     if table.dated_by is None:

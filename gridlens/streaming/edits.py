@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.expressions import named
-from gridlens.operators.edits import EDIT_TURN, ROW_KEY, final_images
+from gridlens.operators.edits import EDIT_TURN, ROW_KEY, final_images, named_rows
 from gridlens.operators.stacking import stack_facts
 from gridlens.plans.editing import EDIT_LEDGER, EditBatch
 from gridlens.plans.runs import latest, stored_facts
@@ -36,9 +36,10 @@ def stream_row_updates(updates: DataFrame, store: Store, *, every: str | None =
     """
     latest(store)
     snapshot = run_stream("stream_row_updates", updates, store, _stage_batch, every=every)
-    rows = stack_facts(stored_facts(snapshot)).withColumnRenamed("id", "row_id")
+    ledger = snapshot.read(EDIT_LEDGER)
+    rows = stack_facts(named_rows(stored_facts(snapshot), ledger)).withColumnRenamed("id", "row_id")
     return (
-        _edits_per_row(snapshot.read(EDIT_LEDGER))
+        _edits_per_row(ledger)
         .join(rows, list(ROW_KEY))
         .selectExpr(*ROW_KEY, "updates", "newest.update_id AS last_update_id", "day", "label", "measure")
     )

@@ -136,6 +136,8 @@ def test_a_bad_response_stops_its_area_and_is_reported(store, pending, caplog):
         6: "applied",
         7: "empty",
     }
+    assert tuples(store.snapshot().read(GENERATION), "id") == [(1,), (2,)]
+    assert tuples(store.snapshot().read(DEMAND), "id") == [(1,), (3,), (4,)]
     assert "verdict bad_status had the outcome stopped" in caplog.text
 
 

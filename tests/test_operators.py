@@ -48,13 +48,9 @@ def test_offsets_add_up_the_earlier_sizes_across_slices(spark, uncoalesced):
     rows = [(draw.choice("aab"), n, draw.randrange(5)) for n in draw.sample(range(5000), 1000)]
     with Scratch(spark) as scratch:
         source = spark.createDataFrame(rows, "key STRING, n INT, size INT")
-        result = tuples(with_offsets(source, scratch, keys=["key"], order=["n"], size="size"), "key", "n", "offset")
-    expected = [
-        (key, n, offset)
-        for key, members in grouped(rows).items()
-        for (n, _), offset in zip(members, accumulate((size for _, size in members), initial=0))
-    ]
-    assert_same_rows(result, expected)
+        result = tuples(with_offsets(source, scratch, order=["key", "n"], size="size"))
+    offsets = accumulate((size for _, _, size in sorted(rows)), initial=0)
+    assert result == [(*row, offset) for row, offset in zip(sorted(rows), offsets)]
 
 
 @pytest.mark.parametrize("max_gap", [timedelta(hours=3), timedelta(days=2)])
