@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.functions.expressions import leader, named, over, present
 from gridlens.functions.labels import IS_RENEWABLE, TOTAL_GENERATION, matches
 from gridlens.functions.numbers import exact_sum, percent
-from gridlens.operators.series import daily_output, source_output
+from gridlens.operators.series import output_totals, source_output
 from gridlens.schema import EMISSIONS, GENERATION
 from gridlens.sources.folders import read_table, read_tables
 
@@ -39,22 +39,27 @@ def energy_mix_by_year(generation: DataFrame) -> DataFrame:
 
 
 def renewable_share_rolling(generation: DataFrame) -> DataFrame:
-    """Each area's renewable share of a day and of the 30 and 365 calendar days that end with it."""
+    """Each area's renewable share of a day and of the 30 and 365 calendar days that end with it.
 
-    def trailing(days: int) -> str:
-        return over(["area_id"], ["day"], f"RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW")
+    A sliding frame would add up its whole length again for every day. The sums are exact, so a period can instead
+    be the difference of two running totals.
+    """
+
+    def trailing(amount: str, days: int) -> str:
+        before_period = over(["area_id"], ["day"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING")
+        return f"(sum({amount}) {over(['area_id'], ['day'])} - coalesce(sum({amount}) {before_period}, 0))"
 
     def share(days: int) -> str:
-        return percent(f"sum(renewable_mwh) {trailing(days)}", f"sum(generation_mwh) {trailing(days)}")
+        return percent(trailing("renewable_mwh", days), trailing("generation_mwh", days))
 
-    return daily_output(generation).select(
+    return output_totals(generation, "area_id", "day").select(
         "area_id",
         "day",
         *named(
             pct_day=percent("renewable_mwh", "generation_mwh"),
             pct_30_days=share(30),
             pct_365_days=share(365),
-            days_in_365=f"CAST(count(*) {trailing(365)} AS INT)",
+            days_in_365=f"CAST({trailing('1', 365)} AS INT)",
         ),
     )
 
@@ -108,24 +113,27 @@ def emission_intensity(generation: DataFrame, emissions: DataFrame) -> DataFrame
         .groupBy("area_id", "day", "series")
         .agg(*named(emitted=exact_sum("value")))
     )
-    shared = emitted.join(daily_output(generation), ["area_id", "day"]).selectExpr("*", "year(day) AS year")
-    generated = (
-        shared.groupBy("area_id", "day", "year")
-        .agg(*named(generation_mwh="max(generation_mwh)"))
-        .groupBy("area_id", "year")
-        .agg(*named(days="CAST(count(*) AS INT)", generation_mwh="sum(generation_mwh)"))
-    )
-    emitters = (
-        shared.groupBy("area_id", "year", "series")
-        .agg(*named(emitted="sum(emitted)"))
+    # A day's generation is joined to each of its series, and counted with the first of them only.
+    return (
+        emitted.join(output_totals(generation, "area_id", "day"), ["area_id", "day"])
+        .selectExpr("*", f"row_number() {over(['area_id', 'day'], ['series'])} = 1 AS is_first")
+        .groupBy("area_id", *named(year="year(day)"), "series")
+        .agg(*named(emitted="sum(emitted)", days="count_if(is_first)", mwh="sum(IF(is_first, generation_mwh, 0))"))
         .groupBy("area_id", "year")
-        .agg(*named(emissions="CAST(sum(emitted) AS DOUBLE)", top=leader("series", "emitted")))
-    )
-    return generated.join(emitters, ["area_id", "year"]).selectExpr(
-        "* EXCEPT (top)",
-        "try_divide(emissions, generation_mwh) AS intensity",
-        "top.label AS top_emitter",
-        "CAST(top.amount AS DOUBLE) AS top_emitter_emissions",
+        .agg(
+            *named(
+                days="CAST(sum(days) AS INT)",
+                generation_mwh="CAST(sum(mwh) AS DOUBLE)",
+                emissions="CAST(sum(emitted) AS DOUBLE)",
+                top=leader("series", "emitted"),
+            )
+        )
+        .selectExpr(
+            "* EXCEPT (top)",
+            "try_divide(emissions, generation_mwh) AS intensity",
+            "top.label AS top_emitter",
+            "CAST(top.amount AS DOUBLE) AS top_emitter_emissions",
+        )
     )
 
 

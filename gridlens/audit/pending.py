@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.expressions import named
-from gridlens.functions.labels import IS_RENEWABLE
-from gridlens.functions.numbers import exact_sum, percent
+from gridlens.functions.numbers import percent
 from gridlens.operators.edits import ROW_KEY, changed_cells, final_images, named_rows, stored_images
-from gridlens.operators.series import source_output
+from gridlens.operators.series import output_totals
 from gridlens.schema import GENERATION, ROW_UPDATES, Facts
 from gridlens.sources.folders import read_facts, read_table, read_tables
 
@@ -40,18 +39,12 @@ def report_restatement(generation: DataFrame, updates: DataFrame) -> DataFrame:
         "stack(2, before.day, before.source, -before.value_mwh, after.day, after.source, after.value_mwh)"
         " AS (day, source, value_mwh)",
     )
-
-    def yearly(rows: DataFrame, total: str, renewable: str, **more: str) -> DataFrame:
-        return (
-            source_output(rows)
-            .selectExpr("*", f"IF({IS_RENEWABLE}, value_mwh, 0) AS renewable_mwh")
-            .groupBy("area_id", *named(year="year(day)"))
-            .agg(*named(**{total: exact_sum("value_mwh"), renewable: exact_sum("renewable_mwh")}, **more))
-        )
-
-    touched = yearly(corrections, "total_change", "renewable_change", rows_touched="count(DISTINCT row_id)")
-    total, renewable = "coalesce(total, 0)", "coalesce(renewable, 0)"
-    return touched.join(yearly(generation, "total", "renewable"), ["area_id", "year"], "left").select(
+    keys = ["area_id", *named(year="year(day)")]
+    touched = output_totals(corrections, *keys, rows_touched="count(DISTINCT row_id)").withColumnsRenamed(
+        {"generation_mwh": "total_change", "renewable_mwh": "renewable_change"}
+    )
+    total, renewable = "coalesce(generation_mwh, 0)", "coalesce(renewable_mwh, 0)"
+    return touched.join(output_totals(generation, *keys), ["area_id", "year"], "left").select(
         "area_id",
         "year",
         "rows_touched",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.expressions import named
 from gridlens.functions.numbers import percent
-from gridlens.operators.series import daily_output, daily_spot_prices
+from gridlens.operators.series import daily_spot_prices, output_totals
 from gridlens.schema import GENERATION, PRICES
 from gridlens.sources.folders import read_tables
 
@@ -19,7 +19,7 @@ def renewable_price_effect(generation: DataFrame, prices: DataFrame, *, min_days
 
     The three figures are null with fewer than ``min_days`` days, or if the share or the price never moves.
     """
-    shares = daily_output(generation).where("generation_mwh > 0")
+    shares = output_totals(generation, "area_id", "day").where("generation_mwh > 0")
     slope = "try_divide(covariance, share_variance)"
     return (
         shares.selectExpr("area_id", "day", f"{percent('renewable_mwh', 'generation_mwh')} AS share")

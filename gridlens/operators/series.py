@@ -6,7 +6,7 @@ area's daily series is bounded by the calendar, which makes it safe to window pe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from gridlens.functions.dates import HAS_OFFSET, HAS_TIME, LOCAL_HOUR, epoch_second
 from gridlens.functions.expressions import named, present
@@ -35,12 +35,13 @@ def source_output(generation: DataFrame) -> DataFrame:
     return generation.where(f"{present('day', 'value_mwh')} AND {IS_SOURCE}")
 
 
-def daily_output(generation: DataFrame) -> DataFrame:
-    """``generation_mwh`` and ``renewable_mwh`` per area and day."""
+def output_totals(generation: DataFrame, *keys: str | Column, **aggregates: str) -> DataFrame:
+    """The exact ``generation_mwh`` and ``renewable_mwh`` of real sources per group, and any further aggregates."""
     return (
         source_output(generation)
-        .groupBy("area_id", "day")
-        .agg(*named(generation_mwh="sum(value_mwh)", renewable_mwh=f"sum(IF({IS_RENEWABLE}, value_mwh, 0))"))
+        .selectExpr("*", f"IF({IS_RENEWABLE}, value_mwh, 0) AS renewed")
+        .groupBy(*keys)
+        .agg(*named(generation_mwh=exact_sum("value_mwh"), renewable_mwh=exact_sum("renewed"), **aggregates))
     )
 
 

@@ -8,7 +8,7 @@ from gridlens.functions.expressions import named, over, present, varies
 from gridlens.functions.labels import IS_SOURCE
 from gridlens.functions.numbers import exact_sum
 from gridlens.functions.python import folded
-from gridlens.operators.series import FLOW_COLUMNS, flow_totals
+from gridlens.operators.series import FLOW_COLUMNS
 from gridlens.operators.stacking import union_all
 from gridlens.schema import EXCHANGES, GENERATION, Facts, FactTable
 from gridlens.sources.folders import read_facts, read_table
@@ -58,7 +58,10 @@ def exchange_balance_check(exchanges: DataFrame, *, tolerance_mwh: float = 0.5)
         WHEN abs(export_mwh + import_mwh - balance_mwh) > {tolerance_mwh}BD THEN 'balance_off' END"""
     keys = ("area_id", "day", "country")
     return (
-        flow_totals(exchanges.where(present("day", "country", "value_mwh")), *keys)
+        exchanges.where(present("day", "country", "value_mwh"))
+        .select(*keys, *named(**{column: f"IF({flow}, value_mwh, NULL)" for column, flow in FLOW_COLUMNS.items()}))
+        .groupBy(*keys)
+        .agg(*named(**{column: exact_sum(column) for column in FLOW_COLUMNS}))
         .where(f"coalesce({', '.join(FLOW_COLUMNS)}) IS NOT NULL")
         .fillna(0, ["export_mwh", "import_mwh"])
         .selectExpr(*keys, f"{finding} AS finding", *_as_doubles(*FLOW_COLUMNS))

@@ -45,8 +45,9 @@ def test_each_price_matrix_scans_only_its_columns_once(plan_of):
     assert scanned_columns(plan_of("band_price_matrix")) == [{"day", "second_of_day", "price_eur_mwh"}]
 
 
-def test_the_annual_breakdown_scans_each_table_once(plan_of):
-    assert len(scanned_columns(plan_of("annual_breakdown"))) == 3
+@pytest.mark.parametrize(("name", "tables"), [("annual_breakdown", 3), ("emission_intensity", 2), ("load_lag", 5)])
+def test_each_table_is_scanned_once(plan_of, name, tables):
+    assert len(scanned_columns(plan_of(name))) == tables
 
 
 def test_headline_years_reach_the_scan(plan_of):
