@@ -13,9 +13,11 @@ from gridlens.functions.expressions import computed_once, named, present
 from gridlens.functions.labels import IS_SPOT, IS_TARIFF
 from gridlens.operators.quantiles import exact_quantiles, interpolated
 from gridlens.operators.series import hourly_curves, newest_per_instant, timed_prices
-from gridlens.operators.spells import unbroken_spells
+from gridlens.operators.sizing import as_lookup
+from gridlens.operators.spells import spell_block, unbroken_spells
 from gridlens.schema import PRICES
 from gridlens.sources.folders import read_table
+from gridlens.sources.scratch import materialize
 
 PROFILE_PERCENTILES = (10, 50, 90)
 
@@ -110,8 +112,13 @@ def daily_peak_valley(prices: DataFrame, *, window_hours: int = 4) -> DataFrame:
 
 
 def negative_price_episodes(prices: DataFrame, *, max_gap: timedelta = timedelta(hours=1)) -> DataFrame:
-    """The unbroken spells in which a series stayed at or below zero. Midnight and clock changes don't end one."""
-    points = newest_per_instant(timed_prices(prices)).select(
+    """The unbroken spells in which a series stayed at or below zero. Midnight and clock changes don't end one.
+
+    Such prices are rare, so the days that have one are found first, and only their points are sorted.
+    """
+    timed = timed_prices(prices).selectExpr("*", f"{spell_block(utc_stamp('instant'), max_gap)} AS block")
+    low_days = materialize(timed.where("price <= 0").select("area_id", "series", "block").distinct())
+    points = newest_per_instant(timed.join(as_lookup(low_days), low_days.columns, "left_semi")).select(
         "area_id", "series", *named(utc=utc_stamp("instant"), points="1", min_price="price", price_sum="price")
     )
     return unbroken_spells(

@@ -25,8 +25,8 @@ def _read_logged(text: str, kind: str) -> str:
 
 
 def _linked(log: DataFrame, *carry: str) -> DataFrame:
-    """Entries with their neighbours in the same cell. Ids are unique, so a block holds 65,536 entries at most."""
-    return with_neighbours(log, keys=CELL_KEY, order=["audit_id"], block="shiftright(audit_id, 16)", carry=carry)
+    """Entries with their neighbours in the same cell. Ids are unique, so a block holds 16,384 entries at most."""
+    return with_neighbours(log, keys=CELL_KEY, order=["audit_id"], block="shiftright(audit_id, 14)", carry=carry)
 
 
 def table_as_of(table: FactTable, rows: DataFrame, log: DataFrame, moment: datetime) -> DataFrame:

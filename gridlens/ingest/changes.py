@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from gridlens.functions.dates import minute_number
 from gridlens.functions.expressions import named
 from gridlens.functions.python import json_members
-from gridlens.operators.responses import FETCH_ORDER, POINT_KEY, explode_points, usable_responses
+from gridlens.operators.responses import FETCH_ORDER, POINT_KEY, delivered_once, explode_points, usable_responses
 from gridlens.operators.sequences import with_neighbours
-from gridlens.operators.sizing import distinct_for_heavy_work
 from gridlens.schema import FACT_TABLES, PAYLOADS, PRICES
 from gridlens.sources.folders import read_table
 
@@ -21,7 +20,7 @@ def payload_field_drift(payloads: DataFrame) -> DataFrame:
     Any answered response whose body is one JSON object counts, whatever its dataset or shape.
     """
     return (
-        distinct_for_heavy_work(payloads.where("status = 200 AND body IS NOT NULL"), "payload_id")
+        delivered_once(payloads.where("status = 200 AND body IS NOT NULL"))
         .select("dataset", "fetched_at", F.inline(json_members("body")))
         .groupBy("dataset", "path", "json_type")
         .agg(

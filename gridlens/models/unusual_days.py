@@ -98,11 +98,11 @@ def _score_area(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def unusual_days(facts: Facts, *, min_days: int = 14, threshold: float = 4.0) -> DataFrame:
-    """Every day that can be judged, with its ``rank`` in its area from the most unusual down.
+    """Every day that can be scored, with its ``rank`` in its area from the most unusual down.
 
     ``score`` is roughly standard normal on ordinary days, and ``unusual`` tells whether it exceeds ``threshold``.
     ``main_signal`` is the signal that the others explain least, and ``main_departure`` its signed departure. A
-    signal counts once the area has it on ``min_days`` days, and on five days around the one that is judged.
+    signal counts once the area has it on ``min_days`` days, and on five days around the one that is scored.
     """
     scores = _departures(daily_system_facts(facts), min_days).groupBy("area_id").applyInPandas(_score_area, _SCORES)
     return scores.selectExpr(

@@ -70,7 +70,7 @@ def exact_quantiles(
         for name, q in quantiles.items()
     }
     return (
-        binned.join(as_lookup(wanted_bins, wanted_bins.count()), [*keys, "_bin"], "left_semi")
+        binned.join(as_lookup(wanted_bins), [*keys, "_bin"], "left_semi")
         .groupBy(*keys, "_bin", value)
         .agg(*named(_copies="count(*)"))
         .join(wanted_bins, [*keys, "_bin"])

@@ -1,4 +1,4 @@
-"""Parses, judges and unnests the feed's JSON responses, all inside the JVM and with one parse per body.
+"""Parses, validates and unnests the feed's JSON responses, all inside the JVM and with one parse per body.
 
 A body holds series of points; for exchanges the series sit one level deeper, under a country::
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from gridlens.functions.dates import is_time, read_day, time_in_seconds
 from gridlens.functions.expressions import computed_once, literal, literals
 from gridlens.functions.labels import capitalized
-from gridlens.operators.sizing import distinct_for_heavy_work
+from gridlens.operators.sizing import spread_if_small
 from gridlens.schema import EXCHANGES, FACT_TABLES, GENERATION, PAYLOADS, PRICES, FactTable
 
 REJECTIONS = ("unknown_dataset", "bad_status", "blank_body", "bad_json", "bad_point")
@@ -95,6 +95,11 @@ def _distinct_slices(start: int, length: int) -> str:
     return f"array_distinct(transform(points.datetime, stamp -> substr(stamp, {start}, {length})))"
 
 
+def delivered_once(payloads: DataFrame) -> DataFrame:
+    """One row per response, ready for parsing. Each task drops its own repeats before the shuffle."""
+    return spread_if_small(payloads.dropDuplicates(["payload_id"]), *FETCH_ORDER)
+
+
 def parse_responses(payloads: DataFrame, tables: Sequence[FactTable] = FACT_TABLES) -> DataFrame:
     """One row per response, however often it was delivered, with its ``verdict`` and its ``points``.
 
@@ -125,7 +130,7 @@ def parse_responses(payloads: DataFrame, tables: Sequence[FactTable] = FACT_TABL
         "last_day": "array_max(days)",
     }
     return (
-        distinct_for_heavy_work(payloads, "payload_id")
+        delivered_once(payloads)
         .select(*PAYLOADS.columns, computed_once(points=f"CASE WHEN {HAS_BAD_STATUS} THEN NULL {readers} END"))
         .select("*", computed_once(days=f"transform({_distinct_slices(1, 10)}, text -> {read_day('text')})"))
         .select("*", computed_once(verdict=verdict))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Up to this size, even an input that ends up in one task is soon done.
-SMALL_INPUT_BYTES = 64 << 20
+# Adaptive execution merges partitions up to about this size, so a smaller input leaves cores without work.
+MIN_BYTES_PER_CORE = 1 << 20
 
 # A hash table of this many narrow rows takes under 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -16,25 +16,25 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def distinct_for_heavy_work(rows: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, in enough partitions to keep every core busy with costly work on each row.
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input on whose rows costly work follows; leave a large one as it is.
 
-    Spark sizes partitions by compressed bytes, and so hands a few megabytes of JSON, ten times as much to parse,
-    to a single task. A small input is therefore spread first. A large one has partitions enough, and drops its
-    repeats before the shuffle, so that no key can overload a task.
+    Spark sizes partitions by compressed bytes, and so hands a megabyte of JSON, ten times as much to parse, to a
+    single task.
     """
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
-    return rows.dropDuplicates([key])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * MIN_BYTES_PER_CORE else rows
 
 
 def fits_broadcast(row_count: int) -> bool:
     return row_count <= MAX_BROADCAST_ROWS
 
 
-def as_lookup(keys: DataFrame, row_count: int) -> DataFrame:
-    """Mark a counted table of narrow, unique keys as the side of a join that is hashed: broadcast if it is small.
+def as_lookup(keys: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark a written table of narrow, unique keys as the side of a join that is hashed: broadcast if it is small.
 
-    Spark's own choice goes by file size, and runs of days or ids compress far too well for that to be safe.
+    Its rows are counted unless the caller knows their number. Spark's own choice goes by file size, and runs of
+    days or ids compress far too well for that to be safe.
     """
-    return keys.hint("broadcast" if fits_broadcast(row_count) else "shuffle_hash")
+    is_small = fits_broadcast(keys.count() if row_count is None else row_count)
+    return keys.hint("broadcast" if is_small else "shuffle_hash")

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 from gridlens.functions.expressions import named, over
 
 
+def spell_block(stamp: str, max_gap: timedelta) -> str:
+    """Numbers blocks of whole days that are too long for a spell to skip. Only blocks with a member affect spells."""
+    return f"floor(unix_date(CAST({stamp} AS DATE)) / {max_gap.days + 1})"
+
+
 def unbroken_spells(
     points: DataFrame,
     *,
@@ -24,14 +29,13 @@ def unbroken_spells(
     ``stamp`` must be unique within the ``keys``. A point that is no member ends a spell. The result has the keys,
     ``first_at``, ``last_at`` and the ``totals``, each of which names a column and the aggregate that merges it.
 
-    Spells are first found within blocks of one day, or as many days as a gap can span. Only the pieces that touch
-    the first or last point of a block, two at most, then meet in one task to be joined.
+    Spells are first found within each ``spell_block``. Only the pieces that touch the first or last point of a
+    block, two at most, then meet in one task to be joined.
     """
     gap = f"INTERVAL '{max_gap.total_seconds():f}' SECOND"
-    block = f"floor(unix_date(CAST({stamp} AS DATE)) / {max_gap.days + 1})"
     in_block = over([*keys, "_block"], [stamp])
     pieces = (
-        points.selectExpr("*", f"{block} AS _block", f"{member} AS _member")
+        points.selectExpr("*", f"{spell_block(stamp, max_gap)} AS _block", f"{member} AS _member")
         .select(
             "*",
             *named(

@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (points, first_day, last_day, verdict)
-FROM (${judged_responses}) JOIN (${body_points}) USING (payload_id)
+FROM (${validated_responses}) JOIN (${body_points}) USING (payload_id)
 WHERE verdict = 'ok'

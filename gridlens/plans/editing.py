@@ -63,8 +63,8 @@ class EditBatch:
         self.fresh = scratch.table(updates.dropDuplicates(["update_id"]).join(known, "update_id", "left_anti"))
         self.targets = scratch.table(stored_images(named_rows(stored_facts(base), self.fresh)).hint("rebalance"))
         found = self.targets.selectExpr(*ROW_KEY, "true AS matched")
-        self._judged = self.fresh.join(found, list(ROW_KEY), "left").fillna(False, ["matched"])
-        self.matched = self._judged.where("matched")
+        self._marked = self.fresh.join(found, list(ROW_KEY), "left").fillna(False, ["matched"])
+        self.matched = self._marked.where("matched")
 
     def stage(self, images: DataFrame) -> list[Change]:
         """Write the ledger, the unmatched edits, and the tables with the ``final_images`` that are to apply."""
@@ -72,8 +72,8 @@ class EditBatch:
             self._base.spark,
             [
                 partial(self._stage_rows, images),
-                partial(self._base.stage, EDIT_LEDGER, self._judged),
-                partial(self._base.stage, UNMATCHED_EDITS, self._judged.where("NOT matched")),
+                partial(self._base.stage, EDIT_LEDGER, self._marked),
+                partial(self._base.stage, UNMATCHED_EDITS, self._marked.where("NOT matched")),
             ],
         )
         return [*rows, *records]

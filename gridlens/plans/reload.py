@@ -13,8 +13,10 @@ from gridlens.functions.expressions import literal, named
 from gridlens.operators.replacement import calendar_requests, calendar_steps, observed_steps
 from gridlens.operators.responses import FETCH_ORDER, point_rows, usable_responses
 from gridlens.operators.sequences import with_offsets
+from gridlens.operators.sizing import as_lookup
 from gridlens.operators.stacking import union_all
 from gridlens.plans.loading import NumberedPoints, RangeLoad
+from gridlens.plans.rewriting import Deletion, stage_rewrite
 from gridlens.plans.runs import latest
 from gridlens.plans.setup import working_copy
 from gridlens.schema import EMISSIONS, EXCHANGES, GENERATION, PAYLOADS, PRICES, FactTable
@@ -86,22 +88,20 @@ def upsert_on_natural_key(payloads: DataFrame, store: Store, table: FactTable, r
         last_point = f"max_by(struct(payload_id, {', '.join(values)}), struct({', '.join(FETCH_ORDER)}, position))"
         points = point_rows(usable_responses(payloads, table), table, "area_id", *FETCH_ORDER)
         batch = scratch.table(points.groupBy(*key).agg(*named(point=last_point)))
-        periods = base.periods_of(table, batch)
-        stored = base.read(table, periods)
-
-        merged = stored.join(batch, key, "left").select(
-            "id",
-            *key,
-            "loaded_at",
-            *named(**{column: f"IF(point IS NULL, {column}, point.{column})" for column in ["payload_id", *values]}),
-        )
+        stored = base.read(table, base.periods_of(table, batch))
+
+        differs = " OR ".join(f"NOT ({column} <=> point.{column})" for column in values)
+        revised = materialize(stored.join(as_lookup(batch), key).where(differs))
+        old_versions = Deletion(revised.select("id"), revised.count(), base.periods_of(table, revised))
+
         unknown = scratch.table(batch.join(stored.select(*key).distinct(), key, "left_anti"))
         inserted = with_offsets(unknown, scratch, order=key).select(
-            *named(id=f"{last_id} + offset + 1", loaded_at=literal(run_time)), *key, "point.*"
+            "*", *named(id=f"{last_id} + offset + 1", loaded_at=literal(run_time))
         )
-        change = base.stage(table, merged.unionByName(inserted), replaces=periods, last_id=last_id + unknown.count())
+        rows = union_all([revised, inserted]).select("id", *key, "loaded_at", "point.*")
+        change = stage_rewrite(base, table, old_versions, rows, last_id + unknown.count())
 
-    before = stored.select("id", *named(old=f"struct({table.measure} AS value)"))
+    before = revised.select("id", *named(old=f"struct({table.measure} AS value)"))
     is_updated = f"old IS NOT NULL AND NOT (old.value <=> {table.measure})"
     return (
         base.commit([change])

@@ -2,7 +2,7 @@ WITH marks AS (
     SELECT table_name AS dataset, area_id, max(day) + 1 AS first_due FROM (${fact_rows}) GROUP BY ALL
 ), due AS (
     SELECT *, coalesce(first_due, DATE '2014-01-01') AS resume_day
-    FROM (${judged_responses}) SEMI JOIN (${fact_tables}) ON table_name = dataset
+    FROM (${validated_responses}) SEMI JOIN (${fact_tables}) ON table_name = dataset
     LEFT JOIN marks USING (dataset, area_id)
     WHERE window_start BETWEEN resume_day AND DATE '2026-11-03' AND window_end BETWEEN resume_day AND DATE '2026-11-03'
 ), steps AS (

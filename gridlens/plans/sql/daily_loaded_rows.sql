@@ -3,7 +3,7 @@ WITH marks AS (
     SELECT area_id, max(day) + 1 AS first_due FROM generation GROUP BY ALL
 ), due AS (
     SELECT *, row_number() OVER (ORDER BY table_order, turn) AS place
-    FROM (${judged_responses}) JOIN (${fact_tables}) ON table_name = dataset LEFT JOIN marks USING (area_id)
+    FROM (${validated_responses}) JOIN (${fact_tables}) ON table_name = dataset LEFT JOIN marks USING (area_id)
     WHERE window_start BETWEEN coalesce(first_due, DATE '2014-01-01') AND DATE '2026-11-03'
       AND window_end BETWEEN coalesce(first_due, DATE '2014-01-01') AND DATE '2026-11-03'
 ), stops AS (

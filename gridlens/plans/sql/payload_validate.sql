@@ -1,3 +1,3 @@
 SELECT payload_id, dataset, verdict, IF(verdict = 'ok', points, NULL) AS points,
        IF(verdict = 'ok', first_day, NULL) AS first_day, IF(verdict = 'ok', last_day, NULL) AS last_day
-FROM (${judged_responses})
+FROM (${validated_responses})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.functions.dates import month_number
 from gridlens.functions.expressions import named, present, varies
 from gridlens.operators.edits import final_images
+from gridlens.operators.sizing import as_lookup
 from gridlens.plans.publish import new_output, publish
 from gridlens.schema import PRICES, ROW_UPDATES, FactTable, Table
 from gridlens.sources.folders import read_table, read_tables
@@ -47,7 +48,7 @@ def deduplicate(table: FactTable, rows: DataFrame, output: Store) -> DataFrame:
     kept = base.stage_replacement(Table.like(f"{table.name}_cleaned", cleaned), cleaned)
 
     repeated = base.staged_rows(kept).where("copies > 1").selectExpr(*key, "id AS kept_id")
-    dropped = rows.join(repeated, key).where("id <> kept_id").select(*columns, "kept_id")
+    dropped = rows.join(as_lookup(repeated), key).where("id <> kept_id").select(*columns, "kept_id")
     set_aside = base.stage_replacement(Table.like(f"{table.name}_dropped", dropped), dropped)
     return base.commit([kept, set_aside]).read(kept.table)
 

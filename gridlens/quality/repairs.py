@@ -59,7 +59,7 @@ def refetch_plan(facts: Facts, today: date) -> DataFrame:
 
 
 def label_corrections(facts: Facts, updates: DataFrame, issued_at: datetime) -> DataFrame:
-    """Hand edits that give every row the usual spelling of its labels, for review and then ``audited_update``.
+    """Hand edits that give every row the usual spelling of its labels, ready for ``audited_update``.
 
     They are numbered on from the pending ``updates``. A row that has a pending edit gets none, because an edit
     replaces the whole row and would undo it.

@@ -1,6 +1,6 @@
 WITH steps AS (
     SELECT dataset, area_id, payload_id, turn, first_day AS clear_from, last_day AS clear_to
-    FROM (${judged_responses})
+    FROM (${validated_responses})
     WHERE verdict = 'ok'
 )
 SELECT table_name, area_id, strftime(day, '%Y%m')::INT AS month, count(*) AS row_count,

@@ -21,7 +21,7 @@ def plan_of(spark, data_root, capsys, monkeypatch):
         return capsys.readouterr().out
 
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(sizing, "MIN_BYTES_PER_CORE", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield explain
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -54,8 +54,8 @@ CASES = {
 @pytest.fixture(scope="module")
 def verdicts(spark):
     payloads = [response(number, dataset, text) for number, (dataset, text, _) in enumerate(CASES.values())]
-    judged = tuples(parse_responses(frame(spark, PAYLOADS, payloads)), "payload_id", "verdict")
-    return {case: verdict for case, (_, verdict) in zip(CASES, judged)}
+    validated = tuples(parse_responses(frame(spark, PAYLOADS, payloads)), "payload_id", "verdict")
+    return {case: verdict for case, (_, verdict) in zip(CASES, validated)}
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -71,9 +71,9 @@ def test_rejected_responses_are_quarantined_whole_and_once(spark, store):
     assert tuples(store.snapshot().read(QUARANTINE), "payload_id", "body", "verdict") == [(2, GOOD, "bad_status")]
 
 
-@pytest.mark.parametrize("small_input_bytes", [0, 1 << 60])
-def test_repeated_deliveries_count_once_but_repeated_points_stay(spark, monkeypatch, small_input_bytes):
-    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", small_input_bytes)
+@pytest.mark.parametrize("bytes_per_core", [0, 1 << 60])
+def test_repeated_deliveries_count_once_but_repeated_points_stay(spark, monkeypatch, bytes_per_core):
+    monkeypatch.setattr(sizing, "MIN_BYTES_PER_CORE", bytes_per_core)
     twice = response(1, "generation", body(series("Eólica", *[point("2024-01-01", 2, percentage=0.5)] * 2)))
     rows = tuples(flatten(frame(spark, PAYLOADS, [twice] * 3), GENERATION))
     assert rows == [(1, 1, date(2024, 1, 1), "Eólica", 2.0, 0.5)] * 2
