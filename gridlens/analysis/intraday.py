@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.functions.dates import HAS_TIME, LOCAL_HOUR, TARIFF_BANDS, Band, time_band, utc_stamp
+from gridlens.functions.dates import HAS_TIME, LOCAL_HOUR, QUARTER_HOUR, TARIFF_BANDS, Band, time_band, utc_stamp
 from gridlens.functions.expressions import computed_once, named, present
 from gridlens.functions.labels import IS_SPOT, IS_TARIFF
 from gridlens.operators.quantiles import exact_quantiles, interpolated
@@ -23,16 +23,31 @@ PROFILE_PERCENTILES = (10, 50, 90)
 
 
 def hourly_prices_utc(prices: DataFrame) -> DataFrame:
-    """Every series on one hourly UTC grid, so that series and areas compare across clock changes."""
+    """Every series on one hourly UTC grid, so that series and areas compare across clock changes.
+
+    Of several rows for one instant, the one with the highest id counts. For the four quarter-hours that is settled
+    within the hourly aggregate, so only the rare rows off that grid are shuffled twice.
+    """
+    timed = timed_prices(prices)
+    off_grid = f"instant % {QUARTER_HOUR} <> 0"
+    quarters = [f"max_by(price, id) FILTER (WHERE second = {second})" for second in range(0, 3600, QUARTER_HOUR)]
+
+    def with_quarters(aggregate: str) -> list[str]:
+        return [f"{aggregate}(price) FILTER (WHERE {off_grid})", *quarters]
+
+    points = " + ".join([f"count_if({off_grid})", *(f"CAST({price} IS NOT NULL AS INT)" for price in quarters)])
+    total = " + ".join(f"coalesce({part}, 0)" for part in with_quarters("sum"))
     return (
-        newest_per_instant(timed_prices(prices))
-        .groupBy("area_id", "series", *named(hour_utc=utc_stamp("(instant - pmod(instant, 3600))")))
+        timed.where(f"NOT {off_grid}")
+        .unionByName(newest_per_instant(timed.where(off_grid)))
+        .selectExpr("*", "pmod(instant, 3600) AS second")
+        .groupBy("area_id", "series", *named(hour_utc=utc_stamp("(instant - second)")))
         .agg(
             *named(
-                points="CAST(count(*) AS INT)",
-                avg_price="avg(price)",
-                min_price="min(price)",
-                max_price="max(price)",
+                points=f"CAST({points} AS INT)",
+                avg_price=f"({total}) / ({points})",
+                min_price=f"least({', '.join(with_quarters('min'))})",
+                max_price=f"greatest({', '.join(with_quarters('max'))})",
             )
         )
     )

@@ -22,11 +22,16 @@ class Band(NamedTuple):
 # The six time-of-use bands of the regulated tariff.
 TARIFF_BANDS = (Band(0, 7), Band(8, 9), Band(10, 13), Band(14, 17), Band(18, 21), Band(22, 23))
 
+# The finest step of a price series, in seconds.
+QUARTER_HOUR = 900
+
 # Expressions over the columns of a price row.
 HAS_TIME = "second_of_day BETWEEN 0 AND 86399"
-HAS_OFFSET = r"utc_offset RLIKE r'\A[+-]\d\d:\d\d\z'"
 LOCAL_HOUR = "CAST(second_of_day DIV 3600 AS INT)"
 
+# Nearly every row has one of these offsets, given in seconds, and is spared the parsing.
+_USUAL_OFFSETS = {"+01:00": 3600, "+02:00": 7200, "+00:00": 0}
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -61,11 +66,17 @@ def time_in_seconds(text: str, start: int = 1) -> str:
     return f"({hours} * 3600 + {minutes} * 60 + {seconds})"
 
 
+def read_offset(text: str) -> str:
+    """Text of the exact form +HH:MM or -HH:MM as seconds, and null for any other text."""
+    usual = " ".join(f"WHEN {text} = '{offset}' THEN {seconds}" for offset, seconds in _USUAL_OFFSETS.items())
+    hours, minutes = (f"try_cast(substr({text}, {start}, 2) AS INT)" for start in (2, 5))
+    seconds = f"IF(startswith({text}, '-'), -1, 1) * ({hours} * 3600 + {minutes} * 60)"
+    return rf"CASE {usual} WHEN {text} RLIKE r'\A[+-]\d\d:\d\d\z' THEN {seconds} END"
+
+
 def epoch_second(day: str, second_of_day: str, utc_offset: str) -> str:
-    """Seconds since 1970 in UTC of a local day and time with an offset of the form +HH:MM or -HH:MM."""
-    hours, minutes = (f"try_cast(substr({utc_offset}, {start}, 2) AS INT)" for start in (2, 5))
-    offset = f"IF(startswith({utc_offset}, '-'), -1, 1) * ({hours} * 3600 + {minutes} * 60)"
-    return f"(unix_date({day}) * 86400L + {second_of_day} - {offset})"
+    """Seconds since 1970 in UTC of a local day and time; null if the offset is malformed."""
+    return f"(unix_date({day}) * 86400L + {second_of_day} - {read_offset(utc_offset)})"
 
 
 def utc_stamp(seconds: str) -> str:

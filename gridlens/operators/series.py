@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from gridlens.functions.dates import HAS_OFFSET, HAS_TIME, LOCAL_HOUR, epoch_second
+from gridlens.functions.dates import HAS_TIME, LOCAL_HOUR, epoch_second
 from gridlens.functions.expressions import named, present
 from gridlens.functions.labels import IS_BALANCE, IS_EXPORT, IS_IMPORT, IS_REAL_DEMAND, IS_RENEWABLE, IS_SOURCE, IS_SPOT
 from gridlens.functions.numbers import exact_sum, percent
@@ -85,10 +85,11 @@ def hourly_curves(prices: DataFrame, *keys: str) -> DataFrame:
 
 def timed_prices(prices: DataFrame) -> DataFrame:
     """The ``id`` and ``price`` of the rows that can be placed in time, at their ``instant`` in UTC epoch seconds."""
-    return prices.where(f"{present('day', 'series', 'price_eur_mwh')} AND {HAS_TIME} AND {HAS_OFFSET}").select(
-        "area_id",
-        "series",
-        *named(instant=epoch_second("day", "second_of_day", "utc_offset"), id="id", price="price_eur_mwh"),
+    instant = epoch_second("day", "second_of_day", "utc_offset")
+    return (
+        prices.where(HAS_TIME)
+        .selectExpr("area_id", "series", f"{instant} AS instant", "id", "price_eur_mwh AS price")
+        .where(present("series", "instant", "price"))
     )
 
 

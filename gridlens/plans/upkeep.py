@@ -34,23 +34,25 @@ def deduplicate(table: FactTable, rows: DataFrame, output: Store) -> DataFrame:
     """Keep the row with the highest id per natural key; a row with a null in its key stands alone.
 
     Writes ``<table>_cleaned`` and ``<table>_dropped`` to the output and returns the former as read back, with the
-    number of ``copies`` of each row and whether their measures were ``conflicting``.
+    number of ``copies`` of each row and whether their measures were ``conflicting``. Only the keys are shuffled to
+    find the repeated ones; if those are few, the rows keep their order and their files' compression.
     """
     key = ["area_id", *table.key]
-    columns = [column for column in table.columns if column in rows.columns]
-    newest = {column: f"max_by({column}, id)" for column in columns if column not in key}
-    cleaned = (
-        rows.groupBy(*key, *named(lone_id=f"IF({present(*table.key)}, NULL, id)"))
-        .agg(*named(**newest, copies="count(*)", conflicting=varies(table.measure)))
-        .select(*columns, "copies", "conflicting")
-    )
-    base = output.snapshot()
-    kept = base.stage_replacement(Table.like(f"{table.name}_cleaned", cleaned), cleaned)
-
-    repeated = base.staged_rows(kept).where("copies > 1").selectExpr(*key, "id AS kept_id")
-    dropped = rows.join(as_lookup(repeated), key).where("id <> kept_id").select(*columns, "kept_id")
-    set_aside = base.stage_replacement(Table.like(f"{table.name}_dropped", dropped), dropped)
-    return base.commit([kept, set_aside]).read(kept.table)
+    rows = rows.select(*(column for column in table.columns if column in rows.columns))
+    with Scratch(output.spark) as scratch:
+        repeated = scratch.table(
+            rows.where(present(*table.key))
+            .groupBy(*key)
+            .agg(*named(kept_id="max(id)", copies="count(*)", conflicting=varies(table.measure)))
+            .where("copies > 1")
+        )
+        marked = rows.join(as_lookup(repeated), key, "left").fillna({"copies": 1, "conflicting": False})
+        parts = {
+            "cleaned": marked.where("copies = 1 OR id = kept_id").select(*rows.columns, "copies", "conflicting"),
+            "dropped": marked.where("id <> kept_id").select(*rows.columns, "kept_id"),
+        }
+        written = publish(output, {Table.like(f"{table.name}_{name}", part): part for name, part in parts.items()})
+    return written.read(f"{table.name}_cleaned")
 
 
 def _monthly(prices: DataFrame) -> DataFrame:

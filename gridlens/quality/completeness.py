@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.functions.dates import HAS_OFFSET, HAS_TIME, hours_in_day
+from gridlens.functions.dates import HAS_TIME, QUARTER_HOUR, hours_in_day, read_offset
 from gridlens.functions.expressions import named, over, present
 from gridlens.operators.stacking import summarise_facts, union_all
 from gridlens.schema import PAYLOADS, PRICES, Facts
@@ -13,8 +13,6 @@ from gridlens.sources.folders import read_facts, read_table
 # A day loaded more than this many days after it counts as late.
 LATE_AFTER_DAYS = 7
 
-_QUARTER_HOUR = 900
-
 
 def missing_day_ranges(facts: Facts, payloads: DataFrame) -> DataFrame:
     """Each run of absent days inside a table's history of an area, and how many answered requests overlap it.
@@ -71,15 +69,16 @@ def price_day_completeness(prices: DataFrame) -> DataFrame:
     A row is a point if it has a price and a well-formed offset and lies on a quarter-hour. Each day's points are
     kept as four bit sets, one per quarter of the hour, so a day is shuffled as one row per offset.
     """
-    is_point = f"price_eur_mwh IS NOT NULL AND {HAS_TIME} AND second_of_day % {_QUARTER_HOUR} = 0"
+    is_point = f"price_eur_mwh IS NOT NULL AND {HAS_TIME} AND second_of_day % {QUARTER_HOUR} = 0"
     quarters = [f"quarter_{n}" for n in range(4)]
     hours_seen = {
-        quarter: f"bit_or(IF(second_of_day % 3600 = {n * _QUARTER_HOUR}, hour_bit, 0))"
+        quarter: f"bit_or(IF(second_of_day % 3600 = {n * QUARTER_HOUR}, hour_bit, 0))"
         for n, quarter in enumerate(quarters)
     }
 
     def points_in(bit_sets: list[str]) -> str:
-        return f"sum(IF({HAS_OFFSET}, {' + '.join(f'bit_count({bits})' for bits in bit_sets)}, 0))"
+        points = " + ".join(f"bit_count({bits})" for bits in bit_sets)
+        return f"sum(IF({read_offset('utc_offset')} IS NULL, 0, {points}))"
 
     return (
         prices.where(present("series", "day"))
@@ -89,7 +88,7 @@ def price_day_completeness(prices: DataFrame) -> DataFrame:
         .groupBy("area_id", "series", "day")
         .agg(
             *named(
-                step_seconds=f"IF({points_in(quarters[1:])} > 0, {_QUARTER_HOUR}, 3600)",
+                step_seconds=f"IF({points_in(quarters[1:])} > 0, {QUARTER_HOUR}, 3600)",
                 points=f"CAST({points_in(quarters)} AS INT)",
                 row_count="sum(row_count)",
             )
