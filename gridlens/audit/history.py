@@ -141,9 +141,9 @@ def audit_activity(log: DataFrame) -> DataFrame:
     )
 
 
-def query_generation_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 1, 1)) -> DataFrame:
+def query_generation_as_of(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """The generation rows as they stood at a past moment."""
-    return table_as_of(GENERATION, *read_tables(spark, data_dir, GENERATION, AUDIT_LOG), moment)
+    return table_as_of(GENERATION, *read_tables(spark, data_dir, GENERATION, AUDIT_LOG), as_of)
 
 
 def query_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,5 +78,5 @@ def backfill(
 
 
 def query_historical_backfill(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Run the backfill on a copy of the fact tables."""
+    """Reload history by calendar windows onto a copy of the fact tables, and report what each window loaded."""
     return backfill(read_table(spark, data_dir, PAYLOADS), working_copy(spark, data_dir, *FACT_TABLES), as_of)

@@ -159,7 +159,7 @@ def resume_load(payloads: DataFrame, store: Store, run_time: datetime, *, lookba
 
 
 def query_daily_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Run the daily load on a copy of the fact tables."""
+    """Load each area's pending days onto a copy of the fact tables, stopping an area at a bad response."""
     return daily_load(read_table(spark, data_dir, PAYLOADS), working_copy(spark, data_dir, *FACT_TABLES), as_of)
 
 

@@ -61,7 +61,7 @@ def covered_days(sketches: DataFrame) -> DataFrame:
 
 
 def query_daily_system_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dashboard's daily table."""
+    """Write generation, demand, emissions, trade and prices side by side for each area and day."""
     return refresh_daily_system_facts(read_facts(spark, data_dir), new_output(spark))
 
 

@@ -174,5 +174,5 @@ def audited_update(updates: DataFrame, store: Store, run_time: datetime, *, stri
 
 
 def query_audited_update(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Apply the pending edits to a copy of the fact tables and the audit log."""
+    """Apply the pending edits to a copy of the fact tables, and log every changed cell."""
     return audited_update(read_table(spark, data_dir, ROW_UPDATES), working_copy(spark, data_dir, *STORE_TABLES), as_of)

@@ -29,6 +29,6 @@ def daily_run(
 
 
 def query_daily_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Run the daily routine on a copy of the fact tables."""
+    """Load the pending days onto a copy of the fact tables, then publish coverage, reports and headlines."""
     store = working_copy(spark, data_dir, *FACT_TABLES)
     return daily_run(read_table(spark, data_dir, PAYLOADS), store, new_output(spark), as_of)

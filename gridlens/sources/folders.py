@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.schema import FACT_TABLES, Facts, Table
+from gridlens.sources.files import exists
 from gridlens.sources.store import Store
 
 
@@ -36,6 +37,8 @@ def read_facts(spark: SparkSession, data_dir: str) -> Facts:
 
 def stream_parquet(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file, with the table's declared schema."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

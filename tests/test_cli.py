@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import pytest
 
+from gridlens.catalog import ready_made_queries
 from gridlens.cli import main
 from gridlens.schema import GENERATION, PAYLOADS
 from gridlens.sources.landing import write_landing
@@ -36,3 +39,8 @@ def test_a_load_needs_input_store_and_run_time(capsys, missing):
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "monthly_price_matrix      Mean, maximum and minimum price per year and month." in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in ready_made_queries() if f"| `{name}` |" not in page] == []

@@ -87,3 +87,8 @@ def test_a_stream_whose_checkpoint_was_lost_stops_instead_of_skipping_rows(spark
     store.snapshot().commit([], {"band_prices": {"query": "an earlier one", "batch": 0}})
     with pytest.raises(StreamingQueryException, match="was lost"):
         stream_band_prices(stream_table(spark, str(messy_dir), PRICES), store)
+
+
+def test_a_mistyped_folder_is_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), PRICES)
