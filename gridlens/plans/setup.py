@@ -29,12 +29,10 @@ def fitting_grain(rows: DataFrame) -> Grain:
     return "month" if estimated_bytes(rows) >= MIN_BYTES_FOR_MONTHS else "year"
 
 
-def create_tables(
-    store: Store, tables: Sequence[Table] = STORE_TABLES, grains: Mapping[Table, Grain] | None = None
-) -> Snapshot:
+def create_tables(store: Store, tables: Sequence[Table] = STORE_TABLES) -> Snapshot:
     """Create the tables that the store lacks, empty. Existing tables keep their rows and their grain."""
     snapshot = store.snapshot()
-    missing = [Change(table, grain=(grains or {}).get(table)) for table in tables if table.name not in snapshot.tables]
+    missing = [Change(table) for table in tables if table.name not in snapshot.tables]
     return snapshot.commit(missing) if missing else snapshot
 
 
@@ -77,7 +75,8 @@ def setup_store(store: Store, data_dir: str | None = None, tables: Sequence[Tabl
     if data_dir is None:
         return create_tables(store, tables)
     rows = dict(zip(tables, read_tables(store.spark, data_dir, *tables)))
-    return import_rows(create_tables(store, tables, {table: fitting_grain(rows[table]) for table in tables}), rows)
+    layouts = [replace(table, grain=fitting_grain(rows[table])) for table in tables]
+    return import_rows(create_tables(store, layouts), rows)
 
 
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

@@ -13,6 +13,9 @@ from gridlens.sources.folders import read_facts, read_table
 # A day loaded more than this many days after it counts as late.
 LATE_AFTER_DAYS = 7
 
+# What can happen on a day of a timeline, in the order in which it counts.
+_REQUEST_ENDS, _DAY_STORED, _REQUEST_BEGINS = range(3)
+
 
 def missing_day_ranges(facts: Facts, payloads: DataFrame) -> DataFrame:
     """Each run of absent days inside a table's history of an area, and how many answered requests overlap it.
@@ -26,29 +29,24 @@ def missing_day_ranges(facts: Facts, payloads: DataFrame) -> DataFrame:
         .groupBy(*named(table_name="dataset"), "area_id", "window_start", "window_end")
         .agg(*named(requests="count(DISTINCT payload_id)"))
     )
-    # Within one day, ``turn`` puts the stored rows after the requests that end there and before those that begin.
+    bounds = f"stack(2, window_start, {_REQUEST_BEGINS}, greatest(window_start, window_end), {_REQUEST_ENDS})"
     events = union_all(
-        [
-            stored.selectExpr("*", "1 AS turn"),
-            requests.selectExpr(
-                "*", "stack(2, window_start, 2, greatest(window_start, window_end), 0) AS (day, turn)"
-            ),
-        ]
+        [stored.selectExpr("*", f"{_DAY_STORED} AS event"), requests.selectExpr("*", f"{bounds} AS (day, event)")]
     )
-    timeline = over(["table_name", "area_id"], ["day", "turn"])
+    timeline = over(["table_name", "area_id"], ["day", "event"])
     through_day = over(["table_name", "area_id"], ["day"])
     # A request with swapped bounds overlaps a gap only if it lies wholly inside, with no stored day between them.
     counts = "(window_start <= window_end OR last_stored < window_end)"
     return (
-        events.selectExpr("*", f"max(IF(turn = 1, day, NULL)) {through_day} AS last_stored")
+        events.selectExpr("*", f"max(IF(event = {_DAY_STORED}, day, NULL)) {through_day} AS last_stored")
         .select(
             "*",
             *named(
-                begun=f"sum(IF(turn = 2 AND {counts}, requests, 0)) {timeline}",
-                ended=f"sum(IF(turn = 0 AND {counts}, requests, 0)) {timeline}",
+                begun=f"sum(IF(event = {_REQUEST_BEGINS} AND {counts}, requests, 0)) {timeline}",
+                ended=f"sum(IF(event = {_REQUEST_ENDS} AND {counts}, requests, 0)) {timeline}",
             ),
         )
-        .where("turn = 1")
+        .where(f"event = {_DAY_STORED}")
         .select(
             "table_name",
             "area_id",

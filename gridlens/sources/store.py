@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields, replace
 from datetime import date
 from typing import Any
 
@@ -34,14 +34,13 @@ class ConcurrentCommitError(RuntimeError):
 class Change:
     """Rows written for one table but not yet visible: a folder per period, and the periods they replace.
 
-    A change can also raise the table's highest id and, if it leaves no earlier rows, set its grain.
+    ``table`` gives the layout that they were written in, and ``last_id`` the highest id given out with them.
     """
 
     table: Table
     folders: Mapping[int, str] = field(default_factory=dict)
     replaces: Collection[int] = ()
     last_id: int | None = None
-    grain: Grain | None = None
 
 
 class Store:
@@ -78,25 +77,24 @@ class Snapshot:
         return self.store.spark
 
     def _entry(self, table: Table | str) -> Mapping[str, Any]:
-        if isinstance(table, str):
-            return self.tables[table]
-        return self.tables.get(table.name, {"schema": table.ddl, "grain": table.grain, "periods": {}, "last_id": None})
+        return self.tables[table] if isinstance(table, str) else self.tables.get(table.name, _new_entry(table))
+
+    def layout(self, table: Table | str) -> Table:
+        """A table as this store has it, which may be in another grain than the declared one."""
+        return Table(**self._entry(table)["layout"])
 
     def periods(self, table: Table | str) -> set[int]:
         """The periods that hold rows."""
         return {int(period) for period in self._entry(table)["periods"]}
 
-    def grain(self, table: Table) -> Grain:
-        return self._entry(table)["grain"]
-
     def period_of(self, table: Table, day: date | None) -> int:
         if day is None:
             return 0
-        return day.year if self.grain(table) == "year" else day.year * 100 + day.month
+        return day.year if self.layout(table).grain == "year" else day.year * 100 + day.month
 
     def periods_of(self, table: Table, rows: DataFrame) -> set[int]:
         """The periods of ``table`` that ``rows`` fall into; the calendar bounds their number."""
-        return {period for (period,) in rows.selectExpr(_period(table, self.grain(table))).distinct().collect()}
+        return {period for (period,) in rows.selectExpr(_period(self.layout(table))).distinct().collect()}
 
     def last_id(self, table: Table) -> int:
         """The highest id the table ever gave out or received, or 0."""
@@ -113,7 +111,7 @@ class Snapshot:
 
     def read(self, table: Table | str, periods: Collection[int] | None = None) -> DataFrame:
         """The rows of a table, or of some periods of it. A declared table that was never written is empty."""
-        return _read(self.spark, self._entry(table)["schema"], self.folders(table, periods))
+        return _read(self.spark, self.layout(table).ddl, self.folders(table, periods))
 
     def stage(
         self,
@@ -129,8 +127,11 @@ class Snapshot:
 
         Once committed, the rows are added to the table and the earlier rows of the periods in ``replaces`` go.
         ``carried`` rows are written with them. They come straight from the table's own files, so they lie together
-        by period already and are not shuffled.
+        by period already and are not shuffled. Another ``grain`` can be chosen only when all periods are replaced.
         """
+        table = replace(table, grain=grain or self.layout(table).grain)
+        if table.grain != self.layout(table).grain and not self.periods(table) <= set(replaces):
+            raise ValueError(f"{table.name} must be rewritten whole to change its grain")
         folder = f"{table.name}/{uuid.uuid4().hex}"
         given = {column: f"`{column}`" for column in rows.columns}
         casts = (f"CAST({given.get(column, 'NULL')} AS {kind}) AS `{column}`" for column, kind in table.columns.items())
@@ -140,7 +141,7 @@ class Snapshot:
             return Change(table, {0: folder}, replaces, last_id)
 
         # Rebalancing merges small periods into one task and splits a large one over many.
-        period = f"{_period(table, grain or self.grain(table))} AS period"
+        period = f"{_period(table)} AS period"
         by_period = typed.selectExpr("*", period).hint("rebalance", "period")
         if carried is not None:
             by_period = carried.selectExpr("*", period).unionByName(by_period)
@@ -148,7 +149,7 @@ class Snapshot:
         in_order.write.parquet(f"{self.store.root}/{folder}", partitionBy="period")
         names = files.list_names(self.spark, f"{self.store.root}/{folder}")
         written = {int(name.partition("=")[2]): f"{folder}/{name}" for name in names if name.startswith("period=")}
-        return Change(table, written, replaces, last_id, grain)
+        return Change(table, written, replaces, last_id)
 
     def stage_replacement(self, table: Table, rows: DataFrame) -> Change:
         """Write ``rows`` to take the place of everything the table holds."""
@@ -163,7 +164,7 @@ class Snapshot:
         """Make staged changes and marks visible together, as the version after this one."""
         tables = dict(self.tables)
         for change in changes:
-            tables[change.table.name] = _changed(tables.get(change.table.name) or self._entry(change.table), change)
+            tables[change.table.name] = _changed(tables.get(change.table.name, _new_entry(change.table)), change)
         state = {"tables": tables, "marks": {**self.marks, **(marks or {})}}
         path = self.store.version_file(self.version + 1)
         try:
@@ -180,19 +181,23 @@ def _read(spark: SparkSession, ddl: str, folders: list[str]) -> DataFrame:
     return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{ddl}>) AS nothing) WHERE false")
 
 
-def _period(table: Table, grain: Grain) -> str:
+def _period(table: Table) -> str:
     """Expression for a row's period: yyyyMM or yyyy, and 0 for a row without a date."""
     if table.dated_by is None:
         return "0"
-    return f"coalesce({f'year({table.dated_by})' if grain == 'year' else month_number(table.dated_by)}, 0)"
+    period = f"year({table.dated_by})" if table.grain == "year" else month_number(table.dated_by)
+    return f"coalesce({period}, 0)"
+
+
+def _new_entry(table: Table) -> dict[str, Any]:
+    """What a version file says about a table without rows."""
+    layout = {attribute.name: getattr(table, attribute.name) for attribute in fields(Table)}
+    return {"layout": layout, "periods": {}, "last_id": None}
 
 
 def _changed(entry: Mapping[str, Any], change: Change) -> dict[str, Any]:
     periods = {period: folders for period, folders in entry["periods"].items() if int(period) not in change.replaces}
-    grain = change.grain or entry["grain"]
-    if periods and grain != entry["grain"]:
-        raise ValueError(f"{change.table.name} must be rewritten whole to change its grain")
     for period, folder in change.folders.items():
         periods[str(period)] = [*periods.get(str(period), []), folder]
     last_id = max((n for n in (entry["last_id"], change.last_id) if n is not None), default=None)
-    return {"schema": change.table.ddl, "grain": grain, "periods": periods, "last_id": last_id}
+    return {**(_new_entry(change.table) if change.folders else entry), "periods": periods, "last_id": last_id}

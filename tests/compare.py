@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 
+from gridlens.catalog import plain_sql, ready_made_queries
 from gridlens.schema import AUDIT_LOG, FACT_TABLES, PAYLOADS, ROW_UPDATES
 
 ALL_TABLES = (*FACT_TABLES, PAYLOADS, ROW_UPDATES, AUDIT_LOG)
@@ -46,3 +47,10 @@ def run_sql(sql: str, data_dir: Path):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
+
+
+def assert_query_equals_its_sql(spark, name: str, data_dir: Path):
+    columns, expected = run_sql(plain_sql(name), data_dir)
+    result = ready_made_queries()[name](spark, str(data_dir))
+    assert result.columns == columns
+    assert_same_rows(tuples(result), expected)

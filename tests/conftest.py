@@ -16,6 +16,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.driver.memory": "3g",
         },
     )

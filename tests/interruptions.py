@@ -1,5 +1,7 @@
 """Stops a job at a chosen point, as a lost machine would."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -34,3 +36,25 @@ def stopping_after_commit():
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(Snapshot, "commit", commit_and_stop)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark, times: int = 20, every_seconds: float = 0.4):
+    """During the block Spark keeps forgetting all shuffle output, as if its executors were lost, and must redo it."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    executor = spark.sparkContext.getConf().get("spark.executor.id")
+    ended = threading.Event()
+
+    def lose():
+        for _ in range(times):
+            if ended.wait(every_seconds):
+                return
+            tracker.removeOutputsOnExecutor(executor)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            ended.set()
+        losses.result()

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -65,8 +66,9 @@ def test_a_commit_onto_an_outdated_version_fails(store):
 
 
 def test_the_grain_cannot_change_under_existing_rows(store):
+    base = fill(store, demand=ROWS)
     with pytest.raises(ValueError, match="rewritten whole"):
-        fill(store, demand=ROWS).commit([Change(DEMAND, grain="year")])
+        base.stage(DEMAND, base.read(DEMAND, [202401]), replaces=[202401], grain="year")
 
 
 def test_a_mistyped_location_is_no_store(store):
@@ -87,8 +89,9 @@ def test_compaction_merges_folders_and_retires_the_old_ones(spark, store):
 
 
 def test_a_table_that_outgrew_its_years_is_split_by_month(store, monkeypatch):
-    create_tables(store, grains={DEMAND: "year"})
+    create_tables(store, [replace(DEMAND, grain="year")])
     assert fill(store, demand=ROWS).periods(DEMAND) == {0, 2024}
+    assert store.snapshot().commit([Change(DEMAND)]).layout(DEMAND).grain == "year"
     monkeypatch.setattr(setup, "MIN_BYTES_FOR_MONTHS", 1)
     compacted = compact(store)
     assert compacted.periods(DEMAND) == {0, 202401, 202402}
