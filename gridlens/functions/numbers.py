@@ -37,6 +37,11 @@ def array_sum(values: str) -> str:
     return f"aggregate({values}, 0D, (total, term) -> total + term)"
 
 
+def signed_log(value: str) -> str:
+    """A logarithmic scale that keeps the order of all numbers. ``asinh`` is infinite for large negative ones."""
+    return f"(signum({value}) * log1p(abs({value})))"
+
+
 def rounded(decimal: str, digits: int = 2) -> str:
     """A decimal rounded with halves away from zero, as a double."""
     return f"CAST(round({decimal}, {digits}) AS DOUBLE)"

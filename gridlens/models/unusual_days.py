@@ -15,7 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.expressions import named, over
-from gridlens.plans.dashboard import daily_system_facts
+from gridlens.functions.numbers import signed_log
+from gridlens.operators.series import daily_system_facts
 from gridlens.schema import Facts
 from gridlens.sources.folders import read_facts
 
@@ -24,13 +25,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Amounts are compared on a logarithmic scale that also takes zero and negative values.
 SIGNALS = {
-    "generation": "asinh(generation_mwh)",
+    "generation": signed_log("generation_mwh"),
     "renewable_share": "try_divide(renewable_mwh, generation_mwh)",
-    "demand": "asinh(demand_mwh)",
-    "emissions": "asinh(emissions)",
+    "demand": signed_log("demand_mwh"),
+    "emissions": signed_log("emissions"),
     "net_import": "net_import_mwh",
-    "price": "asinh(avg_price / 10)",
-    "price_range": "asinh((max_price - min_price) / 10)",
+    "price": signed_log("avg_price / 10"),
+    "price_range": signed_log("(max_price - min_price) / 10"),
 }
 
 _SCORES = "area_id BIGINT, day DATE, signals INT, score DOUBLE, main_signal STRING, main_departure DOUBLE"

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from gridlens.functions.expressions import named, over
+from gridlens.functions.numbers import signed_log
 from gridlens.operators.sequences import EARLIER_ROWS
 from gridlens.operators.sizing import as_lookup
 from gridlens.sources.scratch import materialize
@@ -37,8 +38,7 @@ def exact_quantiles(
     the distinct values of those bins alone, so no group is ever sorted whole.
     """
     sums = sums or {}
-    scale = f"signum({value}) * log1p(abs({value})) * {_BINS_PER_LOG_UNIT}"
-    binned = rows.selectExpr("*", f"CAST({scale} AS INT) AS _bin")
+    binned = rows.selectExpr("*", f"CAST({signed_log(value)} * {_BINS_PER_LOG_UNIT} AS INT) AS _bin")
 
     def scaled(q: Fraction) -> str:
         return f"(points - 1) * {q.numerator}"

@@ -193,3 +193,10 @@ def test_a_typing_error_and_a_broken_relation_are_the_most_unusual_days(spark):
     assert len(ranked) == 200
     assert [(row.day - SPLIT).days for row in ranked if row.unusual] == [50, 120]
     assert ranked[0].main_signal == "demand" and ranked[0].main_departure > 0
+
+
+def test_scores_stay_finite_beside_a_huge_negative_value(spark):
+    demand = [(SPLIT + timedelta(n), "Demanda", -4e9 if n == 20 else 800.0 + n % 5) for n in range(40)]
+    scores = unusual_days(facts(spark, demand=demand)).toPandas().set_index("rank")
+    assert np.isfinite(scores.score).all()
+    assert scores.day[1] == SPLIT + timedelta(20) and scores.main_departure[1] < 0
