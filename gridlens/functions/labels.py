@@ -14,6 +14,7 @@ RENEWABLE_SOURCES = (
     "Residuos renovables",
 )
 SOLAR_SOURCES = ("Solar térmica", "Solar fotovoltaica")
+WIND_SOURCE = "Eólica"
 TOTAL_GENERATION = "Generación total"
 EXPORT_FLOW = "Exportación"
 IMPORT_FLOW = "Importación"

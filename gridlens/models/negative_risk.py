@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.defaults import AS_OF
 from gridlens.functions.expressions import literal, named, over
-from gridlens.functions.labels import IS_RENEWABLE, SOLAR_SOURCES, matches
+from gridlens.functions.labels import IS_RENEWABLE, SOLAR_SOURCES, WIND_SOURCE, matches
+from gridlens.functions.numbers import signed_log
 from gridlens.models.linear import Parameters, clipped, fit_linear, linear_score, load_model, save_model
 from gridlens.operators.series import source_output, spot_prices
 from gridlens.plans.publish import new_output
@@ -26,7 +27,8 @@ _FEATURES = {
     "renewable_share": clipped("renewable_share", 1),
     "solar_share": clipped("solar_share", 1),
     "renewable_surplus": clipped("renewable_share - recent_share", 0.3),
-    "renewable_rise": f"IF(recent_floor IS NULL, 0, {clipped('renewable_share - last_share', 0.3)})",
+    "wind_surplus": clipped("wind - recent_wind", 1),
+    "wind_rise": f"IF(recent_wind IS NULL, 0, {clipped('wind - last_wind', 1)})",
     "no_generation": "renewable_share IS NULL",
     "weekend": "weekday(day) >= 5",
     "season_sin": "sin(2 * pi() * dayofyear(day) / 365.25)",
@@ -50,6 +52,7 @@ def days_with_conditions(generation: DataFrame, prices: DataFrame) -> DataFrame:
             *named(
                 renewable_share=f"try_divide(sum(IF({IS_RENEWABLE}, value_mwh, 0)), sum(value_mwh))",
                 solar_share=f"try_divide(sum(IF({matches('source', *SOLAR_SOURCES)}, value_mwh, 0)), sum(value_mwh))",
+                wind=signed_log(f"sum(value_mwh) FILTER (WHERE {matches('source', WIND_SOURCE)})"),
             )
         )
     )
@@ -65,9 +68,10 @@ def days_with_conditions(generation: DataFrame, prices: DataFrame) -> DataFrame:
             "*",
             *named(
                 recent_share=f"avg(renewable_share) {two_weeks}",
+                recent_wind=f"avg(wind) {two_weeks}",
                 recent_frequency=f"avg(CAST(happened AS INT)) {two_weeks}",
                 recent_floor=f"avg(floor) {two_weeks}",
-                last_share=f"lag(renewable_share) {timeline}",
+                last_wind=f"lag(wind) {timeline}",
                 last_floor=f"lag(floor) {timeline}",
             ),
         )
