@@ -31,5 +31,5 @@ def stage_rewrite(
     keys = as_lookup(deletion.keys, deletion.key_count)
     kept = base.read(table, deletion.periods).join(keys, keys.columns, "left_anti")
     if fits_broadcast(deletion.key_count):
-        return base.stage(table, inserted, carried=kept, replaces=deletion.periods, last_id=last_id)
+        return base.stage(table, inserted, unshuffled=kept, replaces=deletion.periods, last_id=last_id)
     return base.stage(table, union_all([kept, inserted]), replaces=deletion.periods, last_id=last_id)

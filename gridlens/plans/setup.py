@@ -23,6 +23,8 @@ STORE_TABLES = (*FACT_TABLES, AUDIT_LOG)
 # Split by month, a smaller table would be mostly file overhead.
 MIN_BYTES_FOR_MONTHS = 4 << 30
 
+_TASKS_FOR_SMALL_IMPORT = 32
+
 
 def fitting_grain(rows: DataFrame) -> Grain:
     """Months for a large table, so that loads rewrite little of it, and years for a small one."""
@@ -58,6 +60,13 @@ def _highest_ids(base: Snapshot, rows: Mapping[Table, DataFrame]) -> dict[str, i
     return {row.table_name: row.highest for row in checked}
 
 
+def _stage_import(base: Snapshot, table: Table, rows: DataFrame) -> Change:
+    """A few tasks that each write to a few years make few files, so a small table needs no shuffle."""
+    if base.layout(table).grain == fitting_grain(rows) == "year":
+        return base.stage(table, unshuffled=rows.coalesce(_TASKS_FOR_SMALL_IMPORT))
+    return base.stage(table, rows)
+
+
 def import_rows(base: Snapshot, rows: Mapping[Table, DataFrame]) -> Snapshot:
     """Append rows that bring their own ids, by column name. A null or repeated id refuses the whole import."""
     if not rows:
@@ -65,7 +74,7 @@ def import_rows(base: Snapshot, rows: Mapping[Table, DataFrame]) -> Snapshot:
     for table, frame in rows.items():
         if unknown := set(frame.columns) - set(table.columns):
             raise ValueError(f"{table.name} has no columns {sorted(unknown)}")
-    writes = (partial(base.stage, table, frame) for table, frame in rows.items())
+    writes = (partial(_stage_import, base, table, frame) for table, frame in rows.items())
     *changes, last_ids = concurrently(base.spark, [*writes, partial(_highest_ids, base, rows)])
     return base.commit(replace(change, last_id=last_ids.get(change.table.name)) for change in changes)
 

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, fields, replace
 from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,36 +117,35 @@ class Snapshot:
     def stage(
         self,
         table: Table,
-        rows: DataFrame,
+        rows: DataFrame | None = None,
         *,
-        carried: DataFrame | None = None,
+        unshuffled: DataFrame | None = None,
         replaces: Collection[int] = (),
         last_id: int | None = None,
         grain: Grain | None = None,
     ) -> Change:
-        """Write ``rows`` by column name to a new folder; columns they lack are null.
+        """Write rows by column name to a new folder; columns they lack are null.
 
         Once committed, the rows are added to the table and the earlier rows of the periods in ``replaces`` go.
-        ``carried`` rows are written with them. They come straight from the table's own files, so they lie together
-        by period already and are not shuffled. Another ``grain`` can be chosen only when all periods are replaced.
+        ``rows`` are first gathered by period. ``unshuffled`` ones are not, so each of their tasks writes a file for
+        every period it meets. Another ``grain`` can be chosen only when all periods are replaced.
         """
         table = replace(table, grain=grain or self.layout(table).grain)
         if table.grain != self.layout(table).grain and not self.periods(table) <= set(replaces):
             raise ValueError(f"{table.name} must be rewritten whole to change its grain")
+
+        parts = [] if unshuffled is None else [_with_period(table, unshuffled)]
+        if rows is not None:
+            # Rebalancing merges small periods into one task and splits a large one over many.
+            typed = _with_period(table, rows)
+            parts.append(typed.hint("rebalance", "period") if table.dated_by else typed)
+        everything = reduce(DataFrame.unionByName, parts)
+
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        given = {column: f"`{column}`" for column in rows.columns}
-        casts = (f"CAST({given.get(column, 'NULL')} AS {kind}) AS `{column}`" for column, kind in table.columns.items())
-        typed = rows.selectExpr(*casts)
         if table.dated_by is None:
-            (typed if carried is None else carried.unionByName(typed)).write.parquet(f"{self.store.root}/{folder}")
+            everything.drop("period").write.parquet(f"{self.store.root}/{folder}")
             return Change(table, {0: folder}, replaces, last_id)
-
-        # Rebalancing merges small periods into one task and splits a large one over many.
-        period = f"{_period(table)} AS period"
-        by_period = typed.selectExpr("*", period).hint("rebalance", "period")
-        if carried is not None:
-            by_period = carried.selectExpr("*", period).unionByName(by_period)
-        in_order = by_period.sortWithinPartitions("period", *table.sorted_by)
+        in_order = everything.sortWithinPartitions("period", *table.sorted_by)
         in_order.write.parquet(f"{self.store.root}/{folder}", partitionBy="period")
         names = files.list_names(self.spark, f"{self.store.root}/{folder}")
         written = {int(name.partition("=")[2]): f"{folder}/{name}" for name in names if name.startswith("period=")}
@@ -189,6 +189,13 @@ def _period(table: Table) -> str:
     return f"coalesce({period}, 0)"
 
 
+def _with_period(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows in the table's columns and types, and their ``period``."""
+    given = {column: f"`{column}`" for column in rows.columns}
+    casts = (f"CAST({given.get(column, 'NULL')} AS {kind}) AS `{column}`" for column, kind in table.columns.items())
+    return rows.selectExpr(*casts).selectExpr("*", f"{_period(table)} AS period")
+
+
 def _new_entry(table: Table) -> dict[str, Any]:
     """What a version file says about a table without rows."""
     layout = {attribute.name: getattr(table, attribute.name) for attribute in fields(Table)}
