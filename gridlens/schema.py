@@ -32,7 +32,7 @@ class Table:
     @classmethod
     def like(cls, name: str, rows: DataFrame, **layout) -> Table:
         """Declare a table with the columns of ``rows``."""
-        return cls(name=name, columns={column: kind.upper() for column, kind in rows.dtypes}, **layout)
+        return cls(name=name, columns=dict(rows.dtypes), **layout)
 
     @property
     def ddl(self) -> str:

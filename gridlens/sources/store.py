@@ -78,7 +78,11 @@ class Snapshot:
         return self.store.spark
 
     def _entry(self, table: Table | str) -> Mapping[str, Any]:
-        return self.tables[table] if isinstance(table, str) else self.tables.get(table.name, _new_entry(table))
+        if not isinstance(table, str):
+            return self.tables.get(table.name) or _new_entry(table)
+        if table not in self.tables:
+            raise LookupError(f"{self.store.root} has no table {table}, only {sorted(self.tables)}")
+        return self.tables[table]
 
     def layout(self, table: Table | str) -> Table:
         """A table as this store has it, which may be in another grain than the declared one."""
