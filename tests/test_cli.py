@@ -4,9 +4,9 @@ import pytest
 
 from gridlens.catalog import ready_made_queries
 from gridlens.cli import main
-from gridlens.schema import GENERATION, PAYLOADS
+from gridlens.schema import GENERATION, PAYLOADS, ROW_UPDATES
 from gridlens.sources.landing import write_landing
-from tests.builders import RUN_TIME, body, frame, point, response, series
+from tests.builders import RUN_TIME, body, frame, point, response, series, write_file
 from tests.compare import tuples
 
 
@@ -28,6 +28,37 @@ def test_from_a_landing_folder_to_the_published_page(spark, store, output, tmp_p
     assert tuples(mix, "source_rank", "source") == [(1, "Nuclear"), (2, "Eólica")]
 
 
+def test_the_other_commands_work_on_one_store_in_turn(spark, store, output, tmp_path, capsys):
+    responses, edits = tmp_path / "payloads.parquet", tmp_path / "row_updates.parquet"
+    text = body(series("Eólica", point("2025-06-01", 30)))
+    write_file(responses, PAYLOADS, [response(1, "generation", text, ("2025-01-01", "2025-12-31"))])
+    edit = {"update_id": 1, "table_name": "generation", "row_id": 2, "issued_at": RUN_TIME, "source": "Bombeo"}
+    write_file(edits, ROW_UPDATES, [edit])
+    at = f"--run-time {RUN_TIME.isoformat()}"
+    expected_output = {
+        "setup": "row_count",
+        f"validate --responses {responses}": "ok",
+        f"backfill --responses {responses} {at} --first-year 2025": "loaded",
+        f"resume --responses {responses} {at}": "resume_day",
+        f"daily-load --responses {responses} {at}": "2025-06-01",
+        f"reload --responses {responses} {at} --table generation --mode upsert": "unchanged",
+        f"stream-load --responses {responses}": "202506",
+        f"results --output {output.root} {at}": "Eólica",
+        f"update --edits {edits} {at} --strict": "Bombeo",
+        f"stream-edits --edits {edits}": "Bombeo",
+        f"coverage --output {output.root} {at}": "daily_change",
+        "compact": "version",
+        "show --table audit_log": "Bombeo",
+        "folders --table generation": "period=0",
+        "retired --keep-versions 1": "/generation/",
+    }
+    for command, expected in expected_output.items():
+        main([*command.split(), "--store", store.root])
+        assert expected in capsys.readouterr().out, command
+    with pytest.raises(SystemExit, match="missing connection setting"):
+        main(["transfer", "--store", store.root])
+
+
 @pytest.mark.parametrize("missing", ["--responses", "--store", "--run-time"])
 def test_a_load_needs_input_store_and_run_time(capsys, missing):
     options = {"--responses": "landing", "--store": "store", "--run-time": RUN_TIME.isoformat()}

@@ -38,6 +38,15 @@ def test_a_table_that_arrived_with_extra_rows_is_written_again(database, rows, m
     assert next(counts, None) is None
 
 
+def test_the_session_settings_can_name_the_database(spark, database, rows):
+    spark.conf.set(f"{SETTINGS_PREFIX}url", database.url)
+    try:
+        Database.from_settings(spark).write(DEMAND, rows)
+    finally:
+        spark.conf.unset(f"{SETTINGS_PREFIX}url")
+    assert database.read(spark, DEMAND).count() == len(LABELS)
+
+
 def test_missing_settings_fail_before_anything_is_written(spark):
     with pytest.raises(ValueError, match="url"):
         Database("")
