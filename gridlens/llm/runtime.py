@@ -17,12 +17,20 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _served_contexts = weakref.WeakSet()
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its URI."""
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def session_folder(spark: SparkSession, purpose: str) -> str:
-    """The URI of a new folder under ``spark.checkpoint.dir``, which is removed when the application ends."""
-    file_system, path = hadoop_path(spark, new_folder(spark, purpose))
+    """A new folder under ``spark.checkpoint.dir``, which is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return folder
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -40,7 +48,7 @@ def ship_package(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    spark.sparkContext.addPyFile(path.toUri().toString())
+    spark.sparkContext.addPyFile(file_system.makeQualified(path).toUri().toString())
     _served_contexts.add(spark.sparkContext)
 
 
