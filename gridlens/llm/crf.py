@@ -84,19 +84,20 @@ class ChainModel:
         sizes: np.ndarray,
         lengths: np.ndarray,
         labels: np.ndarray,
-        penalty: float = 0.1,
+        penalties: np.ndarray,
         steps: int = 60,
     ) -> ChainModel:
         """Learn from one label per chain: the mean of its marginals, weighted by ``sizes``, should predict it.
 
         The labels of single positions stay hidden, so a bad chain may hold good ones. The slope of a loss on the
         marginals is how they move when the emissions are nudged along that loss's own slope (Domke 2010).
+        ``penalties`` weigh the squares of the standardised weights, and the lowest of them that of the coupling.
         """
         chains = owners(lengths)
         shares = sizes / np.bincount(chains, sizes)[chains]
         spreads = features.std(axis=0)
         scales = np.where(spreads > 0, np.maximum(spreads, 0.05), 0.25)
-        scaled = features.astype(np.float64) / scales
+        scaled, penalties = features.astype(np.float64) / scales, np.append(penalties, penalties.min())
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             emissions, coupling = scaled @ point[:-1], point[-1]
@@ -107,7 +108,7 @@ class ChainModel:
             nudge = 1e-5 / max(np.abs(pull).max(), 1e-12)
             moved_good, moved_agrees = forward_backward(emissions + nudge * pull, coupling, lengths)
             slope = np.append((moved_good - good) @ scaled, (moved_agrees - agrees).sum()) / nudge
-            return (loss + penalty / 2 * point @ point) / len(labels), (slope + penalty * point) / len(labels)
+            return (loss + penalties @ point**2 / 2) / len(labels), (slope + penalties * point) / len(labels)
 
         point = _minimise(objective, np.zeros(features.shape[1] + 1), steps)
         return cls(point[:-1] / scales, float(point[-1]))

@@ -43,7 +43,9 @@ LINE_FEATURES = (
 )
 
 # A line's own features, those of the lines before and after, whether it is the first or the last, and a constant.
-_WIDTH = 3 * len(LINE_FEATURES) + 3
+# The neighbours' are held back harder, so that one line of junk doesn't condemn the paragraphs around it.
+_PENALTIES = np.repeat([0.1, 3.0, 0.1], [len(LINE_FEATURES), 2 * len(LINE_FEATURES), 3])
+_WIDTH = len(_PENALTIES)
 
 
 def _is_any(data: np.ndarray, characters: bytes) -> np.ndarray:
@@ -149,7 +151,7 @@ def train_quality_model(
         return ChainModel(np.zeros(_WIDTH), 0.0)
     lines = pc.list_flatten(examples["lines"]).to_numpy().reshape(-1, _WIDTH + 1)
     counts = pc.list_value_length(examples["lines"]).to_numpy() // (_WIDTH + 1)
-    return ChainModel.fit(lines[:, 1:], lines[:, 0], counts, examples["label"].to_numpy())
+    return ChainModel.fit(lines[:, 1:], lines[:, 0], counts, examples["label"].to_numpy(), _PENALTIES)
 
 
 def _judgement(spark: SparkSession, model: ChainModel) -> Column:
