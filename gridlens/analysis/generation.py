@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.functions.expressions import leader, named, over, present
+from gridlens.functions.amounts import as_double, by_size, exact_sum, leader, minus, or_zero, total
+from gridlens.functions.expressions import named, over, present
 from gridlens.functions.labels import IS_RENEWABLE, TOTAL_GENERATION, matches
-from gridlens.functions.numbers import exact_sum, percent
+from gridlens.functions.numbers import percent
 from gridlens.operators.series import output_totals, source_output
 from gridlens.schema import EMISSIONS, GENERATION
 from gridlens.sources.folders import read_table, read_tables
@@ -17,20 +18,21 @@ from gridlens.sources.folders import read_table, read_tables
 
 def energy_mix_by_year(generation: DataFrame) -> DataFrame:
     """Every source's yearly output, its share of the year, and its rank overall and (else 0) among renewables."""
-    by_output = ["mwh DESC", "source"]
+    by_output = [by_size("mwh", "-"), "source"]
     year_before = over(["source"], ["year"], "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
     return (
         source_output(generation)
         .groupBy(*named(year="year(day)"), "source")
         .agg(*named(renewable=IS_RENEWABLE, mwh=exact_sum("value_mwh")))
+        .select("*", *named(year_mwh=total("mwh", over(["year"]))))
         .select(
             "year",
             "source",
             "renewable",
             *named(
-                mwh="CAST(mwh AS DOUBLE)",
-                pct_of_year=percent("mwh", f"sum(mwh) {over(['year'])}"),
-                previous_mwh=f"CAST(max(mwh) {year_before} AS DOUBLE)",
+                mwh=as_double("mwh"),
+                pct_of_year=percent(as_double("mwh"), as_double("year_mwh")),
+                previous_mwh=f"max({as_double('mwh')}) {year_before}",
                 source_rank=f"row_number() {over(['year'], by_output)}",
                 renewable_rank=f"IF(renewable, row_number() {over(['year'], ['renewable DESC', *by_output])}, 0)",
             ),
@@ -45,23 +47,21 @@ def renewable_share_rolling(generation: DataFrame) -> DataFrame:
     be the difference of two running totals.
     """
 
-    def trailing(amount: str, days: int) -> str:
-        before_period = over(["area_id"], ["day"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING")
-        return f"(sum({amount}) {over(['area_id'], ['day'])} - coalesce(sum({amount}) {before_period}, 0))"
+    def up_to(days_back: int) -> str:
+        return over(["area_id"], ["day"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days_back} PRECEDING")
 
     def share(days: int) -> str:
-        return percent(trailing("renewable_mwh", days), trailing("generation_mwh", days))
-
-    return output_totals(generation, "area_id", "day").select(
-        "area_id",
-        "day",
-        *named(
-            pct_day=percent("renewable_mwh", "generation_mwh"),
-            pct_30_days=share(30),
-            pct_365_days=share(365),
-            days_in_365=f"CAST({trailing('1', 365)} AS INT)",
-        ),
+        return percent(*(as_double(minus(f"{name}_0", or_zero(f"{name}_{days}"))) for name in amounts))
+
+    amounts = ("renewable_mwh", "generation_mwh")
+    running = {f"{name}_{days}": total(name, up_to(days)) for name in amounts for days in (0, 30, 365)}
+    shares = named(
+        pct_day=percent(*map(as_double, amounts)),
+        pct_30_days=share(30),
+        pct_365_days=share(365),
+        days_in_365=f"CAST(count(*) {up_to(0)} - count(*) {up_to(365)} AS INT)",
     )
+    return output_totals(generation, "area_id", "day").select("*", *named(**running)).select("area_id", "day", *shares)
 
 
 def leading_source_streaks(generation: DataFrame) -> DataFrame:
@@ -77,8 +77,8 @@ def leading_source_streaks(generation: DataFrame) -> DataFrame:
         .select("area_id", "day", *named(source="top.label", mwh="top.amount"))
         .selectExpr("*", f"{streak} AS streak")
         .groupBy("area_id", "source", "streak")
-        .agg(*named(first_day="min(day)", last_day="max(day)", days="CAST(count(*) AS INT)", mwh="sum(mwh)"))
-        .selectExpr("area_id", "first_day", "last_day", "days", "source", "CAST(mwh AS DOUBLE) AS mwh")
+        .agg(*named(first_day="min(day)", last_day="max(day)", days="CAST(count(*) AS INT)", mwh=total("mwh")))
+        .selectExpr("area_id", "first_day", "last_day", "days", "source", f"{as_double('mwh')} AS mwh")
     )
 
 
@@ -114,17 +114,18 @@ def emission_intensity(generation: DataFrame, emissions: DataFrame) -> DataFrame
         .agg(*named(emitted=exact_sum("value")))
     )
     # A day's generation is joined to each of its series, and counted with the first of them only.
+    generated = total("generation_mwh", "FILTER (WHERE is_first)")
     return (
         emitted.join(output_totals(generation, "area_id", "day"), ["area_id", "day"])
         .selectExpr("*", f"row_number() {over(['area_id', 'day'], ['series'])} = 1 AS is_first")
         .groupBy("area_id", *named(year="year(day)"), "series")
-        .agg(*named(emitted="sum(emitted)", days="count_if(is_first)", mwh="sum(IF(is_first, generation_mwh, 0))"))
+        .agg(*named(emitted=total("emitted"), days="count_if(is_first)", mwh=generated))
         .groupBy("area_id", "year")
         .agg(
             *named(
                 days="CAST(sum(days) AS INT)",
-                generation_mwh="CAST(sum(mwh) AS DOUBLE)",
-                emissions="CAST(sum(emitted) AS DOUBLE)",
+                generation_mwh=as_double(total("mwh")),
+                emissions=as_double(total("emitted")),
                 top=leader("series", "emitted"),
             )
         )
@@ -132,7 +133,7 @@ def emission_intensity(generation: DataFrame, emissions: DataFrame) -> DataFrame
             "* EXCEPT (top)",
             "try_divide(emissions, generation_mwh) AS intensity",
             "top.label AS top_emitter",
-            "CAST(top.amount AS DOUBLE) AS top_emitter_emissions",
+            f"{as_double('top.amount')} AS top_emitter_emissions",
         )
     )
 

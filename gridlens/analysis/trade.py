@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.functions.amounts import as_double, by_size, or_zero, total
 from gridlens.functions.expressions import named, over, present
 from gridlens.functions.labels import IS_EXPORT, IS_IMPORT
 from gridlens.functions.numbers import percent
@@ -15,19 +16,21 @@ from gridlens.sources.folders import read_table, read_tables
 def partner_ranking(exchanges: DataFrame) -> DataFrame:
     """Each year's partners ranked by exports (which are negative) and by imports, with their cumulative balance."""
     trade = exchanges.where(present("day", "country")).selectExpr("*", "year(day) AS year")
+    most_exported, most_imported = [by_size("export_mwh"), "country"], [by_size("import_mwh", "-"), "country"]
     return (
         flow_totals(trade, "year", "country")
-        .select("year", "country", *named(**{flow: f"coalesce({flow}, 0)" for flow in FLOW_COLUMNS}))
+        .select("year", "country", *named(**{flow: or_zero(flow) for flow in FLOW_COLUMNS}))
         .select(
             "year",
             "country",
             *named(
-                **{flow: f"CAST({flow} AS DOUBLE)" for flow in FLOW_COLUMNS},
-                export_rank=f"row_number() {over(['year'], ['export_mwh', 'country'])}",
-                import_rank=f"row_number() {over(['year'], ['import_mwh DESC', 'country'])}",
-                cumulative_balance_mwh=f"CAST(sum(balance_mwh) {over(['country'], ['year'])} AS DOUBLE)",
+                **{flow: as_double(flow) for flow in FLOW_COLUMNS},
+                export_rank=f"row_number() {over(['year'], most_exported)}",
+                import_rank=f"row_number() {over(['year'], most_imported)}",
+                so_far=total("balance_mwh", over(["country"], ["year"])),
             ),
         )
+        .selectExpr("* EXCEPT (so_far)", f"{as_double('so_far')} AS cumulative_balance_mwh")
     )
 
 

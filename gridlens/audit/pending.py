@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.functions.amounts import as_double, or_zero, plus
 from gridlens.functions.expressions import named
 from gridlens.functions.numbers import percent
 from gridlens.operators.edits import ROW_KEY, changed_cells, final_images, named_rows, stored_images
@@ -43,16 +44,17 @@ def report_restatement(generation: DataFrame, updates: DataFrame) -> DataFrame:
     touched = output_totals(corrections, *keys, rows_touched="count(DISTINCT row_id)").withColumnsRenamed(
         {"generation_mwh": "total_change", "renewable_mwh": "renewable_change"}
     )
-    total, renewable = "coalesce(generation_mwh, 0)", "coalesce(renewable_mwh, 0)"
+    total, renewable = or_zero("generation_mwh"), or_zero("renewable_mwh")
+    total_after = as_double(plus(total, "total_change"))
     return touched.join(output_totals(generation, *keys), ["area_id", "year"], "left").select(
         "area_id",
         "year",
         "rows_touched",
         *named(
-            total_mwh_before=f"CAST({total} AS DOUBLE)",
-            total_mwh_after=f"CAST({total} + total_change AS DOUBLE)",
-            pct_renewable_before=percent(renewable, total),
-            pct_renewable_after=percent(f"{renewable} + renewable_change", f"{total} + total_change"),
+            total_mwh_before=as_double(total),
+            total_mwh_after=total_after,
+            pct_renewable_before=percent(as_double(renewable), as_double(total)),
+            pct_renewable_after=percent(as_double(plus(renewable, "renewable_change")), total_after),
         ),
     )
 

@@ -53,17 +53,6 @@ def over(partition: Sequence[str] = (), order: Sequence[str] = (), frame: str =
     return f"OVER ({' '.join(filter(None, clauses))})"
 
 
-def leader(label: str, amount: str, where: str = "true") -> str:
-    """Aggregate to the ``label`` and ``amount`` of the row with the largest amount.
-
-    Null amounts come last and ties go to the first label by code point, so the row order never matters.
-    """
-    return (
-        f"min_by(named_struct('label', {label}, 'amount', {amount}), struct({amount} IS NULL, -({amount}), {label}))"
-        f" FILTER (WHERE {where})"
-    )
-
-
 def varies(value: str) -> str:
     """Aggregate to whether a group holds different values, null being a value of its own."""
     return f"(count({value}) > 0 AND (count({value}) < count(*) OR min({value}) < max({value})))"

@@ -1,37 +1,8 @@
-"""Exact sums, exactly rounded quotients and guarded percentages.
-
-Published figures treat a measure as the decimal number it prints as. Their sums, ranks and rounded halves then
-don't depend on the order in which a cluster happens to add the rows up.
-"""
+"""Small numeric expressions."""
 
 from __future__ import annotations
 
 
-def as_decimal(value: str) -> str:
-    """The decimal number that a double prints as, to 18 places. Its magnitude must stay below 10^19."""
-    return f"CAST({value} AS DECIMAL(37, 18))"
-
-
-def exact_sum(value: str) -> str:
-    """Aggregate doubles to the sum of the decimals they print as; null without values.
-
-    Converting every row to a wide decimal is about eight times slower than adding doubles. So each value is
-    split into whole units, millionths and a rest in units of 10^-18, which are added up as machine numbers. Only
-    a value with more than six decimals has a rest, and needs decimal arithmetic to be split. The rests are exact
-    while they add up to less than 0.009, and beyond that keep 16 digits.
-    """
-    is_short = f"abs({value}) < 1e9 AND rint({value} * 1e6) / 1e6 = {value}"
-    decimal = as_decimal(value)
-    fraction = f"CAST({decimal} % 1 AS DECIMAL(18, 18)) * 1000000"
-    whole = f"IF({is_short}, CAST({value} AS BIGINT), {decimal} DIV 1)"
-    millionths = f"CAST(IF({is_short}, rint(({value} - CAST({value} AS BIGINT)) * 1e6), round({fraction})) AS INT)"
-    rest = f"IF({is_short}, 0D, rint(CAST({fraction} - round({fraction}) AS DOUBLE) * 1e12))"
-    return (
-        f"(CAST(sum({whole}) + sum({millionths}) * 0.000001 AS DECIMAL(25, 6))"
-        f" + CAST(sum({rest}) / 1e18 AS DECIMAL(36, 18)))"
-    )
-
-
 def array_sum(values: str) -> str:
     """The sum of an array of doubles."""
     return f"aggregate({values}, 0D, (total, term) -> total + term)"
@@ -42,31 +13,6 @@ def signed_log(value: str) -> str:
     return f"(signum({value}) * log1p(abs({value})))"
 
 
-def rounded(decimal: str, digits: int = 2) -> str:
-    """A decimal rounded with halves away from zero, as a double."""
-    return f"CAST(round({decimal}, {digits}) AS DOUBLE)"
-
-
-def rounded_quotient(dividend: str, divisor: str, digits: int = 2, *, times: int = 1, to_even: bool = False) -> str:
-    """``times * dividend / divisor`` of decimals, rounded once; null for a zero divisor.
-
-    Spark's decimal division keeps as few as six places, and rounding that again misplaces values just below a
-    half. Integer division has no such step. Halves go away from zero unless ``to_even`` is set.
-    """
-    size = f"abs(CAST({divisor} AS DECIMAL(31, 12)))"
-    shifted = f"({2 * times * 10**digits} * abs(CAST({dividend} AS DECIMAL(31, 12))) + {size})"
-    units = f"{shifted} DIV (2 * {size})"
-    if to_even:
-        units += f" - IF({shifted} % (4 * {size}) = 2 * {size}, 1, 0)"
-    sign = f"IF(({dividend} < 0) = ({divisor} < 0), 1, -1)"
-    return f"IF({size} = 0, NULL, {sign} * ({units}) * {10**-digits:.{digits}f})"
-
-
-def rounded_percent(part: str, whole: str, digits: int = 2, *, to_even: bool = False) -> str:
-    """``100 * part / whole`` of decimals, rounded once, as a double; null for a zero divisor."""
-    return f"CAST({rounded_quotient(part, whole, digits, times=100, to_even=to_even)} AS DOUBLE)"
-
-
 def percent(part: str, whole: str) -> str:
     """``100 * part / whole``, unrounded; null for a zero divisor."""
     return f"try_divide(100 * CAST({part} AS DOUBLE), CAST({whole} AS DOUBLE))"

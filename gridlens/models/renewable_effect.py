@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.functions.amounts import as_double
 from gridlens.functions.expressions import named
 from gridlens.functions.numbers import percent
 from gridlens.operators.series import daily_spot_prices, output_totals
@@ -19,10 +20,11 @@ def renewable_price_effect(generation: DataFrame, prices: DataFrame, *, min_days
 
     The three figures are null with fewer than ``min_days`` days, or if the share or the price never moves.
     """
-    shares = output_totals(generation, "area_id", "day").where("generation_mwh > 0")
+    renewed, generated = as_double("renewable_mwh"), as_double("generation_mwh")
+    shares = output_totals(generation, "area_id", "day").where(f"{generated} > 0")
     slope = "try_divide(covariance, share_variance)"
     return (
-        shares.selectExpr("area_id", "day", f"{percent('renewable_mwh', 'generation_mwh')} AS share")
+        shares.selectExpr("area_id", "day", f"{percent(renewed, generated)} AS share")
         .join(daily_spot_prices(prices), ["area_id", "day"])
         .groupBy("area_id", *named(year="year(day)"))
         .agg(

@@ -27,18 +27,19 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, Fraction],
     sums: Mapping[str, str] | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """Per group, its ``points``, the ``sums`` of some expressions, and where each of the ``quantiles`` lies.
 
     With n values sorted and numbered from 0, quantile q lies at q * (n - 1). Its column is a struct of the values
     ``below`` and ``above`` that position and the ``weight`` of the upper one; see ``interpolated``. Keys and
-    values must not be null.
+    values must not be null. Values that are no numbers need a ``size``: a number that never falls as they rise.
 
     A first pass counts values in narrow bins, which tells the bin of each wanted position. A second pass sorts
     the distinct values of those bins alone, so no group is ever sorted whole.
     """
     sums = sums or {}
-    binned = rows.selectExpr("*", f"CAST({signed_log(value)} * {_BINS_PER_LOG_UNIT} AS INT) AS _bin")
+    binned = rows.selectExpr("*", f"CAST({signed_log(size or value)} * {_BINS_PER_LOG_UNIT} AS INT) AS _bin")
 
     def scaled(q: Fraction) -> str:
         return f"(points - 1) * {q.numerator}"

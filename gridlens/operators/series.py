@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from gridlens.functions.amounts import exact_sum, total
 from gridlens.functions.dates import HAS_TIME, LOCAL_HOUR, epoch_second
 from gridlens.functions.expressions import named, present
 from gridlens.functions.labels import IS_BALANCE, IS_EXPORT, IS_IMPORT, IS_REAL_DEMAND, IS_RENEWABLE, IS_SOURCE, IS_SPOT
-from gridlens.functions.numbers import exact_sum, percent
+from gridlens.functions.numbers import percent
 from gridlens.operators.stacking import union_all
 from gridlens.schema import DEMAND, EMISSIONS, EXCHANGES, GENERATION, PRICES, Facts
 
@@ -36,7 +37,7 @@ def source_output(generation: DataFrame) -> DataFrame:
 
 
 def output_totals(generation: DataFrame, *keys: str | Column, **aggregates: str) -> DataFrame:
-    """The exact ``generation_mwh`` and ``renewable_mwh`` of real sources per group, and any further aggregates."""
+    """The amounts ``generation_mwh`` and ``renewable_mwh`` of real sources per group, and any further aggregates."""
     return (
         source_output(generation)
         .selectExpr("*", f"IF({IS_RENEWABLE}, value_mwh, 0) AS renewed")
@@ -46,7 +47,7 @@ def output_totals(generation: DataFrame, *keys: str | Column, **aggregates: str)
 
 
 def flow_totals(exchanges: DataFrame, *keys: str) -> DataFrame:
-    """Exact ``export_mwh``, ``import_mwh`` and ``balance_mwh`` per group; null for a flow without values.
+    """The amounts ``export_mwh``, ``import_mwh`` and ``balance_mwh`` per group; null for a flow without values.
 
     The balance is the sum of the feed's own balance rows and is never derived from the other two flows. Rows are
     first added up per spelling of the flow, so that labels are matched once per group and not once per row.
@@ -55,7 +56,7 @@ def flow_totals(exchanges: DataFrame, *keys: str) -> DataFrame:
         exchanges.groupBy(*keys, "flow")
         .agg(*named(mwh=exact_sum("value_mwh")))
         .groupBy(*keys)
-        .agg(*named(**{column: f"sum(mwh) FILTER (WHERE {flow})" for column, flow in FLOW_COLUMNS.items()}))
+        .agg(*named(**{column: total("mwh", f"FILTER (WHERE {flow})") for column, flow in FLOW_COLUMNS.items()}))
     )
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.functions.amounts import as_double, exact_sum, holds, or_zero, to_places
 from gridlens.functions.expressions import named, over, present, varies
 from gridlens.functions.labels import IS_SOURCE
-from gridlens.functions.numbers import exact_sum
 from gridlens.functions.python import folded
 from gridlens.operators.series import FLOW_COLUMNS
 from gridlens.operators.stacking import union_all
@@ -17,19 +17,21 @@ LABEL_COLUMNS = ("source", "series", "country", "flow")
 
 
 def _as_doubles(*columns: str) -> list[str]:
-    return [f"CAST({column} AS DOUBLE) AS {column}" for column in columns]
+    return [f"{as_double(column)} AS {column}" for column in columns]
 
 
 def generation_total_check(
     generation: DataFrame, *, sum_tolerance: float = 0.001, share_tolerance: float = 0.005
 ) -> DataFrame:
     """The days on which an area's sources don't add up to the feed's one total row, or their shares not to 1."""
+    is_off = holds(lambda own, fed: f"abs({own} - {fed}) > abs({fed}) * {sum_tolerance}BD", "detail_mwh", "stated_mwh")
+    shares_are_off = holds(lambda shares: f"abs({shares} - 1) > {share_tolerance}BD", "share_sum")
     finding = f"""CASE
-        WHEN detail_mwh IS NULL THEN 'no_detail'
+        WHEN detail_mwh.exact IS NULL THEN 'no_detail'
         WHEN total_rows = 0 THEN 'no_total'
         WHEN total_rows > 1 THEN 'several_totals'
-        WHEN abs(detail_mwh - stated_mwh) > abs(stated_mwh) * {sum_tolerance}BD THEN 'sum_off'
-        WHEN share_sum IS NULL OR abs(share_sum - 1) > {share_tolerance}BD THEN 'shares_off' END"""
+        WHEN {is_off} THEN 'sum_off'
+        WHEN share_sum.exact IS NULL OR {shares_are_off} THEN 'shares_off' END"""
     sums = {"detail_mwh": "detail", "stated_mwh": "stated", "share_sum": "detail_share"}
     return (
         generation.where(present("day", "source", "value_mwh"))
@@ -44,7 +46,8 @@ def generation_total_check(
             ),
         )
         .groupBy("area_id", "day")
-        .agg(*named(total_rows="count(stated)", **{name: f"round({exact_sum(v)}, 6)" for name, v in sums.items()}))
+        .agg(*named(total_rows="count(stated)", **{name: exact_sum(value) for name, value in sums.items()}))
+        .select("area_id", "day", "total_rows", *named(**{name: to_places(name, 6) for name in sums}))
         .selectExpr("area_id", "day", f"{finding} AS finding", *_as_doubles(*sums))
         .where("finding IS NOT NULL")
     )
@@ -52,10 +55,11 @@ def generation_total_check(
 
 def exchange_balance_check(exchanges: DataFrame, *, tolerance_mwh: float = 0.5) -> DataFrame:
     """The days on which trade with a country has the wrong sign, no balance, or one that isn't exports plus imports."""
+    is_off = holds(lambda sent, received, net: f"abs({sent} + {received} - {net}) > {tolerance_mwh}BD", *FLOW_COLUMNS)
     finding = f"""CASE
-        WHEN export_mwh > 0 OR import_mwh < 0 THEN 'wrong_sign'
+        WHEN {as_double("export_mwh")} > 0 OR {as_double("import_mwh")} < 0 THEN 'wrong_sign'
         WHEN balance_mwh IS NULL THEN 'no_balance'
-        WHEN abs(export_mwh + import_mwh - balance_mwh) > {tolerance_mwh}BD THEN 'balance_off' END"""
+        WHEN {is_off} THEN 'balance_off' END"""
     keys = ("area_id", "day", "country")
     return (
         exchanges.where(present("day", "country", "value_mwh"))
@@ -63,7 +67,7 @@ def exchange_balance_check(exchanges: DataFrame, *, tolerance_mwh: float = 0.5)
         .groupBy(*keys)
         .agg(*named(**{column: exact_sum(column) for column in FLOW_COLUMNS}))
         .where(f"coalesce({', '.join(FLOW_COLUMNS)}) IS NOT NULL")
-        .fillna(0, ["export_mwh", "import_mwh"])
+        .select(*keys, "balance_mwh", *named(export_mwh=or_zero("export_mwh"), import_mwh=or_zero("import_mwh")))
         .selectExpr(*keys, f"{finding} AS finding", *_as_doubles(*FLOW_COLUMNS))
         .where("finding IS NOT NULL")
     )

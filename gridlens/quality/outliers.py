@@ -6,6 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.functions.amounts import amount, amount_of, as_double, by_size, holds, minus
 from gridlens.functions.dates import month_number
 from gridlens.functions.expressions import computed_once, named, present
 from gridlens.operators.quantiles import exact_quantiles
@@ -20,16 +21,25 @@ _GROUP = ["area_id", "series", "month"]
 _DECIMAL = "DECIMAL(33, 17)"
 
 
+def _exactly(price: str) -> str:
+    return amount_of(price, "DECIMAL(32, 17)")
+
+
 def _midpoint(below: str, above: str) -> str:
-    return f"CAST((CAST({below} AS {_DECIMAL}) + CAST({above} AS {_DECIMAL})) * 0.5 AS {_DECIMAL})"
+    halved = f"(CAST({below}.exact AS {_DECIMAL}) + CAST({above}.exact AS {_DECIMAL})) * 0.5"
+    return amount(f"CAST({halved} AS {_DECIMAL})", f"{below}.beyond / 2 + {above}.beyond / 2")
 
 
 def _deviation(price: str) -> str:
-    return f"(CAST({price} AS {_DECIMAL}) - median_price)"
+    return minus(_exactly(price), "median_price")
+
 
+def _distance(deviation: str) -> str:
+    return f"greatest({by_size(deviation)}, {by_size(deviation, '-')})"
 
-def _median_of_sorted(values: str) -> str:
-    return _midpoint(f"{values}[(size({values}) - 1) DIV 2]", f"{values}[size({values}) DIV 2]")
+
+def _middle_two(values: str) -> tuple[str, str]:
+    return f"{values}[(size({values}) - 1) DIV 2]", f"{values}[size({values}) DIV 2]"
 
 
 def _levels_in_memory(rows: DataFrame, spreads: int) -> DataFrame:
@@ -37,15 +47,17 @@ def _levels_in_memory(rows: DataFrame, spreads: int) -> DataFrame:
 
     Rows that plain doubles show to lie strictly within ``spreads`` are left out early.
     """
-    low, high = (f"CAST(median_price {sign} {spreads} * spread AS DOUBLE)" for sign in "-+")
+    centre = as_double("median_price")
+    low, high = (f"{centre} {sign} ({spreads} * 0.999 * {as_double('spread')} - 1e-12 * abs({centre}))" for sign in "-+")
     suspects = "filter(members, member -> member.price_eur_mwh <= low OR member.price_eur_mwh >= high)"
     return (
         rows.groupBy(*_GROUP)
         .agg(*named(members="collect_list(struct(id, day, price_eur_mwh))"))
         .select("*", computed_once(points="size(members)", ascending="sort_array(members.price_eur_mwh)"))
-        .select("*", computed_once(median_price=_median_of_sorted("ascending")))
-        .selectExpr("*", f"sort_array(transform(ascending, price -> abs({_deviation('price')}))) AS deviations")
-        .select("*", computed_once(spread=_median_of_sorted("deviations")))
+        .select("*", computed_once(median_price=_midpoint(*map(_exactly, _middle_two("ascending")))))
+        .selectExpr("*", f"transform(ascending, price -> {_deviation('price')}) AS deviations")
+        .select("*", computed_once(distances=f"sort_array(transform(deviations, own -> {_distance('own')}))"))
+        .select("*", computed_once(spread=_midpoint(*_middle_two("distances"))))
         .select("*", computed_once(low=low, high=high))
         .selectExpr(*_GROUP, "points", "median_price", "spread", f"inline({suspects})")
     )
@@ -54,14 +66,18 @@ def _levels_in_memory(rows: DataFrame, spreads: int) -> DataFrame:
 def _levels_by_selection(rows: DataFrame, group_count: int) -> DataFrame:
     """All rows with the same figures, for groups of any size, at the cost of several passes."""
 
-    def median(source: DataFrame, value: str, name: str) -> DataFrame:
-        located = exact_quantiles(source, keys=_GROUP, value=value, quantiles={"half": Fraction(1, 2)})
-        medians = located.selectExpr(*_GROUP, "points", f"{_midpoint('half.below', 'half.above')} AS {name}")
-        return as_lookup(materialize(medians), group_count)
+    def middles(source: DataFrame, value: str, size: str | None = None) -> DataFrame:
+        return exact_quantiles(source, keys=_GROUP, value=value, size=size, quantiles={"half": Fraction(1, 2)})
 
-    centred = rows.join(median(rows, "price_eur_mwh", "median_price").drop("points"), _GROUP)
-    deviations = centred.select(*_GROUP, *named(deviation=f"abs({_deviation('price_eur_mwh')})"))
-    return centred.join(median(deviations, "deviation", "spread"), _GROUP)
+    median_price = _midpoint(_exactly("half.below"), _exactly("half.above"))
+    medians = middles(rows, "price_eur_mwh").select(*_GROUP, *named(median_price=median_price))
+    centred = rows.join(as_lookup(materialize(medians), group_count), _GROUP)
+    deviations = centred.select(*_GROUP, computed_once(deviation=_deviation("price_eur_mwh")))
+    distances = deviations.select(*_GROUP, computed_once(distance=_distance("deviation")))
+    spreads = middles(distances, "distance", "distance.size").select(
+        *_GROUP, "points", *named(spread=_midpoint("half.below", "half.above"))
+    )
+    return centred.join(as_lookup(materialize(spreads), group_count), _GROUP)
 
 
 def price_outliers(
@@ -83,17 +99,18 @@ def price_outliers(
         )
     else:
         levels = _levels_in_memory(rows, spreads)
-    deviation = _deviation("price_eur_mwh")
-    return levels.where(f"points >= {min_points} AND spread > 0 AND abs({deviation}) > {spreads} * spread").select(
+    is_far = holds(lambda own, spread: f"{spread} > 0 AND abs({own}) > {spreads} * {spread}", "deviation", "spread")
+    measured = levels.where(f"points >= {min_points}").select("*", computed_once(deviation=_deviation("price_eur_mwh")))
+    return measured.where(is_far).select(
         "id",
         "area_id",
         "series",
         "day",
         "price_eur_mwh",
         *named(
-            median_price="CAST(median_price AS DOUBLE)",
-            spread="CAST(spread AS DOUBLE)",
-            score=f"CAST({deviation} AS DOUBLE) / CAST(spread AS DOUBLE)",
+            median_price=as_double("median_price"),
+            spread=as_double("spread"),
+            score=f"{as_double('deviation')} / {as_double('spread')}",
         ),
     )
 

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridlens.functions.amounts import amount_of, as_double, exact_sum, leader, rounded_quotient
 from gridlens.functions.dates import (
     epoch_second,
     hours_in_day,
@@ -15,9 +16,9 @@ from gridlens.functions.dates import (
     time_in_seconds,
     utc_stamp,
 )
-from gridlens.functions.expressions import leader, literal, named, varies
+from gridlens.functions.expressions import literal, named, varies
 from gridlens.functions.labels import capitalized, matches
-from gridlens.functions.numbers import exact_sum, read_number, rounded_quotient
+from gridlens.functions.numbers import read_number
 from gridlens.functions.python import folded, json_members
 
 
@@ -40,14 +41,22 @@ def printed(value: float) -> Decimal:
 @given(st.lists(st.floats(-1e15, 1e15) | st.integers(-(10**9), 10**9).map(lambda n: n / 1000), min_size=20))
 def test_exact_sum_adds_the_printed_decimals(spark, values):
     with localcontext(prec=60):
-        assert evaluate(spark, exact_sum("x"), values, "DOUBLE") == [sum(map(printed, values))]
+        assert evaluate(spark, f"{exact_sum('x')}.exact", values, "DOUBLE") == [sum(map(printed, values))]
 
 
 def test_exact_sum_skips_nulls_and_is_null_without_values(spark):
-    assert evaluate(spark, exact_sum("x"), [0.1, None, 0.2], "DOUBLE") == [Decimal("0.3")]
+    assert evaluate(spark, exact_sum("x"), [0.1, None, 0.2], "DOUBLE") == [(Decimal("0.3"), 0.0)]
     assert evaluate(spark, exact_sum("x"), [None], "DOUBLE") == [None]
 
 
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [([1e20, 0.1, -1e20, 0.2], 0.3), ([1e-19, 3e-19], 4e-19), ([9e15] * 2000, 1.8e19), ([1e308, 1.0], 1e308)],
+)
+def test_exact_sum_carries_what_a_decimal_cannot_hold(spark, values, expected):
+    assert evaluate(spark, as_double(exact_sum("x")), values, "DOUBLE") == [pytest.approx(expected, rel=1e-15, abs=0)]
+
+
 @pytest.mark.parametrize(("to_even", "rounding"), [(False, ROUND_HALF_UP), (True, ROUND_HALF_EVEN)])
 def test_quotients_are_rounded_once(spark, to_even, rounding):
     draw = random.Random(1)
@@ -118,7 +127,7 @@ def test_literals_survive_quotes_and_backslashes(spark):
 
 def test_leaders_prefer_known_amounts_and_then_the_first_label(spark):
     rows = spark.createDataFrame([("a", None), ("É", -1.0), ("z", -1.0)], "label STRING, amount DOUBLE")
-    assert tuple(rows.agg(*named(top=leader("label", "amount"))).first().top) == ("z", -1.0)
+    assert tuple(rows.agg(*named(top=leader("label", amount_of("amount")))).first().top) == ("z", (-1, 0.0))
 
 
 @pytest.mark.parametrize(("values", "expected"), [([1.0, 1.0], False), ([None, None], False), ([1.0, None], True)])
