@@ -34,76 +34,101 @@ SIGNALS = {
     "price_range": signed_log("(max_price - min_price) / 10"),
 }
 
-_SCORES = "area_id BIGINT, day DATE, signals INT, score DOUBLE, main_signal STRING, main_departure DOUBLE"
+_SCORES = (
+    "area_id BIGINT, day DATE, signals INT, score DOUBLE, main_signal STRING, main_departure DOUBLE, reason STRING"
+)
+
+# Why a day has no score, from the least that is known about a signal to the most.
+REASONS = ("no_values", "short_history", "no_variation")
+
+# A local level or a weekday's needs this many days. With fewer, the area's overall level stands in.
+_MIN_NEIGHBOURS = 5
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
 
 def _departures(days: DataFrame, min_days: int) -> DataFrame:
-    """Each signal's ``departure`` from normal per area and day, in robust standard deviations."""
+    """Each signal's ``departure`` from normal per area and day, in robust standard deviations.
+
+    Where it is null, ``reason`` is the place in ``REASONS`` that tells why.
+    """
     of_signal = ["area_id", "signal"]
+    overall, same_weekday = over(of_signal), over([*of_signal, "weekday(day)"])
     nearby = over(of_signal, ["day"], "RANGE BETWEEN 14 PRECEDING AND 14 FOLLOWING")
-    same_weekday = over([*of_signal, "weekday(day)"])
-    weekly = f"IF(count(*) {same_weekday} >= 5, percentile(excess, 0.5) {same_weekday}, 0)"
+    level = f"""IF(count(value) {nearby} >= {_MIN_NEIGHBOURS},
+        percentile(value, 0.5) {nearby}, percentile(value, 0.5) {overall})"""
+    weekly = f"IF(count(excess) {same_weekday} >= {_MIN_NEIGHBOURS}, percentile(excess, 0.5) {same_weekday}, 0)"
     # Where more than half of the days are exactly normal, the median departure is zero and the mean stands in.
-    typical = f"coalesce(nullif(percentile(abs(rest), 0.5) {over(of_signal)}, 0), avg(abs(rest)) {over(of_signal)})"
+    typical = f"coalesce(nullif(percentile(abs(rest), 0.5) {overall}, 0), avg(abs(rest)) {overall})"
+    reason = f"CASE WHEN value IS NULL THEN 0 WHEN days < {min_days} THEN 1 WHEN typical <= 1e-9 THEN 2 END"
+    departure = f"IF(reason IS NULL, rest / ({_MAD_TO_SIGMA} * typical), NULL)"
     return (
         days.select("area_id", "day", *named(**SIGNALS))
         .unpivot(["area_id", "day"], list(SIGNALS), "signal", "value")
-        .where("value IS NOT NULL")
         # One shuffle by area serves all windows and the scoring.
         .repartition("area_id")
-        .selectExpr("*", f"value - percentile(value, 0.5) {nearby} AS excess", f"count(*) {nearby} AS neighbours")
-        .where("neighbours >= 5")
+        .selectExpr("*", f"value - {level} AS excess")
         .selectExpr("*", f"excess - {weekly} AS rest")
-        .selectExpr("*", f"{typical} AS typical", f"count(*) {over(of_signal)} AS days")
-        .where(f"days >= {min_days} AND typical > 1e-9")
-        .selectExpr("area_id", "day", "signal", f"rest / ({_MAD_TO_SIGMA} * typical) AS departure")
+        .selectExpr("*", f"{typical} AS typical", f"count(value) {overall} AS days")
+        .select("area_id", "day", "signal", *named(reason=reason, departure=departure))
     )
 
 
 def _correlations(departures: np.ndarray) -> np.ndarray:
     """Correlations of clipped departures, so that unusual days don't define normal, shrunk to stay invertible."""
     tame = np.nan_to_num(np.clip(departures, -3, 3))
-    tame /= np.linalg.norm(tame, axis=0)
+    tame /= np.linalg.norm(tame, axis=0).clip(1e-300)
     shrinkage = max(0.05, tame.shape[1] / sum(tame.shape))
     return (1 - shrinkage) * tame.T @ tame + shrinkage * np.eye(tame.shape[1])
 
 
+def _calibrated(scores: np.ndarray) -> np.ndarray:
+    """Scores shrunk so that their median and upper quartile are at most those of a standard normal distribution."""
+    median, quartile = np.nanquantile(scores, [0.5, 0.75])
+    return (scores - max(median, 0)) / max(_MAD_TO_SIGMA * (quartile - median), 1)
+
+
 def _score_area(rows: pd.DataFrame) -> pd.DataFrame:
     """Score one area's days, a calendar's worth at most, by Mahalanobis distance over the signals each day has."""
-    table = rows.pivot(index="day", columns="signal", values="departure")
-    departures = table.to_numpy()
-    correlations = _correlations(departures)
-    patterns, pattern_of_day = np.unique(~np.isnan(departures), axis=0, return_inverse=True)
-    scored = []
-    for number, known in enumerate(patterns):
-        days = pattern_of_day == number
-        own = departures[np.ix_(days, known)]
-        precision = np.linalg.inv(correlations[np.ix_(known, known)])
-        weighted = own @ precision
-        main = np.abs(weighted / np.sqrt(precision.diagonal())).argmax(axis=1)
-        # The Wilson-Hilferty transform makes squared distances over different numbers of signals comparable.
-        variance = 2 / (9 * known.sum())
-        columns = {
-            "area_id": rows["area_id"].iloc[0],
-            "day": table.index[days],
-            "signals": known.sum(),
-            "score": (np.cbrt((weighted * own).mean(axis=1)) - 1 + variance) / np.sqrt(variance),
-            "main_signal": table.columns[known][main],
-            "main_departure": own[np.arange(len(own)), main],
-        }
-        scored.append(pd.DataFrame(columns))
-    return pd.concat(scored)
-
-
-def unusual_days(facts: Facts, *, min_days: int = 14, threshold: float = 4.0) -> DataFrame:
-    """Every day that can be scored, with its ``rank`` in its area from the most unusual down.
-
-    ``score`` is roughly standard normal on ordinary days, and ``unusual`` tells whether it exceeds ``threshold``.
-    ``main_signal`` is the signal that the others explain least, and ``main_departure`` its signed departure. A
-    signal counts once the area has it on ``min_days`` days, and on five days around the one that is scored.
+    table = rows.pivot(index="day", columns="signal", values="departure").dropna(axis="columns", how="all")
+    departures = table.to_numpy(float)
+    scores, main_departures = np.full((2, len(table)), np.nan)
+    main_signals = np.full(len(table), None)
+    if departures.size:
+        correlations = _correlations(departures)
+        patterns, pattern_of_day = np.unique(~np.isnan(departures), axis=0, return_inverse=True)
+        for number in np.flatnonzero(patterns.any(axis=1)):
+            days, known = pattern_of_day == number, patterns[number]
+            own = departures[np.ix_(days, known)]
+            precision = np.linalg.inv(correlations[np.ix_(known, known)])
+            weighted = own @ precision
+            main = np.abs(weighted / np.sqrt(precision.diagonal())).argmax(axis=1)
+            # The Wilson-Hilferty transform makes squared distances over different numbers of signals comparable.
+            variance = 2 / (9 * known.sum())
+            scores[days] = (np.cbrt((weighted * own).mean(axis=1)) - 1 + variance) / np.sqrt(variance)
+            main_signals[days], main_departures[days] = table.columns[known][main], own[np.arange(len(own)), main]
+        scores = _calibrated(scores)
+    reasons = rows.groupby("day")["reason"].max().map(dict(enumerate(REASONS)))
+    columns = {
+        "area_id": rows["area_id"].iloc[0],
+        "day": table.index,
+        "signals": (~np.isnan(departures)).sum(axis=1),
+        "score": scores,
+        "main_signal": main_signals,
+        "main_departure": main_departures,
+        "reason": np.where(np.isnan(scores), reasons[table.index], None),
+    }
+    return pd.DataFrame(columns)
+
+
+def unusual_days(facts: Facts, *, min_days: int = 5, threshold: float = 4.0) -> DataFrame:
+    """Every day of every area, with its ``rank`` in the area from the most unusual down.
+
+    ``score`` is scaled like a standard normal variable over an area's ordinary days, but is no probability: faulty
+    rows and spikes give it a long tail. ``unusual`` tells whether it exceeds ``threshold``. ``main_signal`` is the
+    signal that the others explain least, and ``main_departure`` its signed departure. A signal counts once the area
+    has it on ``min_days`` days. A day without any such signal ranks last, with a null score and one of ``REASONS``.
     """
     scores = _departures(daily_system_facts(facts), min_days).groupBy("area_id").applyInPandas(_score_area, _SCORES)
     return scores.selectExpr(
@@ -111,10 +136,11 @@ def unusual_days(facts: Facts, *, min_days: int = 14, threshold: float = 4.0) ->
         "day",
         f"row_number() {over(['area_id'], ['round(score, 9) DESC', 'day'])} AS rank",
         "score",
-        f"score > {threshold} AS unusual",
+        f"coalesce(score > {threshold}, false) AS unusual",
         "signals",
         "main_signal",
         "main_departure",
+        "reason",
     )
 
 

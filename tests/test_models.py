@@ -17,7 +17,7 @@ from gridlens.models.seasonal_effects import price_seasonal_effects
 from gridlens.models.shapes import MEAN_SHAPES, price_shape_clusters
 from gridlens.models.unusual_days import unusual_days
 from gridlens.schema import DEMAND, GENERATION, PRICES
-from gridlens.sources.folders import read_table, read_tables
+from gridlens.sources.folders import read_facts, read_table, read_tables
 from tests.builders import facts, frame
 from tests.compare import assert_same_rows, tuples
 
@@ -200,3 +200,23 @@ def test_scores_stay_finite_beside_a_huge_negative_value(spark):
     scores = unusual_days(facts(spark, demand=demand)).toPandas().set_index("rank")
     assert np.isfinite(scores.score).all()
     assert scores.day[1] == SPLIT + timedelta(20) and scores.main_departure[1] < 0
+
+
+def test_every_area_day_is_ranked_or_told_why_it_has_no_score(spark):
+    far_apart = [{"day": SPLIT + timedelta(40 * n), "value_mwh": 8000.0 if n == 3 else 800.0 + n} for n in range(8)]
+    constant = [{"area_id": 2, "day": SPLIT + timedelta(n), "value_mwh": 5.0} for n in range(6)]
+    others = [{"day": SPLIT + timedelta(1)}, {"area_id": 3, "day": SPLIT, "value_mwh": 1.0}]
+    ranked = unusual_days(facts(spark, demand=[{**row, "series": "Demanda"} for row in far_apart + constant + others]))
+    assert tuples(ranked.where("unusual"), "area_id", "day", "rank") == [(1, SPLIT + timedelta(120), 1)]
+    assert tuples(ranked.groupBy("area_id", ranked.score.isNull(), "reason").count()) == [
+        (1, False, None, 8),
+        (1, True, "no_values", 1),
+        (2, True, "no_variation", 6),
+        (3, True, "short_history", 1),
+    ]
+
+
+def test_no_day_of_sparse_histories_is_left_out(spark, data_root):
+    tables = read_facts(spark, str(data_root / "sf0.001"))
+    days = {day for rows in tables.values() for day in tuples(rows.where("day IS NOT NULL"), "area_id", "day")}
+    assert tuples(unusual_days(tables), "area_id", "day") == sorted(days)
