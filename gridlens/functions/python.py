@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import sys
 import unicodedata
 from collections import Counter
@@ -22,10 +23,40 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+def _decode(text: str):
+    return json.loads(text, object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse_constant)
+
+
+def _decode_deep(text: str):
+    """Decode JSON that is nested too deeply for recursion: each list or object alone, from the inside out."""
+
+    def decoded(pieces: list[str], children: list):
+        value, inner = _decode("".join(pieces)), iter(children)
+        if type(value) is tuple:
+            return tuple((name, next(inner) if member == [] else member) for name, member in value)
+        return [next(inner) if entry == [] else entry for entry in value]
+
+    unclosed = [(["["], [])]
+    for piece in re.findall(r'"(?:[^"\\]|\\.)*+"?|[][{}]|[^][{}"]+', text, re.DOTALL):
+        if piece in ("[", "{"):
+            unclosed[-1][0].append("[]")
+            unclosed.append(([], []))
+        unclosed[-1][0].append(piece)
+        if piece in ("]", "}") and len(unclosed) > 1:
+            value = decoded(*unclosed.pop())
+            unclosed[-1][1].append(value)
+    ((pieces, children),) = unclosed
+    (document,) = decoded([*pieces, "]"], children)
+    return document
+
+
 def _count_members(body: str) -> list[tuple[str, str, int]]:
     try:
-        document = json.loads(body, object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        try:
+            document = _decode(body)
+        except RecursionError:
+            document = _decode_deep(body)
+    except ValueError:
         return []
     counts = Counter()
     pending = [("", document)] if type(document) is tuple else []

@@ -120,6 +120,14 @@ def test_json_members_are_counted_at_any_depth(spark):
     assert others == [[], []]
 
 
+def test_json_members_of_a_body_too_deep_for_recursion(spark):
+    deep = '{"a":' + "[" * 30_000 + '{"b":"]\\"{","c":[]},0,{"b":1}' + "]" * 30_000 + ',"d":{}}'
+    members, *others = evaluate(spark, json_members("x"), [deep, deep[:-1], deep + "]", deep.replace(",0,", ",,")])
+    expected = [("a", "array"), ("a.b", "number"), ("a.b", "string"), ("a.c", "array"), ("d", "object")]
+    assert sorted(members) == [(*member, 1) for member in expected]
+    assert others == [[], [], []]
+
+
 def test_literals_survive_quotes_and_backslashes(spark):
     values = ["it's a \\ 'label'", date(2024, 2, 29), datetime(2026, 9, 6, 0, 30, 0, 1)]
     assert list(spark.sql(f"SELECT {', '.join(map(literal, values))}").first()) == values
