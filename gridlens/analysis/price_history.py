@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.defaults import BASE_YEAR, PEAK_YEAR
 from gridlens.functions.expressions import named, over, present
 from gridlens.functions.numbers import percent
+from gridlens.operators.quantiles import exact_quantiles
 from gridlens.operators.series import daily_spot_prices
 from gridlens.schema import PRICES
 from gridlens.sources.folders import read_table
@@ -77,22 +79,24 @@ def price_shock_index(prices: DataFrame, *, base_year: int = BASE_YEAR, peak_yea
 def approx_price_quantiles(
     prices: DataFrame, percentiles: Sequence[int] = REPORTED_PERCENTILES, *, accuracy: int = 4000
 ) -> DataFrame:
-    """Price quantiles per area and year, and per year over all areas (null ``area_id``), from mergeable summaries.
+    """Price quantiles per area and year, and per year over all areas (null ``area_id``).
 
-    Each is a price that occurs, at most 1 / ``accuracy`` of the group's rows away from the true position.
+    Each is a price that occurs, at most 1 / ``accuracy`` of the group's rows away from the true position. An area's
+    quantiles come from mergeable summaries. A whole year's would all be merged in one task, so there the positions
+    are found by counting instead.
     """
+    rows = prices.where(present("day", "price_eur_mwh")).selectExpr("area_id", "year(day) AS year", "price_eur_mwh")
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
+    by_area = rows.groupBy("area_id", "year").agg(
+        *named(points="count(*)", price=f"percentile_approx(price_eur_mwh, array({fractions}), {accuracy})")
+    )
+    quantiles = {f"p{percentile}": Fraction(percentile, 100) for percentile in percentiles}
+    by_year = exact_quantiles(rows, keys=["year"], value="price_eur_mwh", quantiles=quantiles).selectExpr(
+        "year", "points", f"array({', '.join(f'p{percentile}.below' for percentile in percentiles)}) AS price"
+    )
     return (
-        prices.where(present("day", "price_eur_mwh"))
-        .selectExpr("area_id", "year(day) AS year", "price_eur_mwh")
-        .groupingSets([["area_id", "year"], ["year"]], "area_id", "year")
-        .agg(
-            *named(
-                points="count(*)",
-                pct=f"array({', '.join(map(str, percentiles))})",
-                price=f"percentile_approx(price_eur_mwh, array({fractions}), {accuracy})",
-            )
-        )
+        by_area.unionByName(by_year, allowMissingColumns=True)
+        .selectExpr("*", f"array({', '.join(map(str, percentiles))}) AS pct")
         .selectExpr("area_id", "year", "points", "inline(arrays_zip(pct, price))")
         .select("area_id", "year", "pct", "points", "price")
     )
