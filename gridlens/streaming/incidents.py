@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.functions.expressions import named
 from gridlens.operators.responses import HAS_BAD_STATUS, HAS_BLANK_BODY
 from gridlens.operators.spells import unbroken_spells
+from gridlens.operators.stacking import union_all
 from gridlens.plans.publish import new_output
 from gridlens.schema import PAYLOADS, Table
 from gridlens.sources.folders import stream_table
@@ -33,7 +34,10 @@ FETCH_INCIDENTS = Table(
         "failures": "BIGINT",
         "datasets": "INT",
         "unanswered": "BIGINT",
+        "names": "ARRAY<STRING>",
     },
+    dated_by="last_at",
+    sorted_by=("area_id",),
 )
 
 INCIDENT_GAP = timedelta(minutes=30)
@@ -50,19 +54,32 @@ def fetch_incidents(failures: DataFrame, max_gap: timedelta = INCIDENT_GAP) -> D
         "unanswered": "sum(unanswered)",
     }
     return unbroken_spells(moments, keys=["area_id"], stamp="fetched_at", max_gap=max_gap, totals=totals).selectExpr(
-        "area_id", "first_at", "last_at", "failures", "size(names) AS datasets", "unanswered"
+        "area_id", "first_at", "last_at", "failures", "size(names) AS datasets", "unanswered", "names"
     )
 
 
-def _stage_batch(max_gap: timedelta, base: Snapshot, failures: DataFrame, _: Scratch) -> list[Change]:
-    """A late failure can bridge two incidents, so those of every area with a new failure are worked out again."""
-    known = base.read(FAILED_REQUESTS)
-    added = base.stage(FAILED_REQUESTS, failures.distinct().join(known, "payload_id", "left_anti"))
-    new_failures = base.staged_rows(added)
-    areas = new_failures.select("area_id").distinct()
-    regrouped = fetch_incidents(known.join(areas, "area_id", "left_semi").unionByName(new_failures), max_gap)
-    untouched = base.read(FETCH_INCIDENTS).join(areas, "area_id", "left_anti")
-    return [added, base.stage_replacement(FETCH_INCIDENTS, untouched.unionByName(regrouped))]
+def _stage_batch(max_gap: timedelta, base: Snapshot, failures: DataFrame, scratch: Scratch) -> list[Change]:
+    """A late failure can bridge two incidents, so those within reach of an area's new failures are formed again."""
+    failures = scratch.table(failures.distinct())
+    (earliest,) = failures.selectExpr("min(fetched_at)").collect()[0]
+    if earliest is None:
+        return []
+    gap = f"INTERVAL '{max_gap.total_seconds():f}' SECOND"
+    reach = failures.groupBy("area_id").agg(*named(since=f"min(fetched_at) - {gap}", until=f"max(fetched_at) + {gap}"))
+    first_period = base.period_of(FETCH_INCIDENTS, max(earliest, datetime.min + max_gap) - max_gap)
+    recent = base.read(FETCH_INCIDENTS, {period for period in base.periods(FETCH_INCIDENTS) if period >= first_period})
+    reopened = scratch.table(recent.join(reach, "area_id").where("last_at >= since AND first_at <= until"))
+
+    # The reopened incidents of an area follow each other, and hold all its known failures between their ends.
+    first, last = reopened.selectExpr("min(first_at)", "max(last_at)").collect()[0]
+    spans = reopened.groupBy("area_id").agg(*named(first_at="min(first_at)", last_at="max(last_at)"))
+    months = range(base.period_of(FAILED_REQUESTS, first), base.period_of(FAILED_REQUESTS, last) + 1)
+    known = base.read(FAILED_REQUESTS, months).join(spans, "area_id").where("fetched_at BETWEEN first_at AND last_at")
+    added = failures.join(known, "payload_id", "left_anti")
+    periods = base.periods_of(FETCH_INCIDENTS, reopened)
+    untouched = base.read(FETCH_INCIDENTS, periods).join(reopened, ["area_id", "first_at"], "left_anti")
+    incidents = untouched.unionByName(fetch_incidents(union_all([known, added]), max_gap))
+    return [base.stage(FAILED_REQUESTS, added), base.stage(FETCH_INCIDENTS, incidents, replaces=periods)]
 
 
 def stream_fetch_incidents(
@@ -71,7 +88,7 @@ def stream_fetch_incidents(
     """Keep the incidents of a stream of responses. A request failed if its status isn't 200 or its body is blank."""
     failures = responses.where(f"{HAS_BAD_STATUS} OR {HAS_BLANK_BODY}").select(*FAILED_REQUESTS.columns)
     snapshot = run_stream(FETCH_INCIDENTS.name, failures, output, partial(_stage_batch, max_gap), every=every)
-    return snapshot.read(FETCH_INCIDENTS)
+    return snapshot.read(FETCH_INCIDENTS).drop("names")
 
 
 def query_stream_fetch_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

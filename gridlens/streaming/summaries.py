@@ -30,7 +30,6 @@ BAND_PRICES = Table(
         "price_sum": "DOUBLE",
     },
     dated_by="day",
-    grain="year",
     sorted_by=("area_id", "day"),
 )
 
@@ -59,7 +58,6 @@ SUPPLY_DEMAND = Table(
         "state": "STRING",
     },
     dated_by="day",
-    grain="year",
     sorted_by=("area_id", "day"),
 )
 
