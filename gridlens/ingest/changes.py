@@ -37,14 +37,16 @@ def payload_revisions(payloads: DataFrame) -> DataFrame:
     """
     time = {c: f"IF(dataset = '{PRICES.name}', {POINT_KEY[c]}, NULL)" for c in ("second_of_day", "utc_offset")}
     key = {**POINT_KEY, **time, "title": "point.title"}
-    # Responses are already partitioned by their id, so picking a key's last point needs no shuffle.
+    keys = ["dataset", "area_id", *key]
+    # One shuffle serves both picking a key's last point and finding its neighbours within a minute.
     versions = (
         explode_points(usable_responses(payloads, *FACT_TABLES), "dataset", "area_id", *FETCH_ORDER)
-        .groupBy("dataset", "area_id", *FETCH_ORDER, *named(**key))
-        .agg(*named(value="max_by(point.value, position)"))
+        .select("*", *named(**key, value="point.value", minute=minute_number("fetched_at")))
+        .repartition(*keys, "minute")
+        .groupBy(*keys, "minute", *FETCH_ORDER)
+        .agg(*named(value="max_by(value, position)"))
     )
-    keys = ["dataset", "area_id", *key]
-    linked = with_neighbours(versions, keys=keys, order=FETCH_ORDER, block=minute_number("fetched_at"), carry=["value"])
+    linked = with_neighbours(versions, keys=keys, order=FETCH_ORDER, block="minute", carry=["value"])
     revises = "previous IS NOT NULL AND NOT (previous.value <=> value)"
     return (
         linked.groupBy(*keys)

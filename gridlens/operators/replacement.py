@@ -8,17 +8,17 @@ if no later response does. Responses take effect in the order of their ``turn``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gridlens.functions.dates import is_calendar_window
+from gridlens.functions.dates import is_calendar_window, month_number
 from gridlens.functions.expressions import literal, named
 from gridlens.operators.responses import FETCH_ORDER
 from gridlens.schema import FACT_TABLES, FactTable
 
-_STEP_COLUMNS = ("dataset", "area_id", "payload_id", "fetched_at", "point_count")
+_STEP_COLUMNS = ("dataset", "area_id", "payload_id", "fetched_at", "point_count", "months")
 _FETCHED = f"struct({', '.join(FETCH_ORDER)})"
 
 
@@ -34,7 +34,7 @@ def calendar_steps(responses: DataFrame) -> DataFrame:
     return (
         responses.where("feeds IS NOT NULL")
         .groupBy("dataset", "area_id", "window_start", "window_end")
-        .agg(*named(last=f"max_by(struct(payload_id, fetched_at, point_count), {_FETCHED})"))
+        .agg(*named(last=f"max_by(struct(payload_id, fetched_at, point_count, months), {_FETCHED})"))
         .select("*", "last.*")
         .select(*_STEP_COLUMNS, *named(clear_from="window_start", clear_to="window_end", turn="window_start"))
     )
@@ -51,11 +51,19 @@ def calendar_requests(
     return payloads.where(f"window_start BETWEEN {literal(first_day)} AND {literal(last_day)} AND ({is_whole})")
 
 
-def day_claims(steps: DataFrame) -> DataFrame:
-    """The ``last_turn`` that cleared each dataset, area and day."""
+def day_claims(steps: DataFrame, months: Collection[int]) -> DataFrame:
+    """The ``last_turn`` that cleared each dataset, area and day of some ``months``, given as yyyyMM.
+
+    Only months that hold rows or points need claims, so a span that reaches far beyond them costs nothing more.
+    """
+    listed = f"CAST(array({', '.join(map(str, sorted(months)))}) AS ARRAY<INT>)"
+    spanned = f"filter({listed}, m -> m >= {month_number('clear_from')} AND m <= {month_number('clear_to')})"
+    start = "make_date(CAST(month DIV 100 AS INT), month % 100, 1)"
+    days = f"sequence(unix_date(greatest({start}, clear_from)), unix_date(least(last_day({start}), clear_to)))"
     return (
-        steps.selectExpr("*", "explode(sequence(0, datediff(clear_to, clear_from))) AS n")
-        .groupBy("dataset", "area_id", *named(day="date_add(clear_from, n)"))
+        steps.selectExpr("dataset", "area_id", "clear_from", "clear_to", "turn", f"explode({spanned}) AS month")
+        .selectExpr("*", f"explode({days}) AS n")
+        .groupBy("dataset", "area_id", *named(day="date_from_unix_date(n)"))
         .agg(*named(last_turn="max(turn)"))
     )
 

@@ -8,15 +8,16 @@ A body holds series of points; for exchanges the series sit one level deeper, un
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridlens.functions.dates import is_time, read_day, time_in_seconds
+from gridlens.functions.dates import is_time, month_number, read_day, time_in_seconds
 from gridlens.functions.expressions import computed_once, literal, literals
 from gridlens.functions.labels import capitalized
-from gridlens.operators.sizing import spread_if_small
+from gridlens.operators.sizing import leaves_cores_idle, sieve
 from gridlens.schema import EXCHANGES, FACT_TABLES, GENERATION, PAYLOADS, PRICES, FactTable
 
 REJECTIONS = ("unknown_dataset", "bad_status", "blank_body", "bad_json", "bad_point")
@@ -39,9 +40,16 @@ POINT_KEY = {
     "country": capitalized("point.country"),
 }
 
-_STRICT_JSON = (
-    "map('columnNameOfCorruptRecord', 'unreadable', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-)
+# Plain JSON, of any depth and with numbers and texts of any length.
+_JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": "unreadable",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+
+# A member name that no body can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def _titled(member: str, entry: str) -> str:
@@ -52,7 +60,7 @@ def _body_type(table: FactTable) -> str:
     """Only the fields that the table reads, so that any other field may hold anything."""
     share = ", percentage: DOUBLE" if table is GENERATION else ""
     series = _titled("values", f"STRUCT<datetime: STRING, value: DOUBLE{share}>")
-    return f"STRUCT<included: ARRAY<{_titled('content', series) if table is EXCHANGES else series}>>"
+    return f"STRUCT<included: ARRAY<{_titled('content', series) if table is EXCHANGES else series}>, {_SEAL}: BOOLEAN>"
 
 
 def _flat_map(entries: str, entry: str, each: str) -> str:
@@ -79,15 +87,17 @@ def _points(table: FactTable, document: str) -> str:
 def _read_body(table: FactTable) -> str:
     """The points of ``body``, or null unless it is exactly one JSON object of the table's shape.
 
-    ``from_json`` stops reading after the first value. Inside a wrapper, whatever follows that value is an error.
+    ``from_json`` stops reading after the first value. So the body is put into a list before a seal, which is read as
+    the second and last entry only if the body is one value. A body cannot forge that without knowing the seal.
     """
-    wrapped = """concat('{"documents":[', body, '],"closed":true}')"""
-    schema = f"documents ARRAY<{_body_type(table)}>, closed BOOLEAN, unreadable STRING"
-    document = "get(parsed.documents, 0)"
-    is_sound = f"parsed.unreadable IS NULL AND parsed.closed AND size(parsed.documents) = 1 AND {document} IS NOT NULL"
+    wrapped = f"""concat('{{"{_SEAL}":[', body, ',{{"{_SEAL}":true}}]}}')"""
+    schema = f"{_SEAL} ARRAY<{_body_type(table)}>, unreadable STRING"
+    document, seal = f"get(parsed.{_SEAL}, 0)", f"get(parsed.{_SEAL}, 1).{_SEAL}"
+    is_sound = f"parsed.unreadable IS NULL AND {seal} AND {document} IS NOT NULL"
+    options = f"map({', '.join(map(literals, _JSON_OPTIONS.items()))})"
     points = f"IF({is_sound}, coalesce({_points(table, document)}, array()), NULL)"
     # The lambda gives the parsed body a name, so that it is parsed once however often it is used.
-    return f"transform(array(from_json({wrapped}, {literal(schema)}, {_STRICT_JSON})), parsed -> {points})[0]"
+    return f"transform(array(from_json({wrapped}, {literal(schema)}, {options})), parsed -> {points})[0]"
 
 
 def _distinct_slices(start: int, length: int) -> str:
@@ -96,8 +106,16 @@ def _distinct_slices(start: int, length: int) -> str:
 
 
 def delivered_once(payloads: DataFrame) -> DataFrame:
-    """One row per response, ready for parsing. Each task drops its own repeats before the shuffle."""
-    return spread_if_small(payloads.dropDuplicates(["payload_id"]), *FETCH_ORDER)
+    """One row per response, ready for parsing.
+
+    The repeated ids are found from that column alone, and only their rows are shuffled. All other bodies are parsed
+    where they are read, unless there are too few to keep the cores busy.
+    """
+    if leaves_cores_idle(payloads):
+        cores = payloads.sparkSession.sparkContext.defaultParallelism
+        return payloads.repartition(cores, "payload_id").dropDuplicates(["payload_id"])
+    single, repeated = sieve(payloads, payloads.groupBy("payload_id").count().where("count > 1").drop("count"))
+    return single.unionByName(repeated.dropDuplicates(["payload_id"]))
 
 
 def parse_responses(payloads: DataFrame, tables: Sequence[FactTable] = FACT_TABLES) -> DataFrame:
@@ -105,7 +123,8 @@ def parse_responses(payloads: DataFrame, tables: Sequence[FactTable] = FACT_TABL
 
     The verdict is the first of ``REJECTIONS`` that applies, else ``empty`` without points, else ``ok``. A dataset
     that is not among ``tables`` is unknown. Only an ok response has ``points``, ``point_count``, ``first_day``,
-    ``last_day`` and the table that it ``feeds``; only a rejected one keeps its ``body``. No body raises an error.
+    ``last_day``, the ``months`` with points and the table that it ``feeds``; only a rejected one keeps its ``body``. A
+    number too large for a double is bad JSON. No body raises an error.
     """
     datasets_by_reader = defaultdict(list)
     for table in tables:
@@ -114,11 +133,12 @@ def parse_responses(payloads: DataFrame, tables: Sequence[FactTable] = FACT_TABL
     has_bad_point = f"""exists(points, point -> point.country IS NULL OR point.title IS NULL)
         OR exists(days, day -> day IS NULL)
         OR (dataset = '{PRICES.name}' AND NOT forall({_distinct_slices(12, 8)}, text -> {is_time("text")}))"""
+    has_infinity = "arrays_overlap(concat(points.value, points.share), array(double('inf'), double('-inf')))"
     verdict = f"""CASE
         WHEN dataset NOT IN ({literals(table.name for table in tables)}) THEN 'unknown_dataset'
         WHEN {HAS_BAD_STATUS} THEN 'bad_status'
         WHEN {HAS_BLANK_BODY} THEN 'blank_body'
-        WHEN points IS NULL THEN 'bad_json'
+        WHEN points IS NULL OR {has_infinity} THEN 'bad_json'
         WHEN {has_bad_point} THEN 'bad_point'
         WHEN size(points) = 0 THEN 'empty'
         ELSE 'ok' END"""
@@ -128,6 +148,7 @@ def parse_responses(payloads: DataFrame, tables: Sequence[FactTable] = FACT_TABL
         "point_count": "CAST(size(points) AS BIGINT)",
         "first_day": "array_min(days)",
         "last_day": "array_max(days)",
+        "months": f"array_distinct(transform(days, day -> {month_number('day')}))",
     }
     return (
         delivered_once(payloads)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridlens.functions.expressions import named
 
 # Adaptive execution merges partitions up to about this size, so a smaller input leaves cores without work.
 MIN_BYTES_PER_CORE = 1 << 20
@@ -10,31 +13,65 @@ MIN_BYTES_PER_CORE = 1 << 20
 # A hash table of this many narrow rows takes under 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# So much text counts as one more narrow row.
+_TEXT_BYTES_PER_ROW = 64
+
+# A sieve has this many words of 64 bits at most, however many keys went into it.
+_SIEVE_WORDS = 1 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate of a frame's size, which for a scan is the size of its files. No data is read."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small input on whose rows costly work follows; leave a large one as it is.
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether an input is so small that it should be spread over the cores before costly work on its rows.
 
     Spark sizes partitions by compressed bytes, and so hands a megabyte of JSON, ten times as much to parse, to a
     single task.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * MIN_BYTES_PER_CORE else rows
+    return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * MIN_BYTES_PER_CORE
 
 
-def fits_broadcast(row_count: int) -> bool:
-    return row_count <= MAX_BROADCAST_ROWS
+def fits_broadcast(keys: DataFrame, row_count: int | None = None) -> bool:
+    """Whether a written table is small. It is measured, unless it has no text and the caller knows its rows.
+
+    Spark's own choice goes by file size, and runs of days or ids compress far too well for that to be safe.
+    """
+    texts = [f"coalesce(octet_length(`{column}`), 0)" for column, kind in keys.dtypes if kind == "string"]
+    if texts or row_count is None:
+        row_count = keys.selectExpr(f"sum(1 + ({' + '.join(texts) or 0}) / {_TEXT_BYTES_PER_ROW})").collect()[0][0]
+    return (row_count or 0) <= MAX_BROADCAST_ROWS
 
 
 def as_lookup(keys: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a written table of narrow, unique keys as the side of a join that is hashed: broadcast if it is small.
+    """Mark a written table of narrow rows for broadcast if it is small. A larger one gets a join that can spill."""
+    return keys.hint("broadcast" if fits_broadcast(keys, row_count) else "merge")
+
 
-    Its rows are counted unless the caller knows their number. Spark's own choice goes by file size, and runs of
-    days or ids compress far too well for that to be safe.
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that surely equal none of the ``keys`` and those that may.
+
+    Each key sets one bit in a broadcast table of fixed size.
     """
-    is_small = fits_broadcast(keys.count() if row_count is None else row_count)
-    return keys.hint("broadcast" if is_small else "shuffle_hash")
+    slot = f"xxhash64({', '.join(keys.columns)})"
+    word, bit = f"pmod(shiftright({slot}, 6), {_SIEVE_WORDS})", f"shiftleft(1L, CAST({slot} & 63 AS INT))"
+    words = F.broadcast(keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})")))
+    is_set = F.expr(f"_word = {word} AND (_bits & {bit}) <> 0")
+    return rows.join(words, is_set, "left_anti"), rows.join(words, is_set, "left_semi")
+
+
+def matching(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
+    """The rows that equal one of some written keys. However many those are, few other rows are shuffled."""
+    if fits_broadcast(keys, key_count):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return sieve(rows, keys)[1].join(keys.hint("merge"), keys.columns, "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that equal none of some written keys: most of them unshuffled, and the few that took a shuffle."""
+    if fits_broadcast(keys, key_count):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti"), rows.limit(0)
+    cleared, suspects = sieve(rows, keys)
+    return cleared, suspects.join(keys.hint("merge"), keys.columns, "left_anti")

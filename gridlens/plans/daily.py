@@ -18,7 +18,9 @@ from gridlens.functions.expressions import literal, literals, named
 from gridlens.ingest.requests import resume_day
 from gridlens.operators.replacement import observed_steps
 from gridlens.operators.responses import FETCH_ORDER, IS_REJECTED
+from gridlens.operators.sizing import matching
 from gridlens.operators.stacking import summarise_facts
+from gridlens.plans.intake import Landing
 from gridlens.plans.loading import RangeLoad, logged_outcomes, parse_once, stage_load_log, stage_quarantine
 from gridlens.plans.runs import Run, concurrently, stored_facts
 from gridlens.plans.setup import working_copy
@@ -27,29 +29,35 @@ from gridlens.sources.folders import read_table
 from gridlens.sources.scratch import Scratch
 from gridlens.sources.store import Store
 
+# The stored days that the ready-made load with a look back reopens.
+LOOKBACK_DAYS = 7
 
-def _due(payloads: DataFrame, last_days: DataFrame, today: date, lookback_days: int) -> DataFrame:
+
+def _due(payloads: DataFrame | Landing, last_days: DataFrame, today: date, lookback_days: int) -> DataFrame:
     """The responses that lie between the ``last_day`` of their area, or table and area, and today.
 
     Only envelopes are joined here, so no body is shuffled by area.
     """
     start = resume_day(f"date_sub(last_day, {lookback_days})")
     return (
-        payloads.where(f"dataset IN ({literals(FACT_NAMES)})")
+        (payloads.envelopes if isinstance(payloads, Landing) else payloads)
+        .where(f"dataset IN ({literals(FACT_NAMES)})")
         .where(f"greatest(window_start, window_end) <= {literal(today)}")
         .selectExpr(*FETCH_ORDER, "dataset AS table_name", "area_id", "least(window_start, window_end) AS first_day")
         .distinct()
         .join(last_days, last_days.drop("last_day").columns, "left")
         .where(f"first_day >= {start}")
-        .selectExpr(*FETCH_ORDER, f"{start} AS resume_day")
+        .selectExpr(*FETCH_ORDER, "table_name", f"{start} AS resume_day")
     )
 
 
-def _parse_due(payloads: DataFrame, due: DataFrame, scratch: Scratch) -> DataFrame:
+def _parse_due(payloads: DataFrame | Landing, due: DataFrame, scratch: Scratch) -> DataFrame:
     """Parse the due responses. A bound on the time of fetching lets the scan skip the bodies of earlier days."""
-    (earliest,) = due.selectExpr("min(fetched_at)").collect()[0]
+    if isinstance(payloads, Landing):
+        return parse_once(payloads.pick(due.select("payload_id"), scratch), scratch)
+    earliest, count = due.selectExpr("min(fetched_at)", "count(*)").collect()[0]
     recent = payloads.where(f"fetched_at >= {literal(earliest)}" if earliest else "false")
-    return parse_once(recent.join(due, "payload_id", "left_semi"), scratch)
+    return parse_once(matching(recent, due.select("payload_id"), count), scratch)
 
 
 def _holdings(run: Run) -> DataFrame:
@@ -78,7 +86,9 @@ def _until_first_rejection(responses: DataFrame) -> DataFrame:
     return responses.join(stops, "area_id", "left").selectExpr("*", f"{outcome} AS outcome")
 
 
-def load_pending_days(payloads: DataFrame, store: Store, run_time: datetime, *, lookback_days: int = 0) -> Run:
+def load_pending_days(
+    payloads: DataFrame | Landing, store: Store, run_time: datetime, *, lookback_days: int = 0
+) -> Run:
     """Do the work of ``daily_load`` without summarising the store afterwards."""
     run = Run(store, "daily_load", run_time)
     if "load" in run.done:
@@ -101,7 +111,7 @@ def load_pending_days(payloads: DataFrame, store: Store, run_time: datetime, *,
     return run
 
 
-def daily_load(payloads: DataFrame, store: Store, run_time: datetime, *, lookback_days: int = 0) -> DataFrame:
+def daily_load(payloads: DataFrame | Landing, store: Store, run_time: datetime, *, lookback_days: int = 0) -> DataFrame:
     """Load each area's pending days into all five tables in one commit, and summarise the tables per area.
 
     An area's responses apply by dataset and then in the order of fetching, each replacing the span of days it
@@ -115,10 +125,12 @@ def daily_load(payloads: DataFrame, store: Store, run_time: datetime, *, lookbac
     return holdings.join(stops, "area_id", "left").select(*holdings.columns, "stopped_at")
 
 
-def _resume(run: Run, payloads: DataFrame, tables: Sequence[FactTable], lookback_days: int, scratch: Scratch) -> None:
+def _resume(
+    run: Run, payloads: DataFrame | Landing, tables: Sequence[FactTable], lookback_days: int, scratch: Scratch
+) -> None:
     last_days = summarise_facts(stored_facts(run.before), "area_id", last_day="max(day)")
     due = scratch.table(_due(payloads, last_days, run.run_time.date(), lookback_days))
-    responses = _parse_due(payloads.where(f"dataset IN ({literals(table.name for table in tables)})"), due, scratch)
+    responses = _parse_due(payloads, due.where(f"table_name IN ({literals(table.name for table in tables)})"), scratch)
 
     def keep_records() -> None:
         if "records" not in run.done:
@@ -133,12 +145,14 @@ def _resume(run: Run, payloads: DataFrame, tables: Sequence[FactTable], lookback
     )
 
     def load_table(table: FactTable) -> None:
-        run.commit(table.name, [load.stage(table)])
+        run.commit(table.name, load.stage_all([table]))
 
     concurrently(scratch.spark, (partial(load_table, table) for table in tables))
 
 
-def resume_load(payloads: DataFrame, store: Store, run_time: datetime, *, lookback_days: int = 0) -> DataFrame:
+def resume_load(
+    payloads: DataFrame | Landing, store: Store, run_time: datetime, *, lookback_days: int = 0
+) -> DataFrame:
     """Load each table from its own last day per area, and report every table and area that had responses due.
 
     Rejected responses are quarantined and stop nothing. Each table is committed on its own, so a restart with the
@@ -163,6 +177,12 @@ def query_daily_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return daily_load(read_table(spark, data_dir, PAYLOADS), working_copy(spark, data_dir, *FACT_TABLES), as_of)
 
 
+def query_daily_load_lookback(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Run the daily load on a copy with the last week reopened, so that provisional and revised days are refreshed."""
+    store = working_copy(spark, data_dir, *FACT_TABLES)
+    return daily_load(read_table(spark, data_dir, PAYLOADS), store, as_of, lookback_days=LOOKBACK_DAYS)
+
+
 def query_daily_load_resume(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Resume every table from its own last day, on a copy of the fact tables."""
     return resume_load(read_table(spark, data_dir, PAYLOADS), working_copy(spark, data_dir, *FACT_TABLES), as_of)

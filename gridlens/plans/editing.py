@@ -1,7 +1,8 @@
 """Applies hand edits to the fact tables of a store, and logs every changed cell.
 
 An edit replaces all data columns of one row. The store keeps a ledger of the edits it has taken in, so one that
-is delivered again, in the same run or a later one, has no second effect.
+is delivered again, in the same run or a later one, has no second effect, and one that arrives after a newer edit of
+its row doesn't undo that.
 """
 
 from __future__ import annotations
@@ -9,27 +10,28 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridlens.defaults import AS_OF
 from gridlens.functions.dates import minute_number
 from gridlens.functions.expressions import literal, literals, named
 from gridlens.operators.edits import (
     EDIT_ORDER,
+    EDIT_TURN,
     ROW_KEY,
     changed_cells,
     edit_images,
     final_images,
     is_column_of,
-    named_rows,
     stored_images,
 )
 from gridlens.operators.sequences import with_neighbours, with_offsets
+from gridlens.operators.sizing import matching
 from gridlens.operators.stacking import union_all
 from gridlens.plans.rewriting import Deletion, stage_rewrite
-from gridlens.plans.runs import concurrently, latest, stored_facts
+from gridlens.plans.runs import concurrently, latest
 from gridlens.plans.setup import STORE_TABLES, working_copy
-from gridlens.schema import AUDIT_LOG, DATA_COLUMNS, FACT_TABLES, ROW_UPDATES, FactTable, Table
+from gridlens.schema import AUDIT_LOG, DATA_COLUMNS, FACT_NAMES, FACT_TABLES, ROW_UPDATES, FactTable, Table
 from gridlens.sources.folders import read_table
 from gridlens.sources.scratch import Scratch
 from gridlens.sources.store import Change, Snapshot, Store
@@ -39,12 +41,15 @@ EDIT_LEDGER = Table(
     name="edit_ledger",
     columns={**{column: ROW_UPDATES.columns[column] for column in (*ROW_KEY, *EDIT_ORDER)}, "matched": "BOOLEAN"},
     dated_by="issued_at",
-    sorted_by=ROW_KEY,
+    sorted_by=("update_id",),
 )
 
 # Edits that found no row, whole, for someone to look into.
 UNMATCHED_EDITS = Table(name="unmatched_edits", columns=ROW_UPDATES.columns, dated_by="issued_at")
 
+# Edits that were not applied, because a newer one had been (superseded) or another edit had their id (id_in_use).
+REFUSED_EDITS = Table(name="refused_edits", columns={**ROW_UPDATES.columns, "reason": "STRING"}, dated_by="issued_at")
+
 # The edit behind each audit entry.
 AUDIT_ORIGINS = Table(
     name="audit_origins",
@@ -54,26 +59,69 @@ AUDIT_ORIGINS = Table(
 
 
 class EditBatch:
-    """The ``fresh`` edits that a store has not seen yet, those that ``matched`` a row, and their ``targets``."""
+    """The edits of a batch that are ``due``, and the stored rows that are their ``targets``.
+
+    An edit is due if the store hasn't seen it, its row exists, and no newer edit of that row has been applied. The
+    bounds of the batch go into every scan, and a table without edits is not read.
+    """
 
     def __init__(self, base: Snapshot, updates: DataFrame, scratch: Scratch):
         self._base = base
         self._scratch = scratch
-        known = base.read(EDIT_LEDGER).select("update_id")
-        self.fresh = scratch.table(updates.dropDuplicates(["update_id"]).join(known, "update_id", "left_anti"))
-        self.targets = scratch.table(stored_images(named_rows(stored_facts(base), self.fresh)).hint("rebalance"))
-        found = self.targets.selectExpr(*ROW_KEY, "true AS matched")
-        self._marked = self.fresh.join(found, list(ROW_KEY), "left").fillna(False, ["matched"])
-        self.matched = self._marked.where("matched")
-
-    def stage(self, images: DataFrame) -> list[Change]:
-        """Write the ledger, the unmatched edits, and the tables with the ``final_images`` that are to apply."""
+        edits = scratch.table(updates.dropDuplicates([*ROW_KEY, *EDIT_ORDER]))
+        extremes = {f"{end}_{column}": f"{end}({column})" for end in ("min", "max") for column in ("row_id", *EDIT_ORDER)}
+        known_table = named(table_name=f"IF(table_name IN ({literals(FACT_NAMES)}), table_name, '')")
+        extents = edits.rollup(*known_table).agg(*named(edits="count(*)", **extremes)).collect()
+        extents = {extent.table_name: extent for extent in extents}
+
+        def stored_rows(table: FactTable) -> DataFrame:
+            if not (own := extents.get(table.name)):
+                return base.read(table, ())
+            ids = edits.where(f"table_name = '{table.name}'").selectExpr("row_id AS id")
+            return matching(base.read(table).where(f"id BETWEEN {own.min_row_id} AND {own.max_row_id}"), ids, own.edits)
+
+        rows = concurrently(base.spark, (partial(stored_rows, table) for table in FACT_TABLES))
+        self.targets = scratch.table(stored_images(dict(zip(FACT_TABLES, rows))).hint("rebalance"))
+        self._judged = scratch.table(self._judge(edits, extents.get(None)))
+        self.due = self._judged.where("matched AND reason IS NULL")
+
+    def _judge(self, edits: DataFrame, extent: Row | None) -> DataFrame:
+        """The edits that the store hasn't seen, whether they ``matched`` a row, and any ``reason`` to refuse them."""
+        identity = [*ROW_KEY, *EDIT_ORDER]
+        same_ids = f"update_id BETWEEN {extent.min_update_id} AND {extent.max_update_id}" if extent else "false"
+        ledger = self._base.read(EDIT_LEDGER)
+        seen = union_all([ledger, self._base.read(REFUSED_EDITS)]).where(same_ids).select(*identity)
+        # An id belongs to the edit that the ledger has under it, or else to the first that was issued.
+        holders = (
+            union_all([ledger.where(same_ids), edits])
+            .groupBy("update_id")
+            .agg(*named(holder=f"min(struct(matched IS NULL, struct(issued_at, {', '.join(ROW_KEY)}) AS edit)).edit"))
+        )
+        applied = (
+            ledger.where(f"matched AND issued_at >= {literal(extent.min_issued_at)}" if extent else "false")
+            .groupBy(*ROW_KEY)
+            .agg(*named(newest=f"max({EDIT_TURN})"))
+        )
+        reason = f"""CASE
+            WHEN holder <> struct(issued_at, {", ".join(ROW_KEY)}) THEN 'id_in_use'
+            WHEN newest > {EDIT_TURN} THEN 'superseded' END"""
+        return (
+            edits.join(seen, identity, "left_anti")
+            .join(holders, "update_id")
+            .join(self.targets.selectExpr(*ROW_KEY, "true AS found"), list(ROW_KEY), "left")
+            .join(applied, list(ROW_KEY), "left")
+            .select(*ROW_UPDATES.columns, *named(matched="found IS NOT NULL", reason=reason))
+        )
+
+    def stage(self) -> list[Change]:
+        """Write the ledger, the edits that are set aside, and the tables with the last due edit of each row."""
         rows, *records = concurrently(
             self._base.spark,
             [
-                partial(self._stage_rows, images),
-                partial(self._base.stage, EDIT_LEDGER, self._marked),
-                partial(self._base.stage, UNMATCHED_EDITS, self._marked.where("NOT matched")),
+                partial(self._stage_rows, final_images(self.due)),
+                partial(self._base.stage, EDIT_LEDGER, self._judged.where("NOT (reason <=> 'id_in_use')")),
+                partial(self._base.stage, UNMATCHED_EDITS, self._judged.where("NOT matched AND reason IS NULL")),
+                partial(self._base.stage, REFUSED_EDITS, self._judged.where("reason IS NOT NULL")),
             ],
         )
         return [*rows, *records]
@@ -97,7 +145,7 @@ class EditBatch:
 def _audited_cells(batch: EditBatch, strict: bool) -> DataFrame:
     """The cells that each edit changes, against the state in which the edit before it, or the store, left the row."""
     # A stored row has no stamp, so it sorts before its edits and lies in a block of its own.
-    versions = union_all([edit_images(batch.matched), batch.targets.select(*ROW_KEY, "image")])
+    versions = union_all([edit_images(batch.due), batch.targets.select(*ROW_KEY, "image")])
     block = f"struct({minute_number('issued_at')})"
     steps = with_neighbours(versions, keys=ROW_KEY, order=EDIT_ORDER, block=block, carry=["image"])
     pairs = steps.where("update_id IS NOT NULL").selectExpr("*", "previous.image AS before", "image AS after")
@@ -158,7 +206,7 @@ def audited_update(updates: DataFrame, store: Store, run_time: datetime, *, stri
 
     Rows keep their id, area and load stamp. Changes that the audit rules don't see are applied but, unless
     ``strict`` is set, not logged. Tables and log change in one commit, so a restart neither loses nor doubles an
-    entry.
+    entry. An edit that is older than one applied in an earlier run, or that reuses an id, goes to ``refused_edits``.
     """
     base = latest(store)
     with Scratch(store.spark) as scratch:
@@ -166,7 +214,7 @@ def audited_update(updates: DataFrame, store: Store, run_time: datetime, *, stri
         rows, entries = concurrently(
             store.spark,
             [
-                lambda: batch.stage(final_images(batch.fresh)),
+                batch.stage,
                 lambda: _stage_audit(base, _audited_cells(batch, strict), run_time, scratch),
             ],
         )

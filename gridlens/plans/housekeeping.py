@@ -5,22 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from gridlens.plans.runs import concurrently, latest
-from gridlens.plans.setup import fitting_grain
 from gridlens.schema import Table
 from gridlens.sources.files import list_names
 from gridlens.sources.store import Change, Snapshot, Store
 
 
 def compact(store: Store) -> Snapshot:
-    """Rewrite each period of any table that is spread over several folders into one. No row changes.
-
-    A table that has outgrown its yearly periods is rewritten whole, by month.
-    """
+    """Rewrite each period of any table that is spread over several folders into one. No row changes."""
     base = latest(store)
 
     def stage(table: Table) -> Change:
-        if table.grain == "year" and fitting_grain(base.read(table)) == "month":
-            return base.stage(table, base.read(table), replaces=base.periods(table), grain="month")
         scattered = {period for period in base.periods(table) if len(base.folders(table, [period])) > 1}
         return base.stage(table, base.read(table, scattered), replaces=scattered) if scattered else Change(table)
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.expressions import named
 from gridlens.operators.responses import ENVELOPE, parse_responses
+from gridlens.operators.sizing import matching
 from gridlens.plans.loading import stage_quarantine
 from gridlens.plans.publish import new_output
 from gridlens.schema import PAYLOADS, Table
 from gridlens.sources.folders import read_table
 from gridlens.sources.landing import read_landing, readable_responses, unreadable_lines, write_landing
-from gridlens.sources.scratch import materialize, new_folder
+from gridlens.sources.scratch import Scratch, materialize, new_folder
 from gridlens.sources.store import Change, Snapshot, Store
 
 logger = logging.getLogger(__name__)
@@ -35,15 +36,30 @@ def _readable(lines: DataFrame, store: Store) -> DataFrame:
     return readable_responses(lines)
 
 
-def landed_responses(folder: str, store: Store) -> DataFrame:
-    """The responses in a landing folder. Lines that are none are set aside in the store's ``unreadable_lines``."""
-    return _readable(read_landing(store.spark, folder), store)
+class Landing:
+    """A landing folder that has been read once, for the ``envelopes`` of its responses. No body is written down.
+
+    Lines that are no response are set aside in the store's ``unreadable_lines``.
+    """
+
+    def __init__(self, folder: str, store: Store):
+        self._lines = read_landing(store.spark, folder)
+        self.envelopes = _readable(self._lines.drop("body"), store)
+
+    def responses(self) -> DataFrame:
+        return readable_responses(self._lines).drop("landed_at")
+
+    def pick(self, ids: DataFrame, scratch: Scratch) -> DataFrame:
+        """Write down the responses with some ids. Files older than the first of them are not read again."""
+        (earliest,) = matching(self.envelopes, ids).selectExpr("min(unix_micros(landed_at))").collect()[0]
+        recent = self._lines.where("false" if earliest is None else f"landed_at >= timestamp_micros({earliest})")
+        return scratch.table(matching(readable_responses(recent), ids).drop("landed_at"))
 
 
 def scan_landing(folder: str, store: Store) -> DataFrame:
     """One row per response in a landing folder: how often it was delivered, and the size and hash of its body.
 
-    Unreadable lines are set aside as in ``landed_responses``. Bodies are neither shuffled nor written again.
+    Unreadable lines are set aside as in ``Landing``. Bodies are neither shuffled nor written again.
     """
     digest = {"body_bytes": "CAST(octet_length(body) AS BIGINT)", "body_sha256": "sha2(body, 256)"}
     lines = read_landing(store.spark, folder).select(*ENVELOPE, "unreadable_line", *named(**digest))

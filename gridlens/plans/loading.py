@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridlens.functions.expressions import literal, named
+from gridlens.functions.expressions import literal, literals, named
 from gridlens.operators.replacement import day_claims, surviving_points
 from gridlens.operators.responses import FETCH_ORDER, IS_REJECTED, parse_responses, point_rows
 from gridlens.operators.sequences import with_offsets
-from gridlens.operators.sizing import as_lookup
+from gridlens.operators.sizing import as_lookup, matching
 from gridlens.plans.rewriting import Deletion, stage_rewrite
 from gridlens.plans.runs import Run, concurrently
 from gridlens.schema import FACT_TABLES, PAYLOADS, FactTable, Table
@@ -43,6 +43,19 @@ LOAD_LOG = Table(
     dated_by="run_time",
 )
 
+# The span of days that each loaded response replaced, whichever job loaded it.
+REPLACED_SPANS = Table(
+    name="replaced_spans",
+    columns={
+        **{column: PAYLOADS.columns[column] for column in ("dataset", "area_id", *FETCH_ORDER)},
+        "clear_from": "DATE",
+        "clear_to": "DATE",
+        "run_time": "TIMESTAMP_NTZ",
+    },
+    dated_by="run_time",
+    sorted_by=FETCH_ORDER,
+)
+
 
 def parse_once(payloads: DataFrame, scratch: Scratch) -> DataFrame:
     """Parsed responses, written down so that later steps read only the verdicts or only one table's points."""
@@ -57,7 +70,8 @@ class NumberedPoints:
 
     def __init__(self, responses: DataFrame, steps: DataFrame, scratch: Scratch):
         self._responses = responses
-        self._steps = scratch.table(with_offsets(steps, scratch, order=["dataset", *FETCH_ORDER], size="point_count"))
+        numbered = with_offsets(steps.drop("months"), scratch, order=["dataset", *FETCH_ORDER], size="point_count")
+        self._steps = scratch.table(numbered)
         self._counts = dict(self._steps.groupBy("dataset").sum("point_count").collect())
 
     def count(self, table: FactTable) -> int:
@@ -73,6 +87,25 @@ class NumberedPoints:
         )
 
 
+def _claims(base: Snapshot, steps: DataFrame, newest_wins: bool) -> DataFrame:
+    """The steps' claims on the months that hold rows or points. With ``newest_wins``, earlier loads may beat them."""
+    extent = steps.selectExpr("explode(months) AS month", "fetched_at").selectExpr("collect_set(month)", "min(fetched_at)")
+    fetched, earliest = extent.collect()[0]
+    months = set(fetched).union(*map(base.months, FACT_TABLES))
+    claims = day_claims(steps, months)
+    if not (newest_wins and earliest):
+        return claims
+    # In the usual order of arrival no earlier load was fetched this late, and the scan skips all of them.
+    rivals = base.read(REPLACED_SPANS).where(f"fetched_at >= {literal(earliest)}")
+    rivals = rivals.join(steps.select("dataset", "area_id").distinct(), ["dataset", "area_id"], "left_semi")
+    owners = day_claims(rivals.selectExpr("*", f"struct({', '.join(FETCH_ORDER)}) AS turn"), months)
+    return (
+        claims.join(owners.withColumnRenamed("last_turn", "owner"), ["dataset", "area_id", "day"], "left")
+        .where("owner IS NULL OR last_turn > owner")
+        .drop("owner")
+    )
+
+
 def _clearings(base: Snapshot, claims: DataFrame) -> dict[FactTable, Deletion]:
     """What the claims delete from each table that has any. Only area and day of the claimed periods are read."""
     months = claims.groupBy("dataset", *named(month="trunc(day, 'month')")).agg(*named(days="count(*)")).collect()
@@ -82,8 +115,7 @@ def _clearings(base: Snapshot, claims: DataFrame) -> dict[FactTable, Deletion]:
         days = claims.where(f"dataset = '{table.name}'").select("area_id", "day")
         day_count = sum(row.days for row in own_months)
         at_risk = base.read(table, {base.period_of(table, row.month) for row in own_months})
-        hit = at_risk.join(as_lookup(days, day_count), days.columns, "left_semi")
-        return Deletion(days, day_count, base.periods_of(table, hit))
+        return Deletion(days, day_count, base.periods_of(table, matching(at_risk, days, day_count)))
 
     tables = [table for table in FACT_TABLES if any(row.dataset == table.name for row in months)]
     return dict(zip(tables, concurrently(base.spark, (partial(clearing, table) for table in tables))))
@@ -92,8 +124,8 @@ def _clearings(base: Snapshot, claims: DataFrame) -> dict[FactTable, Deletion]:
 class RangeLoad:
     """Applies steps of "clear a range of days, then insert a response's points" to the fact tables of a store.
 
-    Only periods that lose rows are rewritten, so a load of new days just adds files. ``claims`` replaces the
-    steps' own claims, for a caller that knows some of their days to be settled already.
+    Only periods that lose rows are rewritten, so a load of new days just adds files. With ``newest_wins``, a
+    step leaves alone the days that any earlier load replaced from the same or a later fetch.
     """
 
     def __init__(
@@ -103,21 +135,21 @@ class RangeLoad:
         steps: DataFrame,
         run_time: datetime,
         scratch: Scratch,
-        claims: DataFrame | None = None,
+        newest_wins: bool = False,
     ):
         self._base = base
         self._run_time = run_time
+        self._steps = steps
 
         def claim_days() -> tuple[DataFrame, dict[FactTable, Deletion]]:
-            settled = scratch.table(day_claims(steps)) if claims is None else claims
+            settled = scratch.table(_claims(base, steps, newest_wins))
             return settled, _clearings(base, settled)
 
         self._points, (self._claims, self._clearings) = concurrently(
             base.spark, [partial(NumberedPoints, responses, steps, scratch), claim_days]
         )
 
-    def stage(self, table: FactTable) -> Change:
-        """Write what the load changes in one table."""
+    def _stage(self, table: FactTable) -> Change:
         if table not in self._clearings:
             return Change(table)
         clearing = self._clearings[table]
@@ -128,7 +160,10 @@ class RangeLoad:
         return stage_rewrite(self._base, table, clearing, inserted, last_id + self._points.count(table))
 
     def stage_all(self, tables: Sequence[FactTable] = FACT_TABLES) -> list[Change]:
-        return concurrently(self._base.spark, (partial(self.stage, table) for table in tables))
+        """Write what the load changes in some tables, and the spans that it replaces there."""
+        spans = self._steps.where(f"dataset IN ({literals(table.name for table in tables)})")
+        record = partial(self._base.stage, REPLACED_SPANS, spans.select("*", *named(run_time=literal(self._run_time))))
+        return concurrently(self._base.spark, [*(partial(self._stage, table) for table in tables), record])
 
 
 def stage_quarantine(base: Snapshot, responses: DataFrame) -> Change:

@@ -17,7 +17,7 @@ from gridlens.operators.sizing import as_lookup
 from gridlens.operators.stacking import union_all
 from gridlens.plans.loading import NumberedPoints, RangeLoad
 from gridlens.plans.rewriting import Deletion, stage_rewrite
-from gridlens.plans.runs import latest
+from gridlens.plans.runs import Run, latest
 from gridlens.plans.setup import working_copy
 from gridlens.schema import EMISSIONS, EXCHANGES, GENERATION, PAYLOADS, PRICES, FactTable
 from gridlens.sources.folders import read_table, read_tables
@@ -31,7 +31,7 @@ def _replace(
     base = latest(store)
     with Scratch(store.spark) as scratch:
         responses = scratch.table(usable_responses(payloads, table))
-        result = base.commit([RangeLoad(base, responses, steps(responses), run_time, scratch).stage(table)])
+        result = base.commit(RangeLoad(base, responses, steps(responses), run_time, scratch).stage_all([table]))
     is_new = f"id > {base.last_id(table)}"
     return result.read(table).select(
         *named(kept_id=f"IF({is_new}, NULL, id)", payload_id=f"IF({is_new}, payload_id, NULL)"),
@@ -63,15 +63,18 @@ def replace_calendar_range(
 def append_with_ids(payloads: DataFrame, store: Store, table: FactTable, run_time: datetime) -> DataFrame:
     """Append every point, deleting and merging nothing, and return the appended rows as read back.
 
-    Ids continue from the highest so far without gaps, in the order of fetching and then of the body.
+    Ids continue from the highest so far without gaps, in the order of fetching and then of the body. Running again
+    with the same run time appends nothing.
     """
-    base = latest(store)
-    last_id = base.last_id(table)
-    with Scratch(store.spark) as scratch:
-        responses = scratch.table(usable_responses(payloads, table))
-        points = NumberedPoints(responses, observed_steps(responses), scratch)
-        change = base.stage(table, points.rows(table, last_id, run_time), last_id=last_id + points.count(table))
-    return base.commit([change]).staged_rows(change).drop("payload_id")
+    run = Run(store, f"append_{table.name}", run_time)
+    last_id = run.before.last_id(table)
+    if "append" not in run.done:
+        with Scratch(store.spark) as scratch:
+            responses = scratch.table(usable_responses(payloads, table))
+            points = NumberedPoints(responses, observed_steps(responses), scratch)
+            rows = points.rows(table, last_id, run_time)
+            run.commit("append", [run.before.stage(table, rows, last_id=last_id + points.count(table))])
+    return run.current.read(table).where(f"id > {last_id} AND loaded_at = {literal(run_time)}").drop("payload_id")
 
 
 def upsert_on_natural_key(payloads: DataFrame, store: Store, table: FactTable, run_time: datetime) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gridlens.operators.sizing import as_lookup, fits_broadcast
+from gridlens.operators.sizing import not_matching
 from gridlens.operators.stacking import union_all
 from gridlens.schema import Table
 from gridlens.sources.store import Change, Snapshot
@@ -25,11 +25,8 @@ def stage_rewrite(
 ) -> Change:
     """Write the periods that lose rows anew, and add the ``inserted`` rows to whichever periods they belong to.
 
-    When the keys are few enough to broadcast, the rows that stay go from their old files to the new ones without
-    a shuffle.
+    Nearly all rows that stay go from their old files to the new ones without a shuffle.
     """
-    keys = as_lookup(deletion.keys, deletion.key_count)
-    kept = base.read(table, deletion.periods).join(keys, keys.columns, "left_anti")
-    if fits_broadcast(deletion.key_count):
-        return base.stage(table, inserted, unshuffled=kept, replaces=deletion.periods, last_id=last_id)
-    return base.stage(table, union_all([kept, inserted]), replaces=deletion.periods, last_id=last_id)
+    unshuffled, shuffled = not_matching(base.read(table, deletion.periods), deletion.keys, deletion.key_count)
+    moved = union_all([shuffled, inserted])
+    return base.stage(table, moved, unshuffled=unshuffled, replaces=deletion.periods, last_id=last_id)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.defaults import AS_OF
 from gridlens.plans.daily import load_pending_days
+from gridlens.plans.intake import Landing
 from gridlens.plans.publish import COVERAGE, RESULTS, new_output, published_cells, refresh_all
 from gridlens.plans.runs import stored_facts
 from gridlens.plans.setup import working_copy
@@ -17,7 +18,7 @@ from gridlens.sources.store import Store
 
 
 def daily_run(
-    payloads: DataFrame, store: Store, output: Store, run_time: datetime, *, lookback_days: int = 0
+    payloads: DataFrame | Landing, store: Store, output: Store, run_time: datetime, *, lookback_days: int = 0
 ) -> DataFrame:
     """Run the daily load, then publish coverage, reports and headlines together; return the published cells.
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.dates import month_number
 from gridlens.functions.expressions import named
-from gridlens.operators.sizing import estimated_bytes
 from gridlens.operators.stacking import summarise_facts, union_all
 from gridlens.plans.runs import concurrently, stored_facts
 from gridlens.schema import AUDIT_LOG, FACT_TABLES, Grain, Table
@@ -20,16 +19,6 @@ from gridlens.sources.store import Change, Snapshot, Store
 
 STORE_TABLES = (*FACT_TABLES, AUDIT_LOG)
 
-# Split by month, a smaller table would be mostly file overhead.
-MIN_BYTES_FOR_MONTHS = 4 << 30
-
-_TASKS_FOR_SMALL_IMPORT = 32
-
-
-def fitting_grain(rows: DataFrame) -> Grain:
-    """Months for a large table, so that loads rewrite little of it, and years for a small one."""
-    return "month" if estimated_bytes(rows) >= MIN_BYTES_FOR_MONTHS else "year"
-
 
 def create_tables(store: Store, tables: Sequence[Table] = STORE_TABLES) -> Snapshot:
     """Create the tables that the store lacks, empty. Existing tables keep their rows and their grain."""
@@ -60,13 +49,6 @@ def _highest_ids(base: Snapshot, rows: Mapping[Table, DataFrame]) -> dict[str, i
     return {row.table_name: row.highest for row in checked}
 
 
-def _stage_import(base: Snapshot, table: Table, rows: DataFrame) -> Change:
-    """A few tasks that each write to a few years make few files, so a small table needs no shuffle."""
-    if base.layout(table).grain == fitting_grain(rows) == "year":
-        return base.stage(table, unshuffled=rows.coalesce(_TASKS_FOR_SMALL_IMPORT))
-    return base.stage(table, rows)
-
-
 def import_rows(base: Snapshot, rows: Mapping[Table, DataFrame]) -> Snapshot:
     """Append rows that bring their own ids, by column name. A null or repeated id refuses the whole import."""
     if not rows:
@@ -74,18 +56,22 @@ def import_rows(base: Snapshot, rows: Mapping[Table, DataFrame]) -> Snapshot:
     for table, frame in rows.items():
         if unknown := set(frame.columns) - set(table.columns):
             raise ValueError(f"{table.name} has no columns {sorted(unknown)}")
-    writes = (partial(_stage_import, base, table, frame) for table, frame in rows.items())
+    writes = (partial(base.stage, table, frame) for table, frame in rows.items())
     *changes, last_ids = concurrently(base.spark, [*writes, partial(_highest_ids, base, rows)])
     return base.commit(replace(change, last_id=last_ids.get(change.table.name)) for change in changes)
 
 
-def setup_store(store: Store, data_dir: str | None = None, tables: Sequence[Table] = STORE_TABLES) -> Snapshot:
-    """Create the tables and, given a data folder, import its rows in a grain that suits their size."""
+def setup_store(
+    store: Store, data_dir: str | None = None, tables: Sequence[Table] = STORE_TABLES, grain: Grain = "month"
+) -> Snapshot:
+    """Create the tables and, given a data folder, import its rows.
+
+    New tables are split by ``grain``, which is the least that a load rewrites. Years suit a store that stays small.
+    """
+    snapshot = create_tables(store, [replace(table, grain=grain) for table in tables])
     if data_dir is None:
-        return create_tables(store, tables)
-    rows = dict(zip(tables, read_tables(store.spark, data_dir, *tables)))
-    layouts = [replace(table, grain=fitting_grain(rows[table])) for table in tables]
-    return import_rows(create_tables(store, layouts), rows)
+        return snapshot
+    return import_rows(snapshot, dict(zip(tables, read_tables(store.spark, data_dir, *tables))))
 
 
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

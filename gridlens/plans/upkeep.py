@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.functions.dates import month_number
 from gridlens.functions.expressions import named, present, varies
 from gridlens.operators.edits import final_images
-from gridlens.operators.sizing import as_lookup
+from gridlens.operators.sizing import as_lookup, matching, not_matching, sieve
+from gridlens.operators.stacking import union_all
 from gridlens.plans.publish import new_output, publish
 from gridlens.schema import PRICES, ROW_UPDATES, FactTable, Table
 from gridlens.sources.folders import read_table, read_tables
@@ -35,7 +36,7 @@ def deduplicate(table: FactTable, rows: DataFrame, output: Store) -> DataFrame:
 
     Writes ``<table>_cleaned`` and ``<table>_dropped`` to the output and returns the former as read back, with the
     number of ``copies`` of each row and whether their measures were ``conflicting``. Only the keys are shuffled to
-    find the repeated ones; if those are few, the rows keep their order and their files' compression.
+    find the repeated ones, and only their rows are joined. The others keep their order and their files' compression.
     """
     key = ["area_id", *table.key]
     rows = rows.select(*(column for column in table.columns if column in rows.columns))
@@ -46,9 +47,11 @@ def deduplicate(table: FactTable, rows: DataFrame, output: Store) -> DataFrame:
             .agg(*named(kept_id="max(id)", copies="count(*)", conflicting=varies(table.measure)))
             .where("copies > 1")
         )
-        marked = rows.join(as_lookup(repeated), key, "left").fillna({"copies": 1, "conflicting": False})
+        single, suspects = sieve(rows, repeated.select(*key))
+        marked = scratch.table(suspects.join(as_lookup(repeated), key, "left"))
+        kept = union_all([single, marked.where("kept_id IS NULL OR id = kept_id")])
         parts = {
-            "cleaned": marked.where("copies = 1 OR id = kept_id").select(*rows.columns, "copies", "conflicting"),
+            "cleaned": kept.fillna({"copies": 1, "conflicting": False}).select(*rows.columns, "copies", "conflicting"),
             "dropped": marked.where("id <> kept_id").select(*rows.columns, "kept_id"),
         }
         written = publish(output, {Table.like(f"{table.name}_{name}", part): part for name, part in parts.items()})
@@ -76,6 +79,17 @@ def _summarised(monthly: DataFrame, touched: bool) -> DataFrame:
     )
 
 
+def _in_months(months: set[int]) -> str:
+    """A condition for some months (yyyyMM), with a range of days per year that reaches the Parquet reader."""
+
+    def span(year: int) -> str:
+        own = [month % 100 for month in months if month // 100 == year]
+        return f"day BETWEEN make_date({year}, {min(own)}, 1) AND last_day(make_date({year}, {max(own)}, 1))"
+
+    spans = " OR ".join(map(span, sorted({month // 100 for month in months})))
+    return f"({spans}) AND {month_number('day')} IN ({', '.join(map(str, months))})" if months else "false"
+
+
 def build_price_summary(prices: DataFrame, output: Store) -> DataFrame:
     """Write the count, mean and extremes of the prices per area and month, from scratch."""
     return publish(output, {PRICE_SUMMARY: _summarised(_monthly(prices), touched=False)}).read(PRICE_SUMMARY)
@@ -85,17 +99,23 @@ def update_price_summary(prices: DataFrame, updates: DataFrame, output: Store) -
     """Bring a summary of ``prices`` up to date with edits to them, and return it as read back.
 
     An edit can remove a month's extreme, which no running figure can undo. So the groups that an edited row leaves
-    or enters are recomputed and marked as ``touched``, and all others are carried over.
+    or enters are recomputed and marked as ``touched``, and all others are carried over. No price is shuffled: the
+    edited rows are picked by id beside the scan, and the touched months are read by their days and aggregated there.
     """
     base = output.snapshot()
     last_edits = final_images(updates.where(f"table_name = '{PRICES.name}'")).selectExpr("row_id AS id", "image")
     with Scratch(output.spark) as scratch:
-        edited = scratch.table(prices.join(last_edits, "id").selectExpr("id", "area_id", "day AS old_day", "image.*"))
+        last_edits = scratch.table(last_edits)
+        ids = last_edits.select("id")
+        first, last, count = ids.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)", "count(*)").collect()[0]
+        stored = matching(prices.where(f"id BETWEEN {first} AND {last}"), ids, count)
+        edited = scratch.table(stored.join(last_edits, "id").selectExpr("id", "area_id", "day AS old_day", "image.*"))
         months = f"explode(array({month_number('old_day')}, {month_number('day')})) AS month"
-        touched = scratch.table(edited.selectExpr("area_id", months).distinct())
+        touched = scratch.table(edited.selectExpr("area_id", months).where("month IS NOT NULL").distinct())
 
-        unedited = _monthly(prices).join(touched, _GROUP, "left_semi").join(edited, "id", "left_anti")
-        recomputed = _summarised(unedited.unionByName(_monthly(edited)), touched=True)
+        at_risk = prices.where(_in_months({month for (month,) in touched.select("month").distinct().collect()}))
+        after = union_all([*not_matching(_monthly(at_risk), ids, count), _monthly(edited)])
+        recomputed = _summarised(after, touched=True).join(touched, _GROUP, "left_semi")
         carried = base.read(PRICE_SUMMARY).join(touched, _GROUP, "left_anti")
         summary = carried.selectExpr("* EXCEPT (touched)", "false AS touched").unionByName(recomputed)
         return base.commit([base.stage_replacement(PRICE_SUMMARY, summary)]).read(PRICE_SUMMARY)

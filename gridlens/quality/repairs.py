@@ -6,43 +6,66 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.defaults import AS_OF
+from gridlens.defaults import AS_OF, HISTORY_START
 from gridlens.functions.dates import request_bounds, window_start
-from gridlens.functions.expressions import literal, named, over
+from gridlens.functions.expressions import literal, literals, named, over
 from gridlens.operators.edits import ROW_KEY, stored_images
 from gridlens.operators.sequences import with_offsets
 from gridlens.operators.sizing import as_lookup
-from gridlens.operators.stacking import summarise_facts
+from gridlens.operators.stacking import summarise_facts, union_all
+from gridlens.plans.editing import EDIT_LEDGER
+from gridlens.quality.completeness import price_day_completeness
 from gridlens.quality.consistency import LABEL_COLUMNS, label_variants
-from gridlens.schema import ROW_UPDATES, Facts, FactTable
-from gridlens.sources.folders import read_facts, read_table
+from gridlens.schema import FACT_NAMES, GENERATION, PRICES, ROW_UPDATES, Facts, FactTable
+from gridlens.sources.files import exists
+from gridlens.sources.folders import read_facts, read_table, table_path
 from gridlens.sources.scratch import Scratch
+from gridlens.sources.store import Store
 
-REFETCH_REASONS = ("missing", "provisional", "incomplete")
+REFETCH_REASONS = ("missing", "skipped", "provisional", "incomplete")
 
 
 def refetch_plan(facts: Facts, today: date) -> DataFrame:
-    """The fewest requests that cover exactly the past days which a daily load will never put right.
+    """The fewest requests that cover exactly the days which a daily load will never put right.
 
-    A day is ``missing`` if it lies in a hole of the area's history, ``provisional`` if it was last loaded before
-    it had ended, and otherwise ``incomplete`` if a row lacks its measure. Neighbouring days share a request, but
-    none reaches beyond the calendar window in which the feed serves its table.
+    A past day is ``missing`` if it lies in a hole of the area's history, ``provisional`` if it was last loaded before
+    it had ended, and otherwise ``incomplete`` if a row lacks its measure or a price series is short of points. A
+    daily load goes on from the area's last generation day, so the days by which another table lags behind that are
+    ``skipped``. Neighbouring days share a request, but none reaches beyond the calendar window in which the feed
+    serves its table.
     """
-    stored_days = summarise_facts(
-        facts,
-        "area_id",
-        "day",
-        where="day IS NOT NULL",
-        flaw="CASE WHEN CAST(max(loaded_at) AS DATE) <= day THEN 'provisional' WHEN any(measure IS NULL)"
-        " THEN 'incomplete' END",
-    )
+    flaws = {"is_provisional": "CAST(max(loaded_at) AS DATE) <= day", "is_incomplete": "any(measure IS NULL)"}
+    stored = summarise_facts(facts, "area_id", "day", where="day IS NOT NULL", **flaws)
+    short = price_day_completeness(facts[PRICES]).where("points < expected_points")
+    # Every table of an area gets a row without a day, which tells how far the area's generation has come.
+    marks = facts[GENERATION].groupBy("area_id").agg(*named(mark="max(day)"))
     history = ["table_name", "area_id"]
+    stored_days = (
+        union_all(
+            [
+                stored,
+                short.selectExpr(f"'{PRICES.name}' AS table_name", "area_id", "day", "true AS is_incomplete"),
+                marks.selectExpr("*", f"explode(array({literals(FACT_NAMES)})) AS table_name"),
+            ]
+        )
+        .groupBy(*history, "day")
+        .agg(
+            *named(
+                mark="max(mark)",
+                flaw="CASE WHEN any(is_provisional) THEN 'provisional' WHEN any(is_incomplete) THEN 'incomplete' END",
+            )
+        )
+        .select("*", *named(next_day=f"lead(day) {over(history, ['day'])}", due=f"max(mark) {over(history)}"))
+        .where("day IS NOT NULL OR next_day IS NULL")
+        .selectExpr("* EXCEPT (day)", f"coalesce(day, date_sub({literal(HISTORY_START)}, 1)) AS day")
+    )
+    absent = f"greatest(datediff(least(coalesce(date_sub(next_day, 1), due, day), {literal(today)}), day), 0)"
+    reason = "CASE WHEN n = 0 THEN flaw WHEN next_day IS NULL THEN 'skipped' ELSE 'missing' END"
     window = " ".join(f"WHEN '{table.name}' THEN {window_start('day', table.window)}" for table in facts)
     return (
-        stored_days.selectExpr("*", f"coalesce(datediff(lead(day) {over(history, ['day'])}, day) - 1, 0) AS hole")
-        .selectExpr("*", "explode(sequence(0, hole)) AS n")
-        .selectExpr(*history, "date_add(day, n) AS day", "IF(n = 0, flaw, 'missing') AS reason")
-        .where(f"reason IS NOT NULL AND day < {literal(today)}")
+        stored_days.selectExpr("*", f"explode(sequence(0, {absent})) AS n")
+        .selectExpr(*history, "date_add(day, n) AS day", f"{reason} AS reason")
+        .where(f"reason = 'skipped' OR (reason IS NOT NULL AND day < {literal(today)})")
         # Along an unbroken run the day and its number rise together.
         .selectExpr("*", f"date_sub(day, row_number() {over(history, ['day'])}) AS run")
         .groupBy(*history, "run", *named(window=f"CASE table_name {window} END"))
@@ -58,16 +81,18 @@ def refetch_plan(facts: Facts, today: date) -> DataFrame:
     )
 
 
-def label_corrections(facts: Facts, updates: DataFrame, issued_at: datetime) -> DataFrame:
+def label_corrections(facts: Facts, updates: DataFrame, issued_at: datetime, store: Store | None = None) -> DataFrame:
     """Hand edits that give every row the usual spelling of its labels, ready for ``audited_update``.
 
-    They are numbered on from the pending ``updates``. A row that has a pending edit gets none, because an edit
-    replaces the whole row and would undo it.
+    They are numbered on from the pending ``updates`` and from all edits that the ``store`` has taken in. A row that
+    has a pending edit gets none, because an edit replaces the whole row and would undo it.
     """
+    ledger = store.snapshot().read(EDIT_LEDGER) if store else updates.limit(0)
+    (last_update_id,) = union_all([updates, ledger]).selectExpr("coalesce(max(update_id), 0)").collect()[0]
+    updates = updates.join(ledger.select("update_id"), "update_id", "left_anti")
     scratch = Scratch(updates.sparkSession)
     respellings = scratch.table(label_variants(facts).where("label <> usual_label"))
     respelling_count = respellings.count()
-    (last_update_id,) = updates.selectExpr("coalesce(max(update_id), 0)").collect()[0]
 
     def respelled(table: FactTable, rows: DataFrame) -> DataFrame:
         columns = [column for column in LABEL_COLUMNS if column in table.data_columns]
@@ -87,10 +112,13 @@ def label_corrections(facts: Facts, updates: DataFrame, issued_at: datetime) ->
 
 
 def query_refetch_plan(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The requests that would repair missing, provisional and incomplete days."""
+    """The requests that would repair missing, skipped, provisional and incomplete days."""
     return refetch_plan(read_facts(spark, data_dir), as_of.date())
 
 
 def query_label_corrections(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Hand edits that replace every variant of a label with its usual spelling."""
-    return label_corrections(read_facts(spark, data_dir), read_table(spark, data_dir, ROW_UPDATES), as_of)
+    store = Store(spark, data_dir)
+    has_pending = exists(spark, table_path(data_dir, ROW_UPDATES))
+    pending = read_table(spark, data_dir, ROW_UPDATES) if has_pending else store.snapshot().read(ROW_UPDATES)
+    return label_corrections(read_facts(spark, data_dir), pending, as_of, store)

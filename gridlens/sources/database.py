@@ -42,10 +42,15 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
-        """The database named by the session's ``spark.gridlens.jdbc.*`` settings, or None if there are none."""
+        """The database named by the session's ``spark.gridlens.jdbc.*`` settings, or None if there are none.
+
+        They are ``url``, the number of ``connections`` that read or write a table at once, and any JDBC options.
+        """
         settings = spark.conf.getAll.items()
         options = {k.removeprefix(SETTINGS_PREFIX): value for k, value in settings if k.startswith(SETTINGS_PREFIX)}
-        return cls(options.pop("url", ""), options) if options else None
+        if not options:
+            return None
+        return cls(options.pop("url", ""), options, int(options.pop("connections", cls.connections)))
 
     def _read(self, spark: SparkSession, **options) -> DataFrame:
         return spark.read.load(format="jdbc", url=self.url, **{"fetchsize": 10_000, **self.options, **options})

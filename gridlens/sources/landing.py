@@ -19,21 +19,26 @@ def write_landing(payloads: DataFrame, folder: str) -> None:
     payloads.select(*PAYLOADS.columns).write.mode("append").options(**_FORMATS).json(folder)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Read text lines, batch or stream, as responses. ``unreadable_line`` holds a line that is none, else null."""
     # By default the parser refuses text of more than 20 million characters, which a whole history's body can be.
     options = {**_FORMATS, "columnNameOfCorruptRecord": "malformed", "maxStringLen": str(2**31 - 1)}
+    parsed = F.from_json("value", f"{PAYLOADS.ddl}, malformed STRING", options)
     is_response = f"malformed IS NULL AND {present(*_REQUIRED)}"
     return (
         lines.where("trim(value) <> ''")
-        .select("value", F.inline_outer(F.array(F.from_json("value", f"{PAYLOADS.ddl}, malformed STRING", options))))
-        .selectExpr(*PAYLOADS.columns, f"IF({is_response}, NULL, value) AS unreadable_line")
+        .select("value", *keep, F.inline_outer(F.array(parsed)))
+        .selectExpr(*PAYLOADS.columns, f"IF({is_response}, NULL, value) AS unreadable_line", *keep)
     )
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a landing folder; see ``parse_lines``."""
-    return parse_lines(spark.read.text(folder))
+    """Every line of a landing folder, see ``parse_lines``, and when its file ``landed_at``.
+
+    A filter on that column skips whole files.
+    """
+    lines = spark.read.text(folder).selectExpr("value", "_metadata.file_modification_time AS landed_at")
+    return parse_lines(lines, "landed_at")
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.dates import month_number
-from gridlens.schema import Grain, Table
+from gridlens.schema import Table
 from gridlens.sources import files
 
 
@@ -92,6 +92,13 @@ class Snapshot:
         """The periods that hold rows."""
         return {int(period) for period in self._entry(table)["periods"]}
 
+    def months(self, table: Table) -> set[int]:
+        """The months, as yyyyMM, whose periods hold rows."""
+        periods = self.periods(table) - {0}
+        if self.layout(table).grain == "year":
+            return {year * 100 + month for year in periods for month in range(1, 13)}
+        return periods
+
     def period_of(self, table: Table, day: date | None) -> int:
         if day is None:
             return 0
@@ -126,18 +133,14 @@ class Snapshot:
         unshuffled: DataFrame | None = None,
         replaces: Collection[int] = (),
         last_id: int | None = None,
-        grain: Grain | None = None,
     ) -> Change:
         """Write rows by column name to a new folder; columns they lack are null.
 
         Once committed, the rows are added to the table and the earlier rows of the periods in ``replaces`` go.
         ``rows`` are first gathered by period. ``unshuffled`` ones are not, so each of their tasks writes a file for
-        every period it meets. Another ``grain`` can be chosen only when all periods are replaced.
+        every period it meets.
         """
-        table = replace(table, grain=grain or self.layout(table).grain)
-        if table.grain != self.layout(table).grain and not self.periods(table) <= set(replaces):
-            raise ValueError(f"{table.name} must be rewritten whole to change its grain")
-
+        table = replace(table, grain=self.layout(table).grain)
         parts = [] if unshuffled is None else [_with_period(table, unshuffled)]
         if rows is not None:
             # Rebalancing merges small periods into one task and splits a large one over many.

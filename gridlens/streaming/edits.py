@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.functions.expressions import named
-from gridlens.operators.edits import EDIT_TURN, ROW_KEY, final_images, named_rows
+from gridlens.operators.edits import EDIT_TURN, ROW_KEY, named_rows
 from gridlens.operators.stacking import stack_facts
 from gridlens.plans.editing import EDIT_LEDGER, EditBatch
 from gridlens.plans.runs import latest, stored_facts
@@ -22,17 +22,14 @@ def _edits_per_row(ledger: DataFrame) -> DataFrame:
 
 
 def _stage_batch(base: Snapshot, updates: DataFrame, scratch: Scratch) -> list[Change]:
-    batch = EditBatch(base, updates, scratch)
-    so_far = _edits_per_row(base.read(EDIT_LEDGER).join(batch.targets, list(ROW_KEY), "left_semi"))
-    images = final_images(batch.fresh).join(so_far, list(ROW_KEY), "left")
-    return batch.stage(images.where("newest IS NULL OR turn > newest"))
+    return EditBatch(base, updates, scratch).stage()
 
 
 def stream_row_updates(updates: DataFrame, store: Store, *, every: str | None = None) -> DataFrame:
     """Give each row the values of its newest edit, however late or often edits arrive; return the edited rows.
 
-    Edits that match no row are set aside in ``unmatched_edits``. Nothing goes to the audit log, because a late edit
-    has no place in a history that is already written; use ``audited_update`` where the log matters.
+    Edits that match no row are set aside in ``unmatched_edits``, and those that come too late in ``refused_edits``.
+    Nothing goes to the audit log; use ``audited_update`` where the log matters.
     """
     latest(store)
     snapshot = run_stream("stream_row_updates", updates, store, _stage_batch, every=every)

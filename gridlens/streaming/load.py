@@ -10,60 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.defaults import AS_OF
 from gridlens.functions.dates import month_number
-from gridlens.operators.replacement import day_claims, observed_steps
+from gridlens.operators.replacement import observed_steps
 from gridlens.operators.stacking import summarise_facts
 from gridlens.plans.intake import stage_unreadable
 from gridlens.plans.loading import RangeLoad, parse_once, stage_quarantine
 from gridlens.plans.runs import concurrently, latest, stored_facts
 from gridlens.plans.setup import working_copy
-from gridlens.schema import FACT_TABLES, PAYLOADS, Table
+from gridlens.schema import FACT_TABLES, PAYLOADS
 from gridlens.sources.folders import stream_table
 from gridlens.sources.landing import readable_responses
 from gridlens.sources.scratch import Scratch
 from gridlens.sources.store import Change, Snapshot, Store
 from gridlens.streaming.sink import run_stream
 
-# The newest response so far whose span holds each day, even if it has no point on that day.
-DAY_OWNERS = Table(
-    name="day_owners",
-    columns={
-        "dataset": "STRING",
-        "area_id": "BIGINT",
-        "day": "DATE",
-        "last_turn": "STRUCT<fetched_at: TIMESTAMP_NTZ, payload_id: BIGINT>",
-    },
-    dated_by="day",
-    grain="year",
-    sorted_by=("dataset", "area_id", "day"),
-)
-
-_DAY = ["dataset", "area_id", "day"]
-
 
 def _stage_batch(clock: Callable[[], datetime], base: Snapshot, batch: DataFrame, scratch: Scratch) -> list[Change]:
     is_landed = "unreadable_line" in batch.columns
     responses = parse_once(readable_responses(batch) if is_landed else batch, scratch)
     steps = observed_steps(responses)
-    claims = scratch.table(day_claims(steps))
-    periods = base.periods_of(DAY_OWNERS, claims)
-    owners = base.read(DAY_OWNERS, periods)
-
-    # A response wins a day only from an older one, so late and repeated deliveries win nothing.
-    won = scratch.table(
-        claims.join(owners.withColumnRenamed("last_turn", "owner"), _DAY, "left")
-        .where("owner IS NULL OR last_turn > owner")
-        .drop("owner")
-    )
-    load = RangeLoad(base, responses, steps, clock(), scratch, claims=won)
-    return concurrently(
+    facts, *records = concurrently(
         base.spark,
         [
-            *(partial(load.stage, table) for table in FACT_TABLES),
-            partial(base.stage, DAY_OWNERS, owners.join(won, _DAY, "left_anti").unionByName(won), replaces=periods),
+            lambda: RangeLoad(base, responses, steps, clock(), scratch, newest_wins=True).stage_all(),
             partial(stage_quarantine, base, responses),
             *([partial(stage_unreadable, base, batch)] if is_landed else []),
         ],
     )
+    return [*facts, *records]
 
 
 def stream_load(
@@ -72,8 +45,8 @@ def stream_load(
     """Load responses as they arrive, and summarise the tables per area and month.
 
     The tables end up as if every usable response had replaced the span of days it shows, in the order of fetching,
-    however they arrive and however often. Rejected ones are quarantined, and the unreadable lines of a
-    ``stream_landing`` are set aside. ``clock`` gives each batch's load stamp.
+    however they arrive and however often. None undoes a newer one, even if a batch job loaded that. Rejected ones are
+    quarantined, and the unreadable lines of a ``stream_landing`` are set aside. ``clock`` gives the load stamps.
     """
     latest(store)
     snapshot = run_stream("stream_load", responses, store, partial(_stage_batch, clock), every=every)

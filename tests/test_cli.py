@@ -5,8 +5,9 @@ import pytest
 from gridlens.catalog import ready_made_queries
 from gridlens.cli import main
 from gridlens.schema import GENERATION, PAYLOADS, ROW_UPDATES
+from gridlens.sources.database import SETTINGS_PREFIX, in_process_database
 from gridlens.sources.landing import write_landing
-from tests.builders import RUN_TIME, body, frame, point, response, series, write_file
+from tests.builders import RUN_TIME, body, fill, frame, point, response, series, write_file
 from tests.compare import tuples
 
 
@@ -59,6 +60,33 @@ def test_the_other_commands_work_on_one_store_in_turn(spark, store, output, tmp_
         main(["transfer", "--store", store.root])
 
 
+def test_a_command_can_save_its_whole_result(spark, store, tmp_path):
+    fill(store)
+    responses, saved = tmp_path / "payloads.parquet", str(tmp_path / "verdicts")
+    write_file(responses, PAYLOADS, [response(number, "demand", "{}") for number in range(120)])
+    main(["validate", "--responses", str(responses), "--store", store.root, "--save", saved])
+    assert tuples(spark.read.parquet(saved), "payload_id", "verdict") == [(number, "empty") for number in range(120)]
+
+
+def test_results_and_coverage_come_straight_from_a_named_database(spark, store, output):
+    fill(store, generation=[("2026-01-01", "Eólica", 30.0), ("2026-01-01", "Nuclear", 70.0)])
+    options = ["--output", output.root, "--run-time", RUN_TIME.isoformat()]
+    with in_process_database(spark) as database:
+        spark.conf.set(f"{SETTINGS_PREFIX}url", database.url)
+        spark.conf.set(f"{SETTINGS_PREFIX}connections", 2)
+        try:
+            main(["transfer", "--store", store.root])
+            main(["results", "--database", *options])
+            main(["coverage", "--database", *options])
+        finally:
+            spark.conf.unset(f"{SETTINGS_PREFIX}url")
+            spark.conf.unset(f"{SETTINGS_PREFIX}connections")
+    assert tuples(output.snapshot().read("annual_breakdown"), "year", "pct_renewable") == [(2026, 30.0)]
+    assert ("generation", 2) in tuples(output.snapshot().read("coverage_refresh"), "table_name", "row_count")
+    with pytest.raises(SystemExit, match="either"):
+        main(["results", *options])
+
+
 @pytest.mark.parametrize("missing", ["--responses", "--store", "--run-time"])
 def test_a_load_needs_input_store_and_run_time(capsys, missing):
     options = {"--responses": "landing", "--store": "store", "--run-time": RUN_TIME.isoformat()}

@@ -8,19 +8,13 @@ from gridlens.plans.editing import UNMATCHED_EDITS, audited_update
 from gridlens.plans.runs import stored_facts
 from gridlens.plans.upkeep import build_price_summary, deduplicate, update_price_summary
 from gridlens.schema import AUDIT_LOG, DEMAND, PRICES, ROW_UPDATES
-from tests.builders import RUN_TIME, facts, fill, frame
+from tests.builders import RUN_TIME, edit, facts, fill, frame
 from tests.compare import tuples
 from tests.interruptions import stopping_after_commit, stopping_at_write_of
 
 LOADED = datetime(2024, 2, 1, 6)
 
 
-def edit(update_id, table, row_id, *values, minute=0):
-    issued_at = datetime(2026, 11, 1, 12, minute)
-    ids = {"update_id": update_id, "table_name": table.name, "row_id": row_id, "issued_at": issued_at}
-    return {**ids, **dict(zip(table.data_columns, values))}
-
-
 @pytest.fixture
 def edits(spark, store):
     """Two edits of one row whose ids are out of order, one of them delivered twice, and an edit without a row."""

@@ -13,17 +13,11 @@ from gridlens.plans.reload import append_with_ids, replace_calendar_range, repla
 from gridlens.plans.routine import daily_run
 from gridlens.plans.runs import Run
 from gridlens.schema import DEMAND, EMISSIONS, GENERATION, PAYLOADS, PRICES
-from tests.builders import RUN_TIME, body, facts, fill, frame, point, response, series
+from tests.builders import RUN_TIME, days_response, facts, fill, frame, response
 from tests.compare import assert_same_rows, tuples
 from tests.interruptions import stopping_after_commit, stopping_at_write_of
 
 
-def days_response(payload_id, dataset, *days, window=None, **more):
-    """A response with one point on each of the days, whose value is the response's id."""
-    text = body(series("new", *(point(str(day), payload_id) for day in days)))
-    return response(payload_id, dataset, text, window or (min(days), max(days)), **more)
-
-
 def old(*days):
     return [(day, "old", 0.0) for day in days]
 

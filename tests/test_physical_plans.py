@@ -31,10 +31,15 @@ def scanned_columns(plan):
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
 
+def inputs_of(node, plan):
+    return [set(re.findall(r"(\w+)#", row)) for row in re.findall(rf"\) {node}\nInput \[\d+\]: (.*)", plan)]
+
+
 @pytest.mark.parametrize("name", [n for n, query in QUERIES.items() if query.__module__.split(".")[1] in LAZY_PACKAGES])
 def test_nothing_is_crossed_forced_into_a_broadcast_or_sent_to_python_row_by_row(plan_of, name):
     plan = plan_of(name)
-    assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
+    assert all(columns == {"_word", "_bits"} for columns in inputs_of("BroadcastExchange", plan)), "only sieves"
     assert ("ArrowEvalPython" in plan) == (name in NEED_PYTHON)
     if QUERIES[name].__module__.split(".")[1] != "reports":
         assert "SinglePartition" not in plan
@@ -60,6 +65,19 @@ def test_a_body_is_parsed_once_and_only_for_its_dataset(plan_of):
     assert "EqualTo(dataset,prices)" in plan
 
 
+def test_only_repeated_deliveries_are_shuffled_with_their_body(plan_of):
+    plan = plan_of("flatten_prices")
+    assert sum("body" in columns or "first" in columns for columns in inputs_of("Exchange", plan)) == 1
+    single, repeated = plan.split("\n\n")[0].split("Union")[1].split("SortAggregate", 1)
+    assert single.index("LeftAnti") < single.index("Exchange") and "LeftSemi" in repeated
+
+
+def test_no_task_merges_the_summaries_of_a_whole_year(plan_of):
+    plan = plan_of("approx_price_quantiles")
+    keys = re.findall(r"Keys \[\d+\]: (.*)\nFunctions.*percentile_approx", plan)
+    assert keys and all("area_id" in columns for columns in keys) and "Expand" not in plan
+
+
 @pytest.mark.parametrize("name", ["pending_ranges", "backfill_request_plan", "missing_day_ranges"])
 def test_planning_requests_never_reads_a_body(plan_of, name):
     assert not any("body" in columns for columns in scanned_columns(plan_of(name)))

@@ -1,15 +1,17 @@
 """Quality checks at their thresholds, and the repairs that follow from them."""
 
-from datetime import date
+from datetime import date, timedelta
 
+from gridlens.ingest.requests import pending_ranges
 from gridlens.plans.editing import audited_update
+from gridlens.plans.reload import replace_observed_range
 from gridlens.plans.runs import stored_facts
 from gridlens.quality.completeness import missing_day_ranges, price_day_completeness
 from gridlens.quality.consistency import exchange_balance_check, generation_total_check, label_variants
 from gridlens.quality.outliers import price_outliers
 from gridlens.quality.repairs import label_corrections, refetch_plan
-from gridlens.schema import EXCHANGES, GENERATION, PAYLOADS, PRICES, ROW_UPDATES
-from tests.builders import RUN_TIME, facts, fill, frame, response
+from gridlens.schema import EXCHANGES, FACT_TABLES, GENERATION, PAYLOADS, PRICES, ROW_UPDATES
+from tests.builders import RUN_TIME, body, border, facts, fill, frame, point, response, series
 from tests.compare import tuples
 
 
@@ -64,6 +66,38 @@ def test_refetches_join_neighbouring_days_but_stop_at_the_window_and_at_today(sp
     ]
 
 
+def test_refetches_cover_lagging_tables_and_short_price_days_and_their_answers_leave_nothing(spark, store):
+    current, behind = "2026-11-02", "2026-10-30"
+    rows = {
+        "generation": [(current, "Eólica", 1.0)],
+        "demand": [(behind, "Demanda", 1.0)],
+        "exchanges": [(behind, "Francia", "saldo", 1.0)],
+        "prices": [(current, hour * 3600, "+01:00", "spot", 1.0) for hour in range(23)],
+    }
+    stored = stored_facts(fill(store, **rows))
+    plan = refetch_plan(stored, RUN_TIME.date()).collect()
+    assert sorted((r.dataset, str(r.window_start), r.skipped_days, r.incomplete_days) for r in plan) == [
+        ("demand", "2026-10-31", 3, 0),
+        *(("emissions", f"{year}-01-01", 366 if year % 4 == 0 else 365, 0) for year in range(2014, 2026)),
+        ("emissions", "2026-01-01", 306, 0),
+        ("exchanges", "2026-10-31", 3, 0),
+        ("prices", current, 0, 1),
+    ]
+    pending = pending_ranges(frame(spark, PAYLOADS), stored, RUN_TIME.date()).collect()
+    assert sum(row.skipped_days for row in plan) == sum(row.skipped_days for row in pending)
+
+    def answer(number, request):
+        days = [request.window_start + timedelta(n) for n in range((request.window_end - request.window_start).days + 1)]
+        hours = range(24 if request.dataset == "prices" else 1)
+        entry = series("spot", *(point(f"{day}T{hour:02}:00:00.000+01:00") for day in days for hour in hours))
+        return response(number, request.dataset, body(border("a", entry) if request.dataset == "exchanges" else entry))
+
+    answers = frame(spark, PAYLOADS, [answer(*request) for request in enumerate(plan)])
+    for table in FACT_TABLES[1:]:
+        replace_observed_range(answers, store, table, RUN_TIME)
+    assert refetch_plan(stored_facts(store.snapshot()), RUN_TIME.date()).isEmpty()
+
+
 def test_applying_the_label_corrections_leaves_no_variants(spark, store):
     labels = [("Úrsalo", "saldo"), ("Úrsalo", "saldo"), ("ursalo ", "SALDO"), (None, "Saldo")]
     stored = stored_facts(fill(store, exchanges=[("2026-01-01", country, flow, 1.0) for country, flow in labels]))

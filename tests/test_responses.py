@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.ingest.flatten import flatten
 from gridlens.operators import sizing
 from gridlens.operators.responses import parse_responses
-from gridlens.plans.intake import UNREADABLE_LINES, landed_responses, scan_landing, validate_responses
+from gridlens.plans.intake import UNREADABLE_LINES, Landing, scan_landing, validate_responses
 from gridlens.plans.loading import QUARANTINE
 from gridlens.schema import EXCHANGES, GENERATION, PAYLOADS, PRICES
 from gridlens.sources.landing import write_landing
@@ -31,6 +31,12 @@ CASES = {
     "trailing text": ("demand", f"{GOOD} x", "bad_json"),
     "two objects": ("demand", f"{GOOD},{GOOD}", "bad_json"),
     "closing brackets": ("demand", GOOD + "]}", "bad_json"),
+    "opens another member": ("demand", GOOD + '],"x":[1', "bad_json"),
+    "closes early": ("demand", GOOD + '],"closed":true} <html>', "bad_json"),
+    "second object closes early": ("demand", GOOD + ",{}]}", "bad_json"),
+    "number beyond a double": ("demand", GOOD.replace("1.0", "-1e999"), "bad_json"),
+    "deep unknown field": ("demand", '{"x":' + '[{"y":' * 20_000 + "1" + "}]" * 20_000 + "," + GOOD[1:], "ok"),
+    "long unknown number": ("demand", '{"x":' + "1" * 5000 + "," + GOOD[1:], "ok"),
     "list": ("demand", f"[{GOOD}]", "bad_json"),
     "json null": ("demand", "null", "bad_json"),
     "single quotes": ("demand", "{'included': []}", "bad_json"),
@@ -103,7 +109,7 @@ def test_landing_keeps_every_value_and_sets_unreadable_lines_aside(spark, store,
     unreadable = ['{"payload_id": 9, "data', '{"payload_id": 9}', "[]"]
     (landing / "broken.json").write_text("\n\n".join(unreadable))
 
-    assert tuples(landed_responses(str(landing), store)) == tuples(payloads)
+    assert tuples(Landing(str(landing), store).responses()) == tuples(payloads)
     assert tuples(scan_landing(str(landing), store), "payload_id", "body_bytes") == [(0, None), (1, 0), (2, 30)]
     assert tuples(store.snapshot().read(UNREADABLE_LINES)) == sorted((line,) for line in unreadable)
 
@@ -111,4 +117,4 @@ def test_landing_keeps_every_value_and_sets_unreadable_lines_aside(spark, store,
 def test_a_body_of_thirty_megabytes_survives_landing(spark, store, tmp_path):
     payloads = frame(spark, PAYLOADS, [response(1, "demand", GOOD)]).withColumn("body", F.rpad("body", 30_000_000, " "))
     write_landing(payloads, str(tmp_path / "landing"))
-    assert tuples(parse_responses(landed_responses(str(tmp_path / "landing"), store)), "verdict") == [("ok",)]
+    assert tuples(parse_responses(Landing(str(tmp_path / "landing"), store).responses()), "verdict") == [("ok",)]

@@ -1,4 +1,3 @@
-from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +12,7 @@ from gridlens.plans.setup import create_tables, import_rows, setup_store
 from gridlens.schema import DEMAND
 from gridlens.sources.folders import read_table
 from gridlens.sources.scratch import Scratch, new_folder
-from gridlens.sources.store import Change, ConcurrentCommitError
+from gridlens.sources.store import ConcurrentCommitError
 from tests.builders import fill, frame
 from tests.compare import tuples
 
@@ -65,12 +64,6 @@ def test_a_commit_onto_an_outdated_version_fails(store):
     assert store.snapshot().marks == {"first": 1}
 
 
-def test_the_grain_cannot_change_under_existing_rows(store):
-    base = fill(store, demand=ROWS)
-    with pytest.raises(ValueError, match="rewritten whole"):
-        base.stage(DEMAND, base.read(DEMAND, [202401]), replaces=[202401], grain="year")
-
-
 def test_a_mistyped_location_is_no_store(store):
     with pytest.raises(FileNotFoundError):
         latest(store)
@@ -88,14 +81,11 @@ def test_compaction_merges_folders_and_retires_the_old_ones(spark, store):
     assert retired_folders(store, keep_versions=1) == sorted([first_write, str(Path(second_write).parent)])
 
 
-def test_a_table_that_outgrew_its_years_is_split_by_month(store, monkeypatch):
-    create_tables(store, [replace(DEMAND, grain="year")])
+def test_the_grain_is_declared_once_and_is_months_whatever_the_size(store, output, messy_dir):
+    assert setup_store(output, str(messy_dir), [DEMAND]).period_of(DEMAND, datetime(2026, 11, 3)) == 202611
+    setup_store(store, grain="year")
     assert fill(store, demand=ROWS).periods(DEMAND) == {0, 2024}
-    assert store.snapshot().commit([Change(DEMAND)]).layout(DEMAND).grain == "year"
-    monkeypatch.setattr(setup, "MIN_BYTES_FOR_MONTHS", 1)
-    compacted = compact(store)
-    assert compacted.periods(DEMAND) == {0, 202401, 202402}
-    assert compacted.period_of(DEMAND, datetime(2026, 11, 3)) == 202611
+    assert setup_store(store).layout(DEMAND).grain == compact(store).layout(DEMAND).grain == "year"
 
 
 def test_scratch_space_is_removed_after_use(spark):
