@@ -69,7 +69,7 @@ class EditBatch:
         self._base = base
         self._scratch = scratch
         edits = scratch.table(updates.dropDuplicates([*ROW_KEY, *EDIT_ORDER]))
-        extremes = {f"{end}_{column}": f"{end}({column})" for end in ("min", "max") for column in ("row_id", *EDIT_ORDER)}
+        extremes = {f"{end}_{name}": f"{end}({name})" for end in ("min", "max") for name in ("row_id", *EDIT_ORDER)}
         known_table = named(table_name=f"IF(table_name IN ({literals(FACT_NAMES)}), table_name, '')")
         extents = edits.rollup(*known_table).agg(*named(edits="count(*)", **extremes)).collect()
         extents = {extent.table_name: extent for extent in extents}

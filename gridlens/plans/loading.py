@@ -89,8 +89,8 @@ class NumberedPoints:
 
 def _claims(base: Snapshot, steps: DataFrame, newest_wins: bool) -> DataFrame:
     """The steps' claims on the months that hold rows or points. With ``newest_wins``, earlier loads may beat them."""
-    extent = steps.selectExpr("explode(months) AS month", "fetched_at").selectExpr("collect_set(month)", "min(fetched_at)")
-    fetched, earliest = extent.collect()[0]
+    by_month = steps.selectExpr("explode(months) AS month", "fetched_at")
+    fetched, earliest = by_month.selectExpr("collect_set(month)", "min(fetched_at)").collect()[0]
     months = set(fetched).union(*map(base.months, FACT_TABLES))
     claims = day_claims(steps, months)
     if not (newest_wins and earliest):

@@ -48,7 +48,8 @@ def _levels_in_memory(rows: DataFrame, spreads: int) -> DataFrame:
     Rows that plain doubles show to lie strictly within ``spreads`` are left out early.
     """
     centre = as_double("median_price")
-    low, high = (f"{centre} {sign} ({spreads} * 0.999 * {as_double('spread')} - 1e-12 * abs({centre}))" for sign in "-+")
+    surely_near = f"({spreads} * 0.999 * {as_double('spread')} - 1e-12 * abs({centre}))"
+    low, high = (f"{centre} {sign} {surely_near}" for sign in "-+")
     suspects = "filter(members, member -> member.price_eur_mwh <= low OR member.price_eur_mwh >= high)"
     return (
         rows.groupBy(*_GROUP)

@@ -50,7 +50,8 @@ def test_a_streamed_older_response_does_not_undo_a_batch_load(spark, store, arri
     load(frame(spark, PAYLOADS, [days_response(2, "demand", "2026-01-01", window=window)]), store, RUN_TIME)
     older = days_response(1, "demand", "2025-12-31", "2026-01-01", fetched_at="2026-01-02T05:00")
     stream_load(arriving(PAYLOADS, older), store)
-    assert tuples(store.snapshot().read(DEMAND), "day", "payload_id") == [(date(2025, 12, 31), 1), (date(2026, 1, 1), 2)]
+    rows = tuples(store.snapshot().read(DEMAND), "day", "payload_id")
+    assert rows == [(date(2025, 12, 31), 1), (date(2026, 1, 1), 2)]
 
 
 def test_repeating_an_append_adds_nothing(spark, store):
@@ -107,8 +108,9 @@ def test_a_daily_load_writes_down_no_old_body(spark, store, tmp_path, monkeypatc
 
 
 def test_a_point_in_the_far_future_adds_few_claims_and_folders(spark, store, arriving, tmp_path):
-    span = "'demand' AS dataset, 1 AS area_id, DATE '2026-11-21' AS clear_from, DATE '9999-12-31' AS clear_to, 1 AS turn"
-    assert day_claims(spark.sql(f"SELECT {span}"), [202610, 202611, 999912]).count() == 10 + 31
+    span = ("demand", 1, date(2026, 11, 21), date.max, 1)
+    steps = spark.createDataFrame([span], ["dataset", "area_id", "clear_from", "clear_to", "turn"])
+    assert day_claims(steps, [202610, 202611, 999912]).count() == 10 + 31
     fill(store, demand=[("2026-10-31", "kept", 0.0), ("2031-05-05", "cleared", 0.0)])
     summary = stream_load(arriving(PAYLOADS, days_response(1, "demand", "2026-11-01", "9999-12-31")), store)
     assert tuples(summary, "month") == [(202610,), (202611,), (999912,)]

@@ -1,6 +1,6 @@
 """Quality checks at their thresholds, and the repairs that follow from them."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from gridlens.ingest.requests import pending_ranges
 from gridlens.plans.editing import audited_update
@@ -87,7 +87,7 @@ def test_refetches_cover_lagging_tables_and_short_price_days_and_their_answers_l
     assert sum(row.skipped_days for row in plan) == sum(row.skipped_days for row in pending)
 
     def answer(number, request):
-        days = [request.window_start + timedelta(n) for n in range((request.window_end - request.window_start).days + 1)]
+        days = map(date.fromordinal, range(request.window_start.toordinal(), request.window_end.toordinal() + 1))
         hours = range(24 if request.dataset == "prices" else 1)
         entry = series("spot", *(point(f"{day}T{hour:02}:00:00.000+01:00") for day in days for hour in hours))
         return response(number, request.dataset, body(border("a", entry) if request.dataset == "exchanges" else entry))

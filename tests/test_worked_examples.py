@@ -85,7 +85,7 @@ example(
 )
 example(
     "cell_history",
-    audit_log=logged((90_000, "t", 1, "c", "x", "b", None), (5, "t", 1, "c", None, "b", LATER), (7, "t", 1, "C", "", None)),
+    audit_log=logged((90_000, "t", 1, "c", "x", "b"), (5, "t", 1, "c", None, "b", LATER), (7, "t", 1, "C", "", None)),
     expected=[
         ("t", 1, "c", 0, None, None, None, LATER, False),
         ("t", 1, "c", 1, 5, "b", LATER, None, False),
@@ -185,7 +185,7 @@ example(
 example(
     "flatten_demand_emissions",
     payloads=[
-        *[response(1, "demand", body(series("Demanda prevista", *[point("2024-02-29T23:30:00.000-11:00", 2)] * 2)))] * 2,
+        *[response(1, "demand", body(series("Demanda prevista", *[point("2024-02-29T23:30:00-11:00", 2)] * 2)))] * 2,
         response(2, "emissions", body(series("Carbón", {"datetime": "2024-03-01"}))),
         response(3, "generation", body(series("Carbón", point("2024-03-01")))),
         response(4, "demand", body(series("Demanda", point("2024-03-01"), point("2023-02-29")))),
@@ -282,7 +282,10 @@ example(
 )
 example(
     "price_profile",
-    prices=[*(price(FEB29, v, 23.75) for v in (-10.0, 0.0, 10.0, 40.0, None)), price(AUTUMN, 5.0), price(MAR1, 1.0, 24)],
+    prices=[
+        *(price(FEB29, value, 23.75) for value in (-10.0, 0.0, 10.0, 40.0, None)),
+        *[price(AUTUMN, 5.0), price(MAR1, 1.0, 24)],
+    ],
     expected=[(2024, 1, False, 23, 4, 10.0, -7.0, 5.0, 31.0, 50.0), (2024, 4, True, 0, 1, 5.0, 5.0, 5.0, 5.0, 0.0)],
 )
 example(
@@ -363,7 +366,7 @@ example(
     "stream_row_updates",
     demand=[(FEB28, "Demanda", 1.0), (FEB28, "Demanda", 2.0)],
     row_updates=[
-        *[edit(1, DEMAND, 1, MAR1, "tie, lower id", 3.0, minute=5), edit(2, DEMAND, 1, None, "last", None, minute=5)] * 2,
+        *[edit(1, DEMAND, 1, MAR1, "lower id", 3.0, minute=5), edit(2, DEMAND, 1, None, "last", None, minute=5)] * 2,
         *[edit(3, DEMAND, 1, FEB29, "earlier", 4.0), edit(4, DEMAND, 9, FEB29, "no such row", 5.0)],
     ],
     expected=[("demand", 1, 3, 2, None, "last", None)],
@@ -394,8 +397,11 @@ example(
 )
 example(
     "stream_supply_demand",
-    generation=[(FEB28, "Eólica", 1.0), (FEB28, "Eólica", 3.0), (FEB29, "a", 0.0), (MAR1, TOTAL, 5.0), (AUTUMN, "a", 1.0)],
-    demand=[(FEB28, "DEMANDA", 5.0), (FEB29, "Demanda", 1.0), (MAR1, "Demanda", 2.0), (AUTUMN, "Demanda prevista", 1.0)],
+    generation=[(FEB28, "a", 1.0), (FEB28, "a", 3.0), (FEB29, "a", 0.0), (MAR1, TOTAL, 5.0), (AUTUMN, "a", 1.0)],
+    demand=[
+        *[(FEB28, "DEMANDA", 5.0), (FEB29, "Demanda", 1.0), (MAR1, "Demanda", 2.0)],
+        (AUTUMN, "Demanda prevista", 1.0),
+    ],
     expected=[
         (1, FEB28, 4.0, 5.0, 125.0, "paired"),
         (1, FEB29, 0.0, 1.0, None, "paired"),
