@@ -24,22 +24,35 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.arrays import GOLDEN, distinct, lists, merge_intervals, offsets_of, owners, ranges, run_starts, structs
-from gridlens.llm.blocks import BLOCK_BYTES, Block, Blocks
+from gridlens.llm.arrays import (
+    GOLDEN,
+    distinct,
+    lists,
+    merge_intervals,
+    offsets_of,
+    owners,
+    ranges,
+    records,
+    run_starts,
+    structs,
+)
+from gridlens.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, per_address, receive, send
 from gridlens.llm.corpus import read_corpus_table
-from gridlens.llm.texts import Texts, eight_bytes
+from gridlens.llm.texts import Texts, eight_bytes, hash_ranges
 
 MIN_REPEAT_BYTES = 100
 
 # A segment, the place of its anchor in it, where it first occurs in a block, and where else in that block.
 _SUFFIXES = "segment BINARY, anchor INT, doc_id BIGINT, address INT, start INT, copies ARRAY<INT>"
-# Starts and ends, in turn, of bytes to remove from a block. With a window, only if that also occurs earlier.
-_REMOVALS = "address INT, spans ARRAY<INT>, window BINARY, doc_id BIGINT"
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
+# Bytes to remove from a block, and the sender of the parcels that hold them.
+_SPAN = np.dtype([("start", "i4"), ("end", "i4")])
+_DECIDED = -1
+
 # Anchors are chosen over stretches whose places fit into 16 bits.
 _STRETCH = 1 << 16
 _SEGMENTS_AT_ONCE = 1 << 16
@@ -86,20 +99,30 @@ def _common_prefixes(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], differs.argmax(axis=1)])
 
 
-def _span_lists(counts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return lists(2 * counts, np.column_stack([starts, ends]).ravel().astype(np.int32))
+def _is_like_previous(keys: np.ndarray) -> np.ndarray:
+    return np.concatenate([[False], (keys[1:] == keys[:-1]).all(axis=1)])[: len(keys)]
+
+
+def _removals(addresses: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    _, addresses, starts, ends = merge_intervals(addresses, starts, ends)
+    return send(records(_SPAN, starts, ends), addresses, _DECIDED)
 
 
 @dataclass(frozen=True)
 class _Windows:
-    """The steps that tasks take for windows of one ``length``."""
+    """The steps that tasks take for windows of one ``length`` in a corpus of so many ``blocks``."""
 
     length: int
+    blocks: int
 
     @property
     def anchor_bytes(self) -> int:
         return max(self.length // 24, 1) * 8
 
+    @property
+    def _window(self) -> np.dtype:
+        return np.dtype([("content", "u1", (self.length,)), ("doc_id", "i8"), ("address", "i4"), ("start", "i4")])
+
     def _choose_anchors(self, data: np.ndarray, base: int) -> tuple[np.ndarray, ...]:
         """Where the windows of a stretch change their anchor, and each new anchor's place and fingerprint."""
         chunks = eight_bytes(data[base : base + _STRETCH]) * GOLDEN
@@ -168,23 +191,32 @@ class _Windows:
         first, last, (open_rows, open_starts) = self._repeated_windows(segments, anchors)
 
         hit = np.flatnonzero(first < last)
-        copies, copied = pc.list_flatten(bucket["copies"]).to_numpy(), pc.list_parent_indices(bucket["copies"]).to_numpy()
-        _, blocks, begins, ends = merge_intervals(
+        copies = pc.list_flatten(bucket["copies"]).to_numpy()
+        copied = pc.list_parent_indices(bucket["copies"]).to_numpy()
+        yield from _removals(
             np.concatenate([addresses[hit], addresses[copied]]),
             np.concatenate([starts[hit] + first[hit], copies]),
             np.concatenate([starts[hit] + last[hit], copies + segments.lengths[copied]]),
-        )
-        blocks, counts = np.unique(blocks.astype(np.int32), return_counts=True)
-        nothing = pa.nulls(len(blocks), pa.binary()), pa.nulls(len(blocks), pa.int64())
-        names = ["address", "spans", "window", "doc_id"]
-        yield pa.record_batch([blocks, _span_lists(counts, begins, ends), *nothing], names)
+        ).to_batches()
 
         for at in range(0, len(open_rows), _SEGMENTS_AT_ONCE):
             rows, offsets = open_rows[at : at + _SEGMENTS_AT_ONCE], open_starts[at : at + _SEGMENTS_AT_ONCE]
-            content = _byte_rows(segments.data, segments.offsets[rows] + offsets, self.length)
-            windows = Texts(content.ravel(), np.arange(len(rows) + 1) * self.length).to_arrow()
-            spans = _span_lists(np.ones_like(rows), starts[rows] + offsets, starts[rows] + offsets + self.length)
-            yield pa.record_batch([addresses[rows], spans, windows, doc_ids[rows]], names)
+            places = segments.offsets[rows] + offsets
+            content = _byte_rows(segments.data, places, self.length)
+            windows = records(self._window, content, doc_ids[rows], addresses[rows], starts[rows] + offsets)
+            meeting_points = hash_ranges(segments.data, places, places + self.length) % self.blocks
+            yield from send(windows, meeting_points, sender=0).to_batches()
+
+    def compare_across(self, parcels: pa.Table) -> pa.Table:
+        """Of equal windows from the boundaries of several buckets, remove all but the earliest."""
+        is_decided = pc.equal(parcels["sender"], _DECIDED)
+        windows, _ = receive(parcels.filter(pc.invert(is_decided)), self._window)
+        windows = windows.take(np.lexsort([windows["start"], windows["address"], windows["doc_id"]]))
+        keys = np.pad(windows["content"], [(0, 0), (0, -self.length % 8)]).view(np.uint64)
+        order = multikey_quicksort(np.column_stack([keys, np.arange(len(keys), dtype=np.uint64)]))
+        later = windows.take(order[_is_like_previous(keys[order])])
+        removals = _removals(later["address"], later["start"], later["start"] + self.length)
+        return pa.concat_tables([parcels.filter(is_decided), removals])
 
     def _repeated_windows(self, segments: Texts, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
         """For segments in corpus order, the bytes of each that its repeated windows cover: from ``first`` to ``last``.
@@ -197,10 +229,9 @@ class _Windows:
         behind = _sort_keys(segments.data[::-1], len(segments.data) - places, anchors, reach)
         keys = np.column_stack([ahead, behind, np.array([anchors, sizes, np.arange(len(sizes))], np.uint64).T])
         order = multikey_quicksort(keys)
-        keys = keys[order, :-1]
 
         # A segment that equals its neighbour in every byte is repeated as a whole.
-        is_copy = np.concatenate([[False], (keys[1:] == keys[:-1]).all(axis=1)])
+        is_copy = _is_like_previous(keys[order, :-1])
         first, last = np.zeros((2, len(sizes)), np.int64)
         last[order[is_copy]] = sizes[order[is_copy]]
 
@@ -231,9 +262,10 @@ class _Windows:
 
 def _cut(block: Block, removals: pa.Table) -> pa.Table:
     offsets = block.texts.offsets
-    starts, ends = pc.list_flatten(removals["spans"]).to_numpy().reshape(-1, 2).T
+    spans, _ = receive(removals, _SPAN)
+    rows = np.searchsorted(offsets, spans["start"], "right") - 1
     # One byte longer, so that spans which touch are merged too.
-    _, rows, starts, ends = merge_intervals(np.searchsorted(offsets, starts, "right") - 1, starts, ends + 1)
+    _, rows, starts, ends = merge_intervals(rows, spans["start"], spans["end"] + 1)
     spans = structs(start=starts - offsets[rows], end=ends - 1 - offsets[rows])
     return pa.table(
         {
@@ -254,16 +286,12 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES, *, block_byt
     """
     if not 8 <= length <= 1024:
         raise ValueError("length must be between 8 and 1024 bytes")
-    blocks, windows = Blocks(docs, block_bytes), _Windows(length)
+    blocks = Blocks(docs, block_bytes)
+    windows = _Windows(length, blocks.count)
     suffixes = blocks.deliver(blocks.census(windows.fingerprints), windows.suffixes, _SUFFIXES)
     buckets = suffixes.repartitionByRange(blocks.count, F.expr("substring(segment, anchor + 1)"), "address")
-    same_window = Window.partitionBy("window", F.when(F.isnull("window"), F.col("address")))
-    removals = (
-        buckets.mapInArrow(windows.sort_bucket, _REMOVALS)
-        .withColumn("occurrence", F.row_number().over(same_window.orderBy("doc_id", "address", F.col("spans")[0])))
-        .where("window IS NULL OR occurrence > 1")
-    )
-    return blocks.deliver(removals.select("address", "spans"), _cut, _RESULT)
+    removals = per_address(buckets.mapInArrow(windows.sort_bucket, PARCELS), windows.compare_across)
+    return blocks.deliver(removals, _cut, _RESULT)
 
 
 def query_suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
