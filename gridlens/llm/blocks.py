@@ -1,9 +1,7 @@
-"""Documents in blocks of bounded size, and parcels that carry a block's records through a Spark shuffle.
+"""Documents in blocks of bounded size, which ask about the rest of the corpus by sending parcels.
 
-Operators that relate every token to the rest of the corpus would shuffle many times the corpus as ordinary rows. So
-a task packs all its records for one destination into a single compressed row, a *parcel*. Spark groups parcels by
-their ``address``, and co-groups the answers with the block that asked. A block combines its own repeats first, so
-even the most frequent key arrives at its destination only once per block.
+Spark co-groups the answers with the block that asked. A block combines its own repeats first, so even the most
+frequent key arrives at its destination only once per block.
 
 A document is known by its block and its place in it, so ids may be null or repeated. Both follow from a hash of id
 and text, and come out the same when a lost task is run again.
@@ -13,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.arrays import distinct_rows, offsets_of, records, run_starts
+from gridlens.llm.arrays import distinct_rows, records
 from gridlens.llm.corpus import whole_text
+from gridlens.llm.parcels import PARCELS, Post, address_of, answers, receive
 from gridlens.llm.runtime import ship_package
 from gridlens.llm.texts import Texts
 
+# A task needs about 30 times this much memory. Larger blocks mean fewer shuffles and partitions on a large corpus.
 BLOCK_BYTES = 6 << 20
 
-PARCELS = "address INT, sender INT, size INT, payload BINARY"
-
 # Stands for a null id, which sorts last.
 NO_ID = np.iinfo(np.int64).max
 
 _SMALLEST_BLOCK_BYTES = 128 << 10
 _BYTES_PER_ROW = 64
+_BLOCKS_PER_PARTITION = 16
+_TEXT_BYTES_PER_PARCEL = 8 << 10
 _TALLY = np.dtype([("key", "u8"), ("count", "u4")])
 _TOTAL = np.dtype("u4")
 
@@ -42,90 +43,23 @@ def document_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text())
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress an array with the like bytes of all its elements side by side, which suits small and sorted numbers."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def unpack(payload: bytes, size: int, dtype: np.dtype) -> np.ndarray:
-    if not size:
-        return np.empty(0, dtype)
-    planes = np.frombuffer(pa.decompress(payload, size * dtype.itemsize, "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(dtype.itemsize, size).T).ravel().view(dtype)
-
-
-def send(values: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
-    """One parcel per address, with its values in their given order."""
-    order = _by_address(addresses)
-    cuts = np.append(np.flatnonzero(run_starts(addresses[order])), len(order))
-    return pa.table(
-        {
-            "address": pa.array(addresses[order[cuts[:-1]]], pa.int32()),
-            "sender": np.full(len(cuts) - 1, sender, np.int32),
-            "size": pa.array(np.diff(cuts), pa.int32()),
-            "payload": pa.array([pack(values.take(order[a:b])) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-        }
-    )
-
-
-def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values of some parcels in the order of their senders, and the sender of each."""
-    senders, sizes = parcels["sender"].to_numpy(), parcels["size"].to_numpy()
-    order = np.argsort(senders)
-    offsets = offsets_of(sizes[order])
-    values = np.empty(offsets[-1], dtype)
-    for row, start, end in zip(order, offsets, offsets[1:]):
-        values[start:end] = unpack(parcels["payload"][row].as_buffer(), end - start, dtype)
-    return values, np.repeat(senders[order], sizes[order])
-
-
-def answers(replies: pa.Table, dtype: np.dtype, addresses: np.ndarray) -> np.ndarray:
-    """Put replies that hold one value per question back into the order in which the questions were given."""
-    values = np.empty(len(addresses), dtype)
-    values.put(_by_address(addresses), receive(replies, dtype)[0].reshape(len(addresses)))
-    return values
-
-
-def address_of(rows: pa.Table) -> int:
-    return rows["address"][0].as_py()
-
-
-def _by_address(addresses: np.ndarray) -> np.ndarray:
-    # Narrow numbers get a radix sort.
-    return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-
-
-def per_address(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str = PARCELS) -> DataFrame:
-    """Apply ``work`` to the rows of each address."""
-
-    def task(group: pa.Table) -> pa.Table:
-        return work(group)
-
-    return rows.groupBy("address").applyInArrow(task, schema)
-
-
-def with_parcels(
-    rows: DataFrame, parcels: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str = PARCELS
-) -> DataFrame:
-    """Apply ``work`` to the rows of each address and the parcels sent to it, if any."""
-    return rows.groupBy("address").cogroup(parcels.groupBy("address")).applyInArrow(lambda a, b: work(a, b), schema)
-
-
 class Block:
     """The documents of one block inside a task, by ``doc_id`` with nulls last, and then by ``key``."""
 
-    def __init__(self, rows: pa.Table, count: int):
+    def __init__(self, rows: pa.Table, post: Post):
         self.rows = rows.take(pc.sort_indices(rows, [("doc_id", "ascending"), ("key", "ascending")]))
         self.address = address_of(rows)
-        self.count = count
+        self.post = post
         self.ids = self.rows["doc_id"].fill_null(NO_ID).to_numpy()
         self.texts = Texts.of(self.rows["text"])
 
+    def send(self, values: np.ndarray, addresses: np.ndarray, kind: int = 0) -> pa.Table:
+        return self.post.send(values, addresses, self.address, kind)
+
     def corpus_counts(self, keys: np.ndarray, census: pa.Table) -> np.ndarray:
         """How often each of the keys that this block gave to ``Blocks.census`` occurs in all blocks."""
         examples, numbers = distinct_rows(keys)
-        return answers(census, _TOTAL, keys[examples] % self.count)[numbers]
+        return answers(census, _TOTAL, keys[examples] % self.post.addresses)[numbers]
 
 
 class Blocks:
@@ -149,31 +83,34 @@ class Blocks:
         busy = min(partitions, math.ceil(self.total_bytes / _SMALLEST_BLOCK_BYTES))
         self.count = max(busy, math.ceil(self.total_bytes / block_bytes))
         address = F.shiftright((F.shiftright("key", 33) + (1 << 30)) * self.count, 31).cast("int")
-        self._rows = rows.withColumn("address", address).repartition(max(partitions, self.count), "address")
+        partitions = max(partitions, self.count // _BLOCKS_PER_PARTITION)
+        self._rows = rows.withColumn("address", address).repartition(partitions, "address")
+        self.post = Post(self.count, fan_out=max(block_bytes // _TEXT_BYTES_PER_PARCEL, 8))
 
     def apply(self, work: Callable[[Block], pa.Table], schema: str = PARCELS) -> DataFrame:
-        count = self.count
-        return per_address(self._rows, lambda rows: work(Block(rows, count)), schema)
+        post = self.post
+        return post.start(self._rows, lambda rows: work(Block(rows, post)), schema)
 
     def deliver(
         self, parcels: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: str = PARCELS
     ) -> DataFrame:
         """Apply ``work`` to every block and the parcels sent to it, if any."""
-        count = self.count
-        return with_parcels(self._rows, parcels, lambda rows, mail: work(Block(rows, count), mail), schema)
+        post = self.post
+        return post.deliver(parcels, self._rows, lambda rows, mail: work(Block(rows, post), mail), schema)
 
     def census(self, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Count unsigned keys over all blocks. The result is to be delivered and read with ``Block.corpus_counts``."""
 
         def tally(block: Block) -> pa.Table:
             keys, counts = np.unique(keys_of(block), return_counts=True)
-            return send(records(_TALLY, keys // block.count, counts), keys % block.count, block.address)
+            keys, addresses = divmod(keys, block.post.addresses)
+            return block.send(records(_TALLY, keys, counts), addresses)
 
-        return per_address(self.apply(tally), _add_tallies)
+        return self.post.answer(self.apply(tally), partial(_add_tallies, self.post))
 
 
-def _add_tallies(parcels: pa.Table) -> pa.Table:
+def _add_tallies(post: Post, parcels: pa.Table) -> pa.Table:
     tallies, senders = receive(parcels, _TALLY)
     _, numbers = distinct_rows(np.ascontiguousarray(tallies["key"]))
     totals = np.minimum(np.bincount(numbers, tallies["count"]), np.iinfo(_TOTAL).max).astype(_TOTAL)
-    return send(totals[numbers], senders, address_of(parcels))
+    return post.send(totals[numbers], senders, address_of(parcels))

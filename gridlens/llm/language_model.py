@@ -22,14 +22,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import blocks as mail
 from gridlens.llm.arrays import GOLDEN, distinct_rows, lists, mix, offsets_of, ranges, records
 from gridlens.llm.blocks import BLOCK_BYTES, Block, Blocks
 from gridlens.llm.corpus import in_fold, read_corpus_table
+from gridlens.llm.parcels import PARCELS, Post, address_of, answers, pack, receive, unpack
 from gridlens.llm.runtime import make_folder, session_folder, settle
 from gridlens.llm.texts import split_words
 from gridlens.llm.trie import Trie
@@ -98,10 +97,10 @@ def _tokenize(shards: int, block: Block) -> pa.Table:
             "doc_ids": lists([len(learned)], block.rows["doc_id"].combine_chunks()),
             "learned": lists([len(learned)], learned),
             "lengths": lists([len(learned)], words.counts + 1),
-            "tokens": [mail.pack(np.argsort(by_count).astype(_PLACE)[numbers])],
+            "tokens": [pack(np.argsort(by_count).astype(_PLACE)[numbers])],
             "size": pa.array([len(vocabulary)], pa.int32()),
-            "words": [mail.pack(vocabulary)],
-            "word_shards": [mail.pack((vocabulary["hash"] % shards).astype(_PLACE))],
+            "words": [pack(vocabulary)],
+            "word_shards": [pack((vocabulary["hash"] % shards).astype(_PLACE))],
         }
     )
 
@@ -135,15 +134,12 @@ class _Reading:
 
     def __init__(self, model: LanguageModel, block: pa.Table, replies: pa.Table, order: int):
         def column(name: str, size: int) -> np.ndarray:
-            return mail.unpack(block[name][0].as_buffer(), size, _PLACE)
-
-        def replies_of(length: int) -> pa.Table:
-            return replies.filter(pc.equal(replies["length"], length))
+            return unpack(block[name][0].as_buffer(), size, _PLACE)
 
         self._shards = model.shards
         self.lengths = block["lengths"][0].values.to_numpy()
         tokens = column("tokens", self.lengths.sum())
-        words = mail.answers(replies_of(1), _WORD_ENTRY, column("word_shards", block["size"][0].as_py()))
+        words = answers(replies, _WORD_ENTRY, column("word_shards", block["size"][0].as_py()), kind=1)
         self._ids, self.is_known = words["id"][tokens], (words["count"] > 0)[tokens]
         self.base = np.log10((words["count"] + 1) / (model.train_tokens + model.distinct_tokens + 1))[tokens]
         self.probabilities = self.base.copy()
@@ -152,7 +148,7 @@ class _Reading:
         self._context_lengths = ranges(1, self.lengths)
         self._is_seen = self.is_known
         for length in range(2, order + 1):
-            self._extend(length, replies_of(length))
+            self._extend(length, replies)
 
     def grams(self, order: int) -> tuple[np.ndarray, ...]:
         """The places where an n-gram may have been seen, and which of the different ones ends at each.
@@ -170,7 +166,7 @@ class _Reading:
 
     def _extend(self, order: int, replies: pa.Table) -> None:
         places, numbers, _, _, shards = self.grams(order)
-        entries = mail.answers(replies, _GRAM_ENTRY, shards).take(numbers)
+        entries = answers(replies, _GRAM_ENTRY, shards, kind=order).take(numbers)
         found = entries["probability"] != _UNSEEN
         self.probabilities -= STEP * np.roll(self.backoffs, 1) * (self._context_lengths >= order - 1)
         self.probabilities[places[found]] = -STEP * entries["probability"][found]
@@ -178,77 +174,76 @@ class _Reading:
         self.backoffs[places], self._is_seen[places] = entries["backoff"], found
 
 
-def _ask_words(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for address, size, packed in zip(*batch.columns):
-            words = mail.unpack(packed.as_buffer(), size.as_py(), _WORD)
-            yield from mail.send(words, words["hash"] % model.shards, address.as_py()).to_batches()
-
-
-def _answer_words(model: LanguageModel, learns: bool, parcels: pa.Table) -> pa.Table:
-    shard = mail.address_of(parcels)
-    asked, senders = mail.receive(parcels, _WORD)
-    examples, numbers = distinct_rows(asked["hash"])
-    words = asked["hash"][examples, None]
-    if learns:
-        counts = np.bincount(numbers, asked["count"]).astype(np.int64)
-        seen = counts > 0
-        # Ids are unique without asking other shards, and small for frequent words.
-        ids = np.argsort(np.argsort(-counts[seen], kind="stable")) * model.shards + shard
-        Trie.of(words[seen], id=ids, count=counts[seen]).write(model.shard_file(1, shard))
-    return _reply(Trie.open(model.shard_file(1, shard)), words, np.zeros(1, _WORD_ENTRY), numbers, senders, shard)
-
-
-def _ask_grams(model: LanguageModel, order: int, block: pa.Table, replies: pa.Table) -> pa.Table:
-    reading = _Reading(model, block, replies, order - 1)
-    places, numbers, examples, words, shards = reading.grams(order)
-    learned = np.repeat(block["learned"][0].values.to_numpy(zero_copy_only=False), reading.lengths)
-    counts = np.bincount(numbers, learned[places])
-    shorter, backoffs = _quantised(reading.probabilities[examples]), reading.backoffs[examples - 1]
-    return mail.send(records(_gram_type(order), words, counts, shorter, backoffs), shards, mail.address_of(block))
-
-
-def _answer_grams(model: LanguageModel, order: int, learns: bool, parcels: pa.Table) -> pa.Table:
-    shard = mail.address_of(parcels)
-    asked, senders = mail.receive(parcels, _gram_type(order))
-    examples, numbers = distinct_rows(*asked["words"].T)
-    grams = asked["words"][examples]
-    if learns:
-        counts = np.bincount(numbers, asked["count"])
-        seen, counts = asked.take(examples[counts > 0]), counts[counts > 0]
-        smoothed = np.log10(counts / model.prior + 10 ** (-STEP * seen["shorter"])) - STEP * seen["backoff"]
-        values = {"probability": _quantised(smoothed)}
-        if order < model.order:
-            values["backoff"] = _quantised(np.log10(model.prior / (counts + model.prior)))
-        Trie.of(seen["words"], **values).write(model.shard_file(order, shard))
-    unseen = np.array([(_UNSEEN, 0)], _GRAM_ENTRY)
-    return _reply(Trie.open(model.shard_file(order, shard)), grams, unseen, numbers, senders, shard)
-
-
-def _reply(
-    trie: Trie, grams: np.ndarray, unseen: np.ndarray, numbers: np.ndarray, senders: np.ndarray, shard: int
-) -> pa.Table:
-    """Look each different n-gram up once, and answer everyone who asked for it."""
-    places = trie.find(grams)
-    entries = unseen.repeat(len(grams))
-    for name, values in trie.values.items():
-        entries[name][places >= 0] = values[places[places >= 0]]
-    return mail.send(entries.take(numbers), senders, shard)
-
-
-def _add_up(model: LanguageModel, block: pa.Table, replies: pa.Table) -> pa.Table:
-    reading = _Reading(model, block, replies, model.order)
-    starts = offsets_of(reading.lengths)[:-1]
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"][0].values,
-            "learned": block["learned"][0].values,
-            "n_tokens": reading.lengths,
-            "n_known": np.add.reduceat(reading.is_known, starts, dtype=np.int64),
-            "base_score": np.add.reduceat(reading.base, starts),
-            "score": np.add.reduceat(reading.probabilities, starts),
-        }
-    )
+@dataclass(frozen=True)
+class _Rounds:
+    """The blocks' questions to a model and the answers of its shards, which first build their tries if it ``learns``."""
+
+    model: LanguageModel
+    post: Post
+    learns: bool
+
+    def ask_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for address, size, packed in zip(*batch.columns):
+                words = unpack(packed.as_buffer(), size.as_py(), _WORD)
+                yield from self.post.send(words, words["hash"] % self.model.shards, address.as_py()).to_batches()
+
+    def answer_words(self, parcels: pa.Table) -> pa.Table:
+        shard = address_of(parcels)
+        asked, senders = receive(parcels, _WORD)
+        examples, numbers = distinct_rows(asked["hash"])
+        words = asked["hash"][examples, None]
+        if self.learns:
+            counts = np.bincount(numbers, asked["count"]).astype(np.int64)
+            seen = counts > 0
+            # Ids are unique without asking other shards, and small for frequent words.
+            ids = np.argsort(np.argsort(-counts[seen], kind="stable")) * self.model.shards + shard
+            Trie.of(words[seen], id=ids, count=counts[seen]).write(self.model.shard_file(1, shard))
+        return self.post.send(self._look_up(shard, words, np.zeros(1, _WORD_ENTRY)).take(numbers), senders, shard, 1)
+
+    def ask_grams(self, order: int, block: pa.Table, replies: pa.Table) -> pa.Table:
+        reading = _Reading(self.model, block, replies, order - 1)
+        places, numbers, examples, words, shards = reading.grams(order)
+        learned = np.repeat(block["learned"][0].values.to_numpy(zero_copy_only=False), reading.lengths)
+        counts = np.bincount(numbers, learned[places])
+        shorter, backoffs = _quantised(reading.probabilities[examples]), reading.backoffs[examples - 1]
+        return self.post.send(records(_gram_type(order), words, counts, shorter, backoffs), shards, address_of(block))
+
+    def answer_grams(self, order: int, parcels: pa.Table) -> pa.Table:
+        shard, prior = address_of(parcels), self.model.prior
+        asked, senders = receive(parcels, _gram_type(order))
+        examples, numbers = distinct_rows(*asked["words"].T)
+        if self.learns:
+            counts = np.bincount(numbers, asked["count"])
+            seen, counts = asked.take(examples[counts > 0]), counts[counts > 0]
+            smoothed = np.log10(counts / prior + 10 ** (-STEP * seen["shorter"])) - STEP * seen["backoff"]
+            values = {"probability": _quantised(smoothed)}
+            if order < self.model.order:
+                values["backoff"] = _quantised(np.log10(prior / (counts + prior)))
+            Trie.of(seen["words"], **values).write(self.model.shard_file(order, shard))
+        entries = self._look_up(shard, asked["words"][examples], np.array([(_UNSEEN, 0)], _GRAM_ENTRY))
+        return self.post.send(entries.take(numbers), senders, shard, kind=order)
+
+    def _look_up(self, shard: int, grams: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+        trie = Trie.open(self.model.shard_file(grams.shape[1], shard))
+        places, entries = trie.find(grams), unseen.repeat(len(grams))
+        for name, values in trie.values.items():
+            entries[name][places >= 0] = values[places[places >= 0]]
+        return entries
+
+    def add_up(self, block: pa.Table, replies: pa.Table) -> pa.Table:
+        reading = _Reading(self.model, block, replies, self.model.order)
+        starts = offsets_of(reading.lengths)[:-1]
+        return pa.table(
+            {
+                "doc_id": block["doc_ids"][0].values,
+                "learned": block["learned"][0].values,
+                "n_tokens": reading.lengths,
+                "n_known": np.add.reduceat(reading.is_known, starts, dtype=np.int64),
+                "base_score": np.add.reduceat(reading.base, starts),
+                "score": np.add.reduceat(reading.probabilities, starts),
+            }
+        )
 
 
 def _with_totals(spark: SparkSession, model: LanguageModel) -> LanguageModel:
@@ -265,24 +260,22 @@ def _with_totals(spark: SparkSession, model: LanguageModel) -> LanguageModel:
 
 def _read_corpus(model: LanguageModel, blocks: Blocks, learns: bool) -> tuple[LanguageModel, DataFrame]:
     """Take the blocks through one round of questions and replies per order, and add up their scores."""
-    spark = blocks.spark
-    # An empty parcel makes a shard write its file even if nothing is sent to it.
-    roll_call = spark.range(model.shards if learns else 0).selectExpr(
-        "CAST(id AS INT) AS address", "0 AS sender", "0 AS size", "X'' AS payload"
-    )
-    with Scratch(spark) as scratch:
-
-        def answered(questions: DataFrame, answer: partial, order: int) -> DataFrame:
-            return settle(mail.per_address(questions.union(roll_call), answer), scratch).withColumn("length", F.lit(order))
-
+    post = replace(blocks.post, addresses=max(blocks.count, model.shards))
+    # A shard writes its file even if nothing is sent to it.
+    writers = model.shards if learns else 0
+    with Scratch(blocks.spark) as scratch:
         tokenized = settle(blocks.apply(partial(_tokenize, model.shards), _TOKENIZED), scratch)
-        questions = tokenized.select("address", "size", "words").mapInArrow(partial(_ask_words, model), mail.PARCELS)
-        replies = answered(questions, partial(_answer_words, model, learns), 1)
-        model, tokens = _with_totals(spark, model) if learns else model, tokenized.drop("words")
+        rounds = _Rounds(model, post, learns)
+        questions = tokenized.select("address", "size", "words").mapInArrow(rounds.ask_words, PARCELS)
+        replies = settle(post.answer(questions, rounds.answer_words, writers), scratch)
+        if learns:
+            rounds = replace(rounds, model=_with_totals(blocks.spark, model))
+        tokens = tokenized.drop("words")
         for order in range(2, model.order + 1):
-            questions = mail.with_parcels(tokens, replies, partial(_ask_grams, model, order))
-            replies = replies.union(answered(questions, partial(_answer_grams, model, order, learns), order))
-        return model, settle(mail.with_parcels(tokens, replies, partial(_add_up, model), _SCORES))
+            questions = post.deliver(replies, tokens, partial(rounds.ask_grams, order))
+            answered = post.answer(questions, partial(rounds.answer_grams, order), writers)
+            replies = replies.union(settle(answered, scratch))
+        return rounds.model, settle(post.deliver(replies, tokens, rounds.add_up, _SCORES))
 
 
 def train_and_score(

@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.llm.arrays import (
@@ -36,8 +36,9 @@ from gridlens.llm.arrays import (
     run_starts,
     structs,
 )
-from gridlens.llm.blocks import BLOCK_BYTES, NO_ID, Block, Blocks, address_of, per_address, receive, send
+from gridlens.llm.blocks import BLOCK_BYTES, NO_ID, Block, Blocks
 from gridlens.llm.corpus import read_corpus_table
+from gridlens.llm.parcels import Post, address_of, of_kind, receive
 from gridlens.llm.texts import shingles, split_words
 
 _RESULT = (
@@ -53,8 +54,8 @@ _CANDIDATE = np.dtype([(name, "i8") for name in ("start", "end", "source_id", "f
 _PASSAGE = np.dtype([("start", "i8"), ("end", "i8"), ("source_id", "i8"), ("similarity", "f8")])
 _SHINGLE = np.dtype("u8")
 
-# The sender of parcels that a block keeps for a later step.
-_SELF = -1
+# The kind of the parcels that a block sends to itself, for a later step.
+_KEPT = 1
 
 # Scrambles places one to one. Equal hashes are then ordered at random, which keeps the trees of repetitive text flat.
 _SCRAMBLE = 0x9E3779B1
@@ -86,12 +87,12 @@ def _earliest(windows: np.ndarray) -> np.ndarray:
     return examples[numbers]
 
 
-def _name_earliest(parcels: pa.Table) -> pa.Table:
+def _name_earliest(post: Post, parcels: pa.Table) -> pa.Table:
     """Tell each block of the windows that come before its own."""
     windows, senders = receive(parcels, _WINDOW)
     earliest = _earliest(windows)
     is_later = earliest != np.arange(len(windows))
-    return send(windows.take(earliest[is_later]), senders[is_later], address_of(parcels))
+    return post.send(windows.take(earliest[is_later]), senders[is_later], address_of(parcels))
 
 
 def _widest_gap(places: list[int]) -> tuple[int, int]:
@@ -144,7 +145,7 @@ class PassageSearch:
         """Send the block's earliest window of each signature to where that signature is settled."""
         windows, _ = self._windows(block)
         windows = windows.compress(_earliest(windows) == np.arange(len(windows)))
-        return send(windows, windows["signature"] % block.count, block.address)
+        return block.send(windows, windows["signature"] % block.post.addresses)
 
     def join_intervals(self, block: Block, earlier: pa.Table) -> pa.Table:
         """Find the block's candidate passages, and ask for the stretches that they may repeat."""
@@ -178,18 +179,15 @@ class PassageSearch:
         candidates = records(
             _CANDIDATE, starts[chosen], ends[chosen], sources["doc_id"], source_starts + shift, source_ends + shift
         )
-        requests = send(records(_STRETCH, asked_starts, asked_ends - asked_starts), addresses, block.address)
-        return pa.concat_tables([requests, send(candidates, np.full(len(candidates), block.address), _SELF)])
+        requests = block.send(records(_STRETCH, asked_starts, asked_ends - asked_starts), addresses)
+        return pa.concat_tables([requests, block.send(candidates, np.full(len(candidates), block.address), _KEPT)])
 
     def serve(self, block: Block, parcels: pa.Table) -> pa.Table:
         """Send out the shingles that were asked for, and pass the block's own candidates on."""
-        is_own = pc.equal(parcels["sender"], _SELF)
-        stretches, askers = receive(parcels.filter(pc.invert(is_own)), _STRETCH)
+        stretches, askers = receive(parcels, _STRETCH)
         tokens, _ = shingles(split_words(block.texts), self.shingle_words)
         content = tokens[ranges(stretches["start"], stretches["size"])]
-        return pa.concat_tables(
-            [send(content, np.repeat(askers, stretches["size"]), block.address), parcels.filter(is_own)]
-        )
+        return pa.concat_tables([block.send(content, np.repeat(askers, stretches["size"])), of_kind(parcels, _KEPT)])
 
     def verify(self, own: list[int], source: list[int]) -> Iterator[tuple[int, int, float]]:
         """The start, end and similarity of the passages of ``own`` that are similar enough to one of ``source``.
@@ -218,13 +216,12 @@ class PassageSearch:
 
     def cut(self, block: Block, parcels: pa.Table) -> pa.Table:
         """Verify the block's candidates, and remove the passages that hold."""
-        is_own = pc.equal(parcels["sender"], _SELF)
-        fetched, _ = receive(parcels.filter(pc.invert(is_own)), _SHINGLE)
+        fetched, _ = receive(parcels, _SHINGLE)
         words = split_words(block.texts)
         tokens, counts = shingles(words, self.shingle_words)
         verified = {
             (start + first, start + last, source_id, similarity)
-            for start, end, source_id, *source in receive(parcels.filter(is_own), _CANDIDATE)[0].tolist()
+            for start, end, source_id, *source in receive(parcels, _CANDIDATE, _KEPT)[0].tolist()
             for first, last, similarity in self.verify(tokens[start:end].tolist(), fetched[slice(*source)].tolist())
         }
         found = np.array(sorted(verified), _PASSAGE)
@@ -259,7 +256,7 @@ def remove_repeated_passages(
     text. Other columns are ignored, and an empty table gives no rows.
     """
     blocks = Blocks(docs, block_bytes)
-    earlier = per_address(blocks.apply(search.announce), _name_earliest)
+    earlier = blocks.post.answer(blocks.apply(search.announce), partial(_name_earliest, blocks.post))
     sources = blocks.deliver(blocks.deliver(earlier, search.join_intervals), search.serve)
     return blocks.deliver(sources, search.cut, _RESULT)
 

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +40,9 @@ from gridlens.llm.arrays import (
     run_starts,
     structs,
 )
-from gridlens.llm.blocks import BLOCK_BYTES, PARCELS, Block, Blocks, per_address, receive, send
+from gridlens.llm.blocks import BLOCK_BYTES, Block, Blocks
 from gridlens.llm.corpus import read_corpus_table
+from gridlens.llm.parcels import PARCELS, Post, address_of, of_kind, receive
 from gridlens.llm.texts import Texts, eight_bytes, hash_ranges
 
 MIN_REPEAT_BYTES = 100
@@ -49,9 +51,9 @@ MIN_REPEAT_BYTES = 100
 _SUFFIXES = "segment BINARY, anchor INT, doc_id BIGINT, address INT, start INT, copies ARRAY<INT>"
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
-# Bytes to remove from a block, and the sender of the parcels that hold them.
+# Bytes to remove from a block, and the kind of the parcels that hold them.
 _SPAN = np.dtype([("start", "i4"), ("end", "i4")])
-_DECIDED = -1
+_DECIDED = 1
 
 # Anchors are chosen over stretches whose places fit into 16 bits.
 _STRETCH = 1 << 16
@@ -103,17 +105,12 @@ def _is_like_previous(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[False], (keys[1:] == keys[:-1]).all(axis=1)])[: len(keys)]
 
 
-def _removals(addresses: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-    _, addresses, starts, ends = merge_intervals(addresses, starts, ends)
-    return send(records(_SPAN, starts, ends), addresses, _DECIDED)
-
-
 @dataclass(frozen=True)
 class _Windows:
-    """The steps that tasks take for windows of one ``length`` in a corpus of so many ``blocks``."""
+    """The steps that tasks take for windows of one ``length``."""
 
     length: int
-    blocks: int
+    post: Post
 
     @property
     def anchor_bytes(self) -> int:
@@ -181,19 +178,24 @@ class _Windows:
 
         return pa.concat_tables(map(rows, np.array_split(repeated, len(repeated) // _SEGMENTS_AT_ONCE + 1)))
 
+    def _removals(self, sender: int, addresses: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+        _, addresses, starts, ends = merge_intervals(addresses, starts, ends)
+        return self.post.send(records(_SPAN, starts, ends), addresses, sender, _DECIDED)
+
     def sort_bucket(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Find the repeated windows of one range of suffixes, and the ones to compare across its boundaries."""
         if not (batches := list(batches)):
             return
         bucket = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in ("doc_id", "address", "start")])
         anchors, doc_ids, addresses, starts = (bucket[c].to_numpy() for c in ("anchor", "doc_id", "address", "start"))
-        segments = Texts.of(bucket["segment"])
+        segments, sender = Texts.of(bucket["segment"]), TaskContext.get().partitionId()
         first, last, (open_rows, open_starts) = self._repeated_windows(segments, anchors)
 
         hit = np.flatnonzero(first < last)
         copies = pc.list_flatten(bucket["copies"]).to_numpy()
         copied = pc.list_parent_indices(bucket["copies"]).to_numpy()
-        yield from _removals(
+        yield from self._removals(
+            sender,
             np.concatenate([addresses[hit], addresses[copied]]),
             np.concatenate([starts[hit] + first[hit], copies]),
             np.concatenate([starts[hit] + last[hit], copies + segments.lengths[copied]]),
@@ -204,19 +206,18 @@ class _Windows:
             places = segments.offsets[rows] + offsets
             content = _byte_rows(segments.data, places, self.length)
             windows = records(self._window, content, doc_ids[rows], addresses[rows], starts[rows] + offsets)
-            meeting_points = hash_ranges(segments.data, places, places + self.length) % self.blocks
-            yield from send(windows, meeting_points, sender=0).to_batches()
+            meeting_points = hash_ranges(segments.data, places, places + self.length) % self.post.addresses
+            yield from self.post.send(windows, meeting_points, sender).to_batches()
 
     def compare_across(self, parcels: pa.Table) -> pa.Table:
         """Of equal windows from the boundaries of several buckets, remove all but the earliest."""
-        is_decided = pc.equal(parcels["sender"], _DECIDED)
-        windows, _ = receive(parcels.filter(pc.invert(is_decided)), self._window)
+        windows, _ = receive(parcels, self._window)
         windows = windows.take(np.lexsort([windows["start"], windows["address"], windows["doc_id"]]))
         keys = np.pad(windows["content"], [(0, 0), (0, -self.length % 8)]).view(np.uint64)
         order = multikey_quicksort(np.column_stack([keys, np.arange(len(keys), dtype=np.uint64)]))
         later = windows.take(order[_is_like_previous(keys[order])])
-        removals = _removals(later["address"], later["start"], later["start"] + self.length)
-        return pa.concat_tables([parcels.filter(is_decided), removals])
+        removals = self._removals(address_of(parcels), later["address"], later["start"], later["start"] + self.length)
+        return pa.concat_tables([of_kind(parcels, _DECIDED), removals])
 
     def _repeated_windows(self, segments: Texts, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
         """For segments in corpus order, the bytes of each that its repeated windows cover: from ``first`` to ``last``.
@@ -262,7 +263,7 @@ class _Windows:
 
 def _cut(block: Block, removals: pa.Table) -> pa.Table:
     offsets = block.texts.offsets
-    spans, _ = receive(removals, _SPAN)
+    spans, _ = receive(removals, _SPAN, _DECIDED)
     rows = np.searchsorted(offsets, spans["start"], "right") - 1
     # One byte longer, so that spans which touch are merged too.
     _, rows, starts, ends = merge_intervals(rows, spans["start"], spans["end"] + 1)
@@ -287,10 +288,10 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES, *, block_byt
     if not 8 <= length <= 1024:
         raise ValueError("length must be between 8 and 1024 bytes")
     blocks = Blocks(docs, block_bytes)
-    windows = _Windows(length, blocks.count)
+    windows = _Windows(length, blocks.post)
     suffixes = blocks.deliver(blocks.census(windows.fingerprints), windows.suffixes, _SUFFIXES)
     buckets = suffixes.repartitionByRange(blocks.count, F.expr("substring(segment, anchor + 1)"), "address")
-    removals = per_address(buckets.mapInArrow(windows.sort_bucket, PARCELS), windows.compare_across)
+    removals = blocks.post.answer(buckets.mapInArrow(windows.sort_bucket, PARCELS), windows.compare_across)
     return blocks.deliver(removals, _cut, _RESULT)
 
 

@@ -4,12 +4,14 @@ import bisect
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridlens.llm.arrays import HashTable, distinct_rows, merge_intervals, portions
-from gridlens.llm.blocks import answers, receive, send
 from gridlens.llm.graphs import merge_links
+from gridlens.llm.parcels import Post, address_of, answers, receive
+from gridlens.llm.runtime import ship_package
 from gridlens.llm.texts import Texts, shingles, split_words
 from gridlens.llm.trie import EliasFano, Trie
 from tests.llm.corpora import shingles_of, words_of
@@ -72,14 +74,31 @@ def test_cutting_ranges_keeps_texts_apart():
     assert texts.without(np.array([2, 3, 6]), np.array([3, 5, 7])).to_arrow().to_pylist() == [b"ab", b"", b"", b"fh"]
 
 
-def test_replies_come_back_in_the_order_of_the_questions():
-    questions = np.random.default_rng(1).integers(0, 1000, 200)
-    parcels = send(questions, questions % 7, sender=3)
-    replies = []
-    for row in reversed(range(len(parcels))):
-        asked, senders = receive(parcels.slice(row, 1), questions.dtype)
-        replies.append(send(2 * asked, senders, sender=parcels["address"][row].as_py()))
-    assert (answers(pa.concat_tables(replies), questions.dtype, questions % 7) == 2 * questions).all()
+@pytest.mark.parametrize("fan_out", [3, 5, 23])
+def test_replies_come_back_in_the_order_of_the_questions_however_many_shuffles_they_take(spark, fan_out):
+    ship_package(spark)
+    post = Post(23, fan_out)
+
+    def questions(place):
+        return np.random.default_rng(address_of(place)).integers(0, 1000, 10 * address_of(place))
+
+    def ask(place):
+        parcels = post.send(questions(place), questions(place) % 23, address_of(place))
+        assert len(parcels) <= fan_out
+        return parcels
+
+    def double(parcels):
+        asked, senders = receive(parcels, np.dtype(int))
+        assert (asked % 23 == address_of(parcels)).all()
+        return post.send(2.0 * asked, senders, address_of(parcels), kind=7)
+
+    def check(place, replies):
+        doubled = answers(replies, np.dtype(float), questions(place) % 23, kind=7)
+        return pa.table({"is_right": [(doubled == 2 * questions(place)).all()]})
+
+    places = spark.range(23).selectExpr("CAST(id AS INT) AS address")
+    checked = post.deliver(post.answer(post.start(places, ask), double), places, check, "is_right BOOLEAN")
+    assert [row.is_right for row in checked.collect()] == [True] * 23
 
 
 def test_links_merge_along_a_shuffled_chain():

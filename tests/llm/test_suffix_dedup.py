@@ -40,7 +40,8 @@ def test_the_corpus_query_equals_brute_force(spark, corpus_dir, corpus_rows):
 
 def test_one_byte_decides_whether_a_repeat_is_long_enough(spark):
     shared = prose(1, 60).encode("ascii", "ignore").decode()
-    rows = [(1, shared), (2, f"<{shared[:99]}>"), (3, f"[{shared[50:150]}]"), (4, shared[200:260]), (5, shared[260:320])]
+    rows = [(1, shared), (2, f"<{shared[:99]}>"), (3, f"[{shared[50:150]}]")]
+    rows += [(4, shared[200:260]), (5, shared[260:320])]
     spans = dict(rows_of(remove_repeats(documents(spark, rows)), "doc_id", "spans"))
     assert spans == {1: [], 2: [], 3: [{"start": 1, "end": 101}], 4: [], 5: []}
 
