@@ -9,9 +9,9 @@
 4. The matrix is sparse and is never crossed with all documents. Two similar sets share one of their rarest shingles
    (Xiao et al. 2008), so its rows for those shingles name all groups whose bound is worth computing.
 
-Only components are wanted. So each group first meets just one leading group per rare shingle, which connects a large
-family of near copies in linear work. A second round then meets all other groups, except where both sides are
-connected already. No link between two components is missed. Shingles are told apart by a 64-bit hash.
+For components, each group first meets just one leading group per rare shingle, which connects a large family of near
+copies in linear work. A second round then meets all other groups, except where both sides are connected already. No
+link between two components is missed. Shingles are told apart by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions.expressions import named
 from gridlens.llm.arrays import distinct, distinct_rows, lists, mix, offsets_of, owners, ranges, structs
 from gridlens.llm.blocks import BLOCK_BYTES, Block, Blocks, document_key
 from gridlens.llm.corpus import read_corpus_table, row_hash, unused_name
@@ -50,7 +51,8 @@ WITH RECURSIVE words AS (
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * n >= 75 * (a.n_shingles + b.n_shingles - n)
@@ -65,11 +67,12 @@ SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached US
 # have a link, carries the further columns: ``shared`` holds the shingles that others have too, rarest first.
 _SETS = (
     "doc_id BIGINT, key BIGINT, slot BIGINT, node BIGINT, n_shingles BIGINT,"
-    " digest BINARY, signature BIGINT, n_shared BIGINT, shared ARRAY<BIGINT>"
+    " copies BIGINT, digest BINARY, signature BIGINT, n_shared BIGINT, shared ARRAY<BIGINT>"
 )
 _LINKS = "node BIGINT, neighbour BIGINT"
 _GROUPS = (
-    "group_id BIGINT, content STRUCT<nodes: BINARY, sizes: BINARY, counts: BINARY, places: BINARY, union: BINARY>,"
+    "group_id BIGINT,"
+    " content STRUCT<nodes: BINARY, copies: BINARY, sizes: BINARY, counts: BINARY, places: BINARY, union: BINARY>,"
     " links ARRAY<STRUCT<node: BIGINT, neighbour: BIGINT>>,"
     " rarest ARRAY<STRUCT<token: BIGINT, node: BIGINT, is_core: BOOLEAN>>"
 )
@@ -82,6 +85,7 @@ class _Group(NamedTuple):
     """The ``union`` of a group's shingles. Each member has ``counts`` of them, given as ``places`` in the union."""
 
     nodes: np.ndarray
+    copies: np.ndarray
     sizes: np.ndarray
     counts: np.ndarray
     places: np.ndarray
@@ -147,6 +151,7 @@ class _Join:
                 "slot": (block.address << 32) + np.arange(count),
                 "node": (block.address << 32) + firsts,
                 "n_shingles": sizes,
+                "copies": np.bincount(firsts, minlength=count),
                 "digest": digests.take(pa.array(np.arange(count), mask=~carries)),
                 "signature": signatures.view(np.int64),
                 "n_shared": shared_sizes,
@@ -155,14 +160,14 @@ class _Join:
         )
 
     def search(self, queries: _Group, group: _Group) -> tuple[np.ndarray, np.ndarray]:
-        """Links that connect the documents of ``queries`` with the members of ``group`` as their similar pairs do."""
+        """The places in ``queries`` and in ``group`` of all similar pairs."""
         in_union = np.searchsorted(group.union, queries.union).clip(max=len(group.union) - 1)
         is_common = group.union[in_union] == queries.union
         rows, is_hit = owners(queries.counts), is_common[queries.places]
         bounds = np.bincount(rows[is_hit], minlength=len(queries.nodes))
         qualifies = 100 * bounds >= self.percent * np.maximum(queries.sizes, group.sizes.min())
         if not qualifies.any():
-            return queries.nodes[:0], group.nodes[:0]
+            return rows[:0], rows[:0]
 
         # Only the shingles of both unions become columns.
         width, is_hit = is_common.sum(), is_hit & qualifies[rows]
@@ -176,7 +181,12 @@ class _Join:
             overlaps += (_incidence(*asking, *slab) @ _incidence(*members, *slab).T).astype(np.int64)
         unions = queries.sizes[qualifies, None] + group.sizes - overlaps
         left, right = np.nonzero(100 * overlaps >= self.percent * unions)
-        nodes, roots = merge_links(queries.nodes[qualifies][left], group.nodes[right])
+        return np.flatnonzero(qualifies)[left], right
+
+    def _spanning_links(self, queries: _Group, group: _Group) -> tuple[np.ndarray, np.ndarray]:
+        """At most one link per document, which connect them as all similar pairs do."""
+        left, right = self.search(queries, group)
+        nodes, roots = merge_links(queries.nodes[left], group.nodes[right])
         return nodes[nodes != roots], roots[nodes != roots]
 
     def _rarest(self, nodes: np.ndarray, sizes: np.ndarray, counts: np.ndarray, tokens: np.ndarray):
@@ -193,16 +203,17 @@ class _Join:
     def form_groups(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Store each group's union, link its own members, and list their rarest shingles."""
         for batch in batches:
-            nodes, sizes, shared = batch["members"].flatten().flatten()
-            nodes, sizes, tokens = nodes.to_numpy(), sizes.to_numpy(), shared.flatten().to_numpy()
+            *numbers, shared = batch["members"].flatten().flatten()
+            nodes, copies, sizes, tokens = (column.to_numpy() for column in (*numbers, shared.flatten()))
             counts = shared.value_lengths().to_numpy().astype(np.int64)
             cuts, offsets = offsets_of(batch["members"].value_lengths().to_numpy()), offsets_of(counts)
             groups, links = [], []
             for first, last in zip(cuts, cuts[1:]):
                 union, places = np.unique(tokens[offsets[first] : offsets[last]], return_inverse=True)
-                group = _Group(nodes[first:last], sizes[first:last], counts[first:last], places.astype(np.int32), union)
+                members = (column[first:last] for column in (nodes, copies, sizes, counts))
+                group = _Group(*members, places.astype(np.int32), union)
                 groups.append([array.tobytes() for array in group])
-                links.append(self.search(group, group) if last - first > 1 else (nodes[:0], nodes[:0]))
+                links.append(self._spanning_links(group, group) if last - first > 1 else (nodes[:0], nodes[:0]))
             linked, neighbours = map(np.concatenate, zip(*links))
             taken, rarest = self._rarest(nodes, sizes, counts, tokens)
             columns = {
@@ -213,24 +224,34 @@ class _Join:
             }
             yield pa.record_batch(columns)
 
-    def meet(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = [self.search(_Group.read(one), _Group.read(other)) for one, other in zip(*batch.columns)]
+            links = [self._spanning_links(*map(_Group.read, pair)) for pair in zip(*batch.columns)]
             yield pa.record_batch([np.concatenate(ends) for ends in zip(*links)], ["node", "neighbour"])
 
+    def count_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For the members of each pair's first group, the similar documents that the second stands for."""
+        for batch in batches:
+            counts = []
+            for queries, group in (map(_Group.read, pair) for pair in zip(*batch.columns)):
+                left, right = self.search(queries, group)
+                counts.append([queries.nodes, np.bincount(left, group.copies[right], len(queries.nodes)).astype(int)])
+            yield pa.record_batch([np.concatenate(column) for column in zip(*counts)], ["first_node", "similar"])
+
 
 def _members(sets: DataFrame, classes: DataFrame, group_members: int) -> DataFrame:
     """The ``members`` of each group. A min-hash that too many documents share is split into several groups."""
     parts = classes.groupBy("signature").agg(
         F.ceil(F.greatest(F.count("*") / group_members, F.sum("n_shared") / GROUP_SHINGLES)).alias("parts")
     )
-    dealt = classes.join(parts.hint("rebalance"), "signature").selectExpr(
-        "first_node AS node", "xxhash64(signature, pmod(xxhash64(digest), parts)) AS group_id"
+    dealt = classes.join(settle(parts.where("parts > 1")), "signature", "left").selectExpr(
+        "first_node AS node", "copies", "xxhash64(signature, pmod(xxhash64(digest), parts)) AS group_id"
     )
     return (
-        sets.join(dealt, "node")
+        sets.drop("copies")
+        .join(dealt, "node")
         .groupBy("group_id")
-        .agg(F.collect_list(F.struct("node", "n_shingles", "shared")).alias("members"))
+        .agg(F.collect_list(F.struct("node", "copies", "n_shingles", "shared")).alias("members"))
     )
 
 
@@ -257,34 +278,49 @@ def _unconnected_pairs(cells: DataFrame, components: DataFrame) -> DataFrame:
     return _pairs(foreign.join(core, ["token", "other_label"]), "group_id", "other_group")
 
 
-def _components(sets: DataFrame, join: _Join, scratch: Scratch, group_members: int, links_per_task: int) -> DataFrame:
-    """The component of every node that has a link."""
-    classes = sets.groupBy("digest").agg(
-        F.min("node").alias("first_node"), F.min("signature").alias("signature"), F.min("n_shared").alias("n_shared")
-    )
-    classes = settle(classes, scratch)
-    equal_sets = sets.join(classes, "digest").where("node <> first_node").select("node", "first_node")
-    groups = settle(_members(sets, classes, group_members).mapInArrow(join.form_groups, _GROUPS), scratch)
+class _Matrix:
+    """The groups of some sets, and the cells of the token-group matrix for rare shingles that several groups have."""
 
-    def links_between(pairs: DataFrame) -> DataFrame:
-        for side in ("one", "other"):
-            pairs = pairs.join(groups.selectExpr(f"group_id AS {side}", f"content AS {side}_content"), side)
-        return pairs.select("other_content", "one_content").mapInArrow(join.meet, _LINKS)
+    def __init__(self, sets: DataFrame, join: _Join, scratch: Scratch, group_members: int):
+        self._join, self._scratch = join, scratch
+        figures = named(first_node="min(node)", copies="sum(copies)")
+        classes = settle(sets.groupBy("digest", "signature", "n_shared").agg(*figures), scratch)
+        self._equal_sets = sets.join(classes, "digest").select("node", "first_node")
+        self._groups = settle(_members(sets, classes, group_members).mapInArrow(join.form_groups, _GROUPS), scratch)
 
-    cells = groups.select("group_id", F.inline("rarest"))
-    leaders = cells.groupBy("token").agg(
-        F.min(F.when(F.col("is_core"), F.col("group_id"))).alias("leader"),
-        (F.min("group_id") < F.max("group_id")).alias("is_shared"),
-    )
-    leaders = settle(leaders.where("is_shared AND leader IS NOT NULL").drop("is_shared"), scratch)
-    cells = settle(cells.join(leaders, "token"), scratch)
+        cells = self._groups.select("group_id", F.inline("rarest"))
+        leaders = cells.groupBy("token").agg(
+            *named(leader="min(group_id) FILTER (WHERE is_core)", is_shared="min(group_id) < max(group_id)")
+        )
+        leaders = settle(leaders.where("is_shared AND leader IS NOT NULL").drop("is_shared"), scratch)
+        self._cells = settle(cells.join(leaders, "token"), scratch)
 
-    led = _pairs(cells, "group_id", "leader")
-    links = settle(links_between(led).union(groups.select(F.inline("links"))).union(equal_sets), scratch)
-    components = label_components(links, scratch, links_per_task)
-    remaining = _unconnected_pairs(cells.where("group_id <> leader"), components).join(led, led.columns, "left_anti")
-    further = settle(links_between(remaining), scratch)
-    return components if further.isEmpty() else label_components(links.union(further), scratch, links_per_task)
+    def _contents(self, pairs: DataFrame) -> DataFrame:
+        for side in ("one", "other"):
+            pairs = pairs.join(self._groups.selectExpr(f"group_id AS {side}", f"content AS {side}_content"), side)
+        return pairs.select("one_content", "other_content")
+
+    def components(self, links_per_task: int) -> DataFrame:
+        """The ``component`` of every node that has a link."""
+        led = _pairs(self._cells, "group_id", "leader")
+        within = self._groups.select(F.inline("links")).union(self._equal_sets.where("node <> first_node"))
+        links = settle(self._contents(led).mapInArrow(self._join.link, _LINKS).union(within), self._scratch)
+        components = label_components(links, self._scratch, links_per_task)
+
+        unmet = _unconnected_pairs(self._cells.where("group_id <> leader"), components).subtract(led)
+        further = settle(self._contents(unmet).mapInArrow(self._join.link, _LINKS), self._scratch)
+        if further.isEmpty():
+            return components
+        return label_components(links.union(further), self._scratch, links_per_task)
+
+    def link_counts(self) -> DataFrame:
+        """The ``n_links`` of every node that may have any."""
+        cells = self._cells.groupBy("token", "group_id").agg(*named(is_core="any(is_core)"))
+        core = cells.where("is_core").selectExpr("token", "group_id AS core_group")
+        pairs = _pairs(cells.join(core, "token"), "group_id", "core_group")
+        both_ways = pairs.union(pairs.select("other", "one")).union(self._groups.select("group_id", "group_id"))
+        counts = self._contents(both_ways).mapInArrow(self._join.count_links, "first_node BIGINT, similar BIGINT")
+        return self._equal_sets.join(counts.groupBy("first_node").agg(*named(n_links="sum(similar) - 1")), "first_node")
 
 
 def near_duplicate_components(
@@ -292,6 +328,7 @@ def near_duplicate_components(
     percent: int = 75,
     shingle_words: int = 5,
     *,
+    count_links: bool = False,
     block_bytes: int = BLOCK_BYTES,
     group_members: int = GROUP_MEMBERS,
     links_per_task: int = LINKS_PER_TASK,
@@ -303,6 +340,9 @@ def near_duplicate_components(
     is ``kept``. Words lie between ASCII white space, with A to Z in lower case. A text shorter than a shingle is one
     shingle; a null text or one without words has none and no links. Repeated rows are linked like any copies. A null
     id names a component only if it has no other. Other columns are ignored, and an empty table gives no rows.
+
+    ``count_links`` adds each row's exact ``n_links``. No pairs are written out for that, but all are compared, so its
+    time grows with the square of the largest family of different near copies.
     """
     if not (0 < percent <= 100 and shingle_words > 0):
         raise ValueError("percent must be between 1 and 100, and shingle_words positive")
@@ -310,12 +350,13 @@ def near_duplicate_components(
     join = _Join(shingle_words, percent, census_bits=blocks.total_bytes.bit_length() + 4)
     with Scratch(docs.sparkSession) as scratch:
         sets = settle(blocks.deliver(blocks.census(join.census_keys), join.describe, _SETS), scratch)
-        components = _components(sets.where("n_shared > 0"), join, scratch, group_members, links_per_task)
-        labelled = settle(
-            sets.join(components, "node", "left").selectExpr(
-                "doc_id", "key", "slot", "n_shingles", "coalesce(component, node) AS component"
-            )
+        matrix = _Matrix(sets.where("n_shared > 0"), join, scratch, group_members)
+        labelled = sets.join(matrix.components(links_per_task), "node", "left").selectExpr(
+            "doc_id", "key", "slot", "node", "n_shingles", "coalesce(component, node) AS component"
         )
+        if count_links:
+            labelled = labelled.join(matrix.link_counts(), "node", "left").fillna(0, ["n_links"])
+        labelled = settle(labelled)
     winners = labelled.groupBy("component").agg(
         F.expr("min(struct(doc_id IS NULL AS is_nameless, doc_id, key, slot)) AS winner"), F.count("*").alias("size")
     )
@@ -326,6 +367,7 @@ def near_duplicate_components(
         "if(winner IS NULL, doc_id, winner.doc_id) AS component_id",
         "coalesce(size, 1) AS component_size",
         "coalesce(slot = winner.slot, true) AS kept",
+        *(["n_links"] if count_links else []),
     )
 
 

@@ -52,6 +52,17 @@ def test_a_large_family_is_split_into_groups_and_connected_by_distributed_rounds
     assert rows_of(result, *COLUMNS) == brute_force(rows)
 
 
+def test_links_are_counted_exactly(spark):
+    rows = [(n, edited(prose(n % 2, 100), n % 40, n % 4)) for n in range(120)] + odd_rows()
+    sets = {doc_id: shingles_of(words_of(text)) for doc_id, text in rows}
+    expected = [
+        (doc_id, sum(4 * len(own & other) >= 3 * len(own | other) for other in sets.values()) - 1 if own else 0)
+        for doc_id, own in sorted(sets.items())
+    ]
+    result = near_duplicate_components(documents(spark, rows), count_links=True, block_bytes=80_000, group_members=5)
+    assert rows_of(result, "doc_id", "n_links") == expected
+
+
 def test_odd_texts_and_clashing_columns(spark):
     rows = odd_rows() + [(1, edited(prose("long", 30_000), 1, 500)), (2, edited(prose("long", 30_000), 2, 1500))]
     assert rows_of(near_duplicate_components(documents(spark, rows, clashing=True)), *COLUMNS) == brute_force(rows)
