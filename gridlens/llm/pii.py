@@ -45,7 +45,8 @@ def _running_totals(numbers: str) -> str:
 def _luhn(shortest: int, longest: int) -> str:
     checksum = """aggregate(sequence(1, length(digits)), 0, (total, place) -> total + element_at(
         if(place % 2 = 0, array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9), sequence(0, 9)), ascii(substr(digits, -place)) - 47))"""
-    return _let("digits", _DIGITS, f"length(digits) >= {shortest} AND length(digits) <= {longest} AND {checksum} % 10 = 0")
+    fits = f"length(digits) >= {shortest} AND length(digits) <= {longest}"
+    return _let("digits", _DIGITS, f"{fits} AND {checksum} % 10 = 0")
 
 
 # An account number is valid if, with its first four characters moved to the end and letters read as 10 to 35,
@@ -200,7 +201,8 @@ def mask_personal_data(
 
 
 def _listing(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def query_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

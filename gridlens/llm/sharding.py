@@ -52,8 +52,8 @@ def assign_shards(rows: DataFrame, key: str, weights: Mapping[int, float], strip
     numbered apart and shifted by the sizes of the stripes before them. An empty table gives no rows.
     """
     order, stripe, first = (unused_name(rows, name) for name in ("order", "stripe", "first"))
-    placed = settle(rows.select("*", row_hash().alias(order)).withColumn("shard", rendezvous_shard(F.col(key), weights)))
-    placed = placed.withColumn(stripe, F.pmod(order, F.lit(stripes)))
+    placed = rows.select("*", row_hash().alias(order)).withColumn("shard", rendezvous_shard(F.col(key), weights))
+    placed = settle(placed).withColumn(stripe, F.pmod(order, F.lit(stripes)))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy(stripe)) - F.col("count")
     firsts = placed.groupBy("shard", stripe).count().select("shard", stripe, before.alias(first))
     numbered = placed.withColumn("slot", F.row_number().over(Window.partitionBy("shard", stripe).orderBy(order)) - 1)
