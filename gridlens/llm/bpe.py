@@ -5,7 +5,8 @@ every round each row merges its leftmost pair of the lowest rank, the matrix clo
 rows, and the two new pairs of each row are looked up in a hash table. The ids equal those of ``tiktoken``.
 
 Rows are coded on their own and without a shuffle, so ids may be null or repeated. A null text is empty and has no
-tokens. Other columns than ``doc_id`` are left out, and an empty table gives no rows.
+tokens, and bytes that are not UTF-8 are read as U+FFFD. Other columns than ``doc_id`` are left out, and an empty table
+gives no rows.
 """
 
 from __future__ import annotations
@@ -169,7 +170,8 @@ def _coded(
 
 
 def _contents(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", whole_text().alias("content"), F.octet_length(whole_text()).alias("size"))
+    text = F.make_valid_utf8(whole_text())
+    return docs.select("doc_id", text.alias("content"), F.octet_length(whole_text()).alias("size"))
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -133,7 +133,8 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     """Read items that have only a ``text``: its last sentence is the answer, and what comes before is the question."""
     text = F.regexp_replace(whole_text(), r"(?<!\s)\s++\z", "")
     question = F.regexp_extract(text, r"(?s)\A.*(?:[.?!:]\s|\n)", 0)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def _matches(items: DataFrame, thresholds: Thresholds) -> Column:
@@ -144,7 +145,7 @@ def _matches(items: DataFrame, thresholds: Thresholds) -> Column:
     def benchmark_matches(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([matcher.value.matches(texts[part]) for part in text_portions(texts)])
 
-    return benchmark_matches(whole_text())
+    return benchmark_matches(F.make_valid_utf8(whole_text()))
 
 
 def find_contamination(

@@ -44,7 +44,7 @@ def test_any_text_is_coded_like_tiktoken(texts, expected_ids):
 
 def test_pieces_of_every_length_are_coded_like_tiktoken(expected_ids):
     letters = prose(1, 4000).replace(" ", "")
-    texts = [unit[:size] for size in (*range(1, 300), 20_000) for unit in (letters, "a" * size, " " * size, "=-" * size)]
+    texts = [unit[:n] for n in (*range(1, 300), 20_000) for unit in (letters, "a" * n, " " * n, "=-" * n)]
     assert_codes_like_tiktoken([*texts, "<|endoftext|>"], expected_ids)
 
 
