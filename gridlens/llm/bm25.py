@@ -8,8 +8,6 @@ Nepomnyachiy and Suel 2013).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from gridlens.llm.arrays import HashTable, distinct_rows, offsets_of, owners, portions, ranges, run_starts
@@ -23,6 +21,7 @@ BLOCK_ENTRIES = 4
 # Bounds are added up in another order than scores, and must not lose a hit to rounding.
 _SLACK = 1e-9
 _CELLS_AT_ONCE = 1 << 17
+_LOW = 0xFFFFFFFF
 
 
 class Bm25Index:
@@ -36,7 +35,7 @@ class Bm25Index:
 
         # All posting lists in one sorted array, so that one search moves many cursors.
         postings, counts = np.unique(terms << 32 | owners(lengths), return_counts=True)
-        terms, entries = postings >> 32, postings & 0xFFFFFFFF
+        terms, entries = postings >> 32, postings & _LOW
         frequencies = np.bincount(terms)[terms]
         rarities = np.log1p((self._size - frequencies + 0.5) / (frequencies + 0.5))
         relative_lengths = lengths[entries] * self._size / max(len(words), 1)
@@ -48,7 +47,7 @@ class Bm25Index:
         cells = terms << 32 | entries // block_entries
         is_first = run_starts(cells)
         self._cell_of_posting = np.cumsum(is_first) - 1
-        self._cell_blocks = cells[is_first] & 0xFFFFFFFF
+        self._cell_blocks = cells[is_first] & _LOW
         self._cell_maxima = np.maximum.reduceat(self._weights, np.flatnonzero(is_first))
         self._cell_offsets = offsets_of(np.bincount(terms[is_first]))
 
@@ -56,43 +55,53 @@ class Bm25Index:
         """The term number of each word, or -1 if no entry has it."""
         return self._vocabulary.get(words).astype(np.int64)
 
-    def search(self, terms: np.ndarray, lengths: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Query, entry and score of every pair that reaches the threshold. Each query is a run of distinct terms."""
+    def _live_blocks(self, terms: np.ndarray, lengths: np.ndarray, needed: float) -> np.ndarray:
+        """Query and block, in one sorted number, wherever the block maxima of the query's terms add up to enough."""
         offsets, cell_counts = offsets_of(lengths), np.diff(self._cell_offsets)[terms]
         cells_per_query = np.diff(offsets_of(cell_counts)[offsets])
+        alive = []
         for part in portions(cells_per_query + self._blocks, _CELLS_AT_ONCE):
             own, count = slice(offsets[part.start], offsets[part.stop]), part.stop - part.start
             cells = ranges(self._cell_offsets[terms[own]], cell_counts[own])
             slots = np.repeat(np.arange(count) * self._blocks, cells_per_query[part]) + self._cell_blocks[cells]
-            bounds = np.bincount(slots, self._cell_maxima[cells], count * self._blocks)
-            is_alive = bounds.reshape(count, self._blocks) >= threshold - _SLACK
-            for query in (part.start + np.flatnonzero(is_alive.any(axis=1))).tolist():
-                query_terms, alive = terms[offsets[query] : offsets[query + 1]], is_alive[query - part.start]
-                yield from ((query, *hit) for hit in self._walk(query_terms, np.flatnonzero(alive), threshold))
-
-    def _walk(self, terms: np.ndarray, alive: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
-        """Block-max WAND for one query. No entry before ``target`` can be a hit any more."""
-        target, needed = 0, threshold - _SLACK
-        while (block := np.searchsorted(alive, target // self._block_entries)) < len(alive):
-            target = max(target, alive[block] * self._block_entries)
-            cursors = np.searchsorted(self._postings, terms << 32 | target)
-            cursors = cursors[self._postings[cursors] >> 32 == terms]
-            cursors = cursors[np.argsort(self._postings[cursors] & 0xFFFFFFFF)]
-            terms, entries = self._postings[cursors] >> 32, self._postings[cursors] & 0xFFFFFFFF
+            bounds = np.bincount(slots, self._cell_maxima[cells])
+            queries, blocks = divmod(np.flatnonzero(bounds >= needed), self._blocks)
+            alive.append((part.start + queries) << 32 | blocks)
+        return np.concatenate([*alive, [np.iinfo(np.int64).max]])
+
+    def search(self, terms: np.ndarray, lengths: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
+        """Query, entry and score of every pair that reaches the threshold. Each query is a run of distinct terms.
+
+        All queries take their steps of block-max WAND together. No entry before a query's target can still be a hit.
+        """
+        needed, size, count = threshold - _SLACK, self._block_entries, len(lengths)
+        alive, numbers = self._live_blocks(terms, lengths, needed), np.arange(count)
+        queries, targets, hits = owners(lengths), np.zeros(count, np.int64), []
+        while len(terms):
+            following = alive[np.searchsorted(alive, numbers << 32 | targets // size)]
+            targets = np.where(following >> 32 == numbers, np.maximum(targets, (following & _LOW) * size), self._size)
+            queries, terms = (column[targets[queries] < self._size] for column in (queries, terms))
+            cursors = np.searchsorted(self._postings, terms << 32 | targets[queries])
+            left = np.flatnonzero(self._postings[cursors] >> 32 == terms)
+            left = left[np.argsort(queries[left] << 32 | self._postings[cursors[left]] & _LOW)]
+            queries, terms, cursors = queries[left], terms[left], cursors[left]
+            entries, maxima = self._postings[cursors] & _LOW, self._term_maxima[terms]
 
             # The pivot is the first entry at which the lists so far could reach the threshold together.
-            place = np.searchsorted(np.cumsum(self._term_maxima[terms]), needed)
-            if place == len(cursors):
-                return
-            pivot = int(entries[place])
-            if entries[0] < pivot:
-                target = pivot
-                continue
-            at_pivot = cursors[entries == pivot]
-            if self._cell_maxima[self._cell_of_posting[at_pivot]].sum() < needed:
-                block_end = (pivot // self._block_entries + 1) * self._block_entries
-                target = entries[len(at_pivot) :].min(initial=block_end)
-                continue
-            if (score := float(self._weights[at_pivot].sum())) >= needed:
-                yield pivot, score
-            target = pivot + 1
+            bounds = np.cumsum(maxima)
+            bounds -= np.maximum.accumulate((bounds - maxima) * run_starts(queries))
+            pivots = np.full(count, self._size)
+            np.minimum.at(pivots, queries[bounds >= needed], entries[bounds >= needed])
+            at_pivot, is_ahead = entries == pivots[queries], entries > pivots[queries]
+            is_behind = np.bincount(queries[~at_pivot & ~is_ahead], minlength=count) > 0
+
+            # With all those cursors on the pivot, their block maxima decide between scoring it and skipping ahead.
+            block_maxima = self._cell_maxima[self._cell_of_posting[cursors[at_pivot]]]
+            may_hit = ~is_behind & (np.bincount(queries[at_pivot], block_maxima, count) >= needed)
+            scored = at_pivot & may_hit[queries]
+            scores = np.bincount(queries[scored], self._weights[cursors[scored]], count)
+            hits += zip(*(column[may_hit & (scores >= needed)].tolist() for column in (numbers, pivots, scores)))
+            skips = (pivots // size + 1) * size
+            np.minimum.at(skips, queries[is_ahead], entries[is_ahead])
+            targets = np.select([is_behind, may_hit], [pivots, pivots + 1], skips)
+        return hits
