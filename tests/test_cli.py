@@ -33,7 +33,7 @@ def test_the_other_commands_work_on_one_store_in_turn(spark, store, output, tmp_
     responses, edits = tmp_path / "payloads.parquet", tmp_path / "row_updates.parquet"
     text = body(series("Eólica", point("2025-06-01", 30)))
     write_file(responses, PAYLOADS, [response(1, "generation", text, ("2025-01-01", "2025-12-31"))])
-    edit = {"update_id": 1, "table_name": "generation", "row_id": 2, "issued_at": RUN_TIME, "source": "Bombeo"}
+    edit = {"update_id": 1, "table_name": "generation", "row_id": 1, "issued_at": RUN_TIME, "source": "Bombeo"}
     write_file(edits, ROW_UPDATES, [edit])
     at = f"--run-time {RUN_TIME.isoformat()}"
     expected_output = {
