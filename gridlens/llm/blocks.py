@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from gridlens.llm.arrays import distinct_rows, records
 from gridlens.llm.corpus import whole_text
 from gridlens.llm.parcels import PARCELS, Post, address_of, answers, receive
-from gridlens.llm.runtime import ship_package
+from gridlens.llm.runtime import settle, ship_package
 from gridlens.llm.texts import Texts
+from gridlens.operators.sizing import matching, not_matching
+from gridlens.operators.stacking import union_all
 
 # A task needs about 30 times this much memory. Larger blocks mean fewer shuffles and partitions on a large corpus.
 BLOCK_BYTES = 6 << 20
@@ -78,11 +80,22 @@ class Blocks:
             document_key().alias("key"),
             *(column.alias(name) for name, column in extra.items()),
         )
-        self.total_bytes = rows.select(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).collect()[0][0] or 1
+        sizes = rows.groupBy("key").agg(
+            F.sum(F.octet_length("text") + _BYTES_PER_ROW).alias("bytes"), F.count("*").alias("repeats")
+        )
+        is_crowd = f"repeats > 1 AND bytes > {block_bytes}"
+        self.total_bytes, has_crowds = sizes.selectExpr("coalesce(sum(bytes), 1)", f"any({is_crowd})").collect()[0]
+        lot = F.col("key")
+        if has_crowds:
+            # Repeats of one row that would overfill its block draw a lot each. Writing those down keeps them fixed.
+            crowds = settle(sizes.where(is_crowd).select("key"))
+            scattered = matching(rows, crowds).withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+            rows, lot = union_all([*not_matching(rows, crowds), settle(scattered)]), F.coalesce("lot", "key")
+
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         busy = min(partitions, math.ceil(self.total_bytes / _SMALLEST_BLOCK_BYTES))
         self.count = max(busy, math.ceil(self.total_bytes / block_bytes))
-        address = F.shiftright((F.shiftright("key", 33) + (1 << 30)) * self.count, 31).cast("int")
+        address = F.shiftright((F.shiftright(lot, 33) + (1 << 30)) * self.count, 31).cast("int")
         partitions = max(partitions, self.count // _BLOCKS_PER_PARTITION)
         self._rows = rows.withColumn("address", address).repartition(partitions, "address")
         self.post = Post(self.count, fan_out=max(block_bytes // _TEXT_BYTES_PER_PARCEL, 8))

@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridlens.llm.arrays import HashTable, distinct_rows, merge_intervals, portions
+from gridlens.llm.blocks import Blocks
 from gridlens.llm.graphs import merge_links
 from gridlens.llm.parcels import Post, address_of, answers, receive
 from gridlens.llm.runtime import ship_package
 from gridlens.llm.texts import Texts, shingles, split_words
 from gridlens.llm.trie import EliasFano, Trie
-from tests.llm.corpora import shingles_of, words_of
+from tests.llm.corpora import documents, prose, shingles_of, words_of
 
 patient = settings(deadline=None, database=None)
 numbers = st.one_of(st.integers(0, 40), st.integers(0, 2**62 - 1))
@@ -101,6 +102,13 @@ def test_replies_come_back_in_the_order_of_the_questions_however_many_shuffles_t
     assert [row.is_right for row in checked.collect()] == [True] * 23
 
 
+@pytest.mark.parametrize("hot", [lambda n: (n, "copy"), lambda n: (7, f"own {n}"), lambda n: (None, "copy")])
+def test_no_frequent_text_id_or_row_overfills_a_block(spark, hot):
+    blocks = Blocks(documents(spark, [hot(n) if n % 2 else (n, prose(n, 1)) for n in range(2000)]), block_bytes=20_000)
+    sizes = [row.n for row in blocks.apply(lambda block: pa.table({"n": [len(block.ids)]}), "n BIGINT").collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 1.3 * 2000 / blocks.count
+
+
 def test_links_merge_along_a_shuffled_chain():
     chain = np.random.default_rng(1).permutation(500) + 10
     nodes, roots = merge_links(np.append(chain[:-1], 3), np.append(chain[1:], 2))
