@@ -39,17 +39,19 @@ class Thresholds:
     """When a document counts as holding an item.
 
     A passage of twice ``piece_words`` must reach ``min_score`` on a piece of the item. A word of the item is *found*
-    if it lies in a run of ``run_words`` that the document has too; a shorter item must occur whole. Then either
-    ``min_overlap`` of all its words are found, or ``min_part_overlap`` of its question or of its answer. In both cases
-    at least ``min_words`` must be found, or the whole of a shorter item, so that common phrases don't count.
+    if it lies in a run of ``run_words`` that the document has too; a shorter item must occur whole. The document holds
+    the item if ``min_overlap`` of all its words are found, or ``min_part_overlap`` of its question or of its answer,
+    provided those are ``min_words`` or the whole item, so that common phrases don't count. It also does if it quotes
+    ``quote_words`` in a row.
     """
 
-    piece_words: int = 64
+    piece_words: int = 24
     min_score: float = 0.5
     run_words: int = 4
     min_overlap: float = 0.5
     min_part_overlap: float = 0.8
     min_words: int = 10
+    quote_words: int = 13
 
 
 def plain_words(column: pa.Array) -> Words:
@@ -113,7 +115,10 @@ class _Matcher:
         parts = np.split(found, [self._question_words[item]])
         holds_item = found.sum() >= max(limits.min_overlap * len(words), min(limits.min_words, len(words)))
         holds_part = any(part.sum() >= max(limits.min_part_overlap * len(part), limits.min_words) for part in parts)
-        return tuple(part.sum() / max(len(part), 1) for part in (found, *parts)) if holds_item or holds_part else None
+        quotes = np.isin(word_runs(words, limits.quote_words), word_runs(document, limits.quote_words))
+        if not (holds_item or holds_part or quotes.any()):
+            return None
+        return tuple(part.sum() / max(len(part), 1) for part in (found, *parts))
 
     def matches(self, texts: pa.Array) -> pa.Array:
         words = plain_words(texts)

@@ -75,6 +75,7 @@ def test_disguised_and_partial_leaks_are_told_from_shared_vocabulary(spark):
         answer: [(1, 0.0, 1.0)],
         f"{question} {edited(answer, 1, 2)}": [(1, 1.0, pytest.approx(0.9, abs=0.06))],
         long: [(2, 1.0, 0.0)],
+        " ".join(long.split()[100:150]): [(2, 0.1, 0.0)],
         "rare pair": [(3, 1.0, 0.0)],
         "pair rare": [],
         " ".join(sorted(f"{question} {answer}".split())): [],
