@@ -239,12 +239,12 @@ class _Join:
             yield pa.record_batch([np.concatenate(column) for column in zip(*counts)], ["first_node", "similar"])
 
 
-def _members(sets: DataFrame, classes: DataFrame, group_members: int) -> DataFrame:
+def _members(sets: DataFrame, classes: DataFrame, scratch: Scratch, group_members: int) -> DataFrame:
     """The ``members`` of each group. A min-hash that too many documents share is split into several groups."""
     parts = classes.groupBy("signature").agg(
         F.ceil(F.greatest(F.count("*") / group_members, F.sum("n_shared") / GROUP_SHINGLES)).alias("parts")
     )
-    dealt = classes.join(settle(parts.where("parts > 1")), "signature", "left").selectExpr(
+    dealt = classes.join(settle(parts.where("parts > 1"), scratch), "signature", "left").selectExpr(
         "first_node AS node", "copies", "xxhash64(signature, pmod(xxhash64(digest), parts)) AS group_id"
     )
     return (
@@ -286,7 +286,8 @@ class _Matrix:
         figures = named(first_node="min(node)", copies="sum(copies)")
         classes = settle(sets.groupBy("digest", "signature", "n_shared").agg(*figures), scratch)
         self._equal_sets = sets.join(classes, "digest").select("node", "first_node")
-        self._groups = settle(_members(sets, classes, group_members).mapInArrow(join.form_groups, _GROUPS), scratch)
+        members = _members(sets, classes, scratch, group_members)
+        self._groups = settle(members.mapInArrow(join.form_groups, _GROUPS), scratch)
 
         cells = self._groups.select("group_id", F.inline("rarest"))
         leaders = cells.groupBy("token").agg(

@@ -176,7 +176,7 @@ class _Reading:
 
 @dataclass(frozen=True)
 class _Rounds:
-    """The blocks' questions to a model and the answers of its shards, which first build their tries if it ``learns``."""
+    """The blocks' questions to a model and the answers of its shards, which first build tries if it ``learns``."""
 
     model: LanguageModel
     post: Post
