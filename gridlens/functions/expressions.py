@@ -24,8 +24,10 @@ def computed_once(**expressions: str) -> Column:
     return F.expr(f"inline(array(named_struct({fields})))")
 
 
-def literal(value: str | date | datetime) -> str:
-    """A literal for text, a day or a wall-clock stamp."""
+def literal(value: str | int | date | datetime | None) -> str:
+    """A literal for text, a whole number, a day, a wall-clock stamp or null."""
+    if value is None or isinstance(value, int):
+        return "NULL" if value is None else str(value)
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(sep=' ')}'"
     if isinstance(value, date):

@@ -55,6 +55,7 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Each key sets one bit in a broadcast table of fixed size.
     """
+    keys = keys.select(*(keys[column].cast(rows.schema[column].dataType) for column in keys.columns))
     slot = f"xxhash64({', '.join(keys.columns)})"
     word, bit = f"pmod(shiftright({slot}, 6), {_SIEVE_WORDS})", f"shiftleft(1L, CAST({slot} & 63 AS INT))"
     words = F.broadcast(keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})")))

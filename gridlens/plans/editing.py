@@ -58,6 +58,10 @@ AUDIT_ORIGINS = Table(
 )
 
 
+def _within(column: str, lowest: int | None, highest: int | None) -> str:
+    return f"{column} BETWEEN {literal(lowest)} AND {literal(highest)}"
+
+
 class EditBatch:
     """The edits of a batch that are ``due``, and the stored rows that are their ``targets``.
 
@@ -78,7 +82,7 @@ class EditBatch:
             if not (own := extents.get(table.name)):
                 return base.read(table, ())
             ids = edits.where(f"table_name = '{table.name}'").selectExpr("row_id AS id")
-            return matching(base.read(table).where(f"id BETWEEN {own.min_row_id} AND {own.max_row_id}"), ids, own.edits)
+            return matching(base.read(table).where(_within("id", own.min_row_id, own.max_row_id)), ids, own.edits)
 
         rows = concurrently(base.spark, (partial(stored_rows, table) for table in FACT_TABLES))
         self.targets = scratch.table(stored_images(dict(zip(FACT_TABLES, rows))).hint("rebalance"))
@@ -88,7 +92,7 @@ class EditBatch:
     def _judge(self, edits: DataFrame, extent: Row | None) -> DataFrame:
         """The edits that the store hasn't seen, whether they ``matched`` a row, and any ``reason`` to refuse them."""
         identity = [*ROW_KEY, *EDIT_ORDER]
-        same_ids = f"update_id BETWEEN {extent.min_update_id} AND {extent.max_update_id}" if extent else "false"
+        same_ids = _within("update_id", extent.min_update_id, extent.max_update_id) if extent else "false"
         ledger = self._base.read(EDIT_LEDGER)
         seen = union_all([ledger, self._base.read(REFUSED_EDITS)]).where(same_ids).select(*identity)
         # An id belongs to the edit that the ledger has under it, or else to the first that was issued.
@@ -97,8 +101,10 @@ class EditBatch:
             .groupBy("update_id")
             .agg(*named(holder=f"min(struct(matched IS NULL, struct(issued_at, {', '.join(ROW_KEY)}) AS edit)).edit"))
         )
+        since = extent.min_issued_at if extent else None
         applied = (
-            ledger.where(f"matched AND issued_at >= {literal(extent.min_issued_at)}" if extent else "false")
+            self._base.read(EDIT_LEDGER, self._base.periods_since(EDIT_LEDGER, since))
+            .where(f"matched AND issued_at >= {literal(since)}")
             .groupBy(*ROW_KEY)
             .agg(*named(newest=f"max({EDIT_TURN})"))
         )

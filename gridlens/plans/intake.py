@@ -47,7 +47,8 @@ class Landing:
         self.envelopes = _readable(self._lines.drop("body"), store)
 
     def responses(self) -> DataFrame:
-        return readable_responses(self._lines).drop("landed_at")
+        """Write down all responses, for a job that needs them all."""
+        return materialize(readable_responses(self._lines).drop("landed_at"))
 
     def pick(self, ids: DataFrame, scratch: Scratch) -> DataFrame:
         """Write down the responses with some ids. Files older than the first of them are not read again."""

@@ -50,9 +50,8 @@ REPLACED_SPANS = Table(
         **{column: PAYLOADS.columns[column] for column in ("dataset", "area_id", *FETCH_ORDER)},
         "clear_from": "DATE",
         "clear_to": "DATE",
-        "run_time": "TIMESTAMP_NTZ",
     },
-    dated_by="run_time",
+    dated_by="fetched_at",
     sorted_by=FETCH_ORDER,
 )
 
@@ -96,8 +95,11 @@ def _claims(base: Snapshot, steps: DataFrame, newest_wins: bool) -> DataFrame:
     if not (newest_wins and earliest):
         return claims
     # In the usual order of arrival no earlier load was fetched this late, and the scan skips all of them.
-    rivals = base.read(REPLACED_SPANS).where(f"fetched_at >= {literal(earliest)}")
-    rivals = rivals.join(steps.select("dataset", "area_id").distinct(), ["dataset", "area_id"], "left_semi")
+    rivals = (
+        base.read(REPLACED_SPANS, base.periods_since(REPLACED_SPANS, earliest))
+        .where(f"fetched_at >= {literal(earliest)}")
+        .join(steps.select("dataset", "area_id").distinct(), ["dataset", "area_id"], "left_semi")
+    )
     owners = day_claims(rivals.selectExpr("*", f"struct({', '.join(FETCH_ORDER)}) AS turn"), months)
     return (
         claims.join(owners.withColumnRenamed("last_turn", "owner"), ["dataset", "area_id", "day"], "left")
@@ -162,7 +164,7 @@ class RangeLoad:
     def stage_all(self, tables: Sequence[FactTable] = FACT_TABLES) -> list[Change]:
         """Write what the load changes in some tables, and the spans that it replaces there."""
         spans = self._steps.where(f"dataset IN ({literals(table.name for table in tables)})")
-        record = partial(self._base.stage, REPLACED_SPANS, spans.select("*", *named(run_time=literal(self._run_time))))
+        record = partial(self._base.stage, REPLACED_SPANS, spans)
         return concurrently(self._base.spark, [*(partial(self._stage, table) for table in tables), record])
 
 

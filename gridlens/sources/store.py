@@ -104,6 +104,11 @@ class Snapshot:
             return 0
         return day.year if self.layout(table).grain == "year" else day.year * 100 + day.month
 
+    def periods_since(self, table: Table, day: date | None) -> set[int]:
+        """The periods that hold rows, from that of ``day`` on."""
+        first = self.period_of(table, day)
+        return {period for period in self.periods(table) if period >= first}
+
     def periods_of(self, table: Table, rows: DataFrame) -> set[int]:
         """The periods of ``table`` that ``rows`` fall into; the calendar bounds their number."""
         return {period for (period,) in rows.selectExpr(_period(self.layout(table))).distinct().collect()}

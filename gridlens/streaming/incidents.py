@@ -66,8 +66,8 @@ def _stage_batch(max_gap: timedelta, base: Snapshot, failures: DataFrame, scratc
         return []
     gap = f"INTERVAL '{max_gap.total_seconds():f}' SECOND"
     reach = failures.groupBy("area_id").agg(*named(since=f"min(fetched_at) - {gap}", until=f"max(fetched_at) + {gap}"))
-    first_period = base.period_of(FETCH_INCIDENTS, max(earliest, datetime.min + max_gap) - max_gap)
-    recent = base.read(FETCH_INCIDENTS, {period for period in base.periods(FETCH_INCIDENTS) if period >= first_period})
+    since = max(earliest, datetime.min + max_gap) - max_gap
+    recent = base.read(FETCH_INCIDENTS, base.periods_since(FETCH_INCIDENTS, since))
     reopened = scratch.table(recent.join(reach, "area_id").where("last_at >= since AND first_at <= until"))
 
     # The reopened incidents of an area follow each other, and hold all its known failures between their ends.
