@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loading ICU's case tables stalls every executor for seconds, and the JVM's own give the same letters.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The monthly folders of a table are listed sooner in a loop than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording a call site for every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

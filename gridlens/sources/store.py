@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, fields, replace
 from datetime import date
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +50,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Written folders never change, so a job needn't list the same ones twice.
+        self.read_folders = lru_cache(32)(partial(_read, spark))
 
     def version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010}.json"
@@ -128,7 +130,7 @@ class Snapshot:
 
     def read(self, table: Table | str, periods: Collection[int] | None = None) -> DataFrame:
         """The rows of a table, or of some periods of it. A declared table that was never written is empty."""
-        return _read(self.spark, self.layout(table).ddl, self.folders(table, periods))
+        return self.store.read_folders(self.layout(table).ddl, *self.folders(table, periods))
 
     def stage(
         self,
@@ -170,7 +172,7 @@ class Snapshot:
     def staged_rows(self, change: Change) -> DataFrame:
         """The rows of a change as they were written, before or after its commit."""
         folders = [f"{self.store.root}/{folder}" for folder in change.folders.values()]
-        return _read(self.spark, change.table.ddl, folders)
+        return self.store.read_folders(change.table.ddl, *folders)
 
     def commit(self, changes: Iterable[Change], marks: Mapping[str, Any] | None = None) -> Snapshot:
         """Make staged changes and marks visible together, as the version after this one."""
@@ -186,7 +188,7 @@ class Snapshot:
         return Snapshot(self.store, self.version + 1, **state)
 
 
-def _read(spark: SparkSession, ddl: str, folders: list[str]) -> DataFrame:
+def _read(spark: SparkSession, ddl: str, *folders: str) -> DataFrame:
     if folders:
         return spark.read.schema(ddl).parquet(*folders)
     # The optimiser sees that this is empty, and drops the joins and unions that it takes part in.
