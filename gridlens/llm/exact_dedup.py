@@ -48,8 +48,9 @@ def _winners(digests: DataFrame) -> DataFrame:
 
 def frequent_winners(digests: DataFrame, support: float = SUPPORT) -> DataFrame:
     """The ``winner`` and exact ``group_size`` of each digest that is repeated in more than ``support`` of all rows."""
-    # freqItems keeps 1 / support Misra-Gries counters per task and merges them. It may name rare items too.
-    proposed = digests.freqItems(["digest"], support).select(F.explode("digest_freqItems").alias("digest"))
+    # freqItems keeps 1 / support Misra-Gries counters per core and merges them. It may name rare items too.
+    summary = digests.coalesce(digests.sparkSession.sparkContext.defaultParallelism).freqItems(["digest"], support)
+    proposed = summary.select(F.explode("digest_freqItems").alias("digest"))
     counted = _winners(digests.join(F.broadcast(proposed), "digest", "left_semi"))
     return settle(counted.where(F.col("group_size") > max(1.0, support * digests.count())))
 
