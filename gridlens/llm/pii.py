@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.functions.expressions import literal
 from gridlens.llm.corpus import read_corpus_table
 
 MIN_SCORE = 0.5
@@ -142,7 +143,8 @@ RECOGNIZERS = (
 
 
 def _mentions(words: Sequence[str]) -> str:
-    return rf"nearby RLIKE r'(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})'" if words else "false"
+    any_word = "|".join(rf"\Q{word}\E" for word in words)
+    return "nearby RLIKE " + literal(rf"(?iu)(?<!\p{{L}})(?:{any_word})(?!\p{{L}})") if words else "false"
 
 
 def _proposals(recognizer: Recognizer, rank: int) -> str:
@@ -151,14 +153,14 @@ def _proposals(recognizer: Recognizer, rank: int) -> str:
     score = f"""least(1D, {recognizer.score}D + if({_mentions(recognizer.context)}, {CONTEXT_BONUS}D, 0D)
         - if({_mentions(DOUBT_WORDS)}, {DOUBT_PENALTY}D, 0D))"""
     spans = f"""transform(matches, (found, i) -> struct(
-        ends[i] - length(found) AS start, {rank} AS rank, ends[i] AS end, '{recognizer.kind}' AS kind,
+        ends[i] - length(found) AS start, {rank} AS rank, ends[i] AS end, {literal(recognizer.kind)} AS kind,
         if({recognizer.validator}, {_let("nearby", nearby, score)}, NULL) AS score))"""
     spans = _let("ends", _running_totals("strides"), spans)
     spans = _let("strides", "transform(matches, (found, i) -> length(gaps[i]) + length(found))", spans)
-    spans = _let("gaps", f"split({_TEXT}, r'{recognizer.pattern}')", spans)
-    matches = f"regexp_extract_all({_TEXT}, r'{recognizer.pattern}', 0)"
+    spans = _let("gaps", f"split({_TEXT}, {literal(recognizer.pattern)})", spans)
+    matches = f"regexp_extract_all({_TEXT}, {literal(recognizer.pattern)}, 0)"
     spans = _let("matches", matches, f"if(size(matches) > 0, {spans}, array())")
-    return f"if({_TEXT} RLIKE r'{recognizer.hint}', {spans}, array())"
+    return f"if({_TEXT} RLIKE {literal(recognizer.hint)}, {spans}, array())"
 
 
 def _spans(recognizers: Sequence[Recognizer], min_score: float) -> str:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from gridlens.llm.pii import find_personal_data, mask_personal_data, query_personal_data
+from gridlens.llm.pii import Recognizer, find_personal_data, mask_personal_data, query_personal_data
 from tests.llm.corpora import documents, odd_rows, plan_of, rows_of
 
 
@@ -86,6 +86,12 @@ def test_checksums_confirm_and_context_scores(spark):
     assert found(spark, *texts) == [[pytest.approx(span) for span in spans] for spans in texts.values()]
 
 
+def test_a_recognizer_of_ones_own(spark):
+    badge = Recognizer("staff's badge", r"B'\d+", hint="B'", score=0.2, context=("who's (that)",))
+    docs = documents(spark, [(1, "B'12"), (2, "Who's (that)? B'12")])
+    assert rows_of(find_personal_data(docs, [badge]), "doc_id", "spans.start") == [(1, []), (2, [14])]
+
+
 def test_masking(spark):
     texts = {
         "🙂 a@b.co, 10.0.0.1 end": "🙂 <EMAIL>, <IP> end",
