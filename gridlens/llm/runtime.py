@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import io
+import threading
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,10 @@ from gridlens.sources.scratch import Scratch, new_folder
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _served_contexts = weakref.WeakSet()
 
+# Per session, the values that the setting had when the writes now running began. The first is the caller's own.
+_earlier_settings = weakref.WeakKeyDictionary()
+_settings_lock = threading.Lock()
+
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder unless it exists, and return its URI."""
@@ -52,15 +59,22 @@ def ship_package(spark: SparkSession) -> None:
     _served_contexts.add(spark.sparkContext)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _settings_lock:
+        _earlier_settings.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_FREE_SHUFFLES, _earlier_settings[spark].pop())
+
+
 def settle(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffle files that led to them, and return them as read back.
 
     The table lasts as long as ``scratch``, or without one until the application ends.
     """
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
-    try:
-        return (scratch or Scratch(spark)).table(rows)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    with _freeing_shuffles(rows.sparkSession):
+        return (scratch or Scratch(rows.sparkSession)).table(rows)

@@ -12,9 +12,10 @@ from gridlens.llm.arrays import HashTable, distinct_rows, merge_intervals, porti
 from gridlens.llm.blocks import Blocks
 from gridlens.llm.graphs import merge_links
 from gridlens.llm.parcels import Post, address_of, answers, receive
-from gridlens.llm.runtime import ship_package
+from gridlens.llm.runtime import settle, ship_package
 from gridlens.llm.texts import Texts, shingles, split_words
 from gridlens.llm.trie import EliasFano, Trie
+from gridlens.plans.runs import concurrently
 from tests.llm.corpora import documents, prose, shingles_of, words_of
 
 patient = settings(deadline=None, database=None)
@@ -109,6 +110,13 @@ def test_no_frequent_text_id_or_row_overfills_a_block(spark, hot):
     assert sum(sizes) == 2000 and max(sizes) < 1.3 * 2000 / blocks.count
 
 
+def test_overlapping_writes_leave_the_session_settings_as_they_were(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    tables = concurrently(spark, (lambda n=n: settle(spark.range(10**n).repartition(2)) for n in range(6)))
+    assert [table.count() for table in tables] == [10**n for n in range(6)] and spark.conf.get(setting) == before
+
+
 def test_links_merge_along_a_shuffled_chain():
     chain = np.random.default_rng(1).permutation(500) + 10
     nodes, roots = merge_links(np.append(chain[:-1], 3), np.append(chain[1:], 2))
