@@ -9,9 +9,9 @@
 4. The matrix is sparse and is never crossed with all documents. Two similar sets share one of their rarest shingles
    (Xiao et al. 2008), so its rows for those shingles name all groups whose bound is worth computing.
 
-For components, each group first meets just one leading group per rare shingle, which connects a large family of near
-copies in linear work. A second round then meets all other groups, except where both sides are connected already. No
-link between two components is missed. Shingles are told apart by a 64-bit hash.
+For components, each document first queries just one leading group per rare shingle, which connects a large family of
+near copies in linear work. In a second round the documents left outside the largest component of a shingle query all
+other groups that have it. No link between two components is missed. Shingles are told apart by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -159,33 +159,35 @@ class _Join:
             }
         )
 
-    def search(self, queries: _Group, group: _Group) -> tuple[np.ndarray, np.ndarray]:
-        """The places in ``queries`` and in ``group`` of all similar pairs."""
+    def search(self, queries: _Group, group: _Group, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``queries`` and in ``group`` of all similar pairs, for the nodes that are ``asking``."""
         in_union = np.searchsorted(group.union, queries.union).clip(max=len(group.union) - 1)
         is_common = group.union[in_union] == queries.union
         rows, is_hit = owners(queries.counts), is_common[queries.places]
         bounds = np.bincount(rows[is_hit], minlength=len(queries.nodes))
         qualifies = 100 * bounds >= self.percent * np.maximum(queries.sizes, group.sizes.min())
+        qualifies &= np.isin(queries.nodes, asking, kind="sort")
         if not qualifies.any():
             return rows[:0], rows[:0]
 
-        # Only the shingles of both unions become columns.
-        width, is_hit = is_common.sum(), is_hit & qualifies[rows]
-        columns = np.full(len(group.union), -1)
-        columns[in_union[is_common]] = np.arange(width)
-        asking = (np.cumsum(qualifies)[rows[is_hit]] - 1, columns[in_union[queries.places[is_hit]]], qualifies.sum())
+        # Only the shingles that the group shares with a qualifying document become columns.
+        is_hit &= qualifies[rows]
+        used, hit_columns = np.unique(in_union[queries.places[is_hit]], return_inverse=True)
+        width, columns = len(used), np.full(len(group.union), -1)
+        columns[used] = np.arange(width)
+        qualifying = (np.cumsum(qualifies)[rows[is_hit]] - 1, hit_columns, qualifies.sum())
         members = (owners(group.counts), columns[group.places], len(group.nodes))
-        overlaps = np.zeros((asking[2], members[2]), np.int64)
+        overlaps = np.zeros((qualifying[2], members[2]), np.int64)
         for first in range(0, width, _SLAB):
             slab = first, min(_SLAB, width - first)
-            overlaps += (_incidence(*asking, *slab) @ _incidence(*members, *slab).T).astype(np.int64)
+            overlaps += (_incidence(*qualifying, *slab) @ _incidence(*members, *slab).T).astype(np.int64)
         unions = queries.sizes[qualifies, None] + group.sizes - overlaps
         left, right = np.nonzero(100 * overlaps >= self.percent * unions)
         return np.flatnonzero(qualifies)[left], right
 
-    def _spanning_links(self, queries: _Group, group: _Group) -> tuple[np.ndarray, np.ndarray]:
+    def _spanning_links(self, queries: _Group, group: _Group, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """At most one link per document, which connect them as all similar pairs do."""
-        left, right = self.search(queries, group)
+        left, right = self.search(queries, group, asking)
         nodes, roots = merge_links(queries.nodes[left], group.nodes[right])
         return nodes[nodes != roots], roots[nodes != roots]
 
@@ -213,7 +215,7 @@ class _Join:
                 members = (column[first:last] for column in (nodes, copies, sizes, counts))
                 group = _Group(*members, places.astype(np.int32), union)
                 groups.append([array.tobytes() for array in group])
-                links.append(self._spanning_links(group, group) if last - first > 1 else (nodes[:0], nodes[:0]))
+                links.append(self._spanning_links(group, group, group.nodes) if last - first > 1 else [nodes[:0]] * 2)
             linked, neighbours = map(np.concatenate, zip(*links))
             taken, rarest = self._rarest(nodes, sizes, counts, tokens)
             columns = {
@@ -226,7 +228,10 @@ class _Join:
 
     def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = [self._spanning_links(*map(_Group.read, pair)) for pair in zip(*batch.columns)]
+            links = [
+                self._spanning_links(_Group.read(queries), _Group.read(group), asking.values.to_numpy())
+                for asking, queries, group in zip(*batch.columns)
+            ]
             yield pa.record_batch([np.concatenate(ends) for ends in zip(*links)], ["node", "neighbour"])
 
     def count_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +239,7 @@ class _Join:
         for batch in batches:
             counts = []
             for queries, group in (map(_Group.read, pair) for pair in zip(*batch.columns)):
-                left, right = self.search(queries, group)
+                left, right = self.search(queries, group, queries.nodes)
                 counts.append([queries.nodes, np.bincount(left, group.copies[right], len(queries.nodes)).astype(int)])
             yield pa.record_batch([np.concatenate(column) for column in zip(*counts)], ["first_node", "similar"])
 
@@ -255,27 +260,39 @@ def _members(sets: DataFrame, classes: DataFrame, scratch: Scratch, group_member
     )
 
 
-def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ordered = rows.where(f"{one} <> {other}").select(F.least(one, other), F.greatest(one, other))
-    return ordered.toDF("one", "other").distinct()
+def _unconnected_queries(cells: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes of ``one`` group that share a rare shingle with a member of the ``other`` in another component.
 
-
-def _unconnected_pairs(cells: DataFrame, components: DataFrame) -> DataFrame:
-    """The groups that share a rare shingle, unless all their members that have it are in the same component."""
-    labelled = (
-        cells.join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    Of any two such nodes, one is outside the shingle's largest component. Only that one asks.
+    """
+    labelled = cells.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    contested = (
+        labelled.groupBy("token", "component")
+        .count()
+        .groupBy("token")
+        .agg(*named(largest="max(struct(count, component)).component", components="count(*)"))
+        .where("components > 1")
+    )
+    by_group = (
+        labelled.join(settle(contested, scratch), "token")
         .groupBy("token", "group_id")
         .agg(
-            F.expr("struct(min(component) AS first, if(min(component) < max(component), group_id, NULL) AS mixed)"),
-            F.max("is_core"),
+            *named(
+                is_core="any(is_core)",
+                sole_component="if(min(component) = max(component), min(component), NULL)",
+                outsiders="collect_list(node) FILTER (WHERE component <> largest)",
+            )
         )
-        .toDF("token", "group_id", "label", "is_core")
     )
-    core = labelled.where("is_core").selectExpr("token", "label AS other_label", "group_id AS other_group")
-    # Labels are paired before groups, so the many groups of one component are never paired with each other.
-    foreign = labelled.join(core.drop("other_group").distinct(), "token").where("label <> other_label")
-    return _pairs(foreign.join(core, ["token", "other_label"]), "group_id", "other_group")
+    others = by_group.selectExpr("token", "struct(group_id, is_core, sole_component) AS other")
+    return (
+        by_group.where("size(outsiders) > 0")
+        .join(others, "token")
+        .where("group_id <> other.group_id AND (is_core OR other.is_core)")
+        .where("(sole_component = other.sole_component) IS NOT TRUE")
+        .groupBy(*named(one="group_id", other="other.group_id"))
+        .agg(*named(asking="array_distinct(flatten(collect_list(outsiders)))"))
+    )
 
 
 class _Matrix:
@@ -297,18 +314,20 @@ class _Matrix:
         self._cells = settle(cells.join(leaders, "token"), scratch)
 
     def _contents(self, pairs: DataFrame) -> DataFrame:
+        """Replace the ids of the groups ``one`` and ``other`` by their contents, as the last two columns."""
         for side in ("one", "other"):
             pairs = pairs.join(self._groups.selectExpr(f"group_id AS {side}", f"content AS {side}_content"), side)
-        return pairs.select("one_content", "other_content")
+        return pairs.drop("one", "other")
 
     def components(self, links_per_task: int) -> DataFrame:
         """The ``component`` of every node that has a link."""
-        led = _pairs(self._cells, "group_id", "leader")
+        followers = self._cells.where("group_id <> leader")
+        led = followers.groupBy(*named(one="group_id", other="leader")).agg(*named(asking="collect_set(node)"))
         within = self._groups.select(F.inline("links")).union(self._equal_sets.where("node <> first_node"))
         links = settle(self._contents(led).mapInArrow(self._join.link, _LINKS).union(within), self._scratch)
         components = label_components(links, self._scratch, links_per_task)
 
-        unmet = _unconnected_pairs(self._cells.where("group_id <> leader"), components).subtract(led)
+        unmet = _unconnected_queries(followers, components, self._scratch)
         further = settle(self._contents(unmet).mapInArrow(self._join.link, _LINKS), self._scratch)
         if further.isEmpty():
             return components
@@ -317,9 +336,10 @@ class _Matrix:
     def link_counts(self) -> DataFrame:
         """The ``n_links`` of every node that may have any."""
         cells = self._cells.groupBy("token", "group_id").agg(*named(is_core="any(is_core)"))
-        core = cells.where("is_core").selectExpr("token", "group_id AS core_group")
-        pairs = _pairs(cells.join(core, "token"), "group_id", "core_group")
-        both_ways = pairs.union(pairs.select("other", "one")).union(self._groups.select("group_id", "group_id"))
+        core = cells.where("is_core").selectExpr("token", "group_id AS other")
+        pairs = cells.join(core, "token").selectExpr("group_id AS one", "other")
+        with_itself = self._groups.select("group_id", "group_id")
+        both_ways = pairs.union(pairs.select("other", "one")).union(with_itself).distinct()
         counts = self._contents(both_ways).mapInArrow(self._join.count_links, "first_node BIGINT, similar BIGINT")
         return self._equal_sets.join(counts.groupBy("first_node").agg(*named(n_links="sum(similar) - 1")), "first_node")
 
