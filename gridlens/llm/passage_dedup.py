@@ -9,9 +9,11 @@ so a text has only about two windows per shortest passage length instead of quad
 2. An interval join finds the places where windows of enough hash functions overlap and point at the same stretch of
    an earlier document.
 3. That stretch is fetched, once per block that needs it, and the Jaccard similarity of the two is computed.
+4. A passage is *overshadowed* if nearly all its min-hashes occur earlier, so that the windows of its repeats may point
+   elsewhere. Unless a fetched stretch holds it exactly, it is matched by a 64-bit fingerprint of all its shingles.
 
-So every removed passage is verified. The search is probabilistic: a passage at the threshold agrees with its source
-in 3 of 8 hashes 996 times in 1000, and an exact repeat in all, except where a still earlier text has that shingle.
+So every removed passage is verified, and no exact repeat is missed. The search for near repeats is probabilistic: a
+passage at the threshold agrees with its source in 3 of 8 hashes 996 times in 1000, unless that source is overshadowed.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.llm.arrays import (
@@ -38,7 +41,7 @@ from gridlens.llm.arrays import (
 )
 from gridlens.llm.blocks import BLOCK_BYTES, NO_ID, Block, Blocks
 from gridlens.llm.corpus import read_corpus_table
-from gridlens.llm.parcels import Post, address_of, of_kind, receive
+from gridlens.llm.parcels import Post, address_of, receive
 from gridlens.llm.texts import shingles, split_words
 
 _RESULT = (
@@ -54,8 +57,8 @@ _CANDIDATE = np.dtype([(name, "i8") for name in ("start", "end", "source_id", "f
 _PASSAGE = np.dtype([("start", "i8"), ("end", "i8"), ("source_id", "i8"), ("similarity", "f8")])
 _SHINGLE = np.dtype("u8")
 
-# The kind of the parcels that a block sends to itself, for a later step.
-_KEPT = 1
+# The kinds of the parcels that a block sends to itself, for a later step.
+_FINDINGS, _OVERSHADOWED = 1, 2
 
 # Scrambles places one to one. Equal hashes are then ordered at random, which keeps the trees of repetitive text flat.
 _SCRAMBLE = 0x9E3779B1
@@ -87,12 +90,37 @@ def _earliest(windows: np.ndarray) -> np.ndarray:
     return examples[numbers]
 
 
+def _announce(block: Block, windows: np.ndarray) -> pa.Table:
+    """Send the block's earliest window of each signature to where that signature is settled."""
+    windows = windows.compress(_earliest(windows) == np.arange(len(windows)))
+    return block.send(windows, windows["signature"] % block.post.addresses)
+
+
+def _keep(block: Block, findings: np.ndarray, is_overshadowed: np.ndarray) -> list[pa.Table]:
+    """Parcels from a block to itself, with its findings so far and the places where overshadowed passages begin."""
+    starts, ends = np.flatnonzero(np.diff(is_overshadowed, prepend=False, append=False)).reshape(-1, 2).T
+    kept = {_FINDINGS: findings, _OVERSHADOWED: records(_STRETCH, starts, ends - starts)}
+    return [block.send(values, np.full(len(values), block.address), kind) for kind, values in kept.items()]
+
+
+def _kept(parcels: pa.Table) -> pa.Table:
+    return parcels.filter(pc.is_in(parcels["kind"], pa.array([_FINDINGS, _OVERSHADOWED])))
+
+
 def _name_earliest(post: Post, parcels: pa.Table) -> pa.Table:
     """Tell each block of the windows that come before its own."""
     windows, senders = receive(parcels, _WINDOW)
     earliest = _earliest(windows)
     is_later = earliest != np.arange(len(windows))
-    return post.send(windows.take(earliest[is_later]), senders[is_later], address_of(parcels))
+    replies = post.send(windows.take(earliest[is_later]), senders[is_later], address_of(parcels))
+    return pa.concat_tables([replies, _kept(parcels)])
+
+
+def _sources(windows: np.ndarray, rows: np.ndarray, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of a block, the earliest in the corpus with its signature, and whether another row has that."""
+    known = np.concatenate([windows, receive(replies, _WINDOW)[0]])
+    earliest = _earliest(known)[: len(windows)]
+    return known.take(earliest), np.append(rows, -1)[np.minimum(earliest, len(rows))] != rows
 
 
 def _widest_gap(places: list[int]) -> tuple[int, int]:
@@ -141,19 +169,32 @@ class PassageSearch:
         multipliers = mix(np.arange(1, self.hashes + 1, dtype=np.uint64) * GOLDEN) | 1
         return tuple(map(np.concatenate, zip(*map(under, multipliers))))
 
+    def _fingerprints(self, tokens: np.ndarray) -> np.ndarray:
+        """The sum of the shingles of the shortest passage from each place on."""
+        totals = np.cumsum(np.insert(tokens, 0, 0))
+        return totals[self.shortest :] - totals[: -self.shortest]
+
+    def _single_passages(
+        self, block: Block, tokens: np.ndarray, offsets: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The shortest passages at some places as windows of their own, and the document that each lies in."""
+        rows = np.searchsorted(offsets, places, "right") - 1
+        return records(_WINDOW, self._fingerprints(tokens)[places], block.ids[rows], places, 1, block.address), rows
+
+    def _overshadowed(self, later: np.ndarray) -> np.ndarray:
+        """Where so many windows come ``later`` than another that the rest are too few to lead a repeat there."""
+        ends = np.bincount(later["first"] + later["starts"])
+        return np.cumsum(np.bincount(later["first"], minlength=len(ends)) - ends) > self.hashes - self.min_agreeing
+
     def announce(self, block: Block) -> pa.Table:
-        """Send the block's earliest window of each signature to where that signature is settled."""
-        windows, _ = self._windows(block)
-        windows = windows.compress(_earliest(windows) == np.arange(len(windows)))
-        return block.send(windows, windows["signature"] % block.post.addresses)
+        return _announce(block, self._windows(block)[0])
 
     def join_intervals(self, block: Block, earlier: pa.Table) -> pa.Table:
         """Find the block's candidate passages, and ask for the stretches that they may repeat."""
         windows, rows = self._windows(block)
-        known = np.concatenate([windows, receive(earlier, _WINDOW)[0]])
-        earliest = _earliest(known)[: len(windows)]
-        is_paired = np.append(rows, -1)[np.minimum(earliest, len(rows))] != rows
-        own, sources, rows = windows.compress(is_paired), known.take(earliest[is_paired]), rows[is_paired]
+        sources, is_paired = _sources(windows, rows, earlier)
+        is_overshadowed = self._overshadowed(windows.compress(is_paired | (sources["first"] != windows["first"])))
+        own, sources, rows = windows.compress(is_paired), sources.compress(is_paired), rows[is_paired]
 
         def extent(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return side["first"], side["first"] + side["starts"] + self.shortest - 1
@@ -180,14 +221,14 @@ class PassageSearch:
             _CANDIDATE, starts[chosen], ends[chosen], sources["doc_id"], source_starts + shift, source_ends + shift
         )
         requests = block.send(records(_STRETCH, asked_starts, asked_ends - asked_starts), addresses)
-        return pa.concat_tables([requests, block.send(candidates, np.full(len(candidates), block.address), _KEPT)])
+        return pa.concat_tables([requests, *_keep(block, candidates, is_overshadowed)])
 
     def serve(self, block: Block, parcels: pa.Table) -> pa.Table:
-        """Send out the shingles that were asked for, and pass the block's own candidates on."""
+        """Send out the shingles that were asked for, and pass on what the block keeps for itself."""
         stretches, askers = receive(parcels, _STRETCH)
         tokens, _ = shingles(split_words(block.texts), self.shingle_words)
         content = tokens[ranges(stretches["start"], stretches["size"])]
-        return pa.concat_tables([block.send(content, np.repeat(askers, stretches["size"])), of_kind(parcels, _KEPT)])
+        return pa.concat_tables([block.send(content, np.repeat(askers, stretches["size"])), _kept(parcels)])
 
     def verify(self, own: list[int], source: list[int]) -> Iterator[tuple[int, int, float]]:
         """The start, end and similarity of the passages of ``own`` that are similar enough to one of ``source``.
@@ -214,19 +255,50 @@ class PassageSearch:
             else:
                 pending += [(start, end, source_start, source_cut), (start, end, source_cut, source_end)]
 
-    def cut(self, block: Block, parcels: pa.Table) -> pa.Table:
-        """Verify the block's candidates, and remove the passages that hold."""
+    def confirm(self, block: Block, parcels: pa.Table) -> pa.Table:
+        """Verify the block's candidates, and announce the overshadowed passages that none of them holds exactly."""
         fetched, _ = receive(parcels, _SHINGLE)
+        tokens, counts = shingles(split_words(block.texts), self.shingle_words)
+        own_prints, fetched_prints = self._fingerprints(tokens), self._fingerprints(fetched)
+        overshadowed, _ = receive(parcels, _STRETCH, _OVERSHADOWED)
+        is_open = np.zeros(len(tokens), bool)
+        is_open[ranges(overshadowed["start"], overshadowed["size"])] = True
+
+        verified = set()
+        for start, end, source_id, source_start, source_end in receive(parcels, _CANDIDATE, _FINDINGS)[0].tolist():
+            passages = self.verify(tokens[start:end].tolist(), fetched[source_start:source_end].tolist())
+            verified.update((start + first, start + last, source_id, share) for first, last, share in passages)
+            here, there = slice(start, end - self.shortest + 1), slice(source_start, source_end - self.shortest + 1)
+            held = np.sort(fetched_prints[there])
+            is_open[here] &= held.take(np.searchsorted(held, own_prints[here]), mode="clip") != own_prints[here]
+
+        singles, _ = self._single_passages(block, tokens, offsets_of(counts), np.flatnonzero(is_open))
+        kept = _keep(block, np.array(sorted(verified), _PASSAGE), is_open)
+        return pa.concat_tables([_announce(block, singles), *kept])
+
+    def _passages(self, block: Block, tokens: np.ndarray, offsets: np.ndarray, parcels: pa.Table) -> np.ndarray:
+        """The verified passages, and the overshadowed ones outside those that an earlier document has too."""
+        verified, _ = receive(parcels, _PASSAGE, _FINDINGS)
+        overshadowed, _ = receive(parcels, _STRETCH, _OVERSHADOWED)
+        places = ranges(overshadowed["start"], overshadowed["size"])
+        reach = np.maximum.accumulate(np.insert(verified["end"], 0, 0))
+        places = places[places + self.shortest > reach[np.searchsorted(verified["start"], places, "right")]]
+        singles, rows = self._single_passages(block, tokens, offsets, places)
+        sources, is_paired = _sources(singles, rows, parcels)
+        places, sources = places[is_paired], sources.compress(is_paired)
+
+        # Passages that overlap, and lie equally far from their sources, are one.
+        _, alignments = distinct_rows(sources["address"], sources["first"] - places + len(tokens))
+        merged, _, starts, ends = merge_intervals(alignments, places, places + self.shortest)
+        exact = records(_PASSAGE, starts, ends, sources["doc_id"][distinct_rows(merged)[0]], 1.0)
+        return np.sort(np.concatenate([verified, exact]))
+
+    def cut(self, block: Block, parcels: pa.Table) -> pa.Table:
+        """Remove the block's repeated passages."""
         words = split_words(block.texts)
         tokens, counts = shingles(words, self.shingle_words)
-        verified = {
-            (start + first, start + last, source_id, similarity)
-            for start, end, source_id, *source in receive(parcels, _CANDIDATE, _KEPT)[0].tolist()
-            for first, last, similarity in self.verify(tokens[start:end].tolist(), fetched[slice(*source)].tolist())
-        }
-        found = np.array(sorted(verified), _PASSAGE)
-
         offsets = offsets_of(counts)
+        found = self._passages(block, tokens, offsets, parcels)
         rows = np.searchsorted(offsets, found["start"], "right") - 1
         starts, ends = found["start"] - offsets[rows], found["end"] - offsets[rows] + self.shingle_words - 1
         source_ids = pa.array(found["source_id"].copy(), mask=found["source_id"] == NO_ID)
@@ -256,9 +328,11 @@ def remove_repeated_passages(
     text. Other columns are ignored, and an empty table gives no rows.
     """
     blocks = Blocks(docs, block_bytes)
-    earlier = blocks.post.answer(blocks.apply(search.announce), partial(_name_earliest, blocks.post))
+    name_earliest = partial(_name_earliest, blocks.post)
+    earlier = blocks.post.answer(blocks.apply(search.announce), name_earliest)
     sources = blocks.deliver(blocks.deliver(earlier, search.join_intervals), search.serve)
-    return blocks.deliver(sources, search.cut, _RESULT)
+    findings = blocks.post.answer(blocks.deliver(sources, search.confirm), name_earliest)
+    return blocks.deliver(findings, search.cut, _RESULT)
 
 
 def query_passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

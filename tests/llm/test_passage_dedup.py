@@ -33,7 +33,7 @@ def test_the_corpus_query_finds_repeats_and_leaves_other_documents_alone(spark,
         repeated = {start + step for start, run in enumerate(runs) if run in earlier for step in range(50)}
         repeats, caught = repeats + len(repeated), caught + len(repeated & removed)
         earlier.update(runs)
-    assert len(result) == len(corpus_rows) and caught >= 0.995 * repeats > 0
+    assert len(result) == len(corpus_rows) and caught == repeats > 0
 
 
 def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark):
@@ -47,6 +47,36 @@ def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark):
     assert rows_of(result, "doc_id", "passages") == [(n, [passage[n]] * (n % 3 == 1 and n > 1)) for n, _ in rows]
 
 
+def test_a_repeat_is_found_although_its_parts_occur_in_still_earlier_documents(spark):
+    words = prose("whole", 60).split(" ")
+    rows = [(1, " ".join(words[:35])), (2, " ".join(words[25:]))]
+    rows += [(n, f"{prose(n, 20)} in{n} {' '.join(words)} out{n}") for n in (3, 4, 5)]
+    repeat = [{"start": 21, "end": 81, "source_id": 3, "similarity": 1.0}]
+    result = rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "passages")
+    assert result == [(1, []), (2, []), (3, []), (4, repeat), (5, repeat)]
+
+
+@pytest.mark.parametrize("block_bytes", [15_000, 1 << 20])
+def test_no_exact_repeat_is_missed_among_texts_made_of_the_same_few_lines(spark, block_bytes):
+    lines = [prose(f"line {n}", 14) for n in range(9)]
+    draws = np.random.default_rng(2).integers(0, len(lines), (250, 8))
+    rows = [(n, "\n".join(lines[line] for line in draw)) for n, draw in enumerate(draws)]
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=block_bytes)
+    passages, earlier, repeats = dict(rows_of(result, "doc_id", "passages")), set(), 0
+    for doc_id, text in rows:
+        own = words_of(text)
+        runs = [tuple(own[start : start + 50]) for start in range(len(own) - 49)]
+        repeated = {start + step for start, run in enumerate(runs) if run in earlier for step in range(50)}
+        assert repeated <= {place for found in passages[doc_id] for place in range(found["start"], found["end"])}
+        for found in passages[doc_id]:
+            tokens = shingles_of(own[found["start"] : found["end"]])
+            shared = tokens & shingles_of(words_of(rows[found["source_id"]][1]))
+            assert found["source_id"] < doc_id and len(shared) / len(tokens) >= found["similarity"] >= 0.75
+        earlier.update(runs)
+        repeats += bool(repeated)
+    assert repeats > 50
+
+
 def test_near_repeats_go_but_short_and_distant_ones_stay(spark):
     source = prose("source", 400).split(" ")
 
