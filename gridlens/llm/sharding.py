@@ -44,20 +44,36 @@ def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
     return F.array_max(F.transform(F.expr(f"array({shards})"), bid))["id"]
 
 
+def _crowds(hashes: DataFrame, stripes: int) -> DataFrame:
+    """The hashes that would overfill one of ``stripes`` equal stripes, so fewer than that, and how many each fills."""
+    stripe_rows = max(math.ceil(hashes.count() / stripes), 1)
+    crowded = hashes.groupBy(*hashes.columns).count().where(F.col("count") > stripe_rows)
+    return settle(crowded.withColumn("count", F.ceil(F.col("count") / stripe_rows)))
+
+
 def assign_shards(rows: DataFrame, key: str, weights: Mapping[int, float], stripes: int = STRIPES) -> DataFrame:
     """Give every row its ``shard`` and a ``slot`` in it, gapless from 0. Columns of those names are replaced.
 
     Slots follow a hash of the whole row, so they shuffle a shard reproducibly, and a key that many rows share is
     spread like any other. Repeated rows get neighbouring slots. No task numbers a whole shard: its stripes are
-    numbered apart and shifted by the sizes of the stripes before them. An empty table gives no rows.
+    numbered apart and shifted by the sizes of the stripes before them. The repeats of a row that would overfill a
+    stripe are dealt over stripes of their own. An empty table gives no rows.
     """
-    order, stripe, first = (unused_name(rows, name) for name in ("order", "stripe", "first"))
-    placed = rows.select("*", row_hash().alias(order)).withColumn("shard", rendezvous_shard(F.col(key), weights))
-    placed = settle(placed).withColumn(stripe, F.pmod(order, F.lit(stripes)))
+    names = ("order", "lot", "parts", "stripe", "first")
+    order, lot, parts, stripe, first = (unused_name(rows, name) for name in names)
+    all_stripes = len(weights) * stripes
+    # Lots tell repeated rows apart, and are stable because they are written down.
+    placed = rows.select("*", row_hash().alias(order), F.xxhash64(F.monotonically_increasing_id()).alias(lot))
+    placed = settle(placed.withColumn("shard", rendezvous_shard(F.col(key), weights)))
+    crowds = as_lookup(_crowds(placed.select(order), all_stripes).toDF(order, parts), all_stripes)
+    own_stripe = f"""if({parts} IS NULL, struct(0L AS crowd, pmod(`{order}`, {stripes}) AS part),
+        struct(`{order}` AS crowd, pmod({lot}, {parts}) AS part))"""
+    placed = placed.join(crowds, order, "left").withColumn(stripe, F.expr(own_stripe)).drop(lot, parts)
     before = F.sum("count").over(Window.partitionBy("shard").orderBy(stripe)) - F.col("count")
     firsts = placed.groupBy("shard", stripe).count().select("shard", stripe, before.alias(first))
     numbered = placed.withColumn("slot", F.row_number().over(Window.partitionBy("shard", stripe).orderBy(order)) - 1)
-    shifted = numbered.join(as_lookup(firsts, len(weights) * stripes), ["shard", stripe])
+    # A crowd's stripes are more than half full on average, so crowds add at most twice as many as there were.
+    shifted = numbered.join(as_lookup(firsts, 3 * all_stripes), ["shard", stripe])
     return shifted.withColumn("slot", F.col(first) + F.col("slot")).drop(order, stripe, first)
 
 

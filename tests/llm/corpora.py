@@ -11,7 +11,9 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = ["ka", "lo", "mi", "tre", "Sun", "ve", "ör", "ña", "pil", "do", "ex", "ul"]
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = "address key digest tie place keep_id serial order stripe first id stay learned size content".split()
+CLASHING_COLUMNS = (
+    "address key digest tie place keep_id serial order lot parts stripe first id identity stay learned size content"
+).split()
 
 
 def prose(seed, words: int) -> str:

@@ -47,6 +47,17 @@ def test_hot_null_and_repeated_keys_get_one_shard_and_reproducible_slots(spark):
     assert rows_of(again, "doc_id", "text", "shard", "slot") == rows_of(placed, "doc_id", "text", "shard", "slot")
 
 
+def test_the_repeats_of_one_row_are_numbered_by_many_tasks(spark, uncoalesced):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    placed = assign_shards(rows, "doc_id", equal_weights(4), stripes=64).withColumn("task", F.spark_partition_id())
+    result = placed.collect()
+    assert_gapless(result)
+    repeats = [row for row in result if row.doc_id is None]
+    slots = [row.slot for row in repeats]
+    assert len(result) == 30_000 and max(slots) - min(slots) + 1 == len(repeats) == 10_000
+    assert max(Counter(row.task for row in repeats).values()) < len(repeats) / 3
+
+
 def test_an_empty_table_and_senseless_weights(spark):
     assert assign_shards(documents(spark, []), "doc_id", equal_weights(4)).isEmpty()
     for weights in ({}, {0: 0.0}, {0: -1.0, 1: 1.0}, {0: float("nan")}):
