@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.expressions import named
 from gridlens.llm.arrays import distinct, distinct_rows, lists, mix, offsets_of, owners, ranges, structs
 from gridlens.llm.blocks import BLOCK_BYTES, Block, Blocks, document_key
-from gridlens.llm.corpus import read_corpus_table, row_hash, unused_name
+from gridlens.llm.corpus import read_corpus_table, row_hash, unused_name, whole_text
 from gridlens.llm.graphs import LINKS_PER_TASK, label_components, merge_links
 from gridlens.llm.runtime import settle
 from gridlens.llm.texts import Texts, shingles, split_words
@@ -393,17 +393,23 @@ def near_duplicate_components(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
-    """Of each component, the one row with the smallest id, with all its columns unchanged."""
-    key, known_id, stay, tie, place = (unused_name(docs, name) for name in ("key", "id", "stay", "tie", "place"))
-    kept = near_duplicate_components(docs, percent, shingle_words).where("kept")
-    # Repeated rows without words are components of their own, so several rows of one key may stay.
-    quotas = kept.groupBy("key", "doc_id").count().toDF(key, known_id, stay)
-    rows = docs.select("*", document_key().alias(key), row_hash().alias(tie)).join(quotas, key)
+    """Of each component, the one row with the smallest id, with all its columns unchanged.
+
+    Rows without words are linked with nothing, so all of them stay, even repeated ones.
+    """
+    identity, tie, place = (unused_name(docs, name) for name in ("identity", "tie", "place"))
+    kept = near_duplicate_components(docs, percent, shingle_words).where("kept AND n_shingles > 0")
+    has_words = whole_text().rlike(r"[^\x20\x09-\x0D]")
+    own_identity = F.struct(document_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"))
+    # Spark takes the first row per identity before the shuffle too, so the repeats of a row never meet in one task.
     return (
-        rows.where(F.col("doc_id").cast("long").eqNullSafe(F.col(known_id)))
-        .withColumn(place, F.row_number().over(Window.partitionBy(key, known_id).orderBy(tie)))
-        .where(F.col(place) <= F.col(stay))
-        .drop(key, known_id, stay, tie, place)
+        docs.where(has_words)
+        .select("*", own_identity.alias(identity), row_hash().alias(tie))
+        .withColumn(place, F.row_number().over(Window.partitionBy(identity).orderBy(tie)))
+        .where(F.col(place) == 1)
+        .join(kept.select(F.struct("key", "doc_id").alias(identity)), identity, "left_semi")
+        .drop(identity, tie, place)
+        .union(docs.where(~has_words))
     )
 
 

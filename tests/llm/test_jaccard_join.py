@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import pytest
 
@@ -9,7 +10,7 @@ from gridlens.llm.jaccard_join import (
     near_duplicate_components,
     query_jaccard_join,
 )
-from tests.llm.corpora import documents, edited, odd_rows, prose, rows_of, shingles_of, sql_over, words_of
+from tests.llm.corpora import documents, edited, odd_rows, plan_of, prose, rows_of, shingles_of, sql_over, words_of
 
 COLUMNS = ("doc_id", "n_shingles", "component_id")
 
@@ -76,6 +77,7 @@ def test_one_row_of_each_component_stays(spark):
     assert kept.dtypes == docs.dtypes
     expected = [(4, first), (4, "other"), (6, None), (6, None), (None, second)]
     assert sorted(rows_of(kept, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
+    assert re.search("WindowGroupLimit .* Partial", plan_of(kept)), "repeated rows must go before the shuffle"
 
 
 def test_an_empty_table(spark):
