@@ -1,8 +1,8 @@
 """Incremental loads: each area's days since its last stored one.
 
 ``daily_load`` is strict. One mark per area, its last generation day, drives all five tables, and the first bad
-response stops the area. ``resume_load`` is the way to recover: each table goes on from its own last day and bad
-responses are skipped.
+response stops the area. ``lookback_load`` also reopens the last stored days, which the feed may have revised since.
+``resume_load`` is the way to recover: each table goes on from its own last day and bad responses are skipped.
 """
 
 from __future__ import annotations
@@ -36,18 +36,21 @@ LOOKBACK_DAYS = 7
 def _due(payloads: DataFrame | Landing, last_days: DataFrame, today: date, lookback_days: int) -> DataFrame:
     """The responses that lie between the ``last_day`` of their area, or table and area, and today.
 
-    Only envelopes are joined here, so no body is shuffled by area.
+    One that asks for a day that is stored already ``reopens`` it. Only envelopes are joined here, so no body is
+    shuffled by area.
     """
+    if lookback_days < 0:
+        raise ValueError(f"a look back of {lookback_days} days would leave days out")
     start = resume_day(f"date_sub(last_day, {lookback_days})")
     return (
         (payloads.envelopes if isinstance(payloads, Landing) else payloads)
         .where(f"dataset IN ({literals(FACT_NAMES)})")
         .where(f"greatest(window_start, window_end) <= {literal(today)}")
-        .selectExpr(*FETCH_ORDER, "dataset AS table_name", "area_id", "least(window_start, window_end) AS first_day")
+        .selectExpr(*FETCH_ORDER, "dataset AS table_name", "area_id", "window_start", "window_end")
         .distinct()
         .join(last_days, last_days.drop("last_day").columns, "left")
-        .where(f"first_day >= {start}")
-        .selectExpr(*FETCH_ORDER, "table_name", f"{start} AS resume_day")
+        .where(f"least(window_start, window_end) >= {start}")
+        .selectExpr(*FETCH_ORDER, "table_name", f"{start} AS resume_day", "window_start <= last_day AS reopens")
     )
 
 
@@ -75,12 +78,17 @@ def _holdings(run: Run) -> DataFrame:
 
 
 def _until_first_rejection(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` when an area's responses apply in turn and a rejected one stops the rest."""
+    """Add each response's ``outcome`` when an area's responses apply in turn and a rejected one stops the rest.
+
+    A rejected one that ``reopens`` stored days is only skipped, so that a failed refresh doesn't hold up new days.
+    """
     place = f"struct(array_position(array({literals(FACT_NAMES)}), dataset), {', '.join(FETCH_ORDER)})"
-    stops = responses.where(IS_REJECTED).groupBy("area_id").agg(*named(stop=f"min({place})"))
+    fatal = responses.where(f"{IS_REJECTED} AND reopens IS NOT TRUE")
+    stops = fatal.groupBy("area_id").agg(*named(stop=f"min({place})"))
     outcome = f"""CASE
         WHEN {place} > stop THEN 'not_reached'
         WHEN {place} = stop THEN 'stopped'
+        WHEN {IS_REJECTED} THEN 'skipped'
         WHEN verdict = 'empty' THEN 'empty'
         ELSE 'applied' END"""
     return responses.join(stops, "area_id", "left").selectExpr("*", f"{outcome} AS outcome")
@@ -97,13 +105,14 @@ def load_pending_days(
         last_days = run.before.read(GENERATION).groupBy("area_id").agg(*named(last_day="max(day)"))
         due = scratch.table(_due(payloads, last_days, run_time.date(), lookback_days))
         responses = _parse_due(payloads, due, scratch)
-        outcomes = scratch.table(_until_first_rejection(responses.drop("points", "body")).hint("rebalance"))
+        verdicts = responses.drop("points", "body").join(due, list(FETCH_ORDER))
+        outcomes = scratch.table(_until_first_rejection(verdicts).hint("rebalance"))
         steps = observed_steps(outcomes.where("outcome = 'applied'"))
         facts, *records = concurrently(
             store.spark,
             [
                 lambda: RangeLoad(run.before, responses, steps, run_time, scratch).stage_all(),
-                lambda: stage_load_log(run, outcomes.join(due, list(FETCH_ORDER))),
+                lambda: stage_load_log(run, outcomes),
                 lambda: stage_quarantine(run.before, responses),
             ],
         )
@@ -111,18 +120,37 @@ def load_pending_days(
     return run
 
 
+def _with_stops(run: Run, summary: DataFrame) -> DataFrame:
+    stops = logged_outcomes(run).where("outcome = 'stopped'").selectExpr("area_id", "payload_id AS stopped_at")
+    return summary.join(stops, "area_id", "left").select(*summary.columns, "stopped_at")
+
+
 def daily_load(payloads: DataFrame | Landing, store: Store, run_time: datetime, *, lookback_days: int = 0) -> DataFrame:
     """Load each area's pending days into all five tables in one commit, and summarise the tables per area.
 
     An area's responses apply by dataset and then in the order of fetching, each replacing the span of days it
     shows. The first rejected one stops that area and is named in ``stopped_at``; what came before it stays. Every
-    due response is recorded in the store's load log. ``lookback_days`` reopens that many stored days, so that late
-    revisions get in. Running again with the same run time changes nothing.
+    due response is recorded in the store's load log. ``lookback_days`` reopens stored days as ``lookback_load``
+    describes. Running again with the same run time changes nothing.
     """
     run = load_pending_days(payloads, store, run_time, lookback_days=lookback_days)
-    stops = logged_outcomes(run).where("outcome = 'stopped'").selectExpr("area_id", "payload_id AS stopped_at")
-    holdings = _holdings(run)
-    return holdings.join(stops, "area_id", "left").select(*holdings.columns, "stopped_at")
+    return _with_stops(run, _holdings(run))
+
+
+def lookback_load(
+    payloads: DataFrame | Landing, store: Store, run_time: datetime, *, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Run ``daily_load`` with each area's last stored days reopened, so that provisional and revised days get in.
+
+    Areas that are up to date are reopened too. A reopened day keeps its rows unless a usable response spans it, and a
+    rejected response that starts on a stored day is logged as skipped and stops nothing. The summary also has
+    ``removed_rows``: the earlier rows that were replaced, whether or not their values changed.
+    """
+    run = load_pending_days(payloads, store, run_time, lookback_days=lookback_days)
+    earlier = summarise_facts(stored_facts(run.before), "area_id", earlier_rows="count(*)")
+    removed = "coalesce(earlier_rows, 0) + new_rows - row_count AS removed_rows"
+    summary = _holdings(run).join(earlier, ["table_name", "area_id"], "left")
+    return _with_stops(run, summary.selectExpr("* EXCEPT (earlier_rows, value_sum)", removed, "value_sum"))
 
 
 def _resume(
@@ -179,8 +207,7 @@ def query_daily_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def query_daily_load_lookback(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the daily load on a copy with the last week reopened, so that provisional and revised days are refreshed."""
-    store = working_copy(spark, data_dir, *FACT_TABLES)
-    return daily_load(read_table(spark, data_dir, PAYLOADS), store, as_of, lookback_days=LOOKBACK_DAYS)
+    return lookback_load(read_table(spark, data_dir, PAYLOADS), working_copy(spark, data_dir, *FACT_TABLES), as_of)
 
 
 def query_daily_load_resume(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -6,7 +6,7 @@ WITH due AS (
       AND window_end BETWEEN coalesce(first_due, DATE '2014-01-01') AND DATE '2026-11-03'
 ), stops AS (
     SELECT area_id, min(place) AS stop, arg_min(payload_id, place) AS stopped_at
-    FROM due WHERE verdict NOT IN ('ok', 'empty') GROUP BY ALL
+    FROM due WHERE verdict NOT IN ('ok', 'empty') AND (mark IS NULL OR window_start > mark) GROUP BY ALL
 ), steps AS (
     SELECT dataset, area_id, payload_id, turn, first_day AS clear_from, last_day AS clear_to
     FROM due LEFT JOIN stops USING (area_id)

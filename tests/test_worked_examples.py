@@ -360,7 +360,7 @@ example(
         response(number, "generation", body(series("Eólica", point(day, value))), (day, day))
         for number, (day, value) in enumerate([("2026-10-26", 1000), ("2026-10-27", 100), ("2026-11-02", 10)])
     ],
-    expected=[("generation", 1, 3, date(2026, 10, 26), date(2026, 11, 2), 2, 111.0, None)],
+    expected=[("generation", 1, 3, date(2026, 10, 26), date(2026, 11, 2), 2, 2, 111.0, None)],
 )
 example(
     "stream_row_updates",
