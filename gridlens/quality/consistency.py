@@ -9,9 +9,11 @@ from gridlens.functions.expressions import named, over, present, varies
 from gridlens.functions.labels import IS_SOURCE
 from gridlens.functions.python import folded
 from gridlens.operators.series import FLOW_COLUMNS
+from gridlens.operators.sizing import as_lookup
 from gridlens.operators.stacking import union_all
 from gridlens.schema import EXCHANGES, GENERATION, Facts, FactTable
 from gridlens.sources.folders import read_facts, read_table
+from gridlens.sources.scratch import Scratch
 
 LABEL_COLUMNS = ("source", "series", "country", "flow")
 
@@ -73,6 +75,10 @@ def exchange_balance_check(exchanges: DataFrame, *, tolerance_mwh: float = 0.5)
     )
 
 
+def label_columns(table: FactTable) -> list[str]:
+    return [column for column in LABEL_COLUMNS if column in table.data_columns]
+
+
 def label_variants(facts: Facts) -> DataFrame:
     """Labels that differ from another label of their column only in case, accents or spaces, with the usual one.
 
@@ -81,8 +87,7 @@ def label_variants(facts: Facts) -> DataFrame:
     labels = union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", f"'{column}' AS column_name", f"{column} AS label")
         for table, rows in facts.items()
-        for column in LABEL_COLUMNS
-        if column in table.data_columns
+        for column in label_columns(table)
     )
     family = ["table_name", "column_name", "folded"]
     return (
@@ -100,6 +105,29 @@ def label_variants(facts: Facts) -> DataFrame:
     )
 
 
+def respelled_facts(facts: Facts, scratch: Scratch) -> Facts:
+    """The fact tables with every label in its usual spelling.
+
+    ``respelled`` marks the rows that this changed, and ``given_<column>`` keeps each label as it was.
+    """
+    respellings = as_lookup(scratch.table(label_variants(facts).where("label <> usual_label")))
+
+    def respell(table: FactTable, rows: DataFrame) -> DataFrame:
+        columns = label_columns(table)
+        others = [column for column in table.columns if column in rows.columns and column not in columns]
+        for column in columns:
+            own = respellings.where(f"table_name = '{table.name}' AND column_name = '{column}'")
+            rows = rows.join(own.selectExpr(f"label AS {column}", f"usual_label AS usual_{column}"), column, "left")
+        return rows.selectExpr(
+            *others,
+            *(f"coalesce(usual_{column}, {column}) AS {column}" for column in columns),
+            *(f"{column} AS given_{column}" for column in columns),
+            " OR ".join(f"usual_{column} IS NOT NULL" for column in columns) + " AS respelled",
+        )
+
+    return {table: respell(table, rows) for table, rows in facts.items()}
+
+
 def _key_health(table: FactTable, rows: DataFrame) -> DataFrame:
     is_complete = present(*table.key)
     return (

@@ -11,12 +11,11 @@ from gridlens.functions.dates import request_bounds, window_start
 from gridlens.functions.expressions import literal, literals, named, over
 from gridlens.operators.edits import ROW_KEY, stored_images
 from gridlens.operators.sequences import with_offsets
-from gridlens.operators.sizing import as_lookup
 from gridlens.operators.stacking import summarise_facts, union_all
 from gridlens.plans.editing import EDIT_LEDGER
 from gridlens.quality.completeness import price_day_completeness
-from gridlens.quality.consistency import LABEL_COLUMNS, label_variants
-from gridlens.schema import FACT_NAMES, GENERATION, PRICES, ROW_UPDATES, Facts, FactTable
+from gridlens.quality.consistency import respelled_facts
+from gridlens.schema import FACT_NAMES, GENERATION, PRICES, ROW_UPDATES, Facts
 from gridlens.sources.files import exists
 from gridlens.sources.folders import read_facts, read_table, table_path
 from gridlens.sources.scratch import Scratch
@@ -91,20 +90,7 @@ def label_corrections(facts: Facts, updates: DataFrame, issued_at: datetime, sto
     (last_update_id,) = union_all([updates, ledger]).selectExpr("coalesce(max(update_id), 0)").collect()[0]
     updates = updates.join(ledger.select("update_id"), "update_id", "left_anti")
     scratch = Scratch(updates.sparkSession)
-    respellings = scratch.table(label_variants(facts).where("label <> usual_label"))
-    respelling_count = respellings.count()
-
-    def respelled(table: FactTable, rows: DataFrame) -> DataFrame:
-        columns = [column for column in LABEL_COLUMNS if column in table.data_columns]
-        for column in columns:
-            own = respellings.where(f"table_name = '{table.name}' AND column_name = '{column}'")
-            usual = own.selectExpr(f"label AS {column}", f"usual_label AS usual_{column}")
-            rows = rows.join(as_lookup(usual, respelling_count), column, "left")
-        return rows.where(" OR ".join(f"usual_{column} IS NOT NULL" for column in columns)).select(
-            "id", *named(**{c: f"coalesce(usual_{c}, {c})" if c in columns else c for c in table.data_columns})
-        )
-
-    images = stored_images({table: respelled(table, rows) for table, rows in facts.items()})
+    images = stored_images({table: rows.where("respelled") for table, rows in respelled_facts(facts, scratch).items()})
     unedited = scratch.table(images.join(updates.select(*ROW_KEY).distinct(), list(ROW_KEY), "left_anti"))
     return with_offsets(unedited, scratch, order=ROW_KEY).selectExpr(
         f"{last_update_id} + offset + 1 AS update_id", *ROW_KEY, f"{literal(issued_at)} AS issued_at", "image.*"
