@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from gridlens.functions.dates import is_calendar_window, month_number
-from gridlens.functions.expressions import literal, named
+from gridlens.functions.expressions import literal, named, over
 from gridlens.operators.responses import FETCH_ORDER
 from gridlens.schema import FACT_TABLES, FactTable
 
@@ -68,6 +68,38 @@ def day_claims(steps: DataFrame, months: Collection[int]) -> DataFrame:
     )
 
 
+def ownership(steps: DataFrame, points: DataFrame) -> DataFrame:
+    """Per response that is the last to clear some day, those ``owned_days`` and its ``live_points`` on them.
+
+    ``points`` has a ``payload_id`` and a ``day`` per point. Spans are cut into bit sets of 64 days, and of equal sets
+    only the last can own anything. So a window holds at most 2,080 rows, however many responses an area has.
+    """
+    first, last = "unix_date(clear_from)", "unix_date(clear_to)"
+    from_first = f"shiftleft(-1L, greatest({first} - block * 64, 0))"
+    through_last = f"shiftrightunsigned(-1L, greatest(block * 64 + 63 - {last}, 0))"
+    block = ["dataset", "area_id", "block"]
+    later = over(block, ["last.turn DESC"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    owned = (
+        steps.selectExpr("*", f"explode(sequence(shiftright({first}, 6), shiftright({last}, 6))) AS block")
+        .groupBy(*block, *named(spanned=f"{from_first} & {through_last}"))
+        .agg(*named(last="max(struct(turn, payload_id))"))
+        .selectExpr("last.payload_id", "block", f"spanned & ~coalesce(bit_or(spanned) {later}, 0) AS owned")
+        .where("owned <> 0")
+    )
+    counts = (
+        points.groupBy("payload_id", *named(block="shiftright(unix_date(day), 6)", bit="unix_date(day) & 63"))
+        .agg(*named(n="count(*)"))
+        .groupBy("payload_id", "block")
+        .agg(*named(days="collect_list(struct(bit, n))"))
+    )
+    on_owned_days = "aggregate(days, 0L, (total, day) -> total + day.n * getbit(owned, day.bit))"
+    return (
+        owned.join(counts, ["payload_id", "block"], "left")
+        .groupBy("payload_id")
+        .agg(*named(owned_days="CAST(sum(bit_count(owned)) AS INT)", live_points=f"coalesce(sum({on_owned_days}), 0)"))
+    )
+
+
 def surviving_points(points: DataFrame, claims: DataFrame) -> DataFrame:
     """The points of one table, with the columns of their step, that no later step clears.
 
