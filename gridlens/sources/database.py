@@ -81,7 +81,10 @@ class Database:
         raise RuntimeError(f"{table.name} did not arrive whole in {_WRITE_ATTEMPTS} attempts")
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """Read a table in its declared types, over several connections that each take a range of ids."""
+        """Read a table in its declared types, over several connections that each take a range of ids.
+
+        A fact table that another tool filled needn't have a ``payload_id``.
+        """
         _, lowest, highest = self._extent(spark, table)
         rows = self._read(
             spark,
@@ -92,7 +95,10 @@ class Database:
             numPartitions=self.connections,
             # The database's collation may ignore case or trailing spaces, so it must not evaluate filters.
             pushDownPredicate=False,
+            preferTimestampNTZ=True,
         )
+        if "payload_id" not in map(str.lower, rows.columns):
+            rows = rows.selectExpr("*", "NULL AS payload_id")
         return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.columns.items()))
 
 
