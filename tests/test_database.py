@@ -4,10 +4,13 @@ from datetime import datetime
 
 import pytest
 
+from gridlens.cli import main
+from gridlens.plans.transfer import publish_from_database, write_facts
 from gridlens.schema import DEMAND
 from gridlens.sources.database import SETTINGS_PREFIX, Database, in_process_database
-from tests.builders import frame
+from tests.builders import RUN_TIME, facts, frame
 from tests.compare import tuples
+from tests.interruptions import stopping_at_write_of
 
 LABELS = ["Eólica", "eólica", "Eólica ", "Eólica", "", None, "x" * 40_000]
 
@@ -61,3 +64,32 @@ def test_missing_settings_fail_before_anything_is_written(spark):
             Database.from_settings(spark)
     finally:
         spark.conf.unset(f"{SETTINGS_PREFIX}user")
+
+
+def test_a_table_that_another_tool_filled_can_be_read(spark, database):
+    rows = frame(spark, DEMAND, [{"day": "2024-02-29", "series": "Demanda", "value_mwh": 1.5, "loaded_at": RUN_TIME}])
+    rows.drop("payload_id").write.jdbc(database.url, DEMAND.name)
+    assert tuples(database.read(spark, DEMAND)) == tuples(rows)
+
+
+def test_nothing_is_published_without_the_settings_or_one_of_the_tables(database, rows, output):
+    with pytest.raises(SystemExit, match="missing connection setting"):
+        main(["database-reports", "--output", output.root, "--run-time", RUN_TIME.isoformat()])
+    database.write(DEMAND, rows)
+    with pytest.raises(Exception, match="(?i)generation"):
+        publish_from_database(database, output, RUN_TIME)
+    assert output.snapshot().version == 0
+
+
+def test_a_publication_from_the_database_outlives_a_failed_run(spark, database, output):
+    write_facts(spark, facts(spark, generation=[("2026-11-02", "Eólica", 30.0), (None, "Nuclear", 70.0)]), database)
+    cells = publish_from_database(database, output, RUN_TIME)
+    with stopping_at_write_of("exchange_balance"):
+        publish_from_database(database, output, RUN_TIME)
+    assert output.snapshot().version == 1
+    assert tuples(cells.where("report = 'coverage_refresh' AND row_id = 1").drop("report", "row_id")) == [
+        ("daily_change", 0.0, None),
+        ("first_day", None, "2026-11-02"),
+        ("last_day", None, "2026-11-02"),
+        ("row_count", 2.0, None),
+    ]
