@@ -65,6 +65,13 @@ def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], numbers
 
 
+def equal_pairs(keys: np.ndarray, values: np.ndarray, order: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The places of every key and value that are equal. ``order`` sorts the values, if that is known."""
+    order = np.argsort(values) if order is None else order
+    firsts, ends = (np.searchsorted(values, keys, side, order) for side in ("left", "right"))
+    return owners(ends - firsts), order[ranges(firsts, ends - firsts)]
+
+
 def portions(lengths: np.ndarray, size: int) -> Iterator[slice]:
     """Cut a list of pieces into runs with a total length of about ``size``. A longer piece is never split."""
     cuts = [*np.flatnonzero(run_starts(offsets_of(lengths)[:-1] // size)).tolist(), len(lengths)]

@@ -4,20 +4,27 @@ A text is read as its sequence of word shingles. Under one hash function, all pa
 shingle have the same min-hash. They form a *compact window*, which is a node of the Cartesian tree over the hashes,
 so a text has only about two windows per shortest passage length instead of quadratically many passages.
 
-1. Every window is paired with the earliest window in the corpus that has the same min-hash. That is one pair per
-   window, however many documents share the passage.
+1. Every window is first paired with the earliest window in the corpus that has the same min-hash. That is one pair
+   per window, however many documents share the passage.
 2. An interval join finds the places where windows of enough hash functions overlap and point at the same stretch of
    an earlier document.
 3. That stretch is fetched, once per block that needs it, and the Jaccard similarity of the two is computed.
 4. A passage is *overshadowed* if nearly all its min-hashes occur earlier, so that the windows of its repeats may point
    elsewhere. Unless a fetched stretch holds it exactly, it is matched by a 64-bit fingerprint of all its shingles.
+5. A passage is *contested* if any of its min-hashes occurs earlier, which can hide it from a near repeat. The shingles
+   of such passages are counted, and those shared densely enough to hold a repeat form *regions*. A region with text
+   left is compared with every distinct earlier region that has one of its *probes*: the rarest remaining shingles of
+   each repeat that it could hold. So a frequent line is looked up only where a repeat could have nothing rarer.
 
 So every removed passage is verified, and no exact repeat is missed. The search for near repeats is probabilistic: a
-passage at the threshold agrees with its source in 3 of 8 hashes 996 times in 1000, unless that source is overshadowed.
+passage at the threshold agrees with its source in 3 of 8 hashes 996 times in 1000. Step 5 has no limit on partners, so
+its work is quadratic in the number of different regions that consist of the same frequent lines and repeat nothing.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,11 +36,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.llm.arrays import (
     GOLDEN,
+    distinct,
     distinct_rows,
+    equal_pairs,
     lists,
     merge_intervals,
     mix,
     offsets_of,
+    owners,
+    portions,
     ranges,
     records,
     run_starts,
@@ -41,7 +52,8 @@ from gridlens.llm.arrays import (
 )
 from gridlens.llm.blocks import BLOCK_BYTES, NO_ID, Block, Blocks
 from gridlens.llm.corpus import read_corpus_table
-from gridlens.llm.parcels import Post, address_of, receive
+from gridlens.llm.parcels import Post, address_of, answers, receive
+from gridlens.llm.runtime import settle
 from gridlens.llm.texts import shingles, split_words
 
 _RESULT = (
@@ -56,9 +68,20 @@ _STRETCH = np.dtype([("start", "i4"), ("size", "i4")])
 _CANDIDATE = np.dtype([(name, "i8") for name in ("start", "end", "source_id", "fetched_start", "fetched_end")])
 _PASSAGE = np.dtype([("start", "i8"), ("end", "i8"), ("source_id", "i8"), ("similarity", "f8")])
 _SHINGLE = np.dtype("u8")
+# Shingles are counted by half their bits. A collision raises a count, which only makes for more comparisons.
+_TALLY = np.dtype([("key", "u4"), ("documents", "u4")])
+_LEVEL = np.dtype("u1")
+_LOOKUP = np.dtype([("shingle", "u8"), ("doc_id", "i8"), ("address", "i4")])
+_REGION = np.dtype([("doc_id", "i8"), ("address", "i4"), ("start", "i4"), ("size", "i4")])
 
 # The kinds of the parcels that a block sends to itself, for a later step.
-_FINDINGS, _OVERSHADOWED = 1, 2
+_FINDINGS, _OVERSHADOWED, _CONTESTED, _PROBES = _KEPT = 1, 2, 3, 4
+# The kinds of those that travel beside a step's main ones.
+_COUNTS, _HELD, _OFFERED = 5, 6, 7
+
+# Bounds on a similarity must not lose a passage to rounding.
+_SLACK = 1e-3
+_SHINGLES_AT_ONCE = 1 << 14
 
 # Scrambles places one to one. Equal hashes are then ordered at random, which keeps the trees of repetitive text flat.
 _SCRAMBLE = 0x9E3779B1
@@ -96,15 +119,24 @@ def _announce(block: Block, windows: np.ndarray) -> pa.Table:
     return block.send(windows, windows["signature"] % block.post.addresses)
 
 
-def _keep(block: Block, findings: np.ndarray, is_overshadowed: np.ndarray) -> list[pa.Table]:
-    """Parcels from a block to itself, with its findings so far and the places where overshadowed passages begin."""
-    starts, ends = np.flatnonzero(np.diff(is_overshadowed, prepend=False, append=False)).reshape(-1, 2).T
-    kept = {_FINDINGS: findings, _OVERSHADOWED: records(_STRETCH, starts, ends - starts)}
+def _stretches(is_chosen: np.ndarray) -> np.ndarray:
+    starts, ends = np.flatnonzero(np.diff(is_chosen, prepend=False, append=False)).reshape(-1, 2).T
+    return records(_STRETCH, starts, ends - starts)
+
+
+def _within(starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    is_within = np.zeros(length, bool)
+    is_within[ranges(starts, sizes)] = True
+    return is_within
+
+
+def _keep(block: Block, kept: dict[int, np.ndarray]) -> list[pa.Table]:
+    """Parcels from a block to itself, with the values of each kind."""
     return [block.send(values, np.full(len(values), block.address), kind) for kind, values in kept.items()]
 
 
 def _kept(parcels: pa.Table) -> pa.Table:
-    return parcels.filter(pc.is_in(parcels["kind"], pa.array([_FINDINGS, _OVERSHADOWED])))
+    return parcels.filter(pc.is_in(parcels["kind"], pa.array(_KEPT)))
 
 
 def _name_earliest(post: Post, parcels: pa.Table) -> pa.Table:
@@ -116,6 +148,33 @@ def _name_earliest(post: Post, parcels: pa.Table) -> pa.Table:
     return pa.concat_tables([replies, _kept(parcels)])
 
 
+def _name_earliest_and_count(post: Post, parcels: pa.Table) -> pa.Table:
+    """Also tell each block the level of its shingles: the binary logarithm of their number of documents."""
+    tallies, senders = receive(parcels, _TALLY, _COUNTS)
+    _, numbers = distinct_rows(np.ascontiguousarray(tallies["key"]))
+    levels = np.log2(np.bincount(numbers, tallies["documents"])).astype(_LEVEL)
+    replies = post.send(levels[numbers], senders, address_of(parcels), _COUNTS)
+    return pa.concat_tables([replies, _name_earliest(post, parcels)])
+
+
+def _forward_probes(post: Post, parcels: pa.Table) -> pa.Table:
+    """Pass each probe on to every block that holds its shingle in a document that may be earlier."""
+    (probes, _), (held, _) = receive(parcels, _LOOKUP), receive(parcels, _LOOKUP, _HELD)
+    asking, holding = equal_pairs(probes["shingle"], held["shingle"])
+    is_due = held["doc_id"][holding] <= probes["doc_id"][asking]
+    forwarded = post.send(probes.take(asking[is_due]), held["address"][holding[is_due]], address_of(parcels))
+    return pa.concat_tables([forwarded, _kept(parcels)])
+
+
+def _distinct_regions(regions: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of regions and their shingles, the earliest of each set of identical ones, in the order of the corpus."""
+    offsets, earliest = offsets_of(regions["size"]), {}
+    for number in np.lexsort([regions[name] for name in ("start", "address", "doc_id")]).tolist():
+        earliest.setdefault(content[offsets[number] : offsets[number + 1]].tobytes(), number)
+    chosen = np.fromiter(earliest.values(), np.int64)
+    return regions.take(chosen), content[ranges(offsets[chosen], regions["size"][chosen])]
+
+
 def _sources(windows: np.ndarray, rows: np.ndarray, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each window of a block, the earliest in the corpus with its signature, and whether another row has that."""
     known = np.concatenate([windows, receive(replies, _WINDOW)[0]])
@@ -123,6 +182,18 @@ def _sources(windows: np.ndarray, rows: np.ndarray, replies: pa.Table) -> tuple[
     return known.take(earliest), np.append(rows, -1)[np.minimum(earliest, len(rows))] != rows
 
 
+def _depths(windows: np.ndarray) -> np.ndarray:
+    """How many of the windows hold the shortest passage from each place on."""
+    ends = np.bincount(windows["first"] + windows["starts"])
+    return np.cumsum(np.bincount(windows["first"], minlength=len(ends)) - ends)
+
+
+def _repeats(tokens: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """How often each shingle occurs in its run."""
+    _, numbers = distinct_rows(tokens + runs.view(np.uint64) * GOLDEN)
+    return np.bincount(numbers)[numbers]
+
+
 def _widest_gap(places: list[int]) -> tuple[int, int]:
     """The width of the widest gap between places, and the place after it. Of equal gaps, the most central."""
     gaps = np.diff(places)
@@ -181,11 +252,6 @@ class PassageSearch:
         rows = np.searchsorted(offsets, places, "right") - 1
         return records(_WINDOW, self._fingerprints(tokens)[places], block.ids[rows], places, 1, block.address), rows
 
-    def _overshadowed(self, later: np.ndarray) -> np.ndarray:
-        """Where so many windows come ``later`` than another that the rest are too few to lead a repeat there."""
-        ends = np.bincount(later["first"] + later["starts"])
-        return np.cumsum(np.bincount(later["first"], minlength=len(ends)) - ends) > self.hashes - self.min_agreeing
-
     def announce(self, block: Block) -> pa.Table:
         return _announce(block, self._windows(block)[0])
 
@@ -193,7 +259,9 @@ class PassageSearch:
         """Find the block's candidate passages, and ask for the stretches that they may repeat."""
         windows, rows = self._windows(block)
         sources, is_paired = _sources(windows, rows, earlier)
-        is_overshadowed = self._overshadowed(windows.compress(is_paired | (sources["first"] != windows["first"])))
+        later = _depths(windows.compress(is_paired | (sources["first"] != windows["first"])))
+        # With so many windows later than another, the rest are too few to lead a repeat here.
+        overshadowed = _stretches(later > self.hashes - self.min_agreeing)
         own, sources, rows = windows.compress(is_paired), sources.compress(is_paired), rows[is_paired]
 
         def extent(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +289,8 @@ class PassageSearch:
             _CANDIDATE, starts[chosen], ends[chosen], sources["doc_id"], source_starts + shift, source_ends + shift
         )
         requests = block.send(records(_STRETCH, asked_starts, asked_ends - asked_starts), addresses)
-        return pa.concat_tables([requests, *_keep(block, candidates, is_overshadowed)])
+        kept = {_FINDINGS: candidates, _OVERSHADOWED: overshadowed, _CONTESTED: _stretches(later > 0)}
+        return pa.concat_tables([requests, *_keep(block, kept)])
 
     def serve(self, block: Block, parcels: pa.Table) -> pa.Table:
         """Send out the shingles that were asked for, and pass on what the block keeps for itself."""
@@ -256,13 +325,12 @@ class PassageSearch:
                 pending += [(start, end, source_start, source_cut), (start, end, source_cut, source_end)]
 
     def confirm(self, block: Block, parcels: pa.Table) -> pa.Table:
-        """Verify the block's candidates, and announce the overshadowed passages that none of them holds exactly."""
+        """Verify the block's candidates. Of the passages that none of them holds exactly, announce the overshadowed
+        ones and have the shingles of the contested ones counted."""
         fetched, _ = receive(parcels, _SHINGLE)
         tokens, counts = shingles(split_words(block.texts), self.shingle_words)
         own_prints, fetched_prints = self._fingerprints(tokens), self._fingerprints(fetched)
-        overshadowed, _ = receive(parcels, _STRETCH, _OVERSHADOWED)
-        is_open = np.zeros(len(tokens), bool)
-        is_open[ranges(overshadowed["start"], overshadowed["size"])] = True
+        is_new = np.ones(len(tokens), bool)
 
         verified = set()
         for start, end, source_id, source_start, source_end in receive(parcels, _CANDIDATE, _FINDINGS)[0].tolist():
@@ -270,11 +338,26 @@ class PassageSearch:
             verified.update((start + first, start + last, source_id, share) for first, last, share in passages)
             here, there = slice(start, end - self.shortest + 1), slice(source_start, source_end - self.shortest + 1)
             held = np.sort(fetched_prints[there])
-            is_open[here] &= held.take(np.searchsorted(held, own_prints[here]), mode="clip") != own_prints[here]
-
-        singles, _ = self._single_passages(block, tokens, offsets_of(counts), np.flatnonzero(is_open))
-        kept = _keep(block, np.array(sorted(verified), _PASSAGE), is_open)
-        return pa.concat_tables([_announce(block, singles), *kept])
+            is_new[here] &= held.take(np.searchsorted(held, own_prints[here]), mode="clip") != own_prints[here]
+
+        kept = {_FINDINGS: np.array(sorted(verified), _PASSAGE)}
+        for kind in (_OVERSHADOWED, _CONTESTED):
+            stretches, _ = receive(parcels, _STRETCH, kind)
+            kept[kind] = _stretches(is_new & _within(stretches["start"], stretches["size"], len(tokens)))
+        open_places = ranges(kept[_OVERSHADOWED]["start"], kept[_OVERSHADOWED]["size"])
+        singles, _ = self._single_passages(block, tokens, offsets_of(counts), open_places)
+
+        places, _ = self._spanned(kept[_CONTESTED])
+        examples, numbers = distinct_rows(tokens[places])
+        keys, documents = tokens[places[examples]], np.bincount(distinct(numbers << 32 | owners(counts)[places]) >> 32)
+        tallies = block.send(records(_TALLY, keys >> 32, documents), keys % block.post.addresses, _COUNTS)
+        return pa.concat_tables([_announce(block, singles), tallies, *_keep(block, kept)])
+
+    def _spanned(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in the shortest passages that begin in some stretches, and the unbroken run that each lies in."""
+        ends = stretches["start"] + stretches["size"] + self.shortest - 1
+        _, _, starts, ends = merge_intervals(np.zeros_like(ends), stretches["start"], ends)
+        return ranges(starts, ends - starts), owners(ends - starts)
 
     def _passages(self, block: Block, tokens: np.ndarray, offsets: np.ndarray, parcels: pa.Table) -> np.ndarray:
         """The verified passages, and the overshadowed ones outside those that an earlier document has too."""
@@ -293,12 +376,154 @@ class PassageSearch:
         exact = records(_PASSAGE, starts, ends, sources["doc_id"][distinct_rows(merged)[0]], 1.0)
         return np.sort(np.concatenate([verified, exact]))
 
+    def _dense(
+        self, tokens: np.ndarray, is_shared: np.ndarray, repeats: np.ndarray, runs: np.ndarray, share: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the stretches in which a passage could have this ``share`` of its shingles shared.
+
+        Such a passage lies in one run, and begins and ends with a shared shingle. Similarity is that of sets, so the
+        ``repeats`` of a shingle in its run count against it once in all, and a stuttered one counts for it once.
+        """
+        gain, shared = 1 - share, np.flatnonzero(is_shared)
+        steps = np.where(is_shared, gain * run_starts(tokens), -share / repeats)
+        # The balance drops so far from one run to the next that no passage makes up for it.
+        balance = np.cumsum(steps)[shared] - runs[shared] * len(runs)
+        ends = shared[::-1][np.searchsorted(np.maximum.accumulate(balance[::-1]), balance - gain - _SLACK)] + 1
+        is_long = ends - shared >= self.shortest
+        _, _, starts, ends = merge_intervals(runs[shared[is_long]], shared[is_long], ends[is_long])
+        return starts, ends - starts
+
+    def probe(self, block: Block, parcels: pa.Table) -> pa.Table:
+        """Find the block's regions, tell which shingles they hold, and ask for the regions that have their probes."""
+        tokens, counts = shingles(split_words(block.texts), self.shingle_words)
+        found, ids = self._passages(block, tokens, offsets_of(counts), parcels), np.repeat(block.ids, counts)
+        places, runs = self._spanned(receive(parcels, _STRETCH, _CONTESTED)[0])
+        examples, numbers = distinct_rows(tokens[places])
+        levels = answers(parcels, _LEVEL, tokens[places[examples]] % block.post.addresses, _COUNTS)[numbers]
+        repeats = _repeats(tokens[places], runs)
+        starts, sizes = self._dense(numbers, levels > 0, repeats, runs, self.similarity)
+        regions = records(_REGION, ids[places[starts]], block.address, places[starts], sizes)
+
+        # Whichever remaining shingle of a repeat is its rarest, the others are at least as frequent or removed.
+        inside, runs = ranges(starts, sizes), owners(sizes)
+        places, numbers, levels, repeats = places[inside], numbers[inside], levels[inside], repeats[inside]
+        is_removed = _within(found["start"], found["end"] - found["start"], len(tokens))[places]
+        is_probe = np.zeros(len(places), bool)
+        for level in distinct(levels[(levels > 0) & ~is_removed]):
+            dense = self._dense(numbers, levels >= np.where(is_removed, 1, level), repeats, runs, self.similarity)
+            is_probe |= _within(*dense, len(places)) & (levels == level) & ~is_removed
+
+        def first_of_each(chosen: np.ndarray, kind: int = 0) -> pa.Table:
+            keys, firsts = np.unique(tokens[chosen], return_index=True)
+            lookups = records(_LOOKUP, keys, ids[chosen[firsts]], block.address)
+            return block.send(lookups, keys % block.post.addresses, kind)
+
+        kept = _keep(block, {_FINDINGS: found, _CONTESTED: regions, _PROBES: places[is_probe]})
+        latest_probes, earliest_held = first_of_each(places[is_probe][::-1]), first_of_each(places[levels > 0], _HELD)
+        return pa.concat_tables([latest_probes, earliest_held, *kept])
+
+    def offer(self, block: Block, parcels: pa.Table) -> pa.Table:
+        """Send each block the distinct regions that have one of its probes and may come before it."""
+        (probes, _), (regions, _) = receive(parcels, _LOOKUP), receive(parcels, _REGION, _CONTESTED)
+        tokens, _ = shingles(split_words(block.texts), self.shingle_words)
+        regions, content = _distinct_regions(regions, tokens[ranges(regions["start"], regions["size"])])
+        asking, holding = equal_pairs(probes["shingle"], content)
+        chosen = owners(regions["size"])[holding]
+        is_due = regions["doc_id"][chosen] <= probes["doc_id"][asking]
+        askers, chosen = probes["address"][asking[is_due]], chosen[is_due]
+        once, _ = distinct_rows(askers, chosen)
+        askers, regions = askers[once], regions.take(chosen[once])
+        content = block.send(tokens[ranges(regions["start"], regions["size"])], np.repeat(askers, regions["size"]))
+        return pa.concat_tables([content, block.send(regions, askers, _OFFERED), _kept(parcels)])
+
+    def _compare(self, own: list[int], source: list[int], left: set[int]) -> Iterator[tuple[int, int, float]]:
+        """The passages of ``own`` that repeat one of ``source`` and hold some of the places ``left``.
+
+        ``verify`` may split a repeat that has shared text around it, so all pairs of shortest passages are tried too.
+        """
+        for start, end, similarity in self.verify(own, source):
+            if not left.isdisjoint(range(start, end)):
+                left = left.difference(range(start, end))
+                yield start, end, similarity
+        size, in_source = self.shortest, defaultdict(list)
+        for place, token in enumerate(source):
+            in_source[token].append(place)
+        for start in range(max(min(left, default=0) - size + 1, 0), min(max(left, default=-1), len(own) - size) + 1):
+            end = start + size
+            if own[start] not in in_source or own[end - 1] not in in_source or left.isdisjoint(range(start, end)):
+                continue
+            here = set(own[start:end])
+            if len(in_source.keys() & here) / len(here) < self.similarity:
+                continue
+            around = (range(max(at - size + 1, 0), min(at, len(source) - size) + 1) for at in in_source[own[start]])
+            for first in sorted(set().union(*around)):
+                if source[first] in here and source[first + size - 1] in here:
+                    there = set(source[first : first + size])
+                    similarity = len(here & there) / len(here | there)
+                    if similarity >= self.similarity and own[end - 1] in there:
+                        left = left.difference(range(start, end))
+                        yield start, end, similarity
+                        break
+
+    def _overlaps(self, own: np.ndarray, content: np.ndarray, repeats: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each of some sources, the places of ``own`` that it shares densely enough for a repeat.
+
+        Of two sets with the Jaccard similarity s, the smaller has at least 2s / (1 + s) of its members shared.
+        """
+        keys, numbers, own_repeats = np.unique(own, return_inverse=True, return_counts=True)
+        slots, holders = np.searchsorted(keys[:-1], content), owners(sizes)
+        is_equal, share = keys[slots] == content, 2 * self.similarity / (1 + self.similarity)
+
+        def in_own(is_chosen: np.ndarray) -> np.ndarray:
+            is_held = np.zeros((len(sizes), len(keys)), bool)
+            is_held[holders[is_chosen], slots[is_chosen]] = True
+            return is_held[:, numbers].ravel()
+
+        is_shared, tiled = in_own(is_equal), np.tile(numbers, len(sizes))
+        here = self._dense(tiled, is_shared, own_repeats[tiled], np.repeat(np.arange(len(sizes)), len(own)), share)
+        there = self._dense(content, is_equal, repeats, holders, share)
+        is_dense = is_shared & _within(*here, len(tiled)) | in_own(is_equal & _within(*there, len(content)))
+        return is_dense.reshape(len(sizes), len(own))
+
+    def _with_contested(self, tokens: np.ndarray, offsets: np.ndarray, parcels: pa.Table) -> np.ndarray:
+        """The passages found so far, and those of the block's regions that repeat one that was offered."""
+        found, _ = receive(parcels, _PASSAGE, _FINDINGS)
+        is_left = ~_within(found["start"], found["end"] - found["start"], len(tokens))
+        probes, _ = receive(parcels, np.dtype("i8"), _PROBES)
+        sources, content = _distinct_regions(receive(parcels, _REGION, _OFFERED)[0], receive(parcels, _SHINGLE)[0])
+        order, sizes, bounds = np.argsort(content), sources["size"], offsets_of(sources["size"])
+        holders, sources, passages = owners(sizes), sources.tolist(), found.tolist()
+        repeats = _repeats(content, holders)
+
+        def matches(own: np.ndarray, left: np.ndarray, partners: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+            for part in portions(sizes[partners] + len(own), _SHINGLES_AT_ONCE):
+                chosen = partners[part]
+                places = ranges(bounds[chosen], sizes[chosen])
+                overlaps = self._overlaps(own, content[places], repeats[places], sizes[chosen])
+                for at in np.flatnonzero((overlaps & left).any(axis=1)):
+                    if wanted := set(np.flatnonzero(overlaps[at] & left).tolist()):
+                        source = content[bounds[chosen[at]] : bounds[chosen[at] + 1]]
+                        for first, last, similarity in self._compare(own.tolist(), source.tolist(), wanted):
+                            left[first:last] = False
+                            yield first, last, sources[chosen[at]][0], similarity
+                if not left.any():
+                    return
+
+        for doc_id, address, start, size in receive(parcels, _REGION, _CONTESTED)[0].tolist():
+            if len(own_probes := probes[slice(*np.searchsorted(probes, [start, start + size]))]):
+                partners = distinct(holders[equal_pairs(distinct(tokens[own_probes]), content, order)[1]])
+                document = doc_id, address, offsets[np.searchsorted(offsets, start, "right") - 1]
+                partners, here = partners[partners < bisect_left(sources, document)], slice(start, start + size)
+                for first, last, *source in matches(tokens[here], is_left[here], partners):
+                    passages.append((start + first, start + last, *source))
+        return np.array(sorted(passages), _PASSAGE)
+
     def cut(self, block: Block, parcels: pa.Table) -> pa.Table:
         """Remove the block's repeated passages."""
         words = split_words(block.texts)
         tokens, counts = shingles(words, self.shingle_words)
         offsets = offsets_of(counts)
-        found = self._passages(block, tokens, offsets, parcels)
+        found = self._with_contested(tokens, offsets, parcels)
         rows = np.searchsorted(offsets, found["start"], "right") - 1
         starts, ends = found["start"] - offsets[rows], found["end"] - offsets[rows] + self.shingle_words - 1
         source_ids = pa.array(found["source_id"].copy(), mask=found["source_id"] == NO_ID)
@@ -328,11 +553,13 @@ def remove_repeated_passages(
     text. Other columns are ignored, and an empty table gives no rows.
     """
     blocks = Blocks(docs, block_bytes)
-    name_earliest = partial(_name_earliest, blocks.post)
-    earlier = blocks.post.answer(blocks.apply(search.announce), name_earliest)
+    post = blocks.post
+    earlier = post.answer(blocks.apply(search.announce), partial(_name_earliest, post))
     sources = blocks.deliver(blocks.deliver(earlier, search.join_intervals), search.serve)
-    findings = blocks.post.answer(blocks.deliver(sources, search.confirm), name_earliest)
-    return blocks.deliver(findings, search.cut, _RESULT)
+    findings = post.answer(blocks.deliver(sources, search.confirm), partial(_name_earliest_and_count, post))
+    # The findings are small, and writing them down frees the shuffles so far before the regions travel.
+    probes = post.answer(blocks.deliver(settle(findings), search.probe), partial(_forward_probes, post))
+    return blocks.deliver(blocks.deliver(probes, search.offer), search.cut, _RESULT)
 
 
 def query_passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

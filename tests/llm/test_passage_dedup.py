@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -77,6 +79,51 @@ def test_no_exact_repeat_is_missed_among_texts_made_of_the_same_few_lines(spark,
     assert repeats > 50
 
 
+def test_a_near_repeat_is_found_although_its_halves_occur_in_still_earlier_documents(spark):
+    rows = []
+    for n in range(0, 120, 4):
+        words = prose(f"whole {n}", 80).split(" ")
+        near = ["changed" if at in (26, 53) else word for at, word in enumerate(words)]
+        for at, part in enumerate([words[:45], words[35:], words, near], n):
+            rows.append((at, f"{prose(at, 30)} in{at} {' '.join(part)} out{at} {prose(at + 0.5, 30)}"))
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=20_000)
+    assert rows_of(result.where("doc_id % 4 < 3").select("n_removed_words").distinct()) == [(0,)]
+    assert rows_of(result.where("doc_id % 4 = 3"), "n_removed_words") == [(80,)] * 30
+
+
+@pytest.mark.parametrize("block_bytes", [10_000, 1 << 20])
+def test_near_repeats_among_texts_made_of_shared_lines_are_those_of_brute_force(spark, block_bytes):
+    lines = [prose(f"line {n}", 14) for n in range(12)]
+    draws = np.random.default_rng(3).integers(0, len(lines), (90, 7))
+    texts = [" ".join(lines[line] for line in draw) for draw in draws]
+    rows = list(enumerate(texts + [edited(text, n, 2) for n, text in enumerate(texts)]))
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=block_bytes)
+    passages, earlier, repeats = dict(rows_of(result, "doc_id", "passages")), defaultdict(set), 0
+    for doc_id, text in rows:
+        own = words_of(text)
+        tokens = [hash(tuple(own[start : start + 5])) for start in range(len(own) - 4)]
+        runs = [(tokens[at], tokens[at + 45], frozenset(tokens[at : at + 46])) for at in range(len(tokens) - 45)]
+        repeated = {
+            place
+            for start, (first, last, here) in enumerate(runs)
+            if any(
+                end in here and {first, last} <= there and len(here & there) >= 0.75 * len(here | there)
+                for token in here
+                for end, there in earlier[token]
+            )
+            for place in range(start, start + 50)
+        }
+        assert repeated <= {place for found in passages[doc_id] for place in range(found["start"], found["end"])}
+        for found in passages[doc_id]:
+            held = shingles_of(own[found["start"] : found["end"]])
+            shared = held & shingles_of(words_of(rows[found["source_id"]][1]))
+            assert found["source_id"] < doc_id and len(shared) / len(held) >= found["similarity"] >= 0.75
+        for first, last, here in runs:
+            earlier[first].add((last, here))
+        repeats += bool(repeated)
+    assert repeats > 80
+
+
 def test_near_repeats_go_but_short_and_distant_ones_stay(spark):
     source = prose("source", 400).split(" ")
 
