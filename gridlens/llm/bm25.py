@@ -55,6 +55,13 @@ class Bm25Index:
         """The term number of each word, or -1 if no entry has it."""
         return self._vocabulary.get(words).astype(np.int64)
 
+    def best_score(self, terms: np.ndarray, queries: np.ndarray, first: int, end: int) -> float:
+        """The highest score, however low, of some queries' distinct terms on an entry from ``first`` up to ``end``."""
+        starts, ends = (np.searchsorted(self._postings, terms << 32 | entry) for entry in (first, end))
+        postings = ranges(starts, ends - starts)
+        _, pairs = distinct_rows(np.repeat(queries, ends - starts), self._postings[postings] & _LOW)
+        return float(np.bincount(pairs, self._weights[postings]).max(initial=0))
+
     def _live_blocks(self, terms: np.ndarray, lengths: np.ndarray, needed: float) -> np.ndarray:
         """Query and block, in one sorted number, wherever the block maxima of the query's terms add up to enough."""
         offsets, cell_counts = offsets_of(lengths), np.diff(self._cell_offsets)[terms]

@@ -6,7 +6,8 @@ document hold as runs of consecutive words? The corpus is read once and never sh
 
 Words are runs of letters and digits in any case, so other spacing, punctuation or capitals hide nothing. Passages
 overlap by half, and items are indexed in pieces of at most half a passage, so a copied piece always lies whole
-within one passage and scores 1.
+within one passage and scores 1. A short quotation may score low on every piece that it touches, so the items' runs of
+that length are indexed too, and retrieve their item whatever it scores.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.arrays import distinct, lists, offsets_of, owners, ranges, structs
+from gridlens.llm.arrays import HashTable, distinct, distinct_rows, lists, offsets_of, owners, ranges, structs
 from gridlens.llm.bm25 import Bm25Index
 from gridlens.llm.corpus import read_corpus_table, unused_name, whole_text
 from gridlens.llm.runtime import settle, ship_package
@@ -42,7 +43,7 @@ class Thresholds:
     if it lies in a run of ``run_words`` that the document has too; a shorter item must occur whole. The document holds
     the item if ``min_overlap`` of all its words are found, or ``min_part_overlap`` of its question or of its answer,
     provided those are ``min_words`` or the whole item, so that common phrases don't count. It also does if it quotes
-    ``quote_words`` in a row.
+    ``quote_words`` in a row, for which no passage has to reach ``min_score``.
     """
 
     piece_words: int = 24
@@ -69,6 +70,12 @@ def plain_words(column: pa.Array) -> Words:
     return words_where(Texts(data, texts.offsets), in_word)
 
 
+def _quotes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of ``width`` words within one text, and the number of that text."""
+    counts = np.maximum(words.counts - width + 1, 0)
+    return word_runs(words.hashes, width)[ranges(offsets_of(words.counts)[:-1], counts)], owners(counts)
+
+
 class _Matcher:
     """Retrieves and verifies some items, given with their ``item_id``, ``question`` and ``answer``."""
 
@@ -88,8 +95,23 @@ class _Matcher:
         self._item_of_piece = of_part // 2
         self._index = Bm25Index(words.hashes, (parts.ravel()[of_part] + number) // pieces[of_part])
 
+        quotes, quoted_items = _quotes(words, thresholds.quote_words)
+        examples, numbers = distinct_rows(quotes)
+        pairs, _ = distinct_rows(numbers, quoted_items)
+        self._quotes = HashTable(quotes[examples], np.arange(len(examples)))
+        self._quoted_items, self._quote_offsets = quoted_items[pairs], offsets_of(np.bincount(numbers[pairs]))
+
+    def _quoted(self, words: Words) -> set[tuple[int, int]]:
+        """Every document and item that have a run of ``quote_words`` in common."""
+        quotes, rows = _quotes(words, self._thresholds.quote_words)
+        numbers = self._quotes.get(quotes)
+        rows, numbers = divmod(distinct((rows << 32 | numbers)[numbers >= 0]), 1 << 32)
+        counts = self._quote_offsets[numbers + 1] - self._quote_offsets[numbers]
+        items = self._quoted_items[ranges(self._quote_offsets[numbers], counts)]
+        return set(zip(np.repeat(rows, counts).tolist(), items.tolist()))
+
     def _retrieve(self, words: Words) -> dict[tuple[int, int], float]:
-        """The best score of each document and item that some passage retrieves."""
+        """The best score of each document and item that some passage or quotation retrieves."""
         stride = self._thresholds.piece_words
         passage_counts = np.maximum((words.counts - 1) // stride, 1)
         terms = self._index.terms(words.hashes)
@@ -104,6 +126,11 @@ class _Matcher:
         for passage, piece, score in self._index.search(queries & 0xFFFFFFFF, lengths, self._thresholds.min_score):
             pair = row_of_passage[passage], self._item_of_piece[piece]
             best[pair] = max(score, best.get(pair, 0))
+        passage_offsets = offsets_of(passage_counts)
+        for row, item in self._quoted(words) - best.keys():
+            own = queries[slice(*np.searchsorted(queries, passage_offsets[row : row + 2] << 32))]
+            pieces = np.searchsorted(self._item_of_piece, [item, item + 1])
+            best[row, item] = self._index.best_score(own & 0xFFFFFFFF, own >> 32, *pieces)
         return best
 
     def _verify(self, document: np.ndarray, item: int) -> tuple[float, ...] | None:

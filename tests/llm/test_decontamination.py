@@ -96,6 +96,18 @@ def test_an_item_is_found_wherever_it_lies(spark):
     assert rows_of(result, "doc_id", "matches.score") == [(n, [1.0]) for n in range(200)]
 
 
+@pytest.mark.parametrize("length", [12, 13, 15, 20])
+def test_a_quotation_counts_from_thirteen_words_wherever_in_the_item_it_begins(spark, length):
+    words = [f"word{n}" for n in range(96)]
+    benchmark = items(spark, *((item_id, " ".join(words[:48]), " ".join(words[48:])) for item_id in (1, 2)))
+    rows = [(n, f"{prose(n, n)} {' '.join(words[n : n + length])} {prose(n + 0.5, 30)}") for n in range(97 - length)]
+    result = find_contamination(documents(spark, rows), benchmark)
+    for start, item_ids, scores in rows_of(result, "doc_id", "matches.item_id", "matches.score"):
+        in_one_piece = max(Counter(place // 24 for place in range(start, start + length)).values())
+        assert item_ids == ([1, 2] if length >= 13 else [])
+        assert scores == pytest.approx([in_one_piece / 24] * len(item_ids))
+
+
 def test_the_last_sentence_of_a_text_is_its_answer(spark):
     texts = [(1, "One. Two? Three.\n"), (2, "Only this."), (3, None)]
     split = questions_and_answers(spark.createDataFrame(texts, "item_id BIGINT, text STRING"))
