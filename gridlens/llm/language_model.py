@@ -35,7 +35,7 @@ from gridlens.llm.trie import Trie
 from gridlens.sources import files
 from gridlens.sources.scratch import Scratch
 
-ORDER = 2
+ORDER = 3
 PRIOR = 1000.0
 
 # Probabilities are stored as -log10 in steps of this size, in one byte.
@@ -309,7 +309,7 @@ def train_and_score(
 
 
 def query_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a model of six sevenths of the corpus."""
+    """Score every document with a trigram model of six sevenths of the corpus."""
     model, scores = train_and_score(read_corpus_table(spark, data_dir), ~in_fold(2, 7))
     return scores.selectExpr(
         "doc_id",
