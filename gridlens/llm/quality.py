@@ -19,9 +19,10 @@ from gridlens.llm.crf import ChainModel
 from gridlens.llm.runtime import ship_package
 from gridlens.llm.texts import Texts, hash_ranges, is_between, is_space, text_portions, word_runs, words_where
 
-# The model is fitted on at most this many labelled documents, and this many consecutive lines of each.
+# The model is fitted on whole labelled documents, which are drawn until there are this many of them or of their lines.
+# The features of a line take 184 bytes.
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_LINES = 64
+SAMPLE_TOTAL_LINES = 192_000
 
 GOOD_FROM = 0.5
 
@@ -106,14 +107,12 @@ def describe_lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.column_stack([own, before, after, is_first, is_last, np.ones(len(own))]), sizes, line_counts
 
 
-def _training_lines(max_lines: int) -> Column:
-    """Size and features of the lines in the middle of each text, in one flat list."""
+def _training_lines() -> Column:
+    """Size and features of all lines of each text, in one flat list."""
 
     def describe(texts: pa.Array) -> pa.Array:
         features, sizes, counts = describe_lines(texts)
-        taken = np.minimum(counts, max_lines)
-        chosen = ranges(offsets_of(counts)[:-1] + (counts - taken) // 2, taken)
-        return lists(taken * (_WIDTH + 1), np.column_stack([sizes, features])[chosen].astype(np.float32).ravel())
+        return lists(counts * (_WIDTH + 1), np.column_stack([sizes, features]).astype(np.float32).ravel())
 
     @F.arrow_udf("ARRAY<FLOAT>")
     def training_lines(texts: pa.Array) -> pa.Array:
@@ -123,12 +122,14 @@ def _training_lines(max_lines: int) -> Column:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_lines: int = SAMPLE_LINES
+    docs: DataFrame, labels: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, total_lines: int = SAMPLE_TOTAL_LINES
 ) -> ChainModel:
     """Fit the model on a sample of the documents that ``labels`` gives a ``quality`` of 0 or 1.
 
     The sample is chosen by a hash of the id, and only its features leave the executors. Labels with a null in them
     are ignored, and several labels of one id are averaged. Without any, the model scores every text 0.5.
+
+    No document is cut. To bound memory, the sample ends with the document that brings it to ``total_lines``.
     """
     ship_package(docs.sparkSession)
     sample = (
@@ -139,16 +140,20 @@ def train_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
+    drawn = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    drawn = drawn.join(F.broadcast(sample), "doc_id")
+    n_lines = F.regexp_count(whole_text(), F.lit("\n")) + 1
+    lengths = drawn.select("draw", n_lines.alias("n_lines")).orderBy("draw").limit(max_documents).toArrow()
+    taken = int(np.searchsorted(offsets_of(lengths["n_lines"].to_numpy())[:-1], total_lines))
+    if not taken:
+        return ChainModel(np.zeros(_WIDTH), 0.0)
     examples = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select(F.xxhash64("doc_id", "text").alias("draw"), "label", _training_lines(max_lines).alias("lines"))
+        drawn.where(F.col("draw") <= lengths["draw"][taken - 1].as_py())
+        .select("draw", "label", _training_lines().alias("lines"))
         .orderBy("draw")
-        .limit(max_documents)
+        .limit(taken)
         .toArrow()
     )
-    if not len(examples):
-        return ChainModel(np.zeros(_WIDTH), 0.0)
     lines = pc.list_flatten(examples["lines"]).to_numpy().reshape(-1, _WIDTH + 1)
     counts = pc.list_value_length(examples["lines"]).to_numpy() // (_WIDTH + 1)
     return ChainModel.fit(lines[:, 1:], lines[:, 0], counts, examples["label"].to_numpy(), _PENALTIES)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from gridlens.llm.corpus import read_corpus_table
-from gridlens.llm.crf import forward_backward
+from gridlens.llm.crf import ChainModel, forward_backward
 from gridlens.llm.quality import (
     corpus_quality_model,
     is_held_out,
@@ -81,6 +81,16 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, model):
     assert kept.dtypes == docs.dtypes and kept.count() == sum(score >= 0.5 for _, score in scores)
 
 
+def test_the_fit_gets_whole_documents_until_their_lines_reach_the_total(spark, monkeypatch):
+    monkeypatch.setattr(ChainModel, "fit", lambda features, sizes, lengths, *_: (lengths.tolist(), sizes.sum()))
+    text = "\n".join(prose(line, 6) for line in range(200))
+    docs, size = documents(spark, [(n, text) for n in range(6)]), len(text.encode()) + 1
+    labelled = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
+    assert train_quality_model(docs, labelled) == ([200] * 6, 6 * size)
+    assert train_quality_model(docs, labelled, total_lines=600) == ([200] * 3, 3 * size)
+    assert train_quality_model(docs, labelled, total_lines=10) == ([200], size)
+
+
 def test_odd_labels_and_empty_tables(spark):
     docs = documents(spark, [(1, prose(1, 50)), (1, None), (2, "!!! ###"), (None, "x")])
 
