@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +32,27 @@ def merge_links(nodes: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray,
     return ends[examples], ends[examples][roots]
 
 
-def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        links = pa.Table.from_batches(batches)
-        yield pa.record_batch(list(merge_links(*(c.to_numpy() for c in links.columns))), ["node", "component"])
+def _merge_partition(links_per_task: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged(links: pa.Table) -> pa.RecordBatch:
+        return pa.record_batch(list(merge_links(*(c.to_numpy() for c in links.columns))), ["node", "neighbour"])
+
+    waiting = []
+    for batch in batches:
+        links = pa.Table.from_batches([*waiting, batch])
+        while len(links) >= links_per_task:
+            yield merged(links[:links_per_task])
+            links = links[links_per_task:]
+        waiting = links.to_batches() if len(links) else []
+    if waiting:
+        yield merged(pa.Table.from_batches(waiting))
 
 
 def label_components(links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """The ``component`` of each ``node`` of written links (``node``, ``neighbour``), named after one of its nodes.
 
-    The links are counted. Few are merged by one task, and more by rounds of distributed contraction.
+    Every partition merges its own links, ``links_per_task`` at a time. Rounds of distributed contraction do the rest.
     """
-    if links.count() > links_per_task:
-        return settle(connected_components(links, scratch), scratch)
-    return settle(links.coalesce(1).mapInArrow(_merge_partition, "node BIGINT, component BIGINT"), scratch)
+    if links_per_task < 1:
+        raise ValueError("links_per_task must be positive")
+    stars = links.mapInArrow(partial(_merge_partition, links_per_task), "node BIGINT, neighbour BIGINT")
+    return settle(connected_components(settle(stars, scratch), scratch), scratch)

@@ -10,12 +10,14 @@ from hypothesis import strategies as st
 
 from gridlens.llm.arrays import HashTable, distinct_rows, merge_intervals, portions
 from gridlens.llm.blocks import Blocks
-from gridlens.llm.graphs import merge_links
+from gridlens.llm.graphs import label_components, merge_links
 from gridlens.llm.parcels import Post, address_of, answers, receive
 from gridlens.llm.runtime import settle, ship_package
 from gridlens.llm.texts import Texts, shingles, split_words
 from gridlens.llm.trie import EliasFano, Trie
+from gridlens.operators.components import connected_components
 from gridlens.plans.runs import concurrently
+from gridlens.sources.scratch import Scratch
 from tests.llm.corpora import documents, prose, shingles_of, words_of
 
 patient = settings(deadline=None, database=None)
@@ -123,6 +125,23 @@ def test_links_merge_along_a_shuffled_chain():
     assert dict(zip(nodes.tolist(), roots.tolist())) == {2: 2, 3: 2, **dict.fromkeys(chain.tolist(), 10)}
 
 
+@pytest.mark.parametrize("links_per_task", [150, 10_000])
+def test_links_are_merged_in_their_partitions_and_then_contracted(spark, monkeypatch, links_per_task):
+    contracted = []
+
+    def contract(edges, scratch):
+        contracted.append(edges.count())
+        return connected_components(edges, scratch)
+
+    monkeypatch.setattr("gridlens.llm.graphs.connected_components", contract)
+    ship_package(spark)
+    pairs = spark.range(1600, numPartitions=4).selectExpr("id div 40 AS node", "id % 40 AS neighbour")
+    with Scratch(spark) as scratch:
+        labels = dict(label_components(pairs.where("node % 2 = neighbour % 2"), scratch, links_per_task).collect())
+    assert labels == {node: labels[node % 2] for node in range(40)} and labels[0] != labels[1]
+    assert len(contracted) == 1 and 4 * 40 <= contracted[0] <= 8 * 40
+
+
 @patient
 @given(st.lists(numbers).map(sorted), st.lists(numbers))
 def test_elias_fano_returns_its_values_and_their_successors(values, others):
