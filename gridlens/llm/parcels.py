@@ -138,11 +138,13 @@ class Post:
         """Apply ``work`` to the rows of each address."""
         return _each_address(rows, work, schema)
 
-    def answer(self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], at_least: int = 0) -> DataFrame:
+    def answer(
+        self, parcels: DataFrame, work: Callable[[pa.Table], pa.Table], at_least: int = 0, schema: str = PARCELS
+    ) -> DataFrame:
         """Apply ``work`` to the parcels for each address that has any, or is below ``at_least``."""
         roll_call = parcels.sparkSession.range(at_least).selectExpr("CAST(id AS INT) AS address")
         arrived = self._arrived(parcels)
-        return _each_address(arrived.unionByName(roll_call, True) if at_least else arrived, work, PARCELS)
+        return _each_address(arrived.unionByName(roll_call, True) if at_least else arrived, work, schema)
 
     def deliver(
         self, parcels: DataFrame, rows: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str = PARCELS

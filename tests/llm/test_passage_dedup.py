@@ -3,8 +3,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from gridlens.llm import passage_dedup
 from gridlens.llm.passage_dedup import PassageSearch, compact_windows, query_passage_dedup, remove_repeated_passages
 from tests.llm.corpora import documents, edited, odd_rows, prose, rows_of, shingles_of, words_of
+from tests.metering import largest_shuffle
 
 
 def test_every_long_enough_passage_lies_in_one_window_with_its_lowest_hash():
@@ -124,6 +126,22 @@ def test_near_repeats_among_texts_made_of_shared_lines_are_those_of_brute_force(
     assert repeats > 80
 
 
+def test_waves_keep_the_shuffles_of_shared_lines_small_and_change_no_passage(spark, monkeypatch):
+    lines = [prose(f"line {n}", 14) for n in range(30)]
+    draws = np.random.default_rng(4).integers(0, len(lines), (500, 7))
+    rows = [(n, edited(" ".join(lines[line] for line in draw), n, n % 2)) for n, draw in enumerate(draws)]
+    results = []
+
+    def search():
+        results.append(rows_of(remove_repeated_passages(documents(spark, rows), block_bytes=20_000)))
+
+    assert largest_shuffle(spark, search) < 4 * sum(len(text.encode()) for _, text in rows)
+    monkeypatch.setattr(passage_dedup, "_REGIONS_PER_DESK", 128)
+    monkeypatch.setattr(passage_dedup, "_SMALLEST_WAVE_BYTES", 1)
+    search()
+    assert results[0] == results[1] and any(removed for _, _, removed, *_ in results[0])
+
+
 def test_near_repeats_go_but_short_and_distant_ones_stay(spark):
     source = prose("source", 400).split(" ")
 

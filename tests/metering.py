@@ -3,8 +3,8 @@
 import uuid
 
 
-def shuffled_rows(spark, job) -> int:
-    """The rows that a job writes to shuffles when Spark broadcasts nothing of its own accord."""
+def stages_of(spark, job) -> list:
+    """The figures of a job's stages when Spark broadcasts nothing of its own accord."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -16,4 +16,14 @@ def shuffled_rows(spark, job) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(records.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [records.lastStageAttempt(stage) for stage in sorted(stages) if tracker.getStageInfo(stage)]
+
+
+def shuffled_rows(spark, job) -> int:
+    """The rows that a job writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
+
+
+def largest_shuffle(spark, job) -> int:
+    """The most bytes that a stage of a job writes to a shuffle."""
+    return max(stage.shuffleWriteBytes() for stage in stages_of(spark, job))
