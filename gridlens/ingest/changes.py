@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.dates import minute_number
-from gridlens.functions.expressions import named
+from gridlens.functions.expressions import named, over
 from gridlens.functions.python import json_members
 from gridlens.operators.responses import FETCH_ORDER, POINT_KEY, delivered_once, explode_points, usable_responses
 from gridlens.operators.sequences import with_neighbours
+from gridlens.operators.sizing import spread, unfolded_partitions
 from gridlens.schema import FACT_TABLES, PAYLOADS, PRICES
 from gridlens.sources.folders import read_table
 
@@ -38,21 +39,24 @@ def payload_revisions(payloads: DataFrame) -> DataFrame:
     time = {c: f"IF(dataset = '{PRICES.name}', {POINT_KEY[c]}, NULL)" for c in ("second_of_day", "utc_offset")}
     key = {**POINT_KEY, **time, "title": "point.title"}
     keys = ["dataset", "area_id", *key]
-    # One shuffle serves both picking a key's last point and finding its neighbours within a minute.
-    versions = (
-        explode_points(usable_responses(payloads, *FACT_TABLES), "dataset", "area_id", *FETCH_ORDER)
-        .select("*", *named(**key, value="point.value", minute=minute_number("fetched_at")))
-        .repartition(*keys, "minute")
-        .groupBy(*keys, "minute", *FETCH_ORDER)
-        .agg(*named(value="max_by(value, position)"))
+    points = explode_points(usable_responses(payloads, *FACT_TABLES), "dataset", "area_id", *FETCH_ORDER)
+    points = points.select("*", *named(**key, value="point.value", minute=minute_number("fetched_at"))).drop("point")
+    partitions, response = unfolded_partitions(payloads), f"struct({', '.join(FETCH_ORDER)})"
+    is_last = f"NOT (lead({response}) {over([*keys, 'minute'], [*FETCH_ORDER, 'position'])} <=> {response})"
+    # One shuffle and sort serve both picking a key's last point and finding its neighbours within a minute.
+    versions = spread(points, partitions, *keys, "minute").selectExpr("*", f"{is_last} AS is_last")
+    versions = versions.where("is_last").drop("is_last", "position")
+    linked = with_neighbours(
+        versions, keys=keys, order=FETCH_ORDER, block="minute", carry=["value"], partitions=partitions
     )
-    linked = with_neighbours(versions, keys=keys, order=FETCH_ORDER, block="minute", carry=["value"])
     revises = "previous IS NOT NULL AND NOT (previous.value <=> value)"
+    # A key is counted at its first version, so only revised keys need a group of their own.
     return (
-        linked.groupBy(*keys)
+        linked.groupBy("dataset", "area_id", *named(revised_key=f"IF({revises}, struct({', '.join(key)}), NULL)"))
         .agg(
             *named(
-                versions="count(*)",
+                firsts="count_if(previous IS NULL)",
+                refetched="count_if(previous IS NULL AND next IS NOT NULL)",
                 revisions=f"count_if({revises})",
                 change="sum(abs(value - previous.value))",
                 delay=f"max(datediff(CAST(fetched_at AS DATE), day)) FILTER (WHERE {revises})",
@@ -61,8 +65,8 @@ def payload_revisions(payloads: DataFrame) -> DataFrame:
         .groupBy("dataset", "area_id")
         .agg(
             *named(
-                key_count="count(*)",
-                refetched_keys="count_if(versions > 1)",
+                key_count="sum(firsts)",
+                refetched_keys="sum(refetched)",
                 revised_keys="count_if(revisions > 0)",
                 revisions="sum(revisions)",
                 abs_change_sum="coalesce(sum(change), 0)",

@@ -13,19 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.expressions import named, over
+from gridlens.operators.sizing import spread
 from gridlens.sources.scratch import Scratch
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def with_neighbours(
-    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], block: str, carry: Sequence[str]
+    rows: DataFrame,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: str,
+    carry: Sequence[str],
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add each row's ``previous`` and ``next`` row in its group, and its ``position`` counted from 1.
 
     The neighbours are structs of the ``carry`` columns, null at the ends of a group. ``order`` must be unique in
     a group, and ``block`` must be a non-null expression that never falls along it, such as the minute of a stamp.
-    The neighbours cost two shuffles; the position costs a third, but only if it is used.
+    The neighbours cost two shuffles; the position costs a third, but only if it is used. The first is saved for
+    rows that come partitioned by keys and block, and ``partitions`` sets the size of the second.
     """
     in_block = over([*keys, "_block"], order)
     blocked = rows.selectExpr("*", f"{block} AS _block", f"struct({', '.join(carry)}) AS _own").select(
@@ -34,7 +42,8 @@ def with_neighbours(
 
     # The first and last rows of a group's blocks meet in one partition. All other rows stay with their block.
     at_edges = [*keys, "_inside"]
-    linked = blocked.selectExpr("*", "IF(_previous IS NULL OR _next IS NULL, NULL, _block) AS _inside").select(
+    marked = blocked.selectExpr("*", "IF(_previous IS NULL OR _next IS NULL, NULL, _block) AS _inside")
+    linked = spread(marked, partitions, *at_edges).select(
         "*",
         *named(
             previous=f"coalesce(_previous, lag(_own) {over(at_edges, order)})",

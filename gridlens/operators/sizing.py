@@ -10,6 +10,9 @@ from gridlens.functions.expressions import named
 # Adaptive execution merges partitions up to about this size, so a smaller input leaves cores without work.
 MIN_BYTES_PER_CORE = 1 << 20
 
+# So many stored bytes of responses unfold into some hundred thousand points.
+STORED_BYTES_PER_PARTITION = 2 << 20
+
 # A hash table of this many narrow rows takes under 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -19,6 +22,9 @@ _TEXT_BYTES_PER_ROW = 64
 # A sieve has this many words of 64 bits at most, however many keys went into it.
 _SIEVE_WORDS = 1 << 20
 
+# Spark's estimate for a source that doesn't know its size.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate of a frame's size, which for a scan is the size of its files. No data is read."""
@@ -34,6 +40,19 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * MIN_BYTES_PER_CORE
 
 
+def unfolded_partitions(rows: DataFrame) -> int | None:
+    """Over how many partitions to sort what an input unfolds into, so that a task's share doesn't grow with it.
+
+    Spark's own number is fixed, and it merges partitions by compressed bytes, which says little about the memory that
+    sorting them takes. None leaves it to Spark, for an input that is small or whose sources don't know their size.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+    if not STORED_BYTES_PER_PARTITION < stored < _UNKNOWN_BYTES:
+        return None
+    return max(stored // STORED_BYTES_PER_PARTITION, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(keys: DataFrame, row_count: int | None = None) -> bool:
     """Whether a written table is small. It is measured, unless it has no text and the caller knows its rows.
 
@@ -76,3 +95,8 @@ def not_matching(rows: DataFrame, keys: DataFrame, key_count: int | None = None)
         return rows.join(F.broadcast(keys), keys.columns, "left_anti"), rows.limit(0)
     cleared, suspects = sieve(rows, keys)
     return cleared, suspects.join(keys.hint("merge"), keys.columns, "left_anti")
+
+
+def spread(rows: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """Shuffle rows by ``keys`` into so many partitions. With None, that is left to the step that needs it."""
+    return rows.repartition(partitions, *keys) if partitions else rows
