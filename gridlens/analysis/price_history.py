@@ -11,7 +11,9 @@ from gridlens.defaults import BASE_YEAR, PEAK_YEAR
 from gridlens.functions.expressions import named, over, present
 from gridlens.functions.numbers import percent
 from gridlens.operators.quantiles import exact_quantiles
+from gridlens.operators.sequences import EARLIER_ROWS
 from gridlens.operators.series import daily_spot_prices
+from gridlens.operators.sizing import sieve
 from gridlens.schema import PRICES
 from gridlens.sources.folders import read_table
 
@@ -105,12 +107,18 @@ def approx_price_quantiles(
 def price_sample(prices: DataFrame, *, size: int = 100, seed: int = 0) -> DataFrame:
     """A uniform sample of up to ``size`` prices per area and year, with weights that add up to all rows.
 
-    The rows with the lowest hashes of their ids are drawn, so neither order nor partitioning matters. Each task
-    keeps only its own lowest before the shuffle.
+    The rows with the lowest hashes of their ids are drawn, so neither order nor partitioning matters. The hashes are
+    first counted in bands that double in width. Only a stratum's lowest bands, up to the one that fills its sample,
+    are sorted, and each task keeps only its own lowest rows before the shuffle.
     """
-    stratum = ["area_id", "year"]
-    rows = prices.where(present("day", "price_eur_mwh")).selectExpr("*", "year(day) AS year")
-    drawn = rows.selectExpr("*", f"row_number() {over(stratum, [f'xxhash64(id, {seed})', 'id'])} AS lot")
+    stratum, ticket = ["area_id", "year"], f"xxhash64(id, {seed})"
+    band = f"floor(log2(shiftright({ticket}, 32) + {2**31 + 1}))"
+    rows = prices.where(present("day", "price_eur_mwh")).selectExpr("*", "year(day) AS year", f"{band} AS _band")
+    bands = rows.groupBy(*stratum, "_band").agg(*named(band_rows="count(*)"))
+    lower_rows = f"coalesce(sum(band_rows) {over(stratum, ['_band'], EARLIER_ROWS)}, 0)"
+    needed = bands.selectExpr("*", f"{lower_rows} AS lower_rows").where(f"lower_rows < {size}")
+    _, candidates = sieve(rows, needed.select(*stratum, "_band"))
+    drawn = candidates.selectExpr("*", f"row_number() {over(stratum, [ticket, 'id'])} AS lot")
     return (
         drawn.where(f"lot <= {size}")
         .selectExpr(*stratum, f"row_number() {over(stratum, ['id'])} AS draw", "id", "day", "series", "price_eur_mwh")
