@@ -41,24 +41,45 @@ def _fault(table: FactTable) -> str:
     return f"CASE WHEN NOT ({has_key}) THEN 'bad_key' WHEN {table.measure} IS NULL THEN 'no_measure' END"
 
 
+def _doubtful_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Every key that has several rows or a ``fault``, and few others.
+
+    Keys that differ only in their day are counted together, 64 days at a time with a bit for each. A day whose bits
+    cancel out is repeated. If one more row for each of those doesn't explain the count, all the days are doubtful.
+    """
+    others = [column for column in key if column != "day"]
+    bit = "shiftleft(1L, coalesce(unix_date(day) & 63, 0))"
+    spans = rows.groupBy(*others, *named(span="shiftright(unix_date(day), 6)")).agg(
+        *named(n="count(*)", seen=f"bit_or({bit})", odd=f"bit_xor({bit})", faulty=f"bit_or(nvl2(fault, {bit}, 0L))")
+    )
+    doubtful = "IF(n = bit_count(seen) + bit_count(seen ^ odd), (seen ^ odd) | faulty, seen)"
+    return (
+        spans.selectExpr("*", f"{doubtful} AS doubtful")
+        .where("doubtful <> 0")
+        .selectExpr(*others, "span", "doubtful", "explode(sequence(0, 63)) AS nth")
+        .where("bit_get(doubtful, nth) = 1")
+        .selectExpr(*("date_from_unix_date(span * 64 + nth) AS day" if column == "day" else column for column in key))
+    )
+
+
 def _stage_copy(base: Snapshot, table: FactTable, rows: DataFrame, scratch: Scratch) -> list[Change]:
     """Write a respelled table's clean copy and its quarantine.
 
-    Only the keys are shuffled, to find those with a repeated or faulty row. All other rows go straight from the scan
-    to the copy.
+    Only the rows of doubtful keys are compared. All other rows go straight from the scan to the copy.
     """
     key = ["area_id", *table.key]
     columns = [*(column for column in table.columns if column in rows.columns), "respelled"]
     rows = rows.selectExpr("*", f"{_fault(table)} AS fault")
+    clean, suspects = sieve(rows, scratch.table(_doubtful_keys(rows, key)))
+    suspects = scratch.table(suspects)
     contested = scratch.table(
-        rows.groupBy(*key)
+        suspects.groupBy(*key)
         .agg(*named(kept_id="max(IF(fault IS NULL, id, NULL))", is_contested="count(*) > 1 OR count(fault) > 0"))
         .where("is_contested")
         .drop("is_contested")
     )
-    clean, suspects = sieve(rows, contested.select(*key))
     outcome = "coalesce(fault, IF(id < kept_id, 'superseded', 'kept')) AS outcome"
-    judged = scratch.table(suspects.join(as_lookup(contested), key, "left").selectExpr("*", outcome))
+    judged = suspects.join(as_lookup(contested), key, "left").selectExpr("*", outcome)
     as_given = (f"given_{column} AS {column}" if column in label_columns(table) else column for column in columns)
     parts = {
         table.name: union_all([clean, judged.where("outcome = 'kept'")]).select(*columns),

@@ -12,6 +12,7 @@ from gridlens.sources.store import Store
 from tests.builders import RUN_TIME, fill, frame
 from tests.compare import tuples
 from tests.interruptions import stopping_at_write_of
+from tests.metering import shuffled_rows
 
 WIND = [
     ("2024-01-01", "Eólica", 1.0),
@@ -78,3 +79,14 @@ def test_a_run_replaces_the_previous_copies_unless_it_fails(spark, output):
         curate(later, output)
     assert tuples(output.snapshot().read(GENERATION), "id") == [(2,), (4,), (7,)]
     assert tuples(curate(later, output), "outcome", "max_id") == [("kept", 1)]
+
+
+def test_single_rows_are_not_shuffled_and_keys_with_two_to_four_rows_are_all_found(spark, output):
+    days = spark.range(20_000).selectExpr("id", "DATE '1960-01-01' + int(id) AS day")
+    again = [(20_000 + n, nth) for n, nth in enumerate([4, 5_000, 5_000, 9_000, 9_000, 9_000])]
+    repeats = spark.createDataFrame(again, "id BIGINT, nth INT").selectExpr("id", "DATE '1960-01-01' + nth")
+    rows = days.union(repeats).selectExpr("*", "1L AS area_id", "'Eólica' AS source", "1D AS value_mwh")
+    assert shuffled_rows(spark, lambda: curate({GENERATION: rows}, output)) < 2_000
+    set_aside = tuples(output.snapshot().read(quarantine_name(GENERATION)), "id", "kept_id")
+    assert dict(set_aside) == {4: 20_000, 5_000: 20_002, 20_001: 20_002, 9_000: 20_005, 20_003: 20_005, 20_004: 20_005}
+    assert output.snapshot().read(GENERATION).count() == 20_000
