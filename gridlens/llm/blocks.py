@@ -96,8 +96,8 @@ class Blocks:
         busy = min(partitions, math.ceil(self.total_bytes / _SMALLEST_BLOCK_BYTES))
         self.count = max(busy, math.ceil(self.total_bytes / block_bytes))
         address = F.shiftright((F.shiftright(lot, 33) + (1 << 30)) * self.count, 31).cast("int")
-        partitions = max(partitions, self.count // _BLOCKS_PER_PARTITION)
-        self._rows = rows.withColumn("address", address).repartition(partitions, "address")
+        self.partitions = max(partitions, self.count // _BLOCKS_PER_PARTITION)
+        self._rows = rows.withColumn("address", address).repartition(self.partitions, "address")
         self.post = Post(self.count, fan_out=max(block_bytes // _TEXT_BYTES_PER_PARCEL, 8))
 
     def apply(self, work: Callable[[Block], pa.Table], schema: str = PARCELS) -> DataFrame:

@@ -11,6 +11,9 @@ by their hash over shards, which splits frequent contexts too. A shard is a file
 each n-gram's probability and back-off weight in one byte each. Order by order, every block of documents sends its
 different n-grams to their shards, whose tasks map the trie into memory and answer from it. While training, the same
 messages carry the counts from which the task first builds the trie. Words are told apart by a 62-bit hash.
+
+The messages are larger than the tries and grow with the order, so from trigrams on the shards take turns, and one
+turn's messages are freed before the next. The blocks' tokens are written once, in buckets, and never shuffled again.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from gridlens.llm.arrays import GOLDEN, distinct_rows, lists, mix, offsets_of, r
 from gridlens.llm.blocks import BLOCK_BYTES, Block, Blocks
 from gridlens.llm.corpus import in_fold, read_corpus_table
 from gridlens.llm.parcels import PARCELS, Post, address_of, answers, pack, receive, unpack
-from gridlens.llm.runtime import make_folder, session_folder, settle
+from gridlens.llm.runtime import make_folder, session_folder, settle, settle_by
 from gridlens.llm.texts import split_words
 from gridlens.llm.trie import Trie
 from gridlens.sources import files
@@ -82,6 +85,11 @@ def _gram_type(order: int) -> np.dtype:
     return np.dtype([("words", "i8", (order,)), ("count", "u4"), ("shorter", "u1"), ("backoff", "u1")])
 
 
+def _turn_of(shards: np.ndarray | int, order: int) -> np.ndarray | int:
+    """In which of an order's ``order - 1`` turns each shard is asked."""
+    return shards % (order - 1)
+
+
 def _tokenize(shards: int, block: Block) -> pa.Table:
     words = split_words(block.texts)
     hashes = np.insert((words.hashes >> 2).view(np.int64), np.cumsum(words.counts), _END)
@@ -141,6 +149,8 @@ class _Reading:
         tokens = column("tokens", self.lengths.sum())
         words = answers(replies, _WORD_ENTRY, column("word_shards", block["size"][0].as_py()), kind=1)
         self._ids, self.is_known = words["id"][tokens], (words["count"] > 0)[tokens]
+        # Ranks sort like ids, and more of them fit into one number.
+        self._ranks = distinct_rows(words["id"])[1][tokens]
         self.base = np.log10((words["count"] + 1) / (model.train_tokens + model.distinct_tokens + 1))[tokens]
         self.probabilities = self.base.copy()
         self.backoffs = _quantised(np.log10(model.prior / (words["count"] + model.prior)))[tokens]
@@ -150,22 +160,29 @@ class _Reading:
         for length in range(2, order + 1):
             self._extend(length, replies)
 
-    def grams(self, order: int) -> tuple[np.ndarray, ...]:
-        """The places where an n-gram may have been seen, and which of the different ones ends at each.
+    def grams(self, order: int, turn: int | None = None) -> tuple[np.ndarray, ...]:
+        """The places where an n-gram of one turn or any may have been seen, and which different one ends at each.
 
-        Also returns an example place, the words and the shard of each different one.
+        Also returns an example place and the shard of each different one.
         """
         places = np.flatnonzero(self._is_seen & np.roll(self._is_seen, 1) & (self._context_lengths >= order - 1))
-        examples, numbers = distinct_rows(*(self._ids[places - back] for back in reversed(range(order))))
-        examples = places[examples]
-        words = self._ids[examples[:, None] - np.arange(order)[::-1]]
-        hashes = np.zeros(len(words), np.uint64)
-        for column in words.T:
-            hashes = (hashes + column.view(np.uint64)) * GOLDEN
-        return places, numbers, examples, words, mix(hashes) % self._shards
+        hashes = np.zeros(len(self._ids), np.uint64)
+        for back in reversed(range(order)):
+            hashes += np.roll(self._ids, back).view(np.uint64)
+            hashes *= GOLDEN
+        shards = (mix(hashes[places]) % self._shards).astype(_PLACE)
+        if turn is not None:
+            chosen = np.flatnonzero(_turn_of(shards, order) == turn)
+            places, shards = places[chosen], shards[chosen]
+        examples, numbers = distinct_rows(*(self._ranks[places - back] for back in reversed(range(order))))
+        return places, numbers, places[examples], shards[examples]
+
+    def words(self, places: np.ndarray, order: int) -> np.ndarray:
+        """The ids of the n-grams that end at some places."""
+        return self._ids[places[:, None] - np.arange(order)[::-1]]
 
     def _extend(self, order: int, replies: pa.Table) -> None:
-        places, numbers, _, _, shards = self.grams(order)
+        places, numbers, _, shards = self.grams(order)
         entries = answers(replies, _GRAM_ENTRY, shards, kind=order).take(numbers)
         found = entries["probability"] != _UNSEEN
         self.probabilities -= STEP * np.roll(self.backoffs, 1) * (self._context_lengths >= order - 1)
@@ -201,16 +218,19 @@ class _Rounds:
             Trie.of(words[seen], id=ids, count=counts[seen]).write(self.model.shard_file(1, shard))
         return self.post.send(self._look_up(shard, words, np.zeros(1, _WORD_ENTRY)).take(numbers), senders, shard, 1)
 
-    def ask_grams(self, order: int, block: pa.Table, replies: pa.Table) -> pa.Table:
+    def ask_grams(self, order: int, turn: int, block: pa.Table, replies: pa.Table) -> pa.Table:
         reading = _Reading(self.model, block, replies, order - 1)
-        places, numbers, examples, words, shards = reading.grams(order)
+        places, numbers, examples, shards = reading.grams(order, turn)
+        words = reading.words(examples, order)
         learned = np.repeat(block["learned"][0].values.to_numpy(zero_copy_only=False), reading.lengths)
         counts = np.bincount(numbers, learned[places])
         shorter, backoffs = _quantised(reading.probabilities[examples]), reading.backoffs[examples - 1]
         return self.post.send(records(_gram_type(order), words, counts, shorter, backoffs), shards, address_of(block))
 
-    def answer_grams(self, order: int, parcels: pa.Table) -> pa.Table:
+    def answer_grams(self, order: int, turn: int, parcels: pa.Table) -> pa.Table:
         shard, prior = address_of(parcels), self.model.prior
+        if _turn_of(shard, order) != turn:
+            return parcels.slice(0, 0)
         asked, senders = receive(parcels, _gram_type(order))
         examples, numbers = distinct_rows(*asked["words"].T)
         if self.learns:
@@ -264,17 +284,20 @@ def _read_corpus(model: LanguageModel, blocks: Blocks, learns: bool) -> tuple[La
     # A shard writes its file even if nothing is sent to it.
     writers = model.shards if learns else 0
     with Scratch(blocks.spark) as scratch:
-        tokenized = settle(blocks.apply(partial(_tokenize, model.shards), _TOKENIZED), scratch)
         rounds = _Rounds(model, post, learns)
-        questions = tokenized.select("address", "size", "words").mapInArrow(rounds.ask_words, PARCELS)
-        replies = settle(post.answer(questions, rounds.answer_words, writers), scratch)
+        with Scratch(blocks.spark) as with_words:
+            tokenized = settle(blocks.apply(partial(_tokenize, model.shards), _TOKENIZED), with_words)
+            questions = tokenized.select("address", "size", "words").mapInArrow(rounds.ask_words, PARCELS)
+            replies = settle(post.answer(questions, rounds.answer_words, writers), scratch)
+            tokens = settle_by(tokenized.drop("words"), "address", blocks.partitions, scratch)
         if learns:
             rounds = replace(rounds, model=_with_totals(blocks.spark, model))
-        tokens = tokenized.drop("words")
         for order in range(2, model.order + 1):
-            questions = post.deliver(replies, tokens, partial(rounds.ask_grams, order))
-            answered = post.answer(questions, partial(rounds.answer_grams, order), writers)
-            replies = replies.union(settle(answered, scratch))
+            shorter = replies
+            for turn in range(order - 1):
+                questions = post.deliver(shorter, tokens, partial(rounds.ask_grams, order, turn))
+                answered = post.answer(questions, partial(rounds.answer_grams, order, turn), writers)
+                replies = replies.union(settle(answered, scratch))
         return rounds.model, settle(post.deliver(replies, tokens, rounds.add_up, _SCORES))
 
 

@@ -44,6 +44,7 @@ class Scratch:
         self._file_system, self._own_path = hadoop_path(spark, self._folder)
         self._file_system.mkdirs(self._own_path)
         self._file_system.deleteOnExit(self._own_path)
+        self._catalogued: list[str] = []
 
     def table(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as read back, in one subfolder per value of ``split_by``."""
@@ -51,10 +52,23 @@ class Scratch:
         rows.write.parquet(path, partitionBy=split_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like ``table``, for rows that are then grouped or joined by ``key`` without a shuffle.
+
+        Spark keeps buckets only for tables in its catalog, so the table is listed there until the block ends.
+        """
+        name = f"scratch_{uuid.uuid4().hex}"
+        path = f"{self._file_system.makeQualified(self._own_path).toString()}/{name}"
+        rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+        self._catalogued.append(name)
+        return self.spark.table(name)
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        for name in self._catalogued:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self._file_system.delete(self._own_path, True)
         self._file_system.cancelDeleteOnExit(self._own_path)
 
